@@ -35,7 +35,7 @@ def parse_timestamp(text: str) -> Column:
 
     ``T`` may replace the space, a fraction and ``Z`` may follow, and outer spaces are ignored.
     """
-    return F.expr(f"if({text} RLIKE r'{_WRITTEN_TIME}', try_cast(btrim({text}, ' Z') || 'Z' AS TIMESTAMP_LTZ), NULL)")
+    return from_utc_wall_clock(f"if({text} RLIKE r'{_WRITTEN_TIME}', try_cast({text} AS TIMESTAMP_NTZ), NULL)")
 
 
 def from_utc_wall_clock(wall_clock: str) -> Column:

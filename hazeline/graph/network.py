@@ -7,8 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.joins import SaltedRows, fits_broadcast, lookup
+from hazeline.operators.joins import SaltedRows, lookup
 from hazeline.scratch import materialize
+from hazeline.sizes import fits_broadcast
 
 ENDS = ("src_station_id", "dst_station_id")
 

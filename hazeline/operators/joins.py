@@ -9,17 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.lanes import LANE, LANES, Layout, plan_lanes, to_every_lane
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's figure for the size of a table; for a stored table it comes from the sizes of its files."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table lies within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+from hazeline.sizes import fits_broadcast
 
 
 class SaltedRows:

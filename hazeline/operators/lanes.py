@@ -19,13 +19,17 @@ from itertools import accumulate, chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.sizes import estimated_bytes
+
 # The columns that a layout adds: the row's lane, from 0, and how many lanes its key has.
 LANE = "lane"
 LANES = "lanes"
 
-# Session setting: the fewest rows that are worth a lane of their own.
-MIN_LANE_ROWS_SETTING = "spark.hazeline.minLaneRows"
-_DEFAULT_MIN_LANE_ROWS = 1000
+# Session settings: the smallest table that is searched for hot keys, and the fewest rows that are worth a lane.
+# Spark reads a table below the default size in a single task anyway.
+MIN_TABLE_BYTES_SETTING = "spark.hazeline.lanes.minTableBytes"
+MIN_LANE_ROWS_SETTING = "spark.hazeline.lanes.minRows"
+_DEFAULTS = {MIN_TABLE_BYTES_SETTING: 2**20, MIN_LANE_ROWS_SETTING: 1000}
 
 # These bound the sample, the cut points and every per-lane summary, whatever the size of the data.
 _LANES_PER_PARTITION = 16
@@ -71,7 +75,9 @@ class Layout:
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Add both lane columns and bring each lane's rows together."""
-        return self._with_lane_count(self.assign(rows).repartition(*self.keys, LANE))
+        # Without hot keys the lane is a constant, which Spark drops from the keys of later joins and groupings.
+        place = [*self.keys, LANE] if self.cuts else self.keys
+        return self._with_lane_count(self.assign(rows).repartition(*place))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row of ``table`` for every lane of its key, ready for a join on key and lane."""
@@ -95,9 +101,10 @@ def plan_lanes(rows: DataFrame, keys: Sequence[str], order: str) -> Layout:
     This counts and samples ``rows``, so pass a stored table or a row-by-row view of one.
     """
     spark = rows.sparkSession
+    if estimated_bytes(rows) < _setting(spark, MIN_TABLE_BYTES_SETTING):
+        return Layout(keys, order)
     total = rows.count()
-    smallest = int(spark.conf.get(MIN_LANE_ROWS_SETTING, str(_DEFAULT_MIN_LANE_ROWS)))
-    lane_rows = max(smallest, math.ceil(total / _lane_budget(spark)))
+    lane_rows = max(_setting(spark, MIN_LANE_ROWS_SETTING), math.ceil(total / _lane_budget(spark)))
     if total < 2 * lane_rows:
         return Layout(keys, order)
 
@@ -143,6 +150,10 @@ def is_split() -> Column:
     return F.expr(f"{LANES} > 1")
 
 
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
 def _lane_budget(spark: SparkSession) -> int:
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),

@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a mounted disk, as opposed to a distributed file system or an object store."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def make(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazeline.functions.timestamps import HOUR, micros
@@ -40,42 +39,52 @@ class Gate:
         self._job = job
         self._feed = feed
         self._allowance = allowance
-        schema = self._judge(small_frame(job.spark, [], feed.lines.schema), 0, {}).schema
+        schema = self._judge(small_frame(job.spark, [], feed.lines.schema), 0, F.lit(None)).schema
         self.on_time = BatchFolder(job.spark, f"{job.out_dir}/on_time", schema)
         self.late = BatchFolder(job.spark, f"{job.out_dir}/late", schema)
         job.for_each_batch("gate", feed.lines, self._route)
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self._job.spark
+        """A batch is usually one delivery, and is parsed once. A backlog is judged again, delivery by delivery."""
+        spark, delivery = self._job.spark, self._feed.delivery
         newest = json.loads(folders.read_note(spark, self._clock(batch_id - 1))) if batch_id else None
-        peaks = parse_lines(batch).groupBy(self._feed.delivery).agg(F.max(F.unix_micros("ts")))
-        limits = {}
-        for delivery, peak in sorted(peaks.collect()):
-            if newest is not None:
-                limits[delivery] = newest - micros(self._allowance)
-            newest = max((instant for instant in (newest, peak) if instant is not None), default=None)
-
-        routed = self._judge(batch, batch_id, limits).withColumn("is_late", F.isnotnull("behind_seconds"))
+        seen = Observation()
+        figures = [F.expr("max(unix_micros(ts)) AS peak"), F.expr(f"min({delivery}) < max({delivery}) AS is_backlog")]
         with folders.staging(spark, self._job.out_dir) as staged:
-            routed.write.partitionBy("is_late").parquet(staged)
-            self.late.adopt(batch_id, f"{staged}/is_late=true")
-            self.on_time.adopt(batch_id, f"{staged}/is_late=false")
-        folders.write_note(spark, self._clock(batch_id), json.dumps(newest))
-
-    def _judge(self, batch: DataFrame, batch_id: int, limits: dict[object, int]) -> DataFrame:
+            routed = _split(self._judge(batch, batch_id, F.lit(newest)).observe(seen, *figures), f"{staged}/as_one")
+            if seen.get["is_backlog"]:
+                routed = _split(self._judge(batch, batch_id, self._newest_before(batch, newest)), f"{staged}/in_turn")
+            self.late.adopt(batch_id, f"{routed}/is_late=true")
+            self.on_time.adopt(batch_id, f"{routed}/is_late=false")
+        folders.write_note(spark, self._clock(batch_id), json.dumps(_later(newest, seen.get["peak"])))
+
+    def _judge(self, batch: DataFrame, batch_id: int, newest_before: Column) -> DataFrame:
         arrival = F.expr(f"struct({batch_id}L AS batch, {self._feed.delivery}, {self._feed.position} AS position)")
-        behind = self._limit(limits) - F.unix_micros("ts")
+        behind = newest_before.cast("long") - micros(self._allowance) - F.unix_micros("ts")
         return (
             parse_lines(batch.withColumn("arrival", arrival))
             .withColumn("behind_seconds", F.when(behind > 0, behind / 1e6))
             .withColumn("raw_line", F.expr("if(behind_seconds IS NULL AND reason IS NULL, NULL, raw_line)"))
         )
 
-    def _limit(self, limits: dict[object, int]) -> Column:
-        if not limits:
-            return F.lit(None).cast("long")
-        return F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(limits.items()))), self._feed.delivery)
+    def _newest_before(self, backlog: DataFrame, newest: int | None) -> Column:
+        """For each line, the greatest ``ts`` of the deliveries before its own."""
+        peaks = parse_lines(backlog).groupBy(self._feed.delivery).agg(F.max(F.unix_micros("ts")))
+        entries = []
+        for delivery, peak in sorted(peaks.collect()):
+            entries += [F.lit(delivery), F.lit(newest).cast("long")]
+            newest = _later(newest, peak)
+        return F.element_at(F.create_map(*entries), F.col(self._feed.delivery))
 
     def _clock(self, batch_id: int) -> str:
         """The file that holds the greatest ``ts`` up to and including a batch."""
         return f"{self._job.progress_dir('clock')}/{batch_id}"
+
+
+def _split(judged: DataFrame, path: str) -> str:
+    judged.withColumn("is_late", F.isnotnull("behind_seconds")).write.partitionBy("is_late").parquet(path)
+    return path
+
+
+def _later(*instants: int | None) -> int | None:
+    return max((instant for instant in instants if instant is not None), default=None)

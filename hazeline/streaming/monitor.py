@@ -108,4 +108,4 @@ def _print_alerts(anomalies: DataFrame, _: int) -> None:
     options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     lines = anomalies.select(F.to_json(F.struct(*StructType.fromDDL(_ALERT).names), options))
     for (line,) in lines.toLocalIterator():
-        print(line, flush=True)
+        print("anomaly", line, flush=True)

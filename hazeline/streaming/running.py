@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hazeline.operators.joins import estimated_bytes
 from hazeline.scratch import scratch_scope
 from hazeline.session import session_settings
+from hazeline.sizes import estimated_bytes
+from hazeline.sources import folders
 
 _QUERY_SETTINGS = {
     # Close windows as soon as the watermark allows, without waiting for more input.
@@ -19,6 +21,14 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
 }
 
+# On a mounted disk Hadoop keeps checksums already, and the default way to rename starts a process for every file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob:
     """The streaming queries that share one output folder. Use it in a ``with`` block, which stops them all.
@@ -31,13 +41,19 @@ class StreamJob:
         out_dir: The folder for outputs and progress.
         partitions: How many parts the state is kept in; by default the session's number of shuffle partitions.
             Spark fixes this at the first start.
+        poll_every: How often the queries look for new input; by default without a pause.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, partitions: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, out_dir: str, partitions: int | None = None, poll_every: timedelta = timedelta(0)
+    ) -> None:
         self.spark = spark
         self.out_dir = out_dir
         self.queries: list[StreamingQuery] = []
-        self._settings = _QUERY_SETTINGS | ({"spark.sql.shuffle.partitions": partitions} if partitions else {})
+        self._trigger = f"{poll_every // timedelta(milliseconds=1)} milliseconds"
+        self._settings = _QUERY_SETTINGS | (_LOCAL_DISK_SETTINGS if folders.is_local(spark, out_dir) else {})
+        if partitions:
+            self._settings["spark.sql.shuffle.partitions"] = partitions
 
     def __enter__(self) -> StreamJob:
         return self
@@ -76,8 +92,9 @@ class StreamJob:
             pass
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", self.progress_dir(name)).trigger(processingTime=self._trigger)
         with session_settings(self.spark, self._settings):
-            self.queries.append(writer.option("checkpointLocation", self.progress_dir(name)).start())
+            self.queries.append(writer.start())
 
 
 def partitions_for(table: DataFrame) -> int:
