@@ -13,10 +13,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row, however many filters use it afterwards.
+def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns that are computed once per row, however often later steps use them.
 
     Spark copies a plain projection into every filter that it pushes down, which would parse the same text several
     times. A generated column is not copied, while filters on the other columns still reach the scan.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    others = [name for name in frame.columns if name not in columns]
+    return frame.select(*others, F.inline(F.array(F.struct(*named(columns)))))

@@ -40,7 +40,7 @@ def parse_timestamp(text: str) -> Column:
 
 def from_utc_wall_clock(wall_clock: str) -> Column:
     """The instant that a timestamp without zone stands for when it is read as UTC."""
-    return F.expr(f"timestamp_seconds(CAST({wall_clock} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)))")
+    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {wall_clock}))")
 
 
 def period_number(ts: str, length: timedelta) -> Column:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.frames import with_costly_columns
 from hazeline.functions.numbers import NOISE, correlation
 from hazeline.functions.timestamps import DAY, HOUR, micros, micros_between, numbered_period, period_number
 from hazeline.graph.network import Network
@@ -116,13 +117,14 @@ def _hour_blocks(hours: DataFrame, value: str, before: int = 0, after: int = 0)
     first, last = (f"floor((hour_no + {shift}) / {_BLOCK_HOURS})" for shift in (-after, before))
     slot = f"int(hour_no - block * {_BLOCK_HOURS} + {before})"
     slots = f"sequence(0, {before + _BLOCK_HOURS + after - 1})"
-    packed = (
+    entries = (
         hours.withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
         .groupBy("station_id", "block")
-        .agg(F.expr(f"map_from_entries(collect_list(struct({slot}, {value}))) AS by_slot"))
-        .selectExpr("station_id", "block", f"transform({slots}, slot -> try_element_at(by_slot, slot)) AS series")
+        .agg(F.expr(f"collect_list(struct({slot}, {value})) AS entries"))
     )
-    return materialize(packed, "hour-blocks")
+    packed = with_costly_columns(entries, {"entries": F.map_from_entries("entries")})
+    series = f"transform({slots}, slot -> try_element_at(entries, slot)) AS series"
+    return materialize(packed.selectExpr("station_id", "block", series), "hour-blocks")
 
 
 def _along_links(links: DataFrame, at_sender: DataFrame, at_receiver: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ class CleanHistory:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType([*CLEAN_READING.fields]).add("upload_id", "long").add("reading_date", "date")
+        self._columns = schema.names
         self._table = DailyTable(spark, path, schema)
 
     def store(self, readings: DataFrame) -> None:
@@ -29,19 +30,21 @@ class CleanHistory:
         """Let the newest usable upload of each reading replace the stored row, or insert it.
 
         Only the dates with uploads are rewritten. A row remembers its upload, so merging the same or older uploads
-        again changes nothing.
+        again changes nothing. Rows that no upload has touched are only filtered, which needs no shuffle as long as
+        the uploads are few.
         """
+        key = list(READING_KEY)
         with scratch_scope():
-            usable = fill_defaults(uploads.where(has_key() & has_dust())).select(*CLEAN_COLUMNS, "upload_id")
-            newest = usable.groupBy(*READING_KEY).agg(F.max_by(F.struct(*usable.columns), "upload_id").alias("new"))
-            changes = materialize(newest.withColumn("reading_date", utc_date("ts")), "uploads")
-            stored = self._table.read(distinct_dates(changes)).select(*READING_KEY, F.struct(*usable.columns).alias("old"))
-            merged = (
-                stored.join(changes, list(READING_KEY), "full")
-                .selectExpr("if(new IS NULL OR old.upload_id > new.upload_id, old, new) AS row")
-                .select("row.*")
+            usable = fill_defaults(uploads.where(has_key() & has_dust())).withColumn("reading_date", utc_date("ts"))
+            changes = materialize(usable.select(*self._columns), "uploads")
+            stored = self._table.read(distinct_dates(changes))
+            untouched = stored.where("upload_id IS NULL").join(changes.select(*key).distinct(), key, "left_anti")
+            newest = (
+                changes.union(stored.where("upload_id IS NOT NULL"))
+                .groupBy(*key)
+                .agg(F.max_by(F.struct(*self._columns), "upload_id").alias("row"))
             )
-            self._table.replace_dates(merged.withColumn("reading_date", utc_date("ts")))
+            self._table.replace_dates(untouched.unionByName(newest.select("row.*")))
 
     def read(self) -> DataFrame:
         """The current readings. ``upload_id`` is null for rows that no upload has touched."""

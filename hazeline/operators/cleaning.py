@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.frames import with_costly_column
+from hazeline.functions.frames import with_costly_columns
 from hazeline.functions.numbers import finite, is_finite
 from hazeline.functions.timestamps import PEAK_HOURS, calendar_features
 from hazeline.operators.lanes import plan_station_lanes
@@ -36,6 +36,11 @@ def has_dust() -> Column:
     return is_finite("pm25")
 
 
+def keyed_rows(raw: DataFrame) -> DataFrame:
+    """The rows that have a key, without parsing their time once for the filter and once more for the result."""
+    return with_costly_columns(raw, {"ts": F.col("ts")}).where(has_key())
+
+
 def missing_values(columns: Sequence[str] = tuple(DEFAULTS)) -> Column:
     """How many of the columns are null, NaN or infinite."""
     return sum((finite(name).isNull().cast("int") for name in columns), F.lit(0))
@@ -54,8 +59,7 @@ def first_copies(raw: DataFrame, precedence: Sequence[Column | str] = ()) -> Dat
     are ranked by a hash of their content: an arbitrary choice, but the same on every run.
     """
     ranking = [*precedence, "reading_id" if "reading_id" in raw.columns else _content_hash(raw)]
-    keyed = with_costly_column(raw, "ts", F.col("ts")).where(has_key())
-    return first_per_position(keyed, plan_station_lanes(raw), "ts", ranking)
+    return first_per_position(keyed_rows(raw), plan_station_lanes(raw), "ts", ranking)
 
 
 def clean(raw: DataFrame, defaults: Mapping[str, float] = DEFAULTS) -> DataFrame:

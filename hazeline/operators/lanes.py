@@ -29,11 +29,11 @@ LANES = "lanes"
 # Spark reads a table below the default size in a single task anyway.
 MIN_TABLE_BYTES_SETTING = "spark.hazeline.lanes.minTableBytes"
 MIN_LANE_ROWS_SETTING = "spark.hazeline.lanes.minRows"
-_DEFAULTS = {MIN_TABLE_BYTES_SETTING: 2**20, MIN_LANE_ROWS_SETTING: 1000}
+_DEFAULTS = {MIN_TABLE_BYTES_SETTING: 2 * 2**20, MIN_LANE_ROWS_SETTING: 1000}
 
 # These bound the sample, the cut points and every per-lane summary, whatever the size of the data.
 _LANES_PER_PARTITION = 16
-_MAX_LANES = 32_768
+_MAX_LANES = 2**18
 _MAX_HOT_KEYS = 4096
 _SAMPLES_PER_LANE = 20
 

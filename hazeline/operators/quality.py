@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.frames import with_costly_column
 from hazeline.functions.numbers import finite
 from hazeline.functions.timestamps import (
     HOUR,
@@ -17,7 +16,7 @@ from hazeline.functions.timestamps import (
     numbered_period,
     period_number,
 )
-from hazeline.operators.cleaning import DEFAULTS, has_dust, has_key, missing_values
+from hazeline.operators.cleaning import DEFAULTS, has_dust, has_key, keyed_rows, missing_values
 from hazeline.operators.lanes import plan_lanes
 from hazeline.operators.sequences import find_runs, first_per_position, with_running_max
 from hazeline.scratch import materialize
@@ -53,9 +52,9 @@ def conflicting_copies(raw: DataFrame) -> DataFrame:
     Rows that share a ``reading_id`` are identical, so each id belongs to exactly one version.
     """
     numbers = ["pm25", *DEFAULTS]
-    keyed = with_costly_column(raw, "ts", F.col("ts")).where(has_key())
     versions = (
-        keyed.withColumns({name: finite(name) for name in numbers})
+        keyed_rows(raw)
+        .withColumns({name: finite(name) for name in numbers})
         .groupBy(*READING_KEY, "line_id", *numbers)
         .agg(F.count_distinct("reading_id").alias("ids"), F.min("reading_id").alias("first_id"))
     )
@@ -76,8 +75,7 @@ def arrival_delays(raw: DataFrame, allowance: timedelta = 2 * HOUR) -> DataFrame
     """How late each station's readings arrive, and how many are overtaken by a newer reading."""
     arrivals = raw.select("station_id", "reading_id", "ts", from_utc_wall_clock("received_at").alias("received"))
     layout = plan_lanes(arrivals, ["station_id"], "reading_id")
-    keyed = with_costly_column(arrivals, "ts", F.col("ts")).where(has_key())
-    distinct = first_per_position(keyed, layout, "reading_id", ranking=[])
+    distinct = first_per_position(keyed_rows(arrivals), layout, "reading_id", ranking=[])
     return (
         with_running_max(distinct, ["station_id"], "reading_id", "ts", "newest_before")
         .withColumn("delay", micros_between("ts", "received"))
@@ -120,8 +118,7 @@ def reporting_stations(raw: DataFrame) -> DataFrame:
     has seen, so neither repeats nor the order of the rows can move an estimate.
     """
     hours = (
-        with_costly_column(raw, "ts", F.col("ts"))
-        .where(has_key())
+        keyed_rows(raw)
         .groupBy(period_number("ts", HOUR).alias("hour_no"))
         .agg(F.count("*").alias("rows"), F.theta_sketch_agg(F.xxhash64("station_id"), _SKETCH_BITS).alias("sketch"))
         .withColumn("stations", F.theta_sketch_estimate("sketch"))

@@ -58,18 +58,31 @@ def station_profiles(readings: DataFrame, weights: Mapping[str, float] = HISTORY
     The index is linear in the measures, so its mean and variance follow from their means and covariances. That
     saves a second pass over the readings after the bounds are known.
     """
-    slope = {name: f"coalesce(try_divide({weight}D, max({name}) - min({name})), 0D)" for name, weight in weights.items()}
-    own = " + ".join(f"pow({slope[name]}, 2) * var_pop({name})" for name in weights)
-    shared = [f"2 * {slope[a]} * {slope[b]} * covar_pop({a}, {b})" for a, b in combinations(weights, 2)]
-    variance = " + ".join([own, *shared])
-    figures = {
-        **bound_aggregates(weights),
-        "pm25_mean": steady_mean("pm25"),
-        "pm25_std": steady_deviation("pm25"),
-        "index_mean": F.expr(" + ".join(f"{slope[name]} * (avg({name}) - min({name}))" for name in weights)),
-        "index_std": F.expr(f"if({variance} > {_CANCELLATION}D * ({own}), sqrt({variance}), 0D)"),
+    pairs = list(combinations(weights, 2))
+    kept = {**bound_aggregates(weights), "pm25_mean": steady_mean("pm25"), "pm25_std": steady_deviation("pm25")}
+    moments = [
+        *(f"avg({name}) AS avg_{name}" for name in weights),
+        *(f"var_pop({name}) AS var_{name}" for name in weights),
+        *(f"covar_pop({a}, {b}) AS covar_{a}_{b}" for a, b in pairs),
+    ]
+    slopes = {
+        f"slope_{name}": F.expr(f"coalesce(try_divide({weight}D, {name}_max - {name}_min), 0D)")
+        for name, weight in weights.items()
     }
-    return in_station_lanes(readings).groupBy("station_id", LANES).agg(*named(figures))
+    terms = {
+        "index_mean": [f"slope_{name} * (avg_{name} - {name}_min)" for name in weights],
+        "own": [f"slope_{name} * slope_{name} * var_{name}" for name in weights],
+        "shared": [f"2 * slope_{a} * slope_{b} * covar_{a}_{b}" for a, b in pairs] or ["0D"],
+    }
+    index_std = f"if(own + shared > {_CANCELLATION}D * own, sqrt(own + shared), 0D) AS index_std"
+    return (
+        in_station_lanes(readings)
+        .groupBy("station_id", LANES)
+        .agg(*named(kept), *map(F.expr, moments))
+        .withColumns(slopes)
+        .withColumns({name: F.expr(" + ".join(parts)) for name, parts in terms.items()})
+        .selectExpr("station_id", LANES, *kept, "index_mean", index_std)
+    )
 
 
 def with_anomaly_scores(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
-from hazeline.functions.frames import named, with_costly_column
+from hazeline.functions.frames import with_costly_columns
 from hazeline.functions.timestamps import parse_timestamp
 from hazeline.sources.schemas import READING
 
@@ -15,7 +15,7 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 # What counts as a number. A bare cast would also take "0.2f" or "1d", which is what a shifted field can look like.
 _NUMBER_FORMS = {
-    DoubleType(): r"^ *+(NaN|[+-]?(Inf(inity)?|(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?)) *+$",
+    DoubleType(): r"^ *+([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|[+-]?Inf(inity)?|NaN) *+$",
     IntegerType(): r"^ *+[+-]?\d++ *+$",
 }
 
@@ -28,28 +28,29 @@ def parse_lines(lines: DataFrame, text: str = "raw_line") -> DataFrame:
     ``bad_timestamp`` and ``no_station`` that applies. Works on streams too.
     """
     content = lines.where(rf"{text} RLIKE r'\S' AND NOT startswith({text}, 'timestamp,')")
-    split = with_costly_column(content, "_fields", _split(text))
-    texts = {field.name: _field_text(position) for position, field in enumerate(READING)}
+    split = with_costly_columns(content, {"_fields": _split(text)})
     typed = {field.name: _typed(field) for field in READING if field.name != "timestamp"}
-    parsed = with_costly_column(split, "_text", F.struct(*named(texts))).withColumns(
-        {"ts": parse_timestamp("_text.timestamp"), **typed}
-    )
-    return parsed.withColumn("reason", _reason()).drop("_fields", "_text")
+    parsed = with_costly_columns(split, {"ts": parse_timestamp(_text_of("timestamp")), **typed})
+    return parsed.withColumn("reason", _reason()).drop("_fields")
 
 
 def _split(text: str) -> Column:
-    quoted = f"regexp_extract_all({text} || ',', r'{_FIELD}')"
-    return F.expr(f"""if(contains({text}, '"'), {quoted}, split({text}, ','))""")
+    """The fields of a line without their quotes; empty ones are null."""
+    fields = f"""if(contains({text}, '"'), regexp_extract_all({text} || ',', r'{_FIELD}'), split({text}, ','))"""
+    content = """
+        CASE WHEN field IN ('', '""') THEN NULL
+             WHEN field LIKE '"%"' THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+             ELSE field END
+    """
+    return F.expr(f"transform({fields}, field -> {content})")
 
 
-def _field_text(position: int) -> Column:
-    field = f"get(_fields, {position})"
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%"' THEN {unquoted} ELSE {field} END""")
+def _text_of(name: str) -> str:
+    return f"get(_fields, {READING.names.index(name)})"
 
 
 def _typed(field: StructField) -> Column:
-    text = f"_text.{field.name}"
+    text = _text_of(field.name)
     if field.dataType not in _NUMBER_FORMS:
         return F.expr(text)
     number = f"try_cast({text} AS {field.dataType.simpleString()})"
@@ -58,7 +59,7 @@ def _typed(field: StructField) -> Column:
 
 def _reason() -> Column:
     numbers = [field.name for field in READING if field.dataType in _NUMBER_FORMS]
-    unreadable = " OR ".join(f"(_text.{name} IS NOT NULL AND {name} IS NULL)" for name in numbers)
+    unreadable = " OR ".join(f"({_text_of(name)} IS NOT NULL AND {name} IS NULL)" for name in numbers)
     return F.expr(f"""
         CASE WHEN size(_fields) <> {len(READING)} THEN 'field_count'
              WHEN {unreadable} THEN 'bad_number'

@@ -39,10 +39,11 @@ class Gate:
         self._job = job
         self._feed = feed
         self._allowance = allowance
-        schema = self._judge(small_frame(job.spark, [], feed.lines.schema), 0, F.lit(None)).schema
+        readings = parse_lines(feed.lines)
+        schema = self._judge(small_frame(job.spark, [], readings.schema), 0, F.lit(None)).schema
         self.on_time = BatchFolder(job.spark, f"{job.out_dir}/on_time", schema)
         self.late = BatchFolder(job.spark, f"{job.out_dir}/late", schema)
-        job.for_each_batch("gate", feed.lines, self._route)
+        job.for_each_batch("gate", readings, self._route)
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
         """A batch is usually one delivery, and is parsed once. A backlog is judged again, delivery by delivery."""
@@ -62,14 +63,14 @@ class Gate:
         arrival = F.expr(f"struct({batch_id}L AS batch, {self._feed.delivery}, {self._feed.position} AS position)")
         behind = newest_before.cast("long") - micros(self._allowance) - F.unix_micros("ts")
         return (
-            parse_lines(batch.withColumn("arrival", arrival))
+            batch.withColumn("arrival", arrival)
             .withColumn("behind_seconds", F.when(behind > 0, behind / 1e6))
             .withColumn("raw_line", F.expr("if(behind_seconds IS NULL AND reason IS NULL, NULL, raw_line)"))
         )
 
     def _newest_before(self, backlog: DataFrame, newest: int | None) -> Column:
         """For each line, the greatest ``ts`` of the deliveries before its own."""
-        peaks = parse_lines(backlog).groupBy(self._feed.delivery).agg(F.max(F.unix_micros("ts")))
+        peaks = backlog.groupBy(self._feed.delivery).agg(F.max(F.unix_micros("ts")))
         entries = []
         for delivery, peak in sorted(peaks.collect()):
             entries += [F.lit(delivery), F.lit(newest).cast("long")]

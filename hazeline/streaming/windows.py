@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.frames import named, with_costly_column
+from hazeline.functions.frames import named, with_costly_columns
 from hazeline.functions.labels import tidy_label
 from hazeline.functions.numbers import steady_deviation
 from hazeline.functions.timestamps import HOUR, interval, period_start, shifted
@@ -117,6 +117,6 @@ def silences(stream: DataFrame, longer_than: timedelta = HOUR / 2, allowance: ti
 
 def _watermarked(stream: DataFrame, allowance: timedelta) -> DataFrame:
     """Spark's watermark starts in 1970, which would make a sensor with a reset clock late from the start."""
-    timed = with_costly_column(stream, "ts", F.col("ts")).where("ts IS NOT NULL")
+    timed = with_costly_columns(stream, {"ts": F.col("ts")}).where("ts IS NOT NULL")
     event_time = F.expr("greatest(ts, timestamp_seconds(1))")
     return timed.withColumn("event_time", event_time).withWatermark("event_time", interval(allowance))
