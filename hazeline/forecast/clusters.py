@@ -38,9 +38,11 @@ def cluster_stations(readings: DataFrame, clusters: int = 4, starts: int = 3, se
     if stations == 0:
         return small_frame(spark, [], _RESULT)
     # Starting points are drawn by position, so a fixed placement makes the grouping repeatable.
-    placed = profiles.repartition(2 + stations // _STATIONS_PER_PARTITION, "station_id").sortWithinPartitions("station_id")
+    partitions = 2 + stations // _STATIONS_PER_PARTITION
+    placed = profiles.repartition(partitions, "station_id").sortWithinPartitions("station_id")
     assembler = VectorAssembler(inputCols=_HOURS, outputCol="features")
-    attempts = [KMeans(k=clusters, seed=seed + start, initSteps=3, maxIter=50) for start in range(starts)]
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    attempts = [KMeans(k=clusters, seed=seed + start, initSteps=3, maxIter=50, solver="row") for start in range(starts)]
     models = in_parallel(spark, [partial(attempt.fit, assembler.transform(placed)) for attempt in attempts])
     best = min(models, key=lambda model: model.summary.trainingCost)
 
@@ -49,6 +51,7 @@ def cluster_stations(readings: DataFrame, clusters: int = 4, starts: int = 3, se
     ordered = sorted(means, key=lambda group: (sum(group.centre), group.prediction))
     groups = [(group.prediction, number, group.centre) for number, group in enumerate(ordered)]
     squares = " + ".join(f"pow({name} - centre[{hour}], 2)" for hour, name in enumerate(_HOURS))
-    return assigned.join(
-        F.broadcast(small_frame(spark, groups, "prediction int, cluster_id int, centre array<double>")), "prediction"
-    ).selectExpr("station_id", f"({' + '.join(_HOURS)}) / 24 AS profile_mean", "cluster_id", f"sqrt({squares}) AS distance")
+    centres = small_frame(spark, groups, "prediction int, cluster_id int, centre array<double>")
+    return assigned.join(F.broadcast(centres), "prediction").selectExpr(
+        "station_id", f"({' + '.join(_HOURS)}) / 24 AS profile_mean", "cluster_id", f"sqrt({squares}) AS distance"
+    )

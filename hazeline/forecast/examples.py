@@ -60,7 +60,8 @@ def supervised_examples(indexed: DataFrame, max_gap: timedelta | None = None) ->
 def model_inputs(indexed: DataFrame) -> DataFrame:
     """A stored table of every reading that has a previous one: its features, and its ``label`` where it has a next."""
     rows = with_calendar(with_lags(indexed)).where("pm25_lag1 IS NOT NULL")
-    return materialize(rows.selectExpr(*READING_KEY, "pm25", *FEATURES, "pm25_next AS label", "next_ts"), "model-inputs")
+    inputs = rows.selectExpr(*READING_KEY, "pm25", *FEATURES, "pm25_next AS label", "next_ts")
+    return materialize(inputs, "model-inputs")
 
 
 def labelled_examples(indexed: DataFrame) -> DataFrame:

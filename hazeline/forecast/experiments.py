@@ -26,6 +26,13 @@ from hazeline.sources.stored import write_parquet
 PREDICTION_FOLDERS = {"RandomForest": "rf_predictions", "GBT": "gbt_predictions"}
 _SHOWN = [f"double({name}) AS {name}" for name in ("hour", "pm25_lag1", "passenger_traffic")]
 
+_TEST_REPORT = "model string, examples long, test_rows long, rmse double, mae double, r2 double"
+_BACKTEST_REPORT = "fold int, model string, train_rows long, test_rows long, mean_rmse double, rmse double, mae double"
+_TUNING_REPORT = (
+    "max_depth int, num_trees int, train_rows long, validation_rows long, "
+    "mean_rmse double, rmse double, is_best boolean"
+)
+
 
 def train_and_test(
     examples: DataFrame, out_dir: str, models: Mapping[str, Estimator] | None = None, one_hot: bool = False
@@ -43,7 +50,7 @@ def train_and_test(
         return (name, total, *written.agg(F.count("*"), *error_aggregates().values()).first())
 
     results = in_parallel(spark, [partial(test, name) for name in models])
-    report = small_frame(spark, results, "model string, examples long, test_rows long, rmse double, mae double, r2 double")
+    report = small_frame(spark, results, _TEST_REPORT)
     write_csv(report.select("model", "rmse", "mae", "r2"), f"{out_dir}/metrics", files=1)
     return report
 
@@ -75,12 +82,12 @@ def backtest(
         test = examples.where(f"ts > timestamp_micros({cutoff}) AND ts <= timestamp_micros({cutoff + micros(horizon)})")
         if test.isEmpty():
             return []
-        fitted = fit(examples.where(f"next_ts <= timestamp_micros({cutoff})"), [model.copy() for model in models.values()])
+        train = examples.where(f"next_ts <= timestamp_micros({cutoff})")
+        fitted = fit(train, [model.copy() for model in models.values()])
         return [(fold, name, model.train_rows, *errors_on(test, model)) for name, model in zip(models, fitted)]
 
     results = in_parallel(spark, [partial(run_fold, fold) for fold in range(1, folds + 1) if end is not None])
-    schema = "fold int, model string, train_rows long, test_rows long, mean_rmse double, rmse double, mae double"
-    return small_frame(spark, list(chain.from_iterable(results)), schema)
+    return small_frame(spark, list(chain.from_iterable(results)), _BACKTEST_REPORT)
 
 
 def tune_forest(
@@ -100,8 +107,7 @@ def tune_forest(
         (*point, model.train_rows, error.rows, error.mean_rmse, error.rmse, index == best)
         for index, (point, model, error) in enumerate(zip(grid, fitted, errors))
     ]
-    schema = "max_depth int, num_trees int, train_rows long, validation_rows long, mean_rmse double, rmse double, is_best boolean"
-    return small_frame(spark, rows, schema)
+    return small_frame(spark, rows, _TUNING_REPORT)
 
 
 def feature_importances(examples: DataFrame, models: Mapping[str, Estimator] | None = None) -> DataFrame:
@@ -125,11 +131,12 @@ def forecast_next_readings(inputs: DataFrame, estimator: Estimator, out_dir: str
         model.save(f"{out_dir}/model")
         model = Forecaster.load(inputs.sparkSession, f"{out_dir}/model")
     forecasts = with_predictions(inputs.where("next_ts IS NULL"), model)
-    return write_parquet(forecasts.select(*READING_KEY, "pm25", "pm25_lag1", "pi_lag1", "prediction"), f"{out_dir}/forecasts")
+    columns = [*READING_KEY, "pm25", "pm25_lag1", "pi_lag1", "prediction"]
+    return write_parquet(forecasts.select(*columns), f"{out_dir}/forecasts")
 
 
 def errors_on(test: DataFrame, model: Forecaster) -> Row:
-    """The ``rows`` of a test set, the ``mean_rmse`` of the mean training label, and the model's ``rmse`` and ``mae``."""
+    """A test set's ``rows``, the model's ``rmse`` and ``mae``, and the ``mean_rmse`` of the mean training label."""
     errors = error_aggregates()
     figures = {
         "rows": F.count("*"),

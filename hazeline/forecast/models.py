@@ -70,7 +70,8 @@ class Forecaster:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to stored rows that have ``station_id`` and the features."""
-        return self.stages.transform(_with_level(rows, self.levels, self.mean_label)).select(*rows.columns, "prediction")
+        encoded = _with_level(rows, self.levels, self.mean_label)
+        return self.stages.transform(encoded).select(*rows.columns, "prediction")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error reduction; all that encodes the station counts as ``station_id``."""

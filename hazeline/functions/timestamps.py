@@ -35,12 +35,13 @@ def parse_timestamp(text: str) -> Column:
 
     ``T`` may replace the space, a fraction and ``Z`` may follow, and outer spaces are ignored.
     """
-    return from_utc_wall_clock(f"if({text} RLIKE r'{_WRITTEN_TIME}', try_cast({text} AS TIMESTAMP_NTZ), NULL)")
+    zoned = f"if(contains({text}, 'Z'), {text}, rtrim({text}) || 'Z')"
+    return F.expr(f"if({text} RLIKE r'{_WRITTEN_TIME}', try_cast({zoned} AS TIMESTAMP_LTZ), NULL)")
 
 
 def from_utc_wall_clock(wall_clock: str) -> Column:
     """The instant that a timestamp without zone stands for when it is read as UTC."""
-    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {wall_clock}))")
+    return F.expr(f"timestamp_seconds(CAST({wall_clock} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)))")
 
 
 def period_number(ts: str, length: timedelta) -> Column:

@@ -77,7 +77,9 @@ def anomalies_with_neighbours(network: Network, scored: DataFrame, reach_hours:
         .selectExpr("sender AS station_id", "block", "series", "explode(slots) AS slot")
         .selectExpr("station_id", "block", "slot", "0L AS own", f"{nearby} AS nearby")
     )
-    own = flagged.withColumn("slot", F.explode("slots")).selectExpr("station_id", "block", "slot", "series[slot]", "NULL")
+    own = flagged.withColumn("slot", F.explode("slots")).selectExpr(
+        "station_id", "block", "slot", "series[slot] AS own", "NULL AS nearby"
+    )
     hour_start = numbered_period(f"block * {_BLOCK_HOURS} + slot - {reach_hours}", HOUR)
     return (
         answers.union(own)

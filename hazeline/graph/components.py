@@ -29,7 +29,9 @@ def connected_components(network: Network) -> DataFrame:
     members = levels.pop()
     for level in reversed(levels):
         members = _follow(level, members)
-    islands = members.groupBy("leader").agg(F.expr("min(station_id) AS component_id"), F.expr("count(*) AS component_size"))
+    islands = members.groupBy("leader").agg(
+        F.min("station_id").alias("component_id"), F.count("*").alias("component_size")
+    )
     return lookup(members, materialize(islands, "islands"), ["leader"]).drop("leader")
 
 

@@ -22,7 +22,8 @@ def with_edge_status(rows: DataFrame, stations: DataFrame, edges: DataFrame | No
     like = (rows if edges is None else edges).select(*ENDS)
     marked = rows
     for end in ENDS:
-        marked = lookup(marked, stations.selectExpr(f"station_id AS {end}", f"true AS knows_{end}"), [end], "left", like)
+        registered = stations.selectExpr(f"station_id AS {end}", f"true AS knows_{end}")
+        marked = lookup(marked, registered, [end], "left", like)
     status = """
         CASE WHEN src_station_id IS NULL OR dst_station_id IS NULL THEN 'missing_end'
              WHEN knows_src_station_id AND knows_dst_station_id THEN 'valid'
@@ -81,7 +82,8 @@ class Network:
     @cached_property
     def neighbours(self) -> DataFrame:
         """Each pair of different stations that an edge joins, once in each direction."""
-        return materialize(both_ways(self.links.select("sender", "receiver").where("sender <> receiver")).distinct(), "neighbours")
+        pairs = self.links.select("sender", "receiver").where("sender <> receiver")
+        return materialize(both_ways(pairs).distinct(), "neighbours")
 
     def degrees(self) -> DataFrame:
         """The incoming, outgoing and total edges and the distinct neighbours of every station, isolated ones too."""

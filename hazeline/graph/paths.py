@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hazeline.graph.network import Network, Routes
@@ -20,9 +20,13 @@ def nearest_sources(network: Network, sources: DataFrame) -> DataFrame:
     """
     routes = Routes(network.links.drop("edges").where("length IS NOT NULL"), network.stations)
     # On a tie the station's own entry sorts first, so only real improvements are passed on.
-    best = F.expr("min(struct(distance_m + coalesce(length, 0D) AS distance_m, source_id, NOT is_own AS is_news)) AS best")
+    offer = F.expr("struct(distance_m + coalesce(length, 0D) AS distance_m, source_id, NOT is_own AS is_news)")
+
+    def take_shortest(heard: GroupedData) -> DataFrame:
+        return heard.agg(F.min(offer).alias("best")).select("station_id", "best.*")
+
     start = sources.selectExpr("station_id", "0D AS distance_m", "station_id AS source_id")
-    return _search(network, routes, start, lambda heard: heard.groupBy("station_id").agg(best).select("station_id", "best.*"))
+    return _search(network, routes, start, take_shortest)
 
 
 def fill_from_neighbours(network: Network, known: DataFrame) -> DataFrame:
@@ -37,16 +41,18 @@ def fill_from_neighbours(network: Network, known: DataFrame) -> DataFrame:
         F.expr("NOT max(is_own) AS is_news"),
     ]
     start = known.selectExpr("station_id", "0 AS hops", "value")
-    return _search(network, routes, start, lambda heard: heard.groupBy("station_id").agg(*update))
+    return _search(network, routes, start, lambda heard: heard.agg(*update))
 
 
-def _search(network: Network, routes: Routes, start: DataFrame, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _search(
+    network: Network, routes: Routes, start: DataFrame, update: Callable[[GroupedData], DataFrame]
+) -> DataFrame:
     """Repeat ``update`` until no station has news. Only stations with news send to others."""
     checkpoints = Checkpoints("search")
     state = start.withColumn("is_news", F.lit(True))
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            state = update(routes.deliver(state).where("is_own OR is_news"))
+            state = update(routes.deliver(state).where("is_own OR is_news").groupBy("station_id"))
         state = checkpoints.save(state)
         if state.where("is_news").isEmpty():
             return network.stations.join(state.drop("is_news"), "station_id", "left")

@@ -59,7 +59,8 @@ class DailySummary:
     """
 
     _LEDGER = (
-        "station_id string, ts timestamp, reading_id bigint, pm25 double, co2 double, noise_db double, reading_date date"
+        "station_id string, ts timestamp, reading_id bigint, "
+        "pm25 double, co2 double, noise_db double, reading_date date"
     )
     _SUMMARY = (
         "station_id string, reading_date date, readings bigint, "

@@ -11,9 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.functions.numbers import comparable
 from hazeline.functions.timestamps import HOUR, numbered_period, period_number, utc_date
 from hazeline.operators.lanes import LANE, in_station_lanes
 
+# The daily limit for fine dust in µg/m3, and the hours of a day that must have readings for the day to be judged.
+DAILY_LIMIT = 25.0
+MIN_HOURS_PER_DAY = 18
+
 
 def hourly_means(readings: DataFrame, measures: Sequence[str] = ("pm25",)) -> DataFrame:
     """The number of ``readings`` and the mean of each measure per station and ``hour_no``, the hours since 1970.
@@ -82,3 +87,31 @@ def daily_exposure(readings: DataFrame) -> DataFrame:
         )
         .withColumn("pm25_per_passenger", F.try_divide("exposure", "passengers"))
     )
+
+
+def limit_exceedances(readings: DataFrame, limit: float = DAILY_LIMIT, min_hours: int = MIN_HOURS_PER_DAY) -> DataFrame:
+    """How many of a station's days exceed the daily dust limit, and the most such days in a row.
+
+    A day's value is the mean of its hourly means, so that the frequent readings during a plume do not inflate it.
+    Days with fewer than ``min_hours`` hours are not judged, and they end a streak.
+    """
+    days = (
+        hourly_means(readings)
+        .groupBy("station_id", F.expr("floor(hour_no / 24) AS day_no"))
+        .agg(F.count("*").alias("hours"), F.avg("pm25").alias("mean"))
+        .where(f"hours >= {min_hours}")
+        .withColumn("exceeds", comparable("mean") > limit)
+    )
+    alike = Window.partitionBy("station_id", "exceeds").orderBy("day_no")
+    return (
+        days.withColumn("streak", F.col("day_no") - F.row_number().over(alike))
+        .groupBy("station_id", "exceeds", "streak")
+        .agg(F.count("*").alias("days"), F.max("mean").alias("worst"))
+        .groupBy("station_id")
+        .agg(
+            F.expr("sum(days) AS judged_days"),
+            F.expr("sum(if(exceeds, days, 0)) AS days_over_limit"),
+            F.expr("max(if(exceeds, days, 0)) AS longest_streak"),
+            F.expr("max(worst) AS worst_daily_mean"),
+        )
+    )

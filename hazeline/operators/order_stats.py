@@ -44,7 +44,8 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str, weight: str =
 
 def medians(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Each group's ``group_size`` and median, which for an even size is the mean of the middle two values."""
-    middle = with_positions(counts, keys, "value", "weight").where("2 * ahead <= total AND 2 * (ahead + weight) >= total")
+    placed = with_positions(counts, keys, "value", "weight")
+    middle = placed.where("2 * ahead <= total AND 2 * (ahead + weight) >= total")
     return middle.groupBy(*keys).agg(
         F.max("total").alias("group_size"), F.expr(f"min(value) / 2 + max(value) / 2 AS {name}")
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import finite
@@ -25,6 +26,15 @@ from hazeline.sources.schemas import READING_KEY
 # Distinct counts are exact up to 2 ** 14 stations, and have a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 
+# The least and greatest value that a working probe in a station can report.
+PLAUSIBLE_RANGES = {
+    "co2": (250, 5000),
+    "pm25": (0, 1000),
+    "noise_db": (20, 140),
+    "humidity": (0, 100),
+    "temp_c": (-40, 60),
+}
+
 
 def audit_cleaning(raw: DataFrame) -> DataFrame:
     """Account for every raw row per station: without a key, a repeat, without dust, or kept."""
@@ -111,6 +121,28 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     return runs.select("station_id", "run_start", "run_end", "readings", "pm25")
 
 
+def implausible_values(readings: DataFrame, ranges: Mapping[str, tuple[float, float]] = PLAUSIBLE_RANGES) -> DataFrame:
+    """The values that no working probe gives, per station and ``measure``. Pass readings that were not filled.
+
+    Cleaning keeps such values, and they stretch the bounds by which the pollution index is scaled. ``range_share``
+    is the part of the station's range that they alone take up; it is null if the station has only one value.
+    """
+
+    def findings(name: str, least: float, greatest: float) -> Column:
+        value = f"if(abs({name}) < double('Infinity'), {name}, NULL)"
+        good, bad = (f"FILTER (WHERE {value} {word} BETWEEN {least} AND {greatest})" for word in ("", "NOT"))
+        good_range = f"coalesce(max({value}) {good} - min({value}) {good}, 0D)"
+        return F.expr(f"""
+            struct('{name}' AS measure, count({value}) AS readings, count(*) {bad} AS implausible,
+                min(ts) {bad} AS first_ts, max(ts) {bad} AS last_ts,
+                1 - try_divide({good_range}, max({value}) - min({value})) AS range_share)
+        """)
+
+    per_measure = F.array(*(findings(name, *limits) for name, limits in ranges.items()))
+    per_station = readings.groupBy("station_id").agg(per_measure.alias("findings"))
+    return per_station.select("station_id", F.inline("findings")).where("implausible > 0")
+
+
 def reporting_stations(raw: DataFrame) -> DataFrame:
     """Estimate the stations that report in each hour and in the day ending with it.
 

@@ -16,4 +16,5 @@ def has_position() -> Column:
 def with_problems(stations: DataFrame) -> DataFrame:
     """Add ``problem``: ``missing_value``, else ``bad_position``, else null."""
     missing = " OR ".join([*(f"{name} IS NULL" for name in REQUIRED_COLUMNS), "isnan(lat)", "isnan(lon)"])
-    return stations.withColumn("problem", F.when(F.expr(missing), "missing_value").when(~has_position(), "bad_position"))
+    problem = F.when(F.expr(missing), "missing_value").when(~has_position(), "bad_position")
+    return stations.withColumn("problem", problem)

@@ -29,8 +29,10 @@ def first_per_position(rows: DataFrame, layout: Layout, position: str, ranking:
     often that its copies would swamp a task are the copies first reduced where they are read.
     """
     if layout.has_flood:
-        winner = F.min_by(F.struct(*rows.columns), F.struct(position, *ranking))
-        rows = rows.groupBy(*layout.keys, position).agg(winner.alias("winner")).select("winner.*")
+        group = [*layout.keys, position]
+        rank = ranking[0] if len(ranking) == 1 else F.struct(position, *ranking)
+        winner = {name: F.min_by(name, rank) for name in rows.columns if name not in group}
+        rows = rows.groupBy(*group).agg(*named(winner))
     in_order = Window.partitionBy(*layout.keys, LANE).orderBy(position, *ranking)
     marked = layout.distribute(rows).withColumn("_seen", F.lag(position).over(in_order))
     return marked.where(f"_seen IS DISTINCT FROM {position}").drop("_seen")

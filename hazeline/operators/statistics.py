@@ -79,7 +79,7 @@ def peak_profiles(readings: DataFrame) -> DataFrame:
 
 
 def typical_week(readings: DataFrame) -> DataFrame:
-    """Each line's dust, CO2 and traffic by weekday and hour. Every station weighs the same, however often it reports."""
+    """Each line's dust, CO2 and traffic by weekday and hour. A station that reports often weighs no more."""
     slot = ["line_id", "day_of_week", "hour"]
     means = {"pm25_mean": "pm25", "co2_mean": "co2", "traffic_mean": "passenger_traffic"}
     return (
@@ -171,7 +171,7 @@ def dustiest_per_day(readings: DataFrame, top: int = 10) -> DataFrame:
 
     key = ["reading_date", "station_id"]
     day_before = days.selectExpr("date_add(reading_date, 1) AS reading_date", "station_id", "level")
-    marks = day_before.join(leaders, key, "left_semi").selectExpr("reading_date", "station_id AS leader", "level AS mark")
+    marks = day_before.join(leaders, key, "left_semi").withColumnsRenamed({"station_id": "leader", "level": "mark"})
     earlier_places = (
         lookup(day_before, materialize(marks, "marks"), ["reading_date"])
         .groupBy("reading_date", "leader")

@@ -69,7 +69,9 @@ def trailing_scores(
 
 def _moments(value: Column, frame: WindowSpec | None = None) -> Column:
     """Count, mean, variance and range of a group or of a window frame, as one struct."""
-    figures = {name: measure(value) if frame is None else measure(value).over(frame) for name, measure in _MOMENTS.items()}
+    figures = {name: measure(value) for name, measure in _MOMENTS.items()}
+    if frame is not None:
+        figures = {name: figure.over(frame) for name, figure in figures.items()}
     return F.struct(*named(figures))
 
 

@@ -8,17 +8,8 @@ from hazeline.jobs.batch import Reports
 from hazeline.operators import anomalies
 from hazeline.operators.scoring import with_window_scores
 from hazeline.operators.trailing import trailing_scores
-from hazeline.plans.inputs import (
-    CLEAN,
-    INDEXED,
-    SCORED,
-    beyond_threshold_sql,
-    cleaned,
-    indexed,
-    output_folder,
-    scored,
-    window_scores_sql,
-)
+from hazeline.plans.inputs import cleaned, indexed, output_folder, scored
+from hazeline.plans.shared_sql import CLEAN, INDEXED, SCORED, beyond_threshold_sql, window_scores_sql
 from hazeline.sources import tables
 from hazeline.sources.schemas import READING_KEY
 
@@ -73,8 +64,11 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLAG_REVISIONS_SQL = f"""WITH
-known_before AS (SELECT * FROM measurements WHERE received_at::DATE < (SELECT max(received_at)::DATE FROM measurements)),
-earlier AS (WITH {SCORED.replace("FROM measurements", "FROM known_before")} SELECT station_id, ts, is_anomaly AS was FROM scored),
+known_before AS (
+    SELECT * FROM measurements WHERE received_at::DATE < (SELECT max(received_at)::DATE FROM measurements)),
+earlier AS (
+    WITH {SCORED.replace("FROM measurements", "FROM known_before")}
+    SELECT station_id, ts, is_anomaly AS was FROM scored),
 later AS (WITH {SCORED} SELECT station_id, ts, is_anomaly AS flagged FROM scored)
 SELECT station_id, ts, CASE WHEN was = 1 AND flagged = 1 THEN 'kept' WHEN was = 1 THEN 'withdrawn'
     WHEN was = 0 THEN 'raised' ELSE 'new' END AS revision
@@ -100,7 +94,8 @@ TRAILING_SCORES_SQL = f"""WITH {CLEAN}
 SELECT *, {beyond_threshold_sql("z_pm25")} AS is_anomaly FROM (
     SELECT station_id, ts, pm25, count(*) OVER b AS baseline_count, avg(pm25) OVER b AS baseline_mean,
         CASE WHEN count(*) OVER b >= 12 THEN
-            (pm25 - avg(pm25) OVER b) / if(min(pm25) OVER b = max(pm25) OVER b, 1, stddev_pop(pm25) OVER b) END AS z_pm25
+            (pm25 - avg(pm25) OVER b) / if(min(pm25) OVER b = max(pm25) OVER b, 1, stddev_pop(pm25) OVER b)
+        END AS z_pm25
     FROM clean WINDOW b AS (
         PARTITION BY station_id ORDER BY epoch_us(ts) RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING))"""
 

@@ -19,7 +19,8 @@ from hazeline.forecast.examples import (
 )
 from hazeline.forecast.metrics import baseline_errors
 from hazeline.forecast.models import boosted_trees, random_forest
-from hazeline.plans.inputs import CALENDAR, INDEXED, cleaned, indexed, output_folder
+from hazeline.plans.inputs import cleaned, indexed, output_folder
+from hazeline.plans.shared_sql import CALENDAR, INDEXED
 from hazeline.sources.schemas import CALENDAR_COLUMNS, READING_KEY
 
 EXAMPLES = f"""{INDEXED},

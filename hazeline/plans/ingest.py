@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hazeline.graph.network import edge_pairs, with_edge_status
 from hazeline.operators.register import with_problems
-from hazeline.plans.inputs import output_folder, parsed_time_sql
+from hazeline.plans.inputs import output_folder
+from hazeline.plans.shared_sql import parsed_time_sql
 from hazeline.session import in_parallel
 from hazeline.sources import tables
 from hazeline.sources.csv_files import write_csv
@@ -26,9 +27,11 @@ _CSV_NUMBERS = ", ".join(
 )
 
 FEED = rf"""split_lines AS (
-    SELECT *, [nullif(trim(field, '"'), '') FOR field IN regexp_extract_all(raw_line || ',', '("[^"]*"|[^,]*),', 1)] AS f
+    SELECT *,
+        [nullif(trim(field, '"'), '') FOR field IN regexp_extract_all(raw_line || ',', '("[^"]*"|[^,]*),', 1)] AS f
     FROM feed_lines WHERE regexp_matches(raw_line, '\S') AND NOT starts_with(raw_line, 'timestamp,')),
-feed AS (SELECT *, {parsed_time_sql("f[1]")} AS ts, f[2] AS station_id, f[3] AS line_id, {_CSV_NUMBERS} FROM split_lines)"""
+feed AS (
+    SELECT *, {parsed_time_sql("f[1]")} AS ts, f[2] AS station_id, f[3] AS line_id, {_CSV_NUMBERS} FROM split_lines)"""
 
 TYPED_FEED_SQL = f"WITH {FEED} SELECT line_seq, ts, station_id, {', '.join(VALUE_COLUMNS)} FROM feed"
 
@@ -38,10 +41,12 @@ def read_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(tables.feed_lines(spark, data_dir)).select("line_seq", "ts", "station_id", *VALUE_COLUMNS)
 
 
+_CSV_FAULTS = " OR ".join(f"(f[{at}] IS NOT NULL AND {name} IS NULL)" for name, at in _NUMBERS.items())
+
 REJECTED_LINES_SQL = f"""WITH {FEED}
 SELECT line_seq, file_name,
     CASE WHEN len(f) <> 11 THEN 'field_count'
-         WHEN {" OR ".join(f"(f[{at}] IS NOT NULL AND {name} IS NULL)" for name, at in _NUMBERS.items())} THEN 'bad_number'
+         WHEN {_CSV_FAULTS} THEN 'bad_number'
          WHEN ts IS NULL THEN 'bad_timestamp'
          WHEN station_id IS NULL THEN 'no_station' END AS reason,
     raw_line

@@ -1,4 +1,4 @@
-"""The starting points that the queries share, each with the DuckDB table expressions that state it."""
+"""The starting points that the queries share."""
 
 from __future__ import annotations
 
@@ -34,102 +34,3 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def network(spark: SparkSession, data_dir: str) -> Network:
     """The registered stations and the valid edges."""
     return Network(tables.stations(spark, data_dir), tables.station_edges(spark, data_dir))
-
-
-def parsed_time_sql(text: str) -> str:
-    """SQL for the instant that a text stands for."""
-    form = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z?"
-    return f"""CASE WHEN regexp_full_match(trim({text}, ' '), '{form}') AND NOT starts_with(trim({text}), '0000')
-        THEN try_cast(trim({text}, ' Z') AS TIMESTAMP) END"""
-
-
-def scaled_sql(value: str, window: str) -> str:
-    """SQL for a value scaled to its bounds in a named window."""
-    least, greatest = f"min({value}) OVER {window}", f"max({value}) OVER {window}"
-    return f"coalesce(({value} - {least}) / nullif({greatest} - {least}, 0), 0)"
-
-
-def z_score_sql(value: str, window: str) -> str:
-    """SQL for a value's z-score in a named window."""
-    return f"""CASE WHEN max({value}) OVER {window} - min({value}) OVER {window} < 1e-14 THEN 0
-        ELSE ({value} - avg({value}) OVER {window}) / stddev_pop({value}) OVER {window} END"""
-
-
-def beyond_threshold_sql(*scores: str) -> str:
-    """SQL for the 0/1 anomaly flag."""
-    return f"CASE WHEN {' OR '.join(f'abs({score}) > 3 + 1e-9' for score in scores)} THEN 1 ELSE 0 END"
-
-
-def window_scores_sql(readings: str) -> str:
-    """The table expression ``window_scored``: clean readings scored within their station and clock hour."""
-    return f"""window_scored AS (
-    SELECT *, {beyond_threshold_sql("z_pm25")} AS is_anomaly FROM (
-        SELECT *, date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
-            ({scaled_sql("co2", "w")} + {scaled_sql("pm25", "w")}) / 2 AS pollution_index,
-            {z_score_sql("pm25", "w")} AS z_pm25
-        FROM {readings} WINDOW w AS (PARTITION BY station_id, date_trunc('hour', ts))))"""
-
-
-def diffusion_sql(start: str) -> str:
-    """The table expression ``diffused``, from a query for ``scope``, ``station_id``, ``weight`` and ``pi_before``."""
-    steps = "".join(
-        f"""
-step{step + 1} AS (
-    SELECT own.* REPLACE (coalesce(0.7::DOUBLE * own.pi_after + 0.3::DOUBLE * heard.mean, own.pi_after) AS pi_after)
-    FROM step{step} own LEFT JOIN (
-        SELECT scope, target AS station_id, sum(weight * pi_after) / nullif(sum(weight), 0) AS mean
-        FROM channels JOIN step{step} ON source = station_id GROUP BY ALL) heard USING (scope, station_id)),"""
-        for step in range(5)
-    )
-    return f"""{VALID_EDGES},
-channels AS (SELECT src AS source, dst AS target FROM valid_edges UNION ALL SELECT dst, src FROM valid_edges),
-step0 AS (SELECT *, 0.7::DOUBLE * pi_before AS pi_after FROM ({start})),{steps}
-diffused AS (SELECT * FROM step5)"""
-
-
-FILLED_VALUES = """line_id,
-    CASE WHEN isfinite(co2) THEN co2 ELSE 420 END AS co2, pm25,
-    CASE WHEN isfinite(noise_db) THEN noise_db ELSE 40 END AS noise_db,
-    CASE WHEN isfinite(humidity) THEN humidity ELSE 50 END AS humidity,
-    CASE WHEN isfinite(temp_c) THEN temp_c ELSE 15 END AS temp_c,
-    coalesce(passenger_traffic, 0) AS passenger_traffic,
-    coalesce(is_holiday, 0) AS is_holiday, coalesce(event_level, 0) AS event_level"""
-
-CALENDAR = """hour(ts)::INT AS hour, isodow(ts)::INT AS day_of_week, month(ts)::INT AS month,
-    (hour(ts) IN (7, 8, 9, 17, 18, 19))::INT AS is_peak_hour"""
-
-PARSED = f"""parsed AS (SELECT *, {parsed_time_sql('"timestamp"')} AS ts FROM measurements)"""
-
-CLEAN = f"""{PARSED},
-first_copies AS (
-    SELECT * FROM parsed WHERE station_id IS NOT NULL AND ts IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY reading_id) = 1),
-clean AS (SELECT station_id, ts, {FILLED_VALUES} FROM first_copies WHERE isfinite(pm25))"""
-
-INDEXED = f"""{CLEAN},
-indexed AS (
-    SELECT *, pm25_n * 0.45 + co2_n * 0.35 + noise_n * 0.15 + humidity_n * 0.05 AS pollution_index FROM (
-        SELECT *, {scaled_sql("co2", "s")} AS co2_n, {scaled_sql("pm25", "s")} AS pm25_n,
-            {scaled_sql("noise_db", "s")} AS noise_n, {scaled_sql("humidity", "s")} AS humidity_n
-        FROM clean WINDOW s AS (PARTITION BY station_id)))"""
-
-SCORED = f"""{INDEXED},
-scored AS (
-    SELECT *, {beyond_threshold_sql("z_pm25", "z_pi")} AS is_anomaly FROM (
-        SELECT *, {z_score_sql("pm25", "s")} AS z_pm25, {z_score_sql("pollution_index", "s")} AS z_pi
-        FROM indexed WINDOW s AS (PARTITION BY station_id)))"""
-
-VALID_EDGES = """valid_edges AS (
-    SELECT src_station_id AS src, dst_station_id AS dst, distance_m FROM station_edges
-    WHERE src_station_id IN (SELECT station_id FROM stations) AND dst_station_id IN (SELECT station_id FROM stations))"""
-
-NEIGHBOURS = f"""{VALID_EDGES},
-neighbours AS (
-    SELECT src AS station_id, dst AS other FROM valid_edges WHERE src <> dst
-    UNION SELECT dst, src FROM valid_edges WHERE src <> dst)"""
-
-HOURLY = f"""{CLEAN},
-hourly AS (
-    SELECT station_id, date_trunc('hour', ts) AS hour_start, count(*) AS readings, avg(pm25) AS pm25,
-        avg(greatest(passenger_traffic, 0)) AS traffic
-    FROM clean GROUP BY ALL)"""

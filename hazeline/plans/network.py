@@ -9,19 +9,8 @@ from hazeline.graph import analysis
 from hazeline.graph.components import connected_components
 from hazeline.graph.diffusion import spread_latest_index, spread_mean_index
 from hazeline.jobs.batch import Reports
-from hazeline.plans.inputs import (
-    HOURLY,
-    INDEXED,
-    NEIGHBOURS,
-    SCORED,
-    VALID_EDGES,
-    cleaned,
-    diffusion_sql,
-    indexed,
-    network,
-    output_folder,
-    scored,
-)
+from hazeline.plans.inputs import cleaned, indexed, network, output_folder, scored
+from hazeline.plans.shared_sql import HOURLY, INDEXED, NEIGHBOURS, SCORED, VALID_EDGES, diffusion_sql
 
 DEGREES_SQL = f"""WITH {NEIGHBOURS}
 SELECT station_id, in_degree, out_degree, in_degree + out_degree AS degree, neighbours FROM (
@@ -98,7 +87,9 @@ def daily_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINKED_ANOMALIES_SQL = f"""WITH {SCORED}, {NEIGHBOURS},
-hours AS (SELECT station_id, date_trunc('hour', ts) AS hour_start, sum(is_anomaly)::BIGINT AS anomalies FROM scored GROUP BY ALL)
+hours AS (
+    SELECT station_id, date_trunc('hour', ts) AS hour_start, sum(is_anomaly)::BIGINT AS anomalies
+    FROM scored GROUP BY ALL)
 SELECT here.station_id, here.hour_start, here.anomalies, count(DISTINCT there.station_id) AS reporting_neighbours,
     count(DISTINCT there.station_id) FILTER (there.anomalies > 0) AS anomalous_neighbours
 FROM hours here LEFT JOIN neighbours USING (station_id)
@@ -113,9 +104,12 @@ def linked_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAGGED_CORRELATIONS_SQL = f"""WITH {HOURLY}, {VALID_EDGES},
-links AS (SELECT src, dst, unnest([0, 1, 2, 3]) AS lag_hours FROM (SELECT DISTINCT src, dst FROM valid_edges WHERE src <> dst))
+links AS (
+    SELECT src, dst, unnest([0, 1, 2, 3]) AS lag_hours
+    FROM (SELECT DISTINCT src, dst FROM valid_edges WHERE src <> dst))
 SELECT src AS src_station_id, dst AS dst_station_id, lag_hours, count(*) AS pairs,
-    CASE WHEN max(a.pm25) - min(a.pm25) > 1e-9 AND max(b.pm25) - min(b.pm25) > 1e-9 THEN corr(a.pm25, b.pm25) END AS correlation
+    CASE WHEN max(a.pm25) - min(a.pm25) > 1e-9 AND max(b.pm25) - min(b.pm25) > 1e-9
+        THEN corr(a.pm25, b.pm25) END AS correlation
 FROM links JOIN hourly a ON a.station_id = src
 JOIN hourly b ON b.station_id = dst AND b.hour_start = a.hour_start + to_hours(lag_hours)
 GROUP BY 1, 2, 3 HAVING count(*) >= 24"""

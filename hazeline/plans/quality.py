@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import quality
-from hazeline.operators.cleaning import DEFAULTS, clean_most_complete, with_calendar
-from hazeline.plans.inputs import CALENDAR, CLEAN, FILLED_VALUES, PARSED, cleaned
+from hazeline.operators.cleaning import DEFAULTS, clean, clean_most_complete, with_calendar
+from hazeline.plans.inputs import cleaned
+from hazeline.plans.shared_sql import CALENDAR, CLEAN, FILLED_VALUES, PARSED
 from hazeline.sources import tables
 from hazeline.sources.schemas import CALENDAR_COLUMNS, CLEAN_COLUMNS, READING_KEY, VALUE_COLUMNS
 
@@ -90,7 +91,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OUTAGES_SQL = f"""WITH {CLEAN},
-pauses AS (SELECT station_id, ts AS gap_start, lead(ts) OVER (PARTITION BY station_id ORDER BY ts) AS gap_end FROM clean)
+pauses AS (
+    SELECT station_id, ts AS gap_start, lead(ts) OVER (PARTITION BY station_id ORDER BY ts) AS gap_end FROM clean)
 SELECT *, (epoch_us(coalesce(gap_end, (SELECT max(ts) FROM clean))) - epoch_us(gap_start)) / 3.6e9 AS gap_hours
 FROM pauses WHERE coalesce(gap_end, (SELECT max(ts) FROM clean)) > gap_start + INTERVAL 2 HOUR"""
 
@@ -114,6 +116,25 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stuck_runs(cleaned(spark, data_dir))
 
 
+_JUDGED_VALUES = " UNION ALL ".join(
+    f"""SELECT station_id, ts, '{name}' AS measure, {name} AS value, {name} BETWEEN {least} AND {greatest} AS fits
+    FROM first_copies WHERE isfinite(pm25) AND isfinite({name})"""
+    for name, (least, greatest) in quality.PLAUSIBLE_RANGES.items()
+)
+
+IMPLAUSIBLE_VALUES_SQL = f"""WITH {CLEAN}
+SELECT station_id, measure, count(*) AS readings, count(*) FILTER (NOT fits) AS implausible,
+    min(ts) FILTER (NOT fits) AS first_ts, max(ts) FILTER (NOT fits) AS last_ts,
+    1 - coalesce(max(value) FILTER (fits) - min(value) FILTER (fits), 0) / nullif(max(value) - min(value), 0)
+        AS range_share
+FROM ({_JUDGED_VALUES}) GROUP BY station_id, measure HAVING implausible > 0"""
+
+
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probes that report impossible values, and how far those stretch the bounds of the pollution index."""
+    return quality.implausible_values(clean(tables.measurements(spark, data_dir), defaults={}))
+
+
 def reporting_stations_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many stations report in each hour and in the trailing day, straight from the raw rows."""
     return quality.reporting_stations(tables.measurements(spark, data_dir))

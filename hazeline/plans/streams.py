@@ -15,17 +15,14 @@ from hazeline.forecast.examples import labelled_examples
 from hazeline.forecast.models import fit_one, random_forest
 from hazeline.operators.scoring import HISTORY_WEIGHTS, station_profiles
 from hazeline.plans.ingest import FEED
-from hazeline.plans.inputs import (
+from hazeline.plans.inputs import cleaned, indexed, network, output_folder
+from hazeline.plans.shared_sql import (
     CALENDAR,
     CLEAN,
     FILLED_VALUES,
     INDEXED,
     beyond_threshold_sql,
-    cleaned,
     diffusion_sql,
-    indexed,
-    network,
-    output_folder,
     window_scores_sql,
 )
 from hazeline.scratch import materialize
@@ -166,7 +163,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str, out_dir: str | None
     """The table of each station's newest reading, as kept current from the feed."""
     with _feed_replay(spark, data_dir, out_dir) as (job, feed):
         table = live.start_latest_state(job, feed.lines)
-    return table.read_latest()
+    return table.read()
 
 
 _PROFILES = f"""{INDEXED},
@@ -209,15 +206,15 @@ WHERE window_start + INTERVAL 1 HOUR <= {_FEED_WATERMARK} GROUP BY 1, 2"""
 def stream_zone_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A live dust trend per zone: the last hour's figures for every quarter of an hour."""
     with _feed_replay(spark, data_dir, out_dir) as (job, feed):
-        on_time = Gate(job, feed).on_time.read_stream()
-        read = job.append_parquet("zone_trend", windows.zone_trend(on_time, "arrival", tables.stations(spark, data_dir)))
+        trend = windows.zone_trend(Gate(job, feed).on_time.read_stream(), "arrival", tables.stations(spark, data_dir))
+        read = job.append_parquet("zone_trend", trend)
     return read()
 
 
 SILENCES_SQL = f"""WITH {_JUDGED_FEED},
 marked AS (
-    SELECT station_id, ts, if(ts <= lag(ts) OVER (PARTITION BY station_id ORDER BY ts) + INTERVAL 30 MINUTE, 0, 1) AS opens
-    FROM signs)
+    SELECT station_id, ts, if(ts <= lag(ts) OVER s + INTERVAL 30 MINUTE, 0, 1) AS opens
+    FROM signs WINDOW s AS (PARTITION BY station_id ORDER BY ts))
 SELECT station_id, min(ts) AS active_since, max(ts) AS silent_since
 FROM (SELECT *, sum(opens) OVER (PARTITION BY station_id ORDER BY ts) AS spell FROM marked)
 GROUP BY station_id, spell HAVING max(ts) + INTERVAL 30 MINUTE <= {_FEED_WATERMARK}"""

@@ -9,7 +9,8 @@ from hazeline.jobs.batch import Reports
 from hazeline.operators import hourly, statistics
 from hazeline.operators.cleaning import clean
 from hazeline.operators.snapshots import last_indexed_readings
-from hazeline.plans.inputs import CALENDAR, CLEAN, HOURLY, INDEXED, SCORED, cleaned, output_folder, scored
+from hazeline.plans.inputs import cleaned, output_folder, scored
+from hazeline.plans.shared_sql import CALENDAR, CLEAN, HOURLY, INDEXED, SCORED
 from hazeline.sources import tables
 
 
@@ -107,7 +108,8 @@ ranked AS (
     SELECT *, row_number() OVER (PARTITION BY reading_date ORDER BY round(pm25_mean, 9) DESC, station_id)::INT AS place
     FROM (SELECT ts::DATE AS reading_date, station_id, avg(pm25) AS pm25_mean FROM clean GROUP BY ALL))
 SELECT today.reading_date, today.station_id, today.place, today.pm25_mean, eve.place AS previous_place
-FROM ranked today LEFT JOIN ranked eve ON eve.station_id = today.station_id AND eve.reading_date = today.reading_date - 1
+FROM ranked today
+LEFT JOIN ranked eve ON eve.station_id = today.station_id AND eve.reading_date = today.reading_date - 1
 WHERE today.place <= 10"""
 
 
@@ -127,6 +129,23 @@ def passenger_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.daily_exposure(cleaned(spark, data_dir))
 
 
+LIMIT_EXCEEDANCES_SQL = f"""WITH {HOURLY},
+days AS (
+    SELECT station_id, hour_start::DATE AS day, avg(pm25) AS mean, round(avg(pm25), 9) > {hourly.DAILY_LIMIT} AS exceeds
+    FROM hourly GROUP BY 1, 2 HAVING count(*) >= {hourly.MIN_HOURS_PER_DAY}),
+marked AS (
+    SELECT *, if(lag(exceeds) OVER s AND lag(day) OVER s = day - 1, NULL, day) AS opened
+    FROM days WINDOW s AS (PARTITION BY station_id ORDER BY day))
+SELECT station_id, count(*) AS judged_days, count(*) FILTER (exceeds) AS days_over_limit,
+    max(if(exceeds, day - since + 1, 0)) AS longest_streak, max(mean) AS worst_daily_mean
+FROM (SELECT *, max(opened) OVER (PARTITION BY station_id ORDER BY day) AS since FROM marked) GROUP BY station_id"""
+
+
+def daily_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and for how many days in a row, each station exceeds the daily dust limit."""
+    return hourly.limit_exceedances(cleaned(spark, data_dir))
+
+
 TRAFFIC_FITS_SQL = f"""WITH {CLEAN},
 points AS (
     SELECT station_id, passenger_traffic AS x, pm25 AS y FROM first_copies
@@ -190,8 +209,8 @@ _LAGS = ", ".join(
 
 NEXT_HOUR_EXAMPLES_SQL = f"""WITH {HOURLY},
 smoothed AS (
-    SELECT *, avg(pm25) OVER (PARTITION BY station_id ORDER BY hour_start RANGE INTERVAL 23 HOUR PRECEDING) AS pm25_mean_24h
-    FROM hourly)
+    SELECT *, avg(pm25) OVER d AS pm25_mean_24h
+    FROM hourly WINDOW d AS (PARTITION BY station_id ORDER BY hour_start RANGE INTERVAL 23 HOUR PRECEDING))
 SELECT this.station_id, this.hour_start, this.pm25, {_LAGS}, pm25_mean_24h, later.pm25 AS pm25_next_hour
 FROM smoothed this
 JOIN hourly later ON later.station_id = this.station_id AND later.hour_start = this.hour_start + INTERVAL 1 HOUR"""

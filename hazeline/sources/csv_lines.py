@@ -15,7 +15,7 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 # What counts as a number. A bare cast would also take "0.2f" or "1d", which is what a shifted field can look like.
 _NUMBER_FORMS = {
-    DoubleType(): r"^ *+([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|[+-]?Inf(inity)?|NaN) *+$",
+    DoubleType(): r"^ *+([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|(?i:[+-]?inf(inity)?|nan)) *+$",
     IntegerType(): r"^ *+[+-]?\d++ *+$",
 }
 

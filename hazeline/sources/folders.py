@@ -77,9 +77,16 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self._spark = spark
         self._file_system, self._location = _locate(spark, self.path)
         make(spark, self.path)
 
+    def move_to(self, target: str) -> None:
+        """Give the folder a path that does not exist yet."""
+        move(self._spark, self.path, target)
+        self.path = target
+        _, self._location = _locate(self._spark, target)
+
     def remove(self) -> None:
         """Delete the folder and what it holds."""
         self._file_system.delete(self._location, True)

@@ -22,7 +22,7 @@ from hazeline.session import small_frame
 from hazeline.streaming.feed import Feed
 from hazeline.streaming.monitor import on_final_feed_windows
 from hazeline.streaming.running import StreamJob
-from hazeline.streaming.sinks import BatchFolder
+from hazeline.streaming.sinks import BatchFolder, VersionedTable
 
 _FEATURES = ", ".join(f"{name} double" for name in FEATURES)
 _LAST_READING = f"station_id string, ts timestamp, pm25 double, pollution_index double, {_FEATURES}"
@@ -39,7 +39,7 @@ class LiveInputs:
 
     def __init__(self, job: StreamJob, profiles: DataFrame) -> None:
         self._profiles = profiles
-        self._carried = BatchFolder(job.spark, job.progress_dir("last_readings"), _LAST_READING)
+        self._carried = VersionedTable(job.spark, job.progress_dir("last_readings"), _LAST_READING)
 
     def advance(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """A stored table of the batch's readings (``is_new``) and the carried ones, with features and labels."""
@@ -50,7 +50,7 @@ class LiveInputs:
             .withColumns({"pm25_lag1": F.lit(None), "pi_lag1": F.lit(None), "is_new": F.lit(True)})
             .select(*columns, "is_new")
         )
-        carried = self._carried.read_latest(before=batch_id).withColumn("is_new", F.lit(False))
+        carried = self._carried.read(before=batch_id).withColumn("is_new", F.lit(False))
         series = fresh.union(carried).withColumnsRenamed({"pm25_lag1": "known_pm25", "pi_lag1": "known_pi"})
         lags = {"pm25_lag1": F.coalesce("pm25_lag1", "known_pm25"), "pi_lag1": F.coalesce("pi_lag1", "known_pi")}
         lagged = with_lags(materialize(series, "live-series")).withColumns(lags)
@@ -96,6 +96,10 @@ class DriftPolicy:
     min_examples: int = 30
     memory: timedelta = DAY
 
+    def shows_drift(self, checked: int, rmse: float | None, no_change_rmse: float | None) -> bool:
+        """Judge one hour. Having no model, and so no ``rmse``, counts as drift."""
+        return checked >= max(self.min_examples, 1) and (rmse is None or rmse > self.tolerance * no_change_rmse)
+
 
 class RefreshingForecasts:
     """Starts live forecasts whose model is checked after every final hour, and replaced when it has drifted.
@@ -133,8 +137,9 @@ class RefreshingForecasts:
     def _handle(self, readings: DataFrame, batch_id: int) -> None:
         inputs = self._inputs.advance(readings, batch_id)
         self._examples.write(batch_id, inputs.where(is_example()))
-        version = self.checks.read_latest(before=batch_id).agg(F.max("next_version")).first()[0] or 0
         hours = sorted(row[0] for row in readings.select(period_number("ts", HOUR)).distinct().collect())
+        earlier_checks = self.checks.read().where(period_number("window_start", HOUR) < hours[0])
+        version = earlier_checks.agg(F.max("next_version")).first()[0] or 0
         forecasts, checks = [], []
         for hour in hours:
             fresh = inputs.where(F.col("is_new") & (period_number("ts", HOUR) == hour))
@@ -154,7 +159,7 @@ class RefreshingForecasts:
             .agg(F.count("*"), error_aggregates()["rmse"], error_aggregates(prediction="pm25_lag1")["rmse"])
             .first()
         )
-        drifted = count >= self._policy.min_examples and (rmse is None or rmse > self._policy.tolerance * no_change_rmse)
+        drifted = self._policy.shows_drift(count, rmse, no_change_rmse)
         replaced = drifted and self._challenge(version, end)
         return hour, version, count, rmse, no_change_rmse, drifted, version + replaced
 
@@ -172,7 +177,8 @@ class RefreshingForecasts:
         return True
 
     def _labelled_between(self, start: int, end: int) -> DataFrame:
-        return self._examples.read().where(f"next_ts >= timestamp_micros({start}) AND next_ts < timestamp_micros({end})")
+        in_period = f"next_ts >= timestamp_micros({start}) AND next_ts < timestamp_micros({end})"
+        return self._examples.read().where(in_period)
 
     def _model(self, version: int) -> Forecaster | None:
         if version not in self._loaded:

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hazeline.functions.frames import named
 from hazeline.functions.timestamps import HOUR, micros
 from hazeline.session import small_frame
 from hazeline.sources import folders
@@ -40,43 +42,43 @@ class Gate:
         self._feed = feed
         self._allowance = allowance
         readings = parse_lines(feed.lines)
-        schema = self._judge(small_frame(job.spark, [], readings.schema), 0, F.lit(None)).schema
+        schema = self._judge(small_frame(job.spark, [], readings.schema), 0, None).schema
         self.on_time = BatchFolder(job.spark, f"{job.out_dir}/on_time", schema)
         self.late = BatchFolder(job.spark, f"{job.out_dir}/late", schema)
         job.for_each_batch("gate", readings, self._route)
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
-        """A batch is usually one delivery, and is parsed once. A backlog is judged again, delivery by delivery."""
+        """A batch is usually one delivery, and is read once. A backlog is judged again, delivery by delivery."""
         spark, delivery = self._job.spark, self._feed.delivery
         newest = json.loads(folders.read_note(spark, self._clock(batch_id - 1))) if batch_id else None
         seen = Observation()
-        figures = [F.expr("max(unix_micros(ts)) AS peak"), F.expr(f"min({delivery}) < max({delivery}) AS is_backlog")]
+        peak = F.expr("max(unix_micros(ts)) AS peak")
+        is_backlog = F.expr(f"min({delivery}) < max({delivery}) AS is_backlog")
         with folders.staging(spark, self._job.out_dir) as staged:
-            routed = _split(self._judge(batch, batch_id, F.lit(newest)).observe(seen, *figures), f"{staged}/as_one")
+            routed = _split(self._judge(batch.observe(seen, peak, is_backlog), batch_id, newest), f"{staged}/as_one")
             if seen.get["is_backlog"]:
-                routed = _split(self._judge(batch, batch_id, self._newest_before(batch, newest)), f"{staged}/in_turn")
+                peaks = dict(sorted(batch.groupBy(delivery).agg(peak).collect()))
+                routed = _split(self._judge(batch, batch_id, newest, peaks), f"{staged}/in_turn")
             self.late.adopt(batch_id, f"{routed}/is_late=true")
             self.on_time.adopt(batch_id, f"{routed}/is_late=false")
         folders.write_note(spark, self._clock(batch_id), json.dumps(_later(newest, seen.get["peak"])))
 
-    def _judge(self, batch: DataFrame, batch_id: int, newest_before: Column) -> DataFrame:
-        arrival = F.expr(f"struct({batch_id}L AS batch, {self._feed.delivery}, {self._feed.position} AS position)")
-        behind = newest_before.cast("long") - micros(self._allowance) - F.unix_micros("ts")
-        return (
-            batch.withColumn("arrival", arrival)
-            .withColumn("behind_seconds", F.when(behind > 0, behind / 1e6))
-            .withColumn("raw_line", F.expr("if(behind_seconds IS NULL AND reason IS NULL, NULL, raw_line)"))
+    def _judge(self, batch: DataFrame, batch_id: int, newest: int | None, peaks: dict | None = None) -> DataFrame:
+        """``newest`` is the greatest ``ts`` before the batch, ``peaks`` that of each delivery of a backlog in turn."""
+        turn, clock = F.lit(1), F.lit(newest)
+        if peaks:
+            turn = F.array_position(F.lit(list(peaks)), F.col(self._feed.delivery)).cast("int")
+            clock = F.element_at(F.lit(list(accumulate([newest, *peaks.values()], _later))), turn)
+        behind = clock.cast("long") - micros(self._allowance) - F.unix_micros("ts")
+        arrival = {"batch": F.lit(batch_id).cast("long"), "turn": turn, "position": F.expr(self._feed.position)}
+        return batch.withColumns(
+            {
+                "arrival": F.struct(*named(arrival)),
+                "behind_seconds": F.when(behind > 0, behind / 1e6),
+                "raw_line": F.when((behind > 0) | F.isnotnull("reason"), F.col("raw_line")),
+            }
         )
 
-    def _newest_before(self, backlog: DataFrame, newest: int | None) -> Column:
-        """For each line, the greatest ``ts`` of the deliveries before its own."""
-        peaks = backlog.groupBy(self._feed.delivery).agg(F.max(F.unix_micros("ts")))
-        entries = []
-        for delivery, peak in sorted(peaks.collect()):
-            entries += [F.lit(delivery), F.lit(newest).cast("long")]
-            newest = _later(newest, peak)
-        return F.element_at(F.create_map(*entries), F.col(self._feed.delivery))
-
     def _clock(self, batch_id: int) -> str:
         """The file that holds the greatest ``ts`` up to and including a batch."""
         return f"{self._job.progress_dir('clock')}/{batch_id}"

@@ -13,7 +13,7 @@ from hazeline.sources.csv_lines import parse_lines
 from hazeline.streaming.feed import Feed
 from hazeline.streaming.monitor import Windowing, on_final_feed_windows
 from hazeline.streaming.running import StreamJob
-from hazeline.streaming.sinks import BatchFolder
+from hazeline.streaming.sinks import BatchFolder, VersionedTable
 
 _LATEST = "station_id string, ts timestamp, line_seq bigint, drop_no int, pm25 double, co2 double"
 _SCORES = (
@@ -28,17 +28,17 @@ def usable_readings(lines: DataFrame) -> DataFrame:
     return fill_defaults(parse_lines(lines).where(has_key() & has_dust()))
 
 
-def start_latest_state(job: StreamJob, numbered_lines: DataFrame) -> BatchFolder:
-    """Keep each station's newest reading in the folder ``latest``; ``read_latest`` gives the current table.
+def start_latest_state(job: StreamJob, numbered_lines: DataFrame) -> VersionedTable:
+    """Keep each station's newest reading in the folder ``latest``.
 
     Each delivery is merged with the previous table into the next. Of copies the first to arrive stays, so neither
     an old nor a repeated reading replaces a stored one.
     """
-    table = BatchFolder(job.spark, f"{job.out_dir}/latest", _LATEST)
+    table = VersionedTable(job.spark, f"{job.out_dir}/latest", _LATEST)
     newest = F.min_by(F.struct(*table.schema.names), F.expr("struct(-unix_micros(ts), drop_no, line_seq)"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        candidates = batch.union(table.read_latest(before=batch_id))
+        candidates = batch.union(table.read(before=batch_id))
         table.write(batch_id, candidates.groupBy("station_id").agg(newest.alias("row")).select("row.*"))
 
     job.for_each_batch("latest", usable_readings(numbered_lines).select(*table.schema.names), upsert)

@@ -1,7 +1,13 @@
-"""Outputs for micro-batch handlers. A batch that is replayed after a stop is not stored twice."""
+"""Outputs for micro-batch handlers.
+
+Each micro-batch gets a subfolder that appears complete or not at all, so a batch that is replayed after a stop is
+not stored twice.
+"""
 
 from __future__ import annotations
 
+from collections import deque
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,23 +15,31 @@ from hazeline.session import small_frame
 from hazeline.sources import folders
 from hazeline.sources.stored import publish
 
+# A replayed batch needs the version before its own; one more gives readers time to finish.
+_VERSIONS_KEPT = 3
 
-class BatchFolder:
-    """A Parquet folder with one subfolder per micro-batch, each of which appears complete or not at all."""
 
+class _FolderOfBatches:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self._spark = spark
         self._path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         folders.make(spark, path)
 
+    def _has(self, batch_id: int) -> bool:
+        return folders.exists(self._spark, f"{self._path}/{_name(batch_id)}")
+
+
+class BatchFolder(_FolderOfBatches):
+    """A Parquet folder to which every micro-batch appends."""
+
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows, unless they are stored already."""
         if not self._has(batch_id):
             publish(rows.select(*self.schema.names), self._path, _name(batch_id))
 
     def adopt(self, batch_id: int, staged: str) -> None:
-        """Like :meth:`write`, for a folder of files that is already written. Without that folder there were no rows."""
+        """Like :meth:`write`, for files that are written already. Without their folder there were no rows."""
         if not self._has(batch_id) and folders.exists(self._spark, staged):
             folders.move(self._spark, staged, f"{self._path}/{_name(batch_id)}")
 
@@ -37,16 +51,32 @@ class BatchFolder:
         """The rows of all batches, as they are written."""
         return self._spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self._path)
 
-    def read_latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest batch, or the newest before a given one; for outputs where each batch holds all."""
+
+class VersionedTable(_FolderOfBatches):
+    """A Parquet table of which every micro-batch writes a new version. A run frees the old versions that it wrote."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        super().__init__(spark, path, schema)
+        self._written: deque[folders.OwnFolder] = deque()
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Make ``rows`` the table as of a batch, unless that version exists already."""
+        if self._has(batch_id):
+            return
+        version = folders.OwnFolder(self._spark, self._path, "_staging")
+        rows.select(*self.schema.names).write.mode("append").parquet(version.path)
+        version.move_to(f"{self._path}/{_name(batch_id)}")
+        self._written.append(version)
+        if len(self._written) > _VERSIONS_KEPT:
+            self._written.popleft().remove()
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that the batch with the number ``before`` found."""
         names = [name for name in folders.names(self._spark, self._path) if before is None or name < _name(before)]
         if not names:
             return small_frame(self._spark, [], self.schema)
         return self._spark.read.schema(self.schema).parquet(f"{self._path}/{names[-1]}")
 
-    def _has(self, batch_id: int) -> bool:
-        return folders.exists(self._spark, f"{self._path}/{_name(batch_id)}")
-
 
 def _name(batch_id: int) -> str:
     return f"batch={batch_id:012d}"

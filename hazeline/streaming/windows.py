@@ -96,8 +96,8 @@ def zone_trend(
     return (
         per_station.join(stations.select("station_id", "zone"), "station_id", "left")
         .groupBy(F.window("window", interval(window), interval(slide)), tidy_label("zone").alias("zone"))
-        .agg(F.expr("sum(count) AS readings"), F.expr("sum(dust) / sum(count) AS pm25_mean"), F.expr("max(peak) AS pm25_max"))
-        .selectExpr("zone", "window.start AS window_start", "readings", "pm25_mean", "pm25_max")
+        .agg(F.sum("count").alias("readings"), F.sum("dust").alias("dust"), F.max("peak").alias("pm25_max"))
+        .selectExpr("zone", "window.start AS window_start", "readings", "dust / readings AS pm25_mean", "pm25_max")
     )
 
 

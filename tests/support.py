@@ -1,9 +1,10 @@
-"""Comparing Spark results with expected tables."""
+"""Building small inputs, and comparing Spark results with expected tables."""
 
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
+from collections.abc import Iterable, Mapping
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -11,9 +12,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-TABLES = ("measurements", "stations", "station_edges", "feed_lines", "json_uploads")
+from hazeline.sources import schemas
+from hazeline.sources.tables import with_parsed_time
+
+TABLES = {
+    "measurements": schemas.MEASUREMENTS,
+    "stations": schemas.STATIONS,
+    "station_edges": schemas.EDGES,
+    "feed_lines": schemas.FEED_LINES,
+    "json_uploads": schemas.JSON_UPLOADS,
+}
+
+MONDAY = datetime(2024, 3, 4)
+HEADER = ",".join(schemas.READING.names)
 
 
 def sample_dir(scale: str) -> str:
@@ -21,9 +37,42 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def utc(text: str) -> datetime:
-    """An instant from its ISO form in UTC."""
-    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+def at(hours: float = 0, minutes: float = 0) -> datetime:
+    """A UTC wall-clock time, counted from midnight on a Monday."""
+    return MONDAY + timedelta(hours=hours, minutes=minutes)
+
+
+def reading(station_id: str | None, time: datetime | str | None, pm25: float | None, **others) -> dict:
+    """One reading as a station writes it. Values that are not given are missing."""
+    return {"station_id": station_id, "timestamp": None if time is None else str(time), "pm25": pm25, **others}
+
+
+def series(station_id: str, dust: Iterable[float]) -> list[dict]:
+    """One reading an hour."""
+    return [reading(station_id, at(hour), value) for hour, value in enumerate(dust)]
+
+
+def csv_line(row: Mapping) -> str:
+    """A reading as a line of the feed."""
+    return ",".join("" if row.get(name) is None else str(row[name]) for name in schemas.READING.names)
+
+
+def frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    """A DataFrame from dictionaries; absent keys are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def received(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Raw measurements with their parsed time, numbered in the given order."""
+    numbered = [{"reading_id": number, "received_at": MONDAY, **row} for number, row in enumerate(rows)]
+    return with_parsed_time(frame(spark, numbered, schemas.MEASUREMENTS))
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Write a data folder. Tables that are not given are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -35,16 +84,32 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def to_table(frame: DataFrame) -> pa.Table:
+def to_table(result: DataFrame) -> pa.Table:
     """The rows of a DataFrame, with instants as UTC wall-clock times, as DuckDB gives them."""
-    table = frame.toArrow()
-    plain = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(plain))
+    table = result.toArrow()
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(list(zip(table.column_names, types))))
 
 
-def to_pandas(frame: DataFrame) -> pd.DataFrame:
+def to_pandas(result: DataFrame) -> pd.DataFrame:
     """:func:`to_table` as a pandas frame."""
-    return to_table(frame).to_pandas()
+    return to_table(result).to_pandas()
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples. Nulls sort last."""
+    rows = to_table(result.select(*columns or result.columns)).to_pylist()
+    return sorted((tuple(row.values()) for row in rows), key=lambda row: [(value is None, value) for value in row])
+
+
+def by_station(result: DataFrame, column: str) -> dict:
+    """One column of a result that has a row per station."""
+    return dict(tuples(result, "station_id", column))
+
+
+def over_time(result: DataFrame, column: str) -> list:
+    """One column in order of station and time."""
+    return [row[-1] for row in tuples(result, "station_id", "ts", column)]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -52,7 +117,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     left, right = (to_table(side) if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert left.column_names == right.column_names
     assert left.num_rows == right.num_rows, f"{left.num_rows} rows, expected {right.num_rows}"
-    exact = [field.name for field in left.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [field.name for field in left.schema if not _is_inexact(field.type)]
     left, right = (side.sort_by([(name, "ascending") for name in exact]) for side in (left, right))
     for name in left.column_names:
         got, wanted = left[name], right[name]
@@ -64,3 +129,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.equals(wanted), f"{name} differs"
         else:
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+
+
+def _is_inexact(kind: pa.DataType) -> bool:
+    return pa.types.is_floating(kind) or pa.types.is_list(kind)
