@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.timestamps import micros, micros_between
 from hazeline.operators.cleaning import with_calendar
+from hazeline.operators.lanes import in_station_lanes, shuffled_once
 from hazeline.operators.order_stats import quantile
+from hazeline.operators.scoring import with_pollution_index
 from hazeline.operators.sequences import with_neighbours
 from hazeline.scratch import materialize
-from hazeline.sources.schemas import READING_KEY
+from hazeline.sources.schemas import CLEAN_COLUMNS, READING_KEY
 
 # The numeric inputs of the forecast models, in vector order. The station follows them.
 FEATURES = (
@@ -38,6 +40,12 @@ TEST_SHARE = Fraction(1, 5)
 _LAGGED = {"pm25": "pm25", "pollution_index": "pi"}
 
 
+def forecast_readings(readings: DataFrame) -> DataFrame:
+    """Clean readings with their pollution index, narrowed to the columns that examples are made from."""
+    numbers = [name for name in CLEAN_COLUMNS if name != "line_id"]
+    return with_pollution_index(shuffled_once(in_station_lanes(readings), numbers))
+
+
 def with_lags(readings: DataFrame, lagged: Mapping[str, str] = _LAGGED) -> DataFrame:
     """Add ``<prefix>_lag1`` and ``<prefix>_next`` from the station's adjacent readings, and ``next_ts``."""
     added = {"next_ts": F.expr("next.ts")}

@@ -18,6 +18,7 @@ from hazeline.forecast.encoding import station_levels
 from hazeline.forecast.examples import FEATURES, SEED
 from hazeline.operators.joins import lookup
 from hazeline.session import in_parallel
+from hazeline.sizes import task_count
 from hazeline.sources import folders
 from hazeline.sources.schemas import READING_KEY
 
@@ -25,8 +26,7 @@ from hazeline.sources.schemas import READING_KEY
 MAX_ONE_HOT_STATIONS = 2000
 
 # Every tree level is a pass over all training partitions; these bound the examples in one of them.
-_FEWEST_PER_PARTITION = 60_000
-_MOST_PER_PARTITION = 2_000_000
+_EXAMPLES_PER_PARTITION = (60_000, 2_000_000)
 
 
 def random_forest(max_depth: int = 6, num_trees: int = 15) -> RandomForestRegressor:
@@ -107,7 +107,8 @@ def fit(train: DataFrame, estimators: Sequence[Estimator], one_hot: bool = False
     encoded = _with_level(train, levels, mean_label)
     assembly = _one_hot_assembly(levels) if one_hot else [_assembler("station_level")]
     vectors = Pipeline(stages=assembly).fit(encoded)
-    placed = encoded.repartition(_partitions(spark, rows), *READING_KEY).sortWithinPartitions(*READING_KEY)
+    partitions = task_count(spark, rows, *_EXAMPLES_PER_PARTITION)
+    placed = encoded.repartition(partitions, *READING_KEY).sortWithinPartitions(*READING_KEY)
     cached = placed.select("station_id", "station_level", *FEATURES, "label").persist()
     try:
         cached.count()
@@ -143,8 +144,3 @@ def _one_hot_assembly(levels: DataFrame) -> list:
         OneHotEncoder(inputCol="station_slot", outputCol="station_code"),
         _assembler("station_code"),
     ]
-
-
-def _partitions(spark: SparkSession, rows: int) -> int:
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_PER_PARTITION))
-    return max(busy, math.ceil(rows / _MOST_PER_PARTITION))

@@ -18,9 +18,11 @@ from hazeline.operators.joins import lookup
 from hazeline.operators.snapshots import last_readings, last_value
 from hazeline.scratch import materialize
 from hazeline.session import in_parallel
+from hazeline.sizes import task_count
 
 # Hourly series travel along edges in blocks of a week, which keeps the joins narrow and the rows bounded.
 _BLOCK_HOURS = 168
+_LINKS_PER_TASK = (500, 100_000)
 
 
 def hotspot_priorities(network: Network, readings: DataFrame) -> DataFrame:
@@ -131,5 +133,8 @@ def _hour_blocks(hours: DataFrame, value: str, before: int = 0, after: int = 0)
 
 def _along_links(links: DataFrame, at_sender: DataFrame, at_receiver: DataFrame) -> DataFrame:
     """Bring the blocks of both ends of each link together, week by week."""
-    sent = lookup(links, at_sender.withColumnRenamed("station_id", "sender"), ["sender"])
+    # A link is a few bytes but causes much work, so the size of the table says little about the tasks it needs.
+    tasks = task_count(links.sparkSession, links.count(), *_LINKS_PER_TASK)
+    spread = links.repartition(tasks, "sender", "receiver")
+    sent = lookup(spread, at_sender.withColumnRenamed("station_id", "sender"), ["sender"], like=links)
     return lookup(sent, at_receiver.withColumnRenamed("station_id", "receiver"), ["receiver", "block"], like=links)

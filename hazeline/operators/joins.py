@@ -50,6 +50,7 @@ def lookup(
 def join_back(laned: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give rows that are laid out in lanes the figures of their whole key, without shuffling the rows again.
 
-    ``per_key`` has one row per key, with the key's number of lanes.
+    ``per_key`` has one row per key, with the key's number of lanes. It grows with the data, so it is not broadcast:
+    each task hashes the figures of its own keys, which also keeps the rows in their order.
     """
-    return laned.join(to_every_lane(per_key).hint("merge"), [*keys, LANE])
+    return laned.join(to_every_lane(per_key).hint("shuffle_hash"), [*keys, LANE])

@@ -109,7 +109,9 @@ def plan_lanes(rows: DataFrame, keys: Sequence[str], order: str) -> Layout:
         return Layout(keys, order)
 
     per_lane = min(_SAMPLES_PER_LANE, lane_rows)
-    sample = rows.sample(per_lane / lane_rows, seed=1).selectExpr(f"{_key_hash_sql(keys)} AS key", f"{order} AS point")
+    # Unlike sample(), a filter moves below projections, so only the drawn rows are parsed.
+    drawn = rows.where(f"rand(1) < {per_lane / lane_rows}D")
+    sample = drawn.selectExpr(f"{_key_hash_sql(keys)} AS key", f"{order} AS point")
     hot = (
         sample.groupBy("key")
         .agg(F.expr("sort_array(collect_list(point)) AS points"))
@@ -140,6 +142,15 @@ def in_station_lanes(readings: DataFrame) -> DataFrame:
     return readings if LANE in readings.columns else plan_station_lanes(readings).distribute(readings)
 
 
+def shuffled_once(laned: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Narrow rows in lanes to ``columns``, for a plan with several branches that each use only some of them.
+
+    Spark shares a scan and shuffle between branches only if they need the same columns. The filter here drops no
+    row, but it makes every branch need them all.
+    """
+    return laned.select(LANE, LANES, *columns).dropna(how="all")
+
+
 def to_every_lane(per_key: DataFrame) -> DataFrame:
     """Turn a row that knows its key's number of lanes into one row per lane."""
     return per_key.withColumn(LANE, F.expr(f"explode(sequence(0, {LANES} - 1))")).drop(LANES)

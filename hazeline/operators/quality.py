@@ -18,7 +18,8 @@ from hazeline.functions.timestamps import (
     period_number,
 )
 from hazeline.operators.cleaning import DEFAULTS, has_dust, has_key, keyed_rows, missing_values
-from hazeline.operators.lanes import plan_lanes
+from hazeline.operators.joins import lookup
+from hazeline.operators.lanes import plan_lanes, shuffled_once
 from hazeline.operators.sequences import find_runs, first_per_position, with_running_max
 from hazeline.scratch import materialize
 from hazeline.sources.schemas import READING_KEY
@@ -59,11 +60,14 @@ def audit_cleaning(raw: DataFrame) -> DataFrame:
 def conflicting_copies(raw: DataFrame) -> DataFrame:
     """Readings that were sent more than once with different values. All missing values count as equal.
 
-    Rows that share a ``reading_id`` are identical, so each id belongs to exactly one version.
+    A narrow first pass finds the few readings that were sent again, and only their values are compared. Rows that
+    share a ``reading_id`` are identical, so each id belongs to exactly one version.
     """
     numbers = ["pm25", *DEFAULTS]
+    keyed = keyed_rows(raw)
+    resent = keyed.groupBy(*READING_KEY).agg(F.expr("min(reading_id) < max(reading_id) AS resent")).where("resent")
     versions = (
-        keyed_rows(raw)
+        lookup(keyed, materialize(resent.drop("resent"), "resent"), READING_KEY, "left_semi", like=raw)
         .withColumns({name: finite(name) for name in numbers})
         .groupBy(*READING_KEY, "line_id", *numbers)
         .agg(F.count_distinct("reading_id").alias("ids"), F.min("reading_id").alias("first_id"))
@@ -87,7 +91,7 @@ def arrival_delays(raw: DataFrame, allowance: timedelta = 2 * HOUR) -> DataFrame
     layout = plan_lanes(arrivals, ["station_id"], "reading_id")
     distinct = first_per_position(keyed_rows(arrivals), layout, "reading_id", ranking=[])
     return (
-        with_running_max(distinct, ["station_id"], "reading_id", "ts", "newest_before")
+        with_running_max(shuffled_once(distinct, arrivals.columns), ["station_id"], "reading_id", "ts", "newest_before")
         .withColumn("delay", micros_between("ts", "received"))
         .groupBy("station_id")
         .agg(

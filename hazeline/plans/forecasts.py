@@ -19,7 +19,7 @@ from hazeline.forecast.examples import (
 )
 from hazeline.forecast.metrics import baseline_errors
 from hazeline.forecast.models import boosted_trees, random_forest
-from hazeline.plans.inputs import cleaned, indexed, output_folder
+from hazeline.plans.inputs import cleaned, for_forecasts, output_folder
 from hazeline.plans.shared_sql import CALENDAR, INDEXED
 from hazeline.sources.schemas import CALENDAR_COLUMNS, READING_KEY
 
@@ -36,7 +36,7 @@ SUPERVISED_EXAMPLES_SQL = f"WITH {EXAMPLES} SELECT * FROM examples"
 
 def supervised_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasting examples: each reading with its features and its station's previous and next dust and index."""
-    return supervised_examples(indexed(spark, data_dir)).select(
+    return supervised_examples(for_forecasts(spark, data_dir)).select(
         *READING_KEY,
         *CALENDAR_COLUMNS,
         *("passenger_traffic", "temp_c", "humidity", "event_level", "is_holiday"),
@@ -114,7 +114,7 @@ def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forecast_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every station's next dust reading, forecast by boosted trees that were saved and loaded again."""
-    inputs = model_inputs(indexed(spark, data_dir))
+    inputs = model_inputs(for_forecasts(spark, data_dir))
     return experiments.forecast_next_readings(inputs, boosted_trees(), output_folder(spark, out_dir))
 
 
@@ -124,4 +124,4 @@ def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_examples(indexed(spark, data_dir))
+    return labelled_examples(for_forecasts(spark, data_dir))

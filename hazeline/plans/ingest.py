@@ -9,10 +9,9 @@ from hazeline.graph.network import edge_pairs, with_edge_status
 from hazeline.operators.register import with_problems
 from hazeline.plans.inputs import output_folder
 from hazeline.plans.shared_sql import parsed_time_sql
-from hazeline.session import in_parallel
 from hazeline.sources import tables
 from hazeline.sources.csv_files import write_csv
-from hazeline.sources.csv_lines import parse_lines
+from hazeline.sources.csv_lines import parse_lines, with_verdict
 from hazeline.sources.json_messages import parse_messages
 from hazeline.sources.schemas import VALUE_COLUMNS
 from hazeline.sources.stored import write_parquet
@@ -56,13 +55,12 @@ FROM feed WHERE reason IS NOT NULL"""
 def csv_feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the feed strictly, so that shifted fields cannot pass as values, and return the rejected lines.
 
-    Writes the folders ``accepted``, with typed readings, and ``quarantine``, with each rejected line and the reason.
+    One pass writes the typed readings to the folder ``lines/verdict=accepted``, and each rejected line with its
+    reason to ``lines/verdict=quarantine``.
     """
-    out_dir = output_folder(spark, out_dir)
-    lines = parse_lines(tables.feed_lines(spark, data_dir))
-    accepted = lines.where("reason IS NULL").select("line_seq", "ts", "station_id", *VALUE_COLUMNS)
-    rejected = lines.where("reason IS NOT NULL").select("line_seq", "file_name", "reason", "raw_line")
-    return _write_both(accepted, f"{out_dir}/accepted", rejected, f"{out_dir}/quarantine")
+    judged = with_verdict(parse_lines(tables.feed_lines(spark, data_dir)))
+    stored = write_parquet(judged, f"{output_folder(spark, out_dir)}/lines", ["verdict"])
+    return stored.where("verdict = 'quarantine'").select("line_seq", "file_name", "reason", "raw_line")
 
 
 _JSON_FAULTS = " OR ".join(
@@ -129,11 +127,6 @@ def validate_edges(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = output_folder(spark, out_dir)
     edges, stations = tables.station_edges(spark, data_dir), tables.stations(spark, data_dir)
     judged = with_edge_status(edges, stations)
-    valid, invalid = judged.where("status = 'valid'").drop("status"), judged.where("status <> 'valid'")
-    _write_both(valid, f"{out_dir}/valid", invalid, f"{out_dir}/quarantine")
+    write_parquet(judged.where("status = 'valid'").drop("status"), f"{out_dir}/valid")
+    write_parquet(judged.where("status <> 'valid'"), f"{out_dir}/quarantine")
     return edge_pairs(edges, stations)
-
-
-def _write_both(good: DataFrame, good_path: str, bad: DataFrame, bad_path: str) -> DataFrame:
-    writes = [lambda: write_parquet(good, good_path), lambda: write_parquet(bad, bad_path)]
-    return in_parallel(good.sparkSession, writes)[1]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.forecast.examples import forecast_readings
 from hazeline.graph.network import Network
 from hazeline.operators.cleaning import clean
 from hazeline.operators.scoring import with_anomaly_scores, with_pollution_index
@@ -26,6 +27,11 @@ def indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_pollution_index(cleaned(spark, data_dir))
 
 
+def for_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexed readings from which forecasting examples are made."""
+    return forecast_readings(cleaned(spark, data_dir))
+
+
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean readings with their index, z-scores and anomaly flag."""
     return with_anomaly_scores(cleaned(spark, data_dir))

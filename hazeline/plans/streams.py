@@ -15,7 +15,7 @@ from hazeline.forecast.examples import labelled_examples
 from hazeline.forecast.models import fit_one, random_forest
 from hazeline.operators.scoring import HISTORY_WEIGHTS, station_profiles
 from hazeline.plans.ingest import FEED
-from hazeline.plans.inputs import cleaned, indexed, network, output_folder
+from hazeline.plans.inputs import cleaned, for_forecasts, network, output_folder
 from hazeline.plans.shared_sql import (
     CALENDAR,
     CLEAN,
@@ -298,7 +298,7 @@ def _learn_from_history(spark: SparkSession, data_dir: str, out_dir: str) -> lis
     """The stored station profiles, and the folder of a saved forest or ``None`` if there is nothing to train on."""
 
     def save_forest() -> str | None:
-        model = fit_one(labelled_examples(indexed(spark, data_dir)), random_forest())
+        model = fit_one(labelled_examples(for_forecasts(spark, data_dir)), random_forest())
         if model is None:
             return None
         model.save(f"{out_dir}/model")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -14,3 +16,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table lies within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(table) <= limit
+
+
+def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:
+    """Into how many tasks to divide ``work``: enough to use all cores, with between ``least`` and ``most`` in each."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(work / least))
+    return max(1, busy, math.ceil(work / most))

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField
 
 from hazeline.functions.frames import with_costly_columns
 from hazeline.functions.timestamps import parse_timestamp
-from hazeline.sources.schemas import READING
+from hazeline.sources.schemas import CLEAN_COLUMNS, READING
 
 # A field and its comma. Unlike from_csv, this has no limit on the number of fields and tells how many there were.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
@@ -34,15 +34,18 @@ def parse_lines(lines: DataFrame, text: str = "raw_line") -> DataFrame:
     return parsed.withColumn("reason", _reason()).drop("_fields")
 
 
+def with_verdict(parsed: DataFrame, text: str = "raw_line") -> DataFrame:
+    """Add ``verdict`` to parsed lines: ``accepted`` ones keep their values, those in ``quarantine`` their text."""
+    values = {name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in CLEAN_COLUMNS}
+    verdict = F.expr("if(reason IS NULL, 'accepted', 'quarantine')")
+    return parsed.withColumns({**values, text: F.expr(f"if(reason IS NULL, NULL, {text})"), "verdict": verdict})
+
+
 def _split(text: str) -> Column:
-    """The fields of a line without their quotes; empty ones are null."""
-    fields = f"""if(contains({text}, '"'), regexp_extract_all({text} || ',', r'{_FIELD}'), split({text}, ','))"""
-    content = """
-        CASE WHEN field IN ('', '""') THEN NULL
-             WHEN field LIKE '"%"' THEN replace(substring(field, 2, length(field) - 2), '""', '"')
-             ELSE field END
-    """
-    return F.expr(f"transform({fields}, field -> {content})")
+    """The fields of a line without their quotes. Most lines have none, and take the much cheaper plain split."""
+    unquoted = """if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
+    fields = f"transform(regexp_extract_all({text} || ',', r'{_FIELD}'), field -> {unquoted})"
+    return F.expr(f"""if(contains({text}, '"'), {fields}, split({text}, ','))""")
 
 
 def _text_of(name: str) -> str:
@@ -52,14 +55,14 @@ def _text_of(name: str) -> str:
 def _typed(field: StructField) -> Column:
     text = _text_of(field.name)
     if field.dataType not in _NUMBER_FORMS:
-        return F.expr(text)
+        return F.expr(f"nullif({text}, '')")
     number = f"try_cast({text} AS {field.dataType.simpleString()})"
     return F.expr(f"if({text} RLIKE r'{_NUMBER_FORMS[field.dataType]}', {number}, NULL)")
 
 
 def _reason() -> Column:
     numbers = [field.name for field in READING if field.dataType in _NUMBER_FORMS]
-    unreadable = " OR ".join(f"({_text_of(name)} IS NOT NULL AND {name} IS NULL)" for name in numbers)
+    unreadable = " OR ".join(f"({_text_of(name)} <> '' AND {name} IS NULL)" for name in numbers)
     return F.expr(f"""
         CASE WHEN size(_fields) <> {len(READING)} THEN 'field_count'
              WHEN {unreadable} THEN 'bad_number'

@@ -16,9 +16,9 @@ from hazeline.session import small_frame
 from hazeline.sources import folders
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+def write_parquet(frame: DataFrame, path: str, partition_by: Collection[str] = ()) -> DataFrame:
     """Overwrite a Parquet folder, and return its rows as they read back."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.scratch import scratch_folder
+from hazeline.sizes import task_count
 from hazeline.sources import folders, schemas
 from hazeline.streaming.running import StreamJob
 
+_LINES_PER_FILE = (2500, 1_000_000)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -68,10 +71,9 @@ class Replay:
         self._as_csv = as_csv
         root = scratch_folder(self._spark, "replay").path
         self._queue, self.in_dir = f"{root}/queue", f"{root}/incoming"
-        lines = archive.withColumn("delivery", F.col("drop_no"))
+        lines = _in_files(archive.withColumn("delivery", F.col("drop_no")))
         if as_csv:
-            in_order = lines.repartitionByRange("delivery", "line_seq").sortWithinPartitions("delivery", "line_seq")
-            in_order.select("delivery", "raw_line").write.partitionBy("delivery").text(self._queue)
+            lines.select("delivery", "raw_line").write.partitionBy("delivery").text(self._queue)
         else:
             lines.write.partitionBy("delivery").parquet(self._queue)
         folders.make(self._spark, self.in_dir)
@@ -93,3 +95,11 @@ class Replay:
             self.land_next()
             job.queries[0].processAllAvailable()
         job.catch_up()
+
+
+def _in_files(lines: DataFrame) -> DataFrame:
+    """Cut the deliveries into consecutive files, so that several tasks share the parsing of each delivery."""
+    total, deliveries = lines.agg(F.count("*"), F.approx_count_distinct("delivery")).first()
+    deliveries = max(deliveries, 1)
+    files = deliveries * task_count(lines.sparkSession, total / deliveries, *_LINES_PER_FILE)
+    return lines.repartitionByRange(files, "delivery", "line_seq").sortWithinPartitions("delivery", "line_seq")

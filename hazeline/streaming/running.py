@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeline.scratch import scratch_scope
 from hazeline.session import session_settings
-from hazeline.sizes import estimated_bytes
+from hazeline.sizes import estimated_bytes, task_count
 from hazeline.sources import folders
 
 _QUERY_SETTINGS = {
@@ -100,6 +99,5 @@ class StreamJob:
 def partitions_for(table: DataFrame) -> int:
     """How many state partitions suit the replay of a stored table. Each one writes files in every micro-batch."""
     spark = table.sparkSession
-    megabytes = estimated_bytes(table) / 2**20
-    wanted = max(2, min(math.ceil(megabytes), spark.sparkContext.defaultParallelism), math.ceil(megabytes / 16))
+    wanted = max(2, task_count(spark, estimated_bytes(table), 2**20, 16 * 2**20))
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -50,6 +50,8 @@ def test_only_the_needed_columns_are_read(verbose, odd_dir):
         anomalies.zscore_anomalies,
         anomalies.window_scores_backfill,
         forecasts.persistence_metrics,
+        forecasts.supervised_table,
+        quality.late_arrival_report,
     ],
 )
 def test_the_readings_are_scanned_once_although_they_are_joined_to_their_own_figures(splitting, odd_dir, query):
