@@ -11,10 +11,8 @@ from pyspark.sql import SparkSession
 from hazeline.jobs.batch import run_batch
 from hazeline.plans.catalog import named_queries, purpose, writes_files
 from hazeline.session import build_session
-from hazeline.sources import folders
 from hazeline.sources.stored import write_parquet
-from hazeline.streaming.monitor import Windowing, start_monitor
-from hazeline.streaming.running import StreamJob
+from hazeline.streaming.monitor import POLL_EVERY, Windowing, run_monitor
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -34,14 +32,9 @@ def _batch(spark: SparkSession, options: Namespace) -> None:
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> None:
-    folders.make(spark, options.in_dir)
-    poll_every = timedelta(0) if options.once else options.poll
-    with StreamJob(spark, options.out_dir, options.partitions, poll_every) as job:
-        start_monitor(job, options.in_dir, Windowing(options.window, options.allowance, options.threshold))
-        if options.once:
-            job.catch_up()
-        else:
-            job.run_until_failure()
+    windowing = Windowing(options.window, options.allowance, options.threshold)
+    poll_every = None if options.once else options.poll
+    run_monitor(spark, options.in_dir, options.out_dir, windowing, options.partitions, poll_every)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -81,7 +74,7 @@ def _parser() -> ArgumentParser:
     monitor.add_argument("--allowance", type=_minutes, default=usual.allowance, help="minutes to wait for delays (120)")
     monitor.add_argument("--threshold", type=float, default=usual.threshold, help="the z-score of an anomaly (3)")
     monitor.add_argument("--partitions", type=int, help="parts of the state; fixed at the first start")
-    monitor.add_argument("--poll", type=_seconds, default="10", help="seconds between looks at the folder (10)")
+    monitor.add_argument("--poll", type=_seconds, default=POLL_EVERY, help="seconds between looks at the folder (10)")
     monitor.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     monitor.set_defaults(run=_monitor)
 

@@ -16,7 +16,7 @@ from hazeline.operators.order_stats import quantile
 from hazeline.operators.scoring import with_pollution_index
 from hazeline.operators.sequences import with_neighbours
 from hazeline.scratch import materialize
-from hazeline.sources.schemas import CLEAN_COLUMNS, READING_KEY
+from hazeline.sources.schemas import MEASURED_COLUMNS, READING_KEY
 
 # The numeric inputs of the forecast models, in vector order. The station follows them.
 FEATURES = (
@@ -42,8 +42,7 @@ _LAGGED = {"pm25": "pm25", "pollution_index": "pi"}
 
 def forecast_readings(readings: DataFrame) -> DataFrame:
     """Clean readings with their pollution index, narrowed to the columns that examples are made from."""
-    numbers = [name for name in CLEAN_COLUMNS if name != "line_id"]
-    return with_pollution_index(shuffled_once(in_station_lanes(readings), numbers))
+    return with_pollution_index(shuffled_once(in_station_lanes(readings), MEASURED_COLUMNS))
 
 
 def with_lags(readings: DataFrame, lagged: Mapping[str, str] = _LAGGED) -> DataFrame:

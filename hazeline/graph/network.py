@@ -55,7 +55,11 @@ class Routes:
     def deliver(self, state: DataFrame) -> DataFrame:
         """One row per message: the receiving ``station_id``, the sender's state, the link's columns and ``is_own``."""
         sent = state.withColumnRenamed("station_id", "sender")
-        messages = sent.join(F.broadcast(self._links), "sender") if self._salted is None else self._salted.join(sent)
+        if self._salted is None:
+            messages = sent.join(F.broadcast(self._links), "sender")
+        else:
+            # A merge join would sort the links again in every step.
+            messages = self._salted.join(sent.hint("shuffle_hash"))
         return messages.withColumnRenamed("receiver", "station_id")
 
 

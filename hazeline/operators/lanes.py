@@ -34,9 +34,11 @@ _DEFAULTS = {MIN_TABLE_BYTES_SETTING: 2 * 2**20, MIN_LANE_ROWS_SETTING: 1000}
 # These bound the sample, the cut points and every per-lane summary, whatever the size of the data.
 _LANES_PER_PARTITION = 16
 _MAX_LANES = 2**18
-_MAX_HOT_KEYS = 4096
 _SAMPLES_PER_LANE = 20
 
+# Up to this many hot keys, a compiled scan of them is faster than an interpreted binary search.
+_FEW_KEYS = 32
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -45,7 +47,7 @@ class Layout:
     Attributes:
         keys: The columns that name a series.
         order: The position of a row within its series, as a column name or SQL expression.
-        cuts: Ascending cut points by key hash. Keys with one hash share their cut points, which is harmless.
+        cuts: Ascending cut points by ascending key hash. Keys with one hash share their cuts, which is harmless.
         cut_type: The type of ``order``.
         has_flood: Whether so many rows share one key and position that they overflow a lane.
     """
@@ -61,11 +63,9 @@ class Layout:
         if not self.cuts:
             return rows.withColumn(LANE, F.lit(0))
         cuts = _array_sql(list(chain.from_iterable(self.cuts.values())), self.cut_type)
-        longest = max(map(len, self.cuts.values()))
-        strides = _array_sql([1 << bit for bit in reversed(range(longest.bit_length()))], "int")
-        reached = f"at + stride <= _cut_count AND get({cuts}, _first_cut + at + stride - 1) <= {self.order}"
-        search = f"aggregate({strides}, 0, (at, stride) -> if({reached}, at + stride, at))"
         counts = [len(points) for points in self.cuts.values()]
+        reached = f"at + stride <= _cut_count AND get({cuts}, _first_cut + at + stride - 1) <= {self.order}"
+        search = _binary_search_sql(max(counts), reached)
         located = {"_cut_count": self._by_key(counts), "_first_cut": self._by_key([0, *accumulate(counts)])}
         return (
             rows.withColumns(located)
@@ -91,7 +91,12 @@ class Layout:
         """The n-th value for rows of the n-th hot key."""
         if not self.cuts:
             return F.lit(otherwise)
-        slot = f"int(array_position({_array_sql(list(self.cuts), 'bigint')}, {_key_hash_sql(self.keys)}))"
+        hot, key = _array_sql(list(self.cuts), "bigint"), _key_hash_sql(self.keys)
+        if len(self.cuts) <= _FEW_KEYS:
+            slot = f"int(array_position({hot}, {key}))"
+        else:
+            reached, found = f"get({hot}, at + stride - 1) <= {key}", f"if(get({hot}, at - 1) = {key}, at, 0)"
+            slot = _binary_search_sql(len(self.cuts), reached, found)
         return F.expr(f"get({_array_sql([otherwise, *values], 'int')}, {slot})")
 
 
@@ -118,11 +123,9 @@ def plan_lanes(rows: DataFrame, keys: Sequence[str], order: str) -> Layout:
         .where(f"size(points) >= {2 * per_lane}")
         .selectExpr("key", f"filter(points, (point, position) -> position % {per_lane} = 0) AS starts")
         .selectExpr("key", "size(starts) AS wanted", "to_json(array_distinct(starts)) AS starts")
-        .orderBy(F.desc("wanted"), "key")
-        .limit(_MAX_HOT_KEYS)
         .collect()
     )
-    cuts = {row.key: json.loads(row.starts)[1:] for row in hot}
+    cuts = {row.key: json.loads(row.starts)[1:] for row in sorted(hot)}
     has_flood = any(len(cuts[row.key]) + 1 < row.wanted for row in hot)
     return Layout(keys, order, cuts, sample.schema["point"].dataType.simpleString(), has_flood)
 
@@ -178,6 +181,12 @@ def _key_hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *keys])})"
 
 
+def _binary_search_sql(size: int, reached: str, result: str = "at") -> str:
+    """``result`` for the greatest position ``at``, up to ``size``, for which ``at + stride`` was ``reached``."""
+    strides = _array_sql([1 << bit for bit in reversed(range(size.bit_length()))], "int")
+    return f"aggregate({strides}, 0, (at, stride) -> if({reached}, at + stride, at), at -> {result})"
+
+
 def _array_sql(values: list, element_type: str) -> str:
     """One constant for the whole list; ``array(...)`` would put an expression per element into the plan."""
     text = json.dumps(values).replace("'", "\\u0027").replace("$", "\\u0024")

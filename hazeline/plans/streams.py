@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hazeline.forecast.examples import labelled_examples
 from hazeline.forecast.models import fit_one, random_forest
+from hazeline.operators.lanes import plan_station_lanes
 from hazeline.operators.scoring import HISTORY_WEIGHTS, station_profiles
 from hazeline.plans.ingest import FEED
 from hazeline.plans.inputs import cleaned, for_forecasts, network, output_folder
@@ -33,7 +34,7 @@ from hazeline.streaming import live, windows
 from hazeline.streaming.feed import Feed, Replay
 from hazeline.streaming.forecasting import RefreshingForecasts, start_forecasts
 from hazeline.streaming.gate import Gate
-from hazeline.streaming.monitor import start_alerts, start_monitor
+from hazeline.streaming.monitor import run_monitor, start_alerts, start_monitor
 from hazeline.streaming.running import StreamJob, partitions_for
 
 _JUDGED_FEED = f"""{FEED},
@@ -80,26 +81,18 @@ def stream_monitor_restart(spark: SparkSession, data_dir: str, out_dir: str | No
     archive = tables.feed_lines(spark, data_dir)
     replay = Replay(archive, as_csv=True)
     out_dir = output_folder(spark, out_dir)
-
-    def run_monitor(deliveries: int) -> DataFrame:
-        with _job_for(archive, out_dir) as job:
-            scored = start_monitor(job, replay.in_dir)
-            replay.play(job, deliveries)
-        return scored.read()
-
-    run_monitor(deliveries=len(replay.waiting) // 2)
+    with _job_for(archive, out_dir) as job:
+        start_monitor(job, replay.in_dir)
+        replay.play(job, deliveries=len(replay.waiting) // 2)
     while replay.waiting:
         replay.land_next()
-    run_monitor(deliveries=0)
-    return (
-        run_monitor(deliveries=0)
-        .groupBy("station_id", "window_start")
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("is_anomaly").alias("anomalies"),
-            F.avg("pm25").alias("pm25_mean"),
-            F.avg("pollution_index").alias("index_mean"),
-        )
+    run_monitor(spark, replay.in_dir, out_dir, poll_every=None)
+    stored = run_monitor(spark, replay.in_dir, out_dir, poll_every=None)
+    return stored.groupBy("station_id", "window_start").agg(
+        F.count("*").alias("readings"),
+        F.sum("is_anomaly").alias("anomalies"),
+        F.avg("pm25").alias("pm25_mean"),
+        F.avg("pollution_index").alias("index_mean"),
     )
 
 
@@ -107,7 +100,8 @@ def stream_clean_readings(spark: SparkSession, data_dir: str, out_dir: str | Non
     """The history cleaned as a stream: unusable rows and repeats dropped, defaults and calendar features added."""
     columns = [*READING_KEY, "reading_id", *VALUE_COLUMNS, *CALENDAR_COLUMNS]
     with _history_replay(spark, data_dir, out_dir) as (job, history):
-        read = job.append_parquet("clean", windows.distinct_readings(history).select(*columns))
+        flooded = job.decide_once("flooded", lambda: plan_station_lanes(tables.measurements(spark, data_dir)).has_flood)
+        read = job.append_parquet("clean", windows.distinct_readings(history, salted=flooded).select(*columns))
     return read()
 
 

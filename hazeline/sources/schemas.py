@@ -66,4 +66,5 @@ JSON_UPLOADS = StructType(_fields(upload_id=LongType(), payload=StringType()))
 READING_KEY = ("station_id", "ts")
 VALUE_COLUMNS = tuple(field.name for field in _VALUES)
 CLEAN_COLUMNS = (*READING_KEY, *VALUE_COLUMNS)
+MEASURED_COLUMNS = tuple(name for name in CLEAN_COLUMNS if name != "line_id")
 CALENDAR_COLUMNS = ("hour", "day_of_week", "month", "is_peak_hour")

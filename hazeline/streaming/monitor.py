@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,7 @@ from hazeline.functions.timestamps import HOUR
 from hazeline.operators.cleaning import with_calendar
 from hazeline.operators.scoring import with_window_scores
 from hazeline.scratch import materialize
+from hazeline.sources import folders
 from hazeline.sources.schemas import CLEAN_READING, VALUE_COLUMNS
 from hazeline.streaming.feed import Feed, watch_csv_files
 from hazeline.streaming.gate import ALLOWANCE, Gate
@@ -22,6 +23,8 @@ from hazeline.streaming.running import StreamJob
 from hazeline.streaming.sinks import BatchFolder
 from hazeline.streaming.windows import settled_readings
 
+POLL_EVERY = timedelta(seconds=10)
+
 _SCORES = (
     "hour int, day_of_week int, month int, is_peak_hour int, window_start timestamp, window_end timestamp, "
     "pollution_index double, z_pm25 double, is_anomaly int"
@@ -92,6 +95,35 @@ def start_monitor(job: StreamJob, in_dir: str, windowing: Windowing = Windowing(
     return scored
 
 
+def run_monitor(
+    spark: SparkSession,
+    in_dir: str,
+    out_dir: str,
+    windowing: Windowing = Windowing(),
+    partitions: int | None = None,
+    poll_every: timedelta | None = POLL_EVERY,
+) -> DataFrame:
+    """Run the monitor, resuming from the progress saved under ``out_dir``, and return all readings stored so far.
+
+    Args:
+        spark: The session.
+        in_dir: The folder to watch for CSV files.
+        out_dir: Receives the scored readings, the late lines and the progress.
+        windowing: How readings are grouped and judged.
+        partitions: How many parts the state is kept in; fixed at the first start.
+        poll_every: How often to look for new files. The run then lasts until storing or printing fails. With
+            ``None``, it processes what has arrived and ends.
+    """
+    folders.make(spark, in_dir)
+    with StreamJob(spark, out_dir, partitions, poll_every or timedelta(0)) as job:
+        scored = start_monitor(job, in_dir, windowing)
+        if poll_every is None:
+            job.catch_up()
+        else:
+            job.run_until_failure()
+    return scored.read()
+
+
 def start_alerts(job: StreamJob, readings: DataFrame, arrival: str, windowing: Windowing = Windowing()) -> BatchFolder:
     """Score a stream of readings as the monitor does, and append only the anomalies to the folder ``alerts``."""
     alerts = BatchFolder(job.spark, f"{job.out_dir}/alerts", _ALERT)

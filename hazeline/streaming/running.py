@@ -65,6 +65,13 @@ class StreamJob:
         """Where a step of the job keeps its progress."""
         return f"{self.out_dir}/_progress/{name}"
 
+    def decide_once(self, name: str, decide: Callable[[], bool]) -> bool:
+        """Make a choice at the first start and keep it. Spark cannot resume a query whose stateful steps changed."""
+        note = self.progress_dir(name)
+        if not folders.exists(self.spark, note):
+            folders.write_note(self.spark, note, str(decide()))
+        return folders.read_note(self.spark, note) == "True"
+
     def append_parquet(self, name: str, stream: DataFrame) -> Callable[[], DataFrame]:
         """Append a stream to the folder ``name``, each row exactly once. Returns a function that reads the folder."""
         path = f"{self.out_dir}/{name}"

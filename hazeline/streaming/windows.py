@@ -15,17 +15,28 @@ from pyspark.sql import functions as F
 from hazeline.functions.frames import named, with_costly_columns
 from hazeline.functions.labels import tidy_label
 from hazeline.functions.numbers import steady_deviation
-from hazeline.functions.timestamps import HOUR, interval, period_start, shifted
+from hazeline.functions.timestamps import DAY, HOUR, interval, period_start, shifted
 from hazeline.operators.cleaning import DEFAULTS, fill_defaults, has_dust, with_calendar
 from hazeline.operators.scoring import bound_aggregates
 from hazeline.sources.schemas import READING_KEY, VALUE_COLUMNS
 from hazeline.streaming.gate import ALLOWANCE
 
+# Spark's watermark starts in 1970, which would make a sensor with a reset clock late from the start. Windows that
+# overlap or merge are therefore computed these 2000 years ahead, which shows in their queries' progress reports.
+_HEAD_START = 730_485 * DAY
 
-def distinct_readings(stream: DataFrame, allowance: timedelta = ALLOWANCE) -> DataFrame:
-    """Clean readings with calendar features, passed on at once. Of several usable copies, any one survives."""
+
+def distinct_readings(stream: DataFrame, allowance: timedelta = ALLOWANCE, salted: bool = False) -> DataFrame:
+    """Clean readings with calendar features, passed on at once. Of several usable copies, any one survives.
+
+    On a stream, Spark sends all copies of a reading to one task. Where a single reading may flood the feed,
+    ``salted`` first removes the repeats of each input partition separately, at the price of twice the state.
+    """
+    key = [*READING_KEY, "event_time"]
     usable = _watermarked(stream.where(F.isnotnull("station_id") & has_dust()), allowance)
-    return with_calendar(fill_defaults(usable.dropDuplicates([*READING_KEY, "event_time"]).drop("event_time")))
+    if salted:
+        usable = usable.withColumn("salt", F.spark_partition_id()).dropDuplicates([*key, "salt"]).drop("salt")
+    return with_calendar(fill_defaults(usable.dropDuplicates(key).drop("event_time")))
 
 
 def settled_readings(
@@ -88,8 +99,9 @@ def zone_trend(
     """
     if window % slide:
         raise ValueError("the window must be a whole number of slides")
+    ahead = _HEAD_START - _HEAD_START % slide
     per_station = (
-        settled_readings(stream.where("ts >= timestamp_seconds(0)"), arrival, ["pm25"], slide, allowance)
+        settled_readings(stream.withColumn("ts", shifted("ts", ahead)), arrival, ["pm25"], slide, allowance)
         .groupBy("window", "station_id")
         .agg(F.count("*").alias("count"), F.sum("pm25").alias("dust"), F.max("pm25").alias("peak"))
     )
@@ -97,7 +109,8 @@ def zone_trend(
         per_station.join(stations.select("station_id", "zone"), "station_id", "left")
         .groupBy(F.window("window", interval(window), interval(slide)), tidy_label("zone").alias("zone"))
         .agg(F.sum("count").alias("readings"), F.sum("dust").alias("dust"), F.max("peak").alias("pm25_max"))
-        .selectExpr("zone", "window.start AS window_start", "readings", "dust / readings AS pm25_mean", "pm25_max")
+        .withColumn("window_start", shifted("window.start", -ahead))
+        .selectExpr("zone", "window_start", "readings", "dust / readings AS pm25_mean", "pm25_max")
     )
 
 
@@ -106,7 +119,7 @@ def silences(stream: DataFrame, longer_than: timedelta = HOUR / 2, allowance: ti
     # As above, rows without a station are dropped only after they have moved the clock on.
     return (
         stream.where("ts IS NOT NULL")
-        .withColumn("event_time", F.col("ts"))
+        .withColumn("event_time", shifted("ts", _HEAD_START))
         .withWatermark("event_time", interval(allowance))
         .groupBy(F.session_window("event_time", interval(longer_than)), "station_id")
         .agg(F.expr("min(ts) AS active_since"), F.expr("max(if(station_id IS NULL, NULL, ts)) AS silent_since"))
@@ -116,7 +129,7 @@ def silences(stream: DataFrame, longer_than: timedelta = HOUR / 2, allowance: ti
 
 
 def _watermarked(stream: DataFrame, allowance: timedelta) -> DataFrame:
-    """Spark's watermark starts in 1970, which would make a sensor with a reset clock late from the start."""
+    """Add ``event_time`` for state that is keyed by ``ts`` as well, so that times before 1970 can count as 1970."""
     timed = with_costly_columns(stream, {"ts": F.col("ts")}).where("ts IS NOT NULL")
     event_time = F.expr("greatest(ts, timestamp_seconds(1))")
     return timed.withColumn("event_time", event_time).withWatermark("event_time", interval(allowance))

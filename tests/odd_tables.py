@@ -17,6 +17,7 @@ HUB = "HUB"
 CHAIN = ["A", "B", "C", "D", "E"]
 LOOKALIKES = ["a", "A ", 'Gare «Nord», "quai" 🚉']
 HISTORY_HOURS = 12 * 24
+EXTREME_SPIKE = 400.0
 
 _FAULTS = [None, None, math.nan, math.inf, -math.inf]
 
@@ -64,7 +65,7 @@ def _measurements(random: Random) -> list[dict]:
         row["pm25"] = 17.3
     for station_id, times in zip(CHAIN, [hours, hours, hours[:40] + hours[45:90] + hours[120:], hours[:-30], hours]):
         rows += _probe(random, station_id, times)
-    rows[-3]["pm25"] = 400.0
+    rows[-3]["pm25"] = EXTREME_SPIKE
     for station_id in [*LOOKALIKES, "UNREGISTERED"]:
         rows += _probe(random, station_id, hours[:30])
     rows += [reading(HUB, at(50, minute), 90.0 if minute == 31 else 20.0) for minute in range(1, 60, 2)]
@@ -127,6 +128,7 @@ def _feed_lines(random: Random) -> list[dict]:
             for delay in random.choice([[0]] * 20 + [[0, 0], [0, 1], [2], [4]]):
                 drops[min(int(minute // 60) + delay, 4)].append(csv_line(row))
                 row = {**row, "pm25": 1.0}
+    drops[0] += [csv_line(reading("RESET", f"1969-12-31 19:{minute}:00", 9.5)) for minute in (10, 20)]
     time = at(HISTORY_HOURS, 61.5)
     drops[1] += [None, "", "  ", "junk " * 4000, "," * 30_000, f"{time},A", f"{time},C,L1,4,5,6,7,8,9,1,0,0,0"]
     drops[1] += [f'"{time}","D","L1, east",500,12.5,50,50,10,12.5,0,0', f"{time},E,L1,low,3,,,,,,", "never,A,,,1,,,,,,"]

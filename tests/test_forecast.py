@@ -23,7 +23,7 @@ from hazeline.plans.inputs import indexed
 from hazeline.plans.quality import CLEAN_READINGS_SQL
 from hazeline.scratch import materialize
 from hazeline.session import in_parallel
-from tests.odd_tables import odd_tables
+from tests.odd_tables import EXTREME_SPIKE, odd_tables
 from tests.support import (
     assert_same_rows,
     at,
@@ -143,12 +143,19 @@ def test_tuning_saves_the_best_forest(spark, results, examples, stored_examples,
     assert rmse(validation.label, validation.prediction) == approx(best.rmse)
 
 
-def test_importances_sum_to_one_and_favour_the_lags(results):
+def test_importances_are_shares_and_a_constant_feature_has_none(results):
     for model in ("RandomForest", "GBT"):
         shares = results["importance"].set_index(["model", "feature"]).importance[model]
         assert list(shares.index) == [*FEATURES, "station_id"]
         assert shares.sum() == approx(1) and shares.min() == shares["month"] == 0
-        assert shares.idxmax() in ("pm25_lag1", "pi_lag1")
+        assert shares["pm25_lag1"] + shares["pi_lag1"] > shares["is_holiday"] + shares["month"]
+
+
+def test_a_lag_matters_most_where_no_single_spike_dominates_the_error(spark, tmp_path):
+    rows = [row for row in odd_tables()["measurements"] if row["pm25"] != EXTREME_SPIKE]
+    found = to_pandas(forecasts.forecast_feature_importance(spark, write_tables(tmp_path, measurements=rows)))
+    for model in ("RandomForest", "GBT"):
+        assert found.set_index(["model", "feature"]).importance[model].idxmax() in ("pm25_lag1", "pi_lag1")
 
 
 def test_every_station_with_two_readings_gets_a_forecast(spark, odd_dir, results, readings, out):

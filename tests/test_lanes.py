@@ -44,6 +44,15 @@ def test_only_the_hot_key_is_split_and_its_lanes_are_even(skewed):
     assert sum(count for *_, count in sizes) == ROWS
 
 
+def test_any_number_of_hot_keys_is_split(splitting):
+    splitting.conf.set("spark.sql.shuffle.partitions", "100")
+    key = f"string(if(id % 10 = 0, id + {ROWS}, id % 100)) AS station_id"
+    rows = splitting.range(ROWS).selectExpr(key, "timestamp_seconds(id) AS ts")
+    keys = in_station_lanes(rows).groupBy("station_id", LANES).agg(F.count("*"), F.count_distinct(LANE))
+    for _, lanes, count, used in tuples(keys.toDF("station_id", "lanes", "count", "used")):
+        assert lanes == used and (lanes == 1 if count == 1 else lanes > 10)
+
+
 def test_a_small_table_is_not_split(spark):
     assert plan_station_lanes(received(spark, series("A", range(50)))).cuts == {}
 

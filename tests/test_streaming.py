@@ -166,12 +166,15 @@ def test_a_versioned_table_frees_only_old_versions_of_its_own_run(spark, tmp_pat
     assert sorted(int(folder.name.removeprefix("batch=")) for folder in tmp_path.iterdir()) == [0, 3, 4, 5]
 
 
-def test_streamed_cleaning_keeps_one_whole_usable_copy_also_after_a_restart(splitting, odd_dir, tmp_path):
+@pytest.mark.parametrize("salted", [False, True])
+def test_streamed_cleaning_keeps_one_whole_copy_also_after_a_restart(spark, splitting, odd_dir, tmp_path, salted):
     usable_copies = f"""WITH {PARSED} SELECT DISTINCT station_id, ts, reading_id, {FILLED_VALUES}, {CALENDAR}
         FROM parsed WHERE station_id IS NOT NULL AND ts IS NOT NULL AND isfinite(pm25)"""
     copies = {tuple(row.values()) for row in run_sql(usable_copies, odd_dir).to_pylist()}
-    streams.stream_clean_readings(splitting, odd_dir, str(tmp_path))
-    kept = tuples(streams.stream_clean_readings(splitting, odd_dir, str(tmp_path)))
+    first, second = (splitting, spark) if salted else (spark, splitting)
+    streams.stream_clean_readings(first, odd_dir, str(tmp_path))
+    kept = tuples(streams.stream_clean_readings(second, odd_dir, str(tmp_path)))
+    assert len(list((tmp_path / "_progress/clean/state").iterdir())) == 1 + salted
     assert set(kept) <= copies
     assert [row[:2] for row in kept] == sorted({row[:2] for row in copies})
 
