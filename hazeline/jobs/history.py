@@ -78,7 +78,7 @@ class DailySummary:
             dated = load.withColumn("reading_date", utc_date("ts")).select(*columns)
             arrived = materialize(dated, "load").where(has_key())
             dates = distinct_dates(arrived)
-            self._ledger.replace_dates(first_copies(self._ledger.read(dates).unionByName(arrived)).select(*columns))
+            self._ledger.replace_dates(first_copies(self._ledger.read(dates).unionByName(arrived), in_lanes=False))
             self._summary.replace_dates(_summarise(self._ledger.read(dates)))
 
     def read(self) -> DataFrame:

@@ -25,11 +25,12 @@ from hazeline.sizes import estimated_bytes
 LANE = "lane"
 LANES = "lanes"
 
-# Session settings: the smallest table that is searched for hot keys, and the fewest rows that are worth a lane.
-# Spark reads a table below the default size in a single task anyway.
+# Session settings: the smallest table that is searched for hot keys, the smallest for which even aggregates gain
+# from lanes, and the fewest rows that are worth a lane. Spark reads a table below the first size in one task anyway.
 MIN_TABLE_BYTES_SETTING = "spark.hazeline.lanes.minTableBytes"
+MIN_AGGREGATED_BYTES_SETTING = "spark.hazeline.lanes.minAggregatedBytes"
 MIN_LANE_ROWS_SETTING = "spark.hazeline.lanes.minRows"
-_DEFAULTS = {MIN_TABLE_BYTES_SETTING: 2 * 2**20, MIN_LANE_ROWS_SETTING: 1000}
+_DEFAULTS = {MIN_TABLE_BYTES_SETTING: 2 * 2**20, MIN_AGGREGATED_BYTES_SETTING: 2**30, MIN_LANE_ROWS_SETTING: 1000}
 
 # These bound the sample, the cut points and every per-lane summary, whatever the size of the data.
 _LANES_PER_PARTITION = 16
@@ -141,10 +142,18 @@ def plan_station_lanes(readings: DataFrame) -> Layout:
 
 
 def in_station_lanes(readings: DataFrame) -> DataFrame:
-    """Lay out readings by station and time. Cleaning has done this already, so clean readings pass unchanged."""
+    """Lay out stored readings by station and time. Readings that cleaning has laid out pass unchanged."""
     return readings if LANE in readings.columns else plan_station_lanes(readings).distribute(readings)
 
 
+def lanes_help_aggregates(table: DataFrame) -> bool:
+    """Whether a stored table is so large that an aggregate by key gains from lanes.
+
+    Scattered over a few tasks, a key's rows combine well before the aggregate's shuffle. Over thousands they do not.
+    """
+    return estimated_bytes(table) >= _setting(table.sparkSession, MIN_AGGREGATED_BYTES_SETTING)
+
+
 def shuffled_once(laned: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Narrow rows in lanes to ``columns``, for a plan with several branches that each use only some of them.
 

@@ -22,6 +22,12 @@ def preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str]) -> DataFrame:
+    """Keep each key's first row by ``ranking``. Spark trims every key to one row per task before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def first_per_position(rows: DataFrame, layout: Layout, position: str, ranking: Sequence[Column | str]) -> DataFrame:
     """Lay ``rows`` out in lanes, keeping for each key and ``position`` the row that sorts first by ``ranking``.
 
@@ -29,10 +35,7 @@ def first_per_position(rows: DataFrame, layout: Layout, position: str, ranking:
     often that its copies would swamp a task are the copies first reduced where they are read.
     """
     if layout.has_flood:
-        group = [*layout.keys, position]
-        rank = ranking[0] if len(ranking) == 1 else F.struct(position, *ranking)
-        winner = {name: F.min_by(name, rank) for name in rows.columns if name not in group}
-        rows = rows.groupBy(*group).agg(*named(winner))
+        rows = first_per_key(rows, [position, *layout.keys], ranking or [position])
     in_order = Window.partitionBy(*layout.keys, LANE).orderBy(position, *ranking)
     marked = layout.distribute(rows).withColumn("_seen", F.lag(position).over(in_order))
     return marked.where(f"_seen IS DISTINCT FROM {position}").drop("_seen")

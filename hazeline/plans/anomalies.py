@@ -8,7 +8,7 @@ from hazeline.jobs.batch import Reports
 from hazeline.operators import anomalies
 from hazeline.operators.scoring import with_window_scores
 from hazeline.operators.trailing import trailing_scores
-from hazeline.plans.inputs import cleaned, indexed, output_folder, scored
+from hazeline.plans.inputs import cleaned, indexed, output_folder, scored, station_series
 from hazeline.plans.shared_sql import CLEAN, INDEXED, SCORED, beyond_threshold_sql, window_scores_sql
 from hazeline.sources import tables
 from hazeline.sources.schemas import READING_KEY
@@ -86,7 +86,7 @@ SELECT station_id, ts, window_start, pollution_index, z_pm25, is_anomaly FROM wi
 
 def window_scores_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monitor's hourly index and flag, applied to the stored history."""
-    windowed = with_window_scores(cleaned(spark, data_dir))
+    windowed = with_window_scores(station_series(spark, data_dir))
     return windowed.select(*READING_KEY, "window_start", "pollution_index", "z_pm25", "is_anomaly")
 
 
@@ -115,4 +115,4 @@ SELECT *, (pm25 - pm25_median) / if(pm25_mad = 0, 1, pm25_mad * 1.4826) AS score
 
 def hour_of_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that are unusual for their station and time of day, judged by medians."""
-    return anomalies.unusual_for_the_hour(cleaned(spark, data_dir))
+    return anomalies.unusual_for_the_hour(station_series(spark, data_dir))

@@ -19,7 +19,7 @@ from hazeline.forecast.examples import (
 )
 from hazeline.forecast.metrics import baseline_errors
 from hazeline.forecast.models import boosted_trees, random_forest
-from hazeline.plans.inputs import cleaned, for_forecasts, output_folder
+from hazeline.plans.inputs import for_forecasts, for_station_figures, output_folder, station_series
 from hazeline.plans.shared_sql import CALENDAR, INDEXED
 from hazeline.sources.schemas import CALENDAR_COLUMNS, READING_KEY
 
@@ -46,7 +46,7 @@ def supervised_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples split 80/20 at random, with the same outcome on every run and in every file layout."""
-    examples = with_lags(cleaned(spark, data_dir), {"pm25": "pm25"}).where(is_example())
+    examples = with_lags(station_series(spark, data_dir), {"pm25": "pm25"}).where(is_example())
     return examples.select(*READING_KEY, F.when(in_random_test_set(), "test").otherwise("train").alias("split"))
 
 
@@ -77,7 +77,7 @@ FROM errors GROUP BY GROUPING SETS ((baseline, station_id), (baseline))"""
 
 def persistence_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the two no-change forecasts that a learned model should beat, per station and overall."""
-    return baseline_errors(cleaned(spark, data_dir))
+    return baseline_errors(station_series(spark, data_dir))
 
 
 def forecast_train_eval(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,7 +120,7 @@ def forecast_latest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of stations with similar daily dust curves."""
-    return cluster_stations(cleaned(spark, data_dir))
+    return cluster_stations(for_station_figures(spark, data_dir))
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.forecast.examples import forecast_readings
 from hazeline.graph.network import Network
-from hazeline.operators.cleaning import clean
+from hazeline.operators.cleaning import DEFAULTS, clean
+from hazeline.operators.lanes import lanes_help_aggregates
 from hazeline.operators.scoring import with_anomaly_scores, with_pollution_index
 from hazeline.scratch import scratch_folder
 from hazeline.sources import tables
@@ -18,23 +19,34 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean readings."""
+    """The clean readings, in no particular layout."""
+    return clean(tables.measurements(spark, data_dir), in_lanes=False)
+
+
+def for_station_figures(spark: SparkSession, data_dir: str, filled: bool = True) -> DataFrame:
+    """The clean readings, in the layout that suits aggregates by station at this size of the table."""
+    raw = tables.measurements(spark, data_dir)
+    return clean(raw, DEFAULTS if filled else {}, in_lanes=lanes_help_aggregates(raw))
+
+
+def station_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean readings in station lanes."""
     return clean(tables.measurements(spark, data_dir))
 
 
 def indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean readings with their pollution index."""
-    return with_pollution_index(cleaned(spark, data_dir))
+    return with_pollution_index(station_series(spark, data_dir))
 
 
 def for_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed readings from which forecasting examples are made."""
-    return forecast_readings(cleaned(spark, data_dir))
+    return forecast_readings(station_series(spark, data_dir))
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean readings with their index, z-scores and anomaly flag."""
-    return with_anomaly_scores(cleaned(spark, data_dir))
+    return with_anomaly_scores(station_series(spark, data_dir))
 
 
 def network(spark: SparkSession, data_dir: str) -> Network:

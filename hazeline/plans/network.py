@@ -9,7 +9,7 @@ from hazeline.graph import analysis
 from hazeline.graph.components import connected_components
 from hazeline.graph.diffusion import spread_latest_index, spread_mean_index
 from hazeline.jobs.batch import Reports
-from hazeline.plans.inputs import cleaned, indexed, network, output_folder, scored
+from hazeline.plans.inputs import for_station_figures, indexed, network, output_folder, scored, station_series
 from hazeline.plans.shared_sql import HOURLY, INDEXED, NEIGHBOURS, SCORED, VALID_EDGES, diffusion_sql
 
 DEGREES_SQL = f"""WITH {NEIGHBOURS}
@@ -53,7 +53,8 @@ SELECT station_id, pi_after FROM diffused"""
 
 def pollution_propagation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The index of the latest instant after five steps of spreading over the network; also as CSV."""
-    return Reports(output_folder(spark, out_dir)).propagation(network(spark, data_dir), cleaned(spark, data_dir))
+    readings = for_station_figures(spark, data_dir)
+    return Reports(output_folder(spark, out_dir)).propagation(network(spark, data_dir), readings)
 
 
 _WEIGHTED_LATEST_INDEX = f"""
@@ -66,7 +67,7 @@ SELECT station_id, weight, pi_after FROM diffused"""
 
 def passenger_flow_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same spreading, with busy stations influencing their neighbours more than quiet ones."""
-    spread = spread_latest_index(network(spark, data_dir), cleaned(spark, data_dir), by_traffic=True)
+    spread = spread_latest_index(network(spark, data_dir), for_station_figures(spark, data_dir), by_traffic=True)
     return spread.select("station_id", "weight", "pi_after")
 
 
@@ -117,12 +118,12 @@ GROUP BY 1, 2, 3 HAVING count(*) >= 24"""
 
 def link_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether dust travels along connections: neighbours' hourly series correlated at delays of 0 to 3 hours."""
-    return analysis.lagged_correlations(network(spark, data_dir), cleaned(spark, data_dir))
+    return analysis.lagged_correlations(network(spark, data_dir), station_series(spark, data_dir))
 
 
 def central_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations ranked by being both central and dusty, each beside its neighbours."""
-    return analysis.hotspot_priorities(network(spark, data_dir), cleaned(spark, data_dir))
+    return analysis.hotspot_priorities(network(spark, data_dir), for_station_figures(spark, data_dir))
 
 
 def distance_to_hotspot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +133,4 @@ def distance_to_hotspot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_station_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current dust at every station, estimated from the nearest reporting neighbours where one is silent."""
-    return analysis.current_dust_estimates(network(spark, data_dir), cleaned(spark, data_dir))
+    return analysis.current_dust_estimates(network(spark, data_dir), for_station_figures(spark, data_dir))

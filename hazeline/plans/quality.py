@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import quality
-from hazeline.operators.cleaning import DEFAULTS, clean, clean_most_complete, with_calendar
-from hazeline.plans.inputs import cleaned
+from hazeline.operators.cleaning import DEFAULTS, clean_most_complete, with_calendar
+from hazeline.plans.inputs import cleaned, for_station_figures
 from hazeline.plans.shared_sql import CALENDAR, CLEAN, FILLED_VALUES, PARSED
 from hazeline.sources import tables
 from hazeline.sources.schemas import CALENDAR_COLUMNS, CLEAN_COLUMNS, READING_KEY, VALUE_COLUMNS
@@ -30,7 +30,7 @@ QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY filled_values, r
 
 def clean_prefer_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings taken from the most complete copy, so that a broken first copy loses nothing."""
-    readings = clean_most_complete(tables.measurements(spark, data_dir))
+    readings = clean_most_complete(tables.measurements(spark, data_dir), in_lanes=False)
     return readings.select(*READING_KEY, "reading_id", *VALUE_COLUMNS, "filled_values")
 
 
@@ -132,7 +132,7 @@ FROM ({_JUDGED_VALUES}) GROUP BY station_id, measure HAVING implausible > 0"""
 
 def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probes that report impossible values, and how far those stretch the bounds of the pollution index."""
-    return quality.implausible_values(clean(tables.measurements(spark, data_dir), defaults={}))
+    return quality.implausible_values(for_station_figures(spark, data_dir, filled=False))
 
 
 def reporting_stations_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

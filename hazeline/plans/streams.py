@@ -16,7 +16,7 @@ from hazeline.forecast.models import fit_one, random_forest
 from hazeline.operators.lanes import plan_station_lanes
 from hazeline.operators.scoring import HISTORY_WEIGHTS, station_profiles
 from hazeline.plans.ingest import FEED
-from hazeline.plans.inputs import cleaned, for_forecasts, network, output_folder
+from hazeline.plans.inputs import for_forecasts, network, output_folder, station_series
 from hazeline.plans.shared_sql import (
     CALENDAR,
     CLEAN,
@@ -285,7 +285,7 @@ def _history_replay(spark: SparkSession, data_dir: str, out_dir: str | None) ->
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(station_profiles(cleaned(spark, data_dir)), "profiles")
+    return materialize(station_profiles(station_series(spark, data_dir)), "profiles")
 
 
 def _learn_from_history(spark: SparkSession, data_dir: str, out_dir: str) -> list:

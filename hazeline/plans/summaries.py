@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from hazeline.jobs.batch import Reports
 from hazeline.operators import hourly, statistics
-from hazeline.operators.cleaning import clean
 from hazeline.operators.snapshots import last_indexed_readings
-from hazeline.plans.inputs import cleaned, output_folder, scored
+from hazeline.plans.inputs import cleaned, for_station_figures, output_folder, scored, station_series
 from hazeline.plans.shared_sql import CALENDAR, CLEAN, HOURLY, INDEXED, SCORED
 from hazeline.sources import tables
 
 
 def station_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dust statistics with an approximate 95th percentile, and mean CO2 and noise, per station; also as CSV."""
-    return Reports(output_folder(spark, out_dir)).station_stats(cleaned(spark, data_dir))
+    return Reports(output_folder(spark, out_dir)).station_stats(for_station_figures(spark, data_dir))
 
 
 LINE_STATISTICS_SQL = f"""WITH {CLEAN}
@@ -41,7 +40,7 @@ ORDER BY round(pm25_mean_hour, 9) DESC, station_id, hour LIMIT 200"""
 
 def hourly_peaks_top200(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 200 combinations of station and hour of day with the highest mean dust; also as CSV."""
-    return Reports(output_folder(spark, out_dir)).peaks(cleaned(spark, data_dir))
+    return Reports(output_folder(spark, out_dir)).peaks(for_station_figures(spark, data_dir))
 
 
 PEAK_PROFILES_SQL = f"""WITH {CLEAN},
@@ -57,7 +56,7 @@ SELECT * FROM worst JOIN (
 
 def station_peak_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's worst hour of the day, and its rush-hour dust beside its off-peak dust."""
-    return statistics.peak_profiles(cleaned(spark, data_dir))
+    return statistics.peak_profiles(for_station_figures(spark, data_dir))
 
 
 TYPICAL_WEEK_SQL = f"""WITH {CLEAN}
@@ -72,7 +71,7 @@ GROUP BY ALL"""
 
 def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's typical week: dust, CO2 and traffic by weekday and hour."""
-    return statistics.typical_week(cleaned(spark, data_dir))
+    return statistics.typical_week(station_series(spark, data_dir))
 
 
 ZONE_STATISTICS_SQL = f"""WITH {SCORED}
@@ -100,7 +99,7 @@ WHERE is_holiday <> 0 OR event_level <> 0 GROUP BY ALL"""
 
 def event_holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How holidays and public events shift dust and traffic against ordinary days."""
-    return statistics.occasion_effects(cleaned(spark, data_dir))
+    return statistics.occasion_effects(for_station_figures(spark, data_dir))
 
 
 DUSTIEST_PER_DAY_SQL = f"""WITH {CLEAN},
@@ -115,7 +114,7 @@ WHERE today.place <= 10"""
 
 def daily_worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten dustiest stations of each day, with their place on the day before."""
-    return statistics.dustiest_per_day(cleaned(spark, data_dir))
+    return statistics.dustiest_per_day(for_station_figures(spark, data_dir))
 
 
 DAILY_EXPOSURE_SQL = f"""WITH {HOURLY}
@@ -126,7 +125,7 @@ FROM hourly GROUP BY ALL"""
 
 def passenger_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dust that passengers meet at each station each day, weighting hours by traffic."""
-    return hourly.daily_exposure(cleaned(spark, data_dir))
+    return hourly.daily_exposure(station_series(spark, data_dir))
 
 
 LIMIT_EXCEEDANCES_SQL = f"""WITH {HOURLY},
@@ -143,7 +142,7 @@ FROM (SELECT *, max(opened) OVER (PARTITION BY station_id ORDER BY day) AS since
 
 def daily_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and for how many days in a row, each station exceeds the daily dust limit."""
-    return hourly.limit_exceedances(cleaned(spark, data_dir))
+    return hourly.limit_exceedances(station_series(spark, data_dir))
 
 
 TRAFFIC_FITS_SQL = f"""WITH {CLEAN},
@@ -159,7 +158,7 @@ FROM points GROUP BY station_id"""
 
 def traffic_pollution_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One straight line per station that shows how strongly passenger traffic drives its dust."""
-    return statistics.traffic_fits(clean(tables.measurements(spark, data_dir), defaults={}))
+    return statistics.traffic_fits(for_station_figures(spark, data_dir, filled=False))
 
 
 MAP_GRID_SQL = f"""WITH {CLEAN},
@@ -171,7 +170,7 @@ FROM days JOIN stations USING (station_id) WHERE abs(lat) <= 90 AND abs(lon) <=
 
 def pollution_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily dust on a map grid of 64 cells per degree."""
-    return statistics.map_grid(cleaned(spark, data_dir), tables.stations(spark, data_dir))
+    return statistics.map_grid(for_station_figures(spark, data_dir), tables.stations(spark, data_dir))
 
 
 LATEST_SNAPSHOT_SQL = f"""WITH {INDEXED}
@@ -182,7 +181,7 @@ FROM indexed QUALIFY ts = max(ts) OVER (PARTITION BY station_id)"""
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's last known state and its age, marking those that reported at the latest instant."""
-    snapshot = last_indexed_readings(cleaned(spark, data_dir))
+    snapshot = last_indexed_readings(for_station_figures(spark, data_dir))
     return snapshot.select("station_id", "ts", "pm25", "pollution_index", "is_current", "age_seconds")
 
 
@@ -198,7 +197,7 @@ FROM (SELECT *, unnest(range(1, width)) AS step FROM spans WHERE width BETWEEN 2
 
 def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dust on an hourly grid, with outages of up to six hours bridged."""
-    return hourly.bridged_series(cleaned(spark, data_dir))
+    return hourly.bridged_series(station_series(spark, data_dir))
 
 
 _LAGS = ", ".join(
@@ -218,4 +217,4 @@ JOIN hourly later ON later.station_id = this.station_id AND later.hour_start = t
 
 def next_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """True next-hour examples with hourly, daily and weekly lags, where an outage never shifts a label or a lag."""
-    return hourly.next_hour_examples(cleaned(spark, data_dir))
+    return hourly.next_hour_examples(station_series(spark, data_dir))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from hazeline.operators.lanes import MIN_LANE_ROWS_SETTING, MIN_TABLE_BYTES_SETTING
+from hazeline.operators.lanes import MIN_AGGREGATED_BYTES_SETTING, MIN_LANE_ROWS_SETTING, MIN_TABLE_BYTES_SETTING
 from hazeline.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -15,6 +15,7 @@ from tests.support import write_tables
 # With these, small tables take the paths of large ones, in a time zone that has daylight saving.
 _AS_ON_LARGE_DATA = {
     MIN_TABLE_BYTES_SETTING: "0",
+    MIN_AGGREGATED_BYTES_SETTING: "0",
     MIN_LANE_ROWS_SETTING: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from hazeline.operators.cleaning import clean, clean_most_complete
 from hazeline.operators.quality import audit_cleaning, implausible_values
 from hazeline.sources.schemas import VALUE_COLUMNS
@@ -12,7 +14,8 @@ from tests.support import at, reading, received, series, tuples
 BROKEN_FIRST_COPY = [reading("A", at(1), None, co2=400), reading("A", at(1), 6), reading("A", at(1), 5, co2=400)]
 
 
-def test_the_first_copy_is_kept_and_unusable_rows_are_dropped(spark):
+@pytest.mark.parametrize("in_lanes", [True, False])
+def test_the_first_copy_is_kept_and_unusable_rows_are_dropped(spark, in_lanes):
     rows = [
         reading("A", at(1), 1),
         reading("A", f"{at(1).isoformat()}Z", 9, co2=400),
@@ -22,7 +25,7 @@ def test_the_first_copy_is_kept_and_unusable_rows_are_dropped(spark):
         reading(None, at(3), 2),
         reading("a", at(1), -3, co2=9999),
     ]
-    kept = tuples(clean(received(spark, rows)), "station_id", "ts", "pm25", "co2")
+    kept = tuples(clean(received(spark, rows), in_lanes=in_lanes), "station_id", "ts", "pm25", "co2")
     assert kept == [("A", at(1), 1, 420), ("a", at(1), -3, 9999)]
 
 

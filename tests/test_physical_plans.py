@@ -36,6 +36,12 @@ def test_no_cross_join_and_no_python_in_tasks(splitting, odd_dir, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
 
 
+@pytest.mark.parametrize("query", [quality.clean_readings, quality.stuck_sensor_runs])
+def test_a_flood_of_copies_is_trimmed_between_the_scan_and_the_first_shuffle(splitting, odd_dir, query):
+    first_stage = executed_plan(query(splitting, odd_dir)).rpartition("Exchange")[2]
+    assert re.search("WindowGroupLimit.*Partial", first_stage)
+
+
 def test_only_the_needed_columns_are_read(verbose, odd_dir):
     plan = executed_plan(quality.time_features(verbose, odd_dir))
     [columns] = re.findall("ReadSchema: struct<(.*)>", plan)

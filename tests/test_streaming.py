@@ -126,7 +126,7 @@ def start_latest_state(job, feed, _):
 
 
 def start_instant_scores(job, feed, data_dir):
-    profiles = materialize(station_profiles(inputs.cleaned(job.spark, data_dir)), "profiles")
+    profiles = materialize(station_profiles(inputs.station_series(job.spark, data_dir)), "profiles")
     return live.start_instant_scores(job, feed.lines, profiles).read
 
 
