@@ -12,7 +12,6 @@ from hazeline.functions.numbers import finite, is_finite
 from hazeline.functions.timestamps import PEAK_HOURS, calendar_features
 from hazeline.operators.lanes import plan_station_lanes
 from hazeline.operators.sequences import first_per_key, first_per_position
-from hazeline.sources.schemas import READING_KEY
 
 # What stands in for a missing value. Dust has no default: a reading without it is unusable.
 DEFAULTS = {

@@ -1,6 +1,7 @@
 """Queries that replay stored data through a streaming job and return what the job stored.
 
 The feed is replayed one delivery per micro-batch. The history is present from the start, so none of it is late.
+A query that is run again on the same ``out_dir`` resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -60,8 +61,8 @@ MONITORED_READINGS_SQL = f"WITH {_MONITORED} SELECT * FROM monitored"
 def stream_monitor_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the feed as CSV files under the live monitor, and return the scored readings that it stored."""
     archive = tables.feed_lines(spark, data_dir)
-    replay = Replay(archive, as_csv=True)
     with _job_for(archive, out_dir) as job:
+        replay = Replay(archive, job.out_dir, as_csv=True)
         scored = start_monitor(job, replay.in_dir)
         replay.play(job)
     return scored.read()
@@ -79,8 +80,8 @@ def stream_monitor_restart(spark: SparkSession, data_dir: str, out_dir: str | No
     The monitor is stopped halfway, the other deliveries land while it is down, and it is started twice more.
     """
     archive = tables.feed_lines(spark, data_dir)
-    replay = Replay(archive, as_csv=True)
     out_dir = output_folder(spark, out_dir)
+    replay = Replay(archive, out_dir, as_csv=True)
     with _job_for(archive, out_dir) as job:
         start_monitor(job, replay.in_dir)
         replay.play(job, deliveries=len(replay.waiting) // 2)
@@ -270,8 +271,8 @@ def _job_for(table: DataFrame, out_dir: str | None) -> StreamJob:
 def _feed_replay(spark: SparkSession, data_dir: str, out_dir: str | None) -> Iterator[tuple[StreamJob, Feed]]:
     """Give a job and the feed; the queries that the block starts then receive all deliveries."""
     archive = tables.feed_lines(spark, data_dir)
-    replay = Replay(archive)
     with _job_for(archive, out_dir) as job:
+        replay = Replay(archive, job.out_dir)
         yield job, replay.feed()
         replay.play(job)
 

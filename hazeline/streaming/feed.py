@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.scratch import scratch_folder
 from hazeline.sizes import task_count
 from hazeline.sources import folders, schemas
 from hazeline.streaming.running import StreamJob
@@ -59,26 +58,23 @@ class Replay:
 
     Args:
         archive: The rows of the ``feed_lines`` table.
+        work_dir: Holds the watched folder. Deliveries that an earlier replay has landed there do not land again.
         as_csv: Land the bare text, as the gateways do, and not Parquet files of numbered lines.
 
     Attributes:
         in_dir: The folder to watch.
-        waiting: The deliveries that have not landed yet, in order.
+        waiting: For each delivery that has not landed yet, in order, where it lies and where it will land.
     """
 
-    def __init__(self, archive: DataFrame, as_csv: bool = False) -> None:
+    def __init__(self, archive: DataFrame, work_dir: str, as_csv: bool = False) -> None:
         self._spark = archive.sparkSession
         self._as_csv = as_csv
-        root = scratch_folder(self._spark, "replay").path
-        self._queue, self.in_dir = f"{root}/queue", f"{root}/incoming"
-        lines = _in_files(archive.withColumn("delivery", F.col("drop_no")))
-        if as_csv:
-            lines.select("delivery", "raw_line").write.partitionBy("delivery").text(self._queue)
-        else:
-            lines.write.partitionBy("delivery").parquet(self._queue)
+        self.in_dir = f"{work_dir}/incoming"
         folders.make(self._spark, self.in_dir)
-        numbers = sorted(int(name.removeprefix("delivery=")) for name in folders.names(self._spark, self._queue))
-        self.waiting = list(enumerate(numbers))
+        queue = self._write_queue(archive, work_dir)
+        queued = sorted(folders.names(self._spark, queue), key=lambda name: int(name.removeprefix("delivery=")))
+        moves = [(f"{queue}/{name}", f"{self.in_dir}/drop-{turn:06d}") for turn, name in enumerate(queued)]
+        self.waiting = moves[len(folders.names(self._spark, self.in_dir)) :]
 
     def feed(self) -> Feed:
         """The stream of the lines as they land."""
@@ -86,8 +82,7 @@ class Replay:
 
     def land_next(self) -> None:
         """Make all files of the next delivery appear at once."""
-        turn, number = self.waiting.pop(0)
-        folders.move(self._spark, f"{self._queue}/delivery={number}", f"{self.in_dir}/drop-{turn:06d}")
+        folders.move(self._spark, *self.waiting.pop(0))
 
     def play(self, job: StreamJob, deliveries: int | None = None) -> None:
         """Land the next deliveries, or all that are left, one by one as the job's first query takes them in."""
@@ -96,6 +91,14 @@ class Replay:
             job.queries[0].processAllAvailable()
         job.catch_up()
 
+    def _write_queue(self, archive: DataFrame, work_dir: str) -> str:
+        queue = folders.OwnFolder(self._spark, work_dir, "_queue")
+        queue.remove_at_exit()
+        lines = _in_files(archive.withColumn("delivery", F.col("drop_no")))
+        writer = lines.select("delivery", "raw_line").write if self._as_csv else lines.write
+        writer.save(queue.path, "text" if self._as_csv else "parquet", "append", partitionBy="delivery")
+        return queue.path
+
 
 def _in_files(lines: DataFrame) -> DataFrame:
     """Cut the deliveries into consecutive files, so that several tasks share the parsing of each delivery."""

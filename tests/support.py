@@ -69,9 +69,12 @@ def received(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write a data folder. Tables that are not given are empty."""
+    """Write a data folder in which each table has two files. Tables that are not given are empty."""
     for name, schema in TABLES.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(2):
+            rows = pa.Table.from_pylist(tables.get(name, [])[part::2], to_arrow_schema(schema))
+            pq.write_table(rows, folder / f"{name}.parquet" / f"part-{part}.parquet")
     return str(folder)
 
 

@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hazeline.graph.network import ENDS
+from hazeline.plans import ingest
 from hazeline.session import small_frame
 from hazeline.sources import schemas, tables
 from hazeline.sources.csv_files import read_measurements, write_csv
@@ -87,6 +89,25 @@ def test_measurements_survive_a_trip_through_csv(splitting, odd_dir, tmp_path):
     assert_same_rows(write_csv(original, f"{tmp_path}/parsed"), original)
 
 
+def test_every_data_line_is_either_accepted_or_in_quarantine(spark, odd_dir, tmp_path):
+    rejected = ingest.csv_feed_quarantine(spark, odd_dir, str(tmp_path))
+    sound = ingest.read_csv_feed(spark, odd_dir).join(rejected, "line_seq", "left_anti")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/lines/verdict=accepted").select(*sound.columns), sound)
+
+
+def test_corrupt_payloads_are_kept_in_quarantine(spark, odd_dir, tmp_path):
+    corrupt = ingest.read_json_uploads(spark, odd_dir, str(tmp_path)).where("is_corrupt")
+    payloads = tables.json_uploads(spark, odd_dir).distinct().join(corrupt, "upload_id", "left_semi")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), payloads)
+
+
+def test_every_edge_row_is_either_valid_or_in_quarantine(spark, odd_dir, tmp_path):
+    ingest.validate_edges(spark, odd_dir, str(tmp_path))
+    valid, invalid = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("valid", "quarantine"))
+    assert tuples(invalid, "status") == [("missing_end",)] * 3 + [("unknown_end",)]
+    assert tuples(valid.union(invalid.drop("status")), *ENDS) == tuples(tables.station_edges(spark, odd_dir), *ENDS)
+
+
 class TestDailyTable:
     SCHEMA = "reading_date date, value int"
     FIRST, SECOND = date(2024, 3, 4), date(2024, 3, 5)

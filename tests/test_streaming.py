@@ -13,18 +13,30 @@ from hazeline.forecast.examples import labelled_examples
 from hazeline.forecast.models import Forecaster, fit_one, random_forest
 from hazeline.operators.cleaning import clean
 from hazeline.operators.scoring import station_profiles, with_pollution_index
-from hazeline.plans import inputs, streams
+from hazeline.plans import streams
 from hazeline.plans.shared_sql import CALENDAR, FILLED_VALUES, PARSED
 from hazeline.scratch import materialize
-from hazeline.sources import tables
-from hazeline.streaming import live, windows
-from hazeline.streaming.feed import Replay, watch_csv_files
+from hazeline.streaming import windows
+from hazeline.streaming.feed import watch_csv_files
 from hazeline.streaming.forecasting import RefreshingForecasts
 from hazeline.streaming.gate import Gate
 from hazeline.streaming.monitor import start_monitor
 from hazeline.streaming.running import StreamJob
 from hazeline.streaming.sinks import BatchFolder, VersionedTable
-from tests.support import HEADER, assert_same_rows, at, csv_line, reading, received, run_sql, series, to_table, tuples
+from tests.odd_tables import odd_tables
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    at,
+    csv_line,
+    reading,
+    received,
+    run_sql,
+    series,
+    to_table,
+    tuples,
+    write_tables,
+)
 
 
 class Drill:
@@ -121,40 +133,28 @@ def test_a_delayed_reading_bridges_a_pause_and_exactly_half_an_hour_is_none(dril
     assert tuples(read()) == [("A", at(0), at(1)), ("B", at(0), at(0)), ("B", at(1), at(1))]
 
 
-def start_latest_state(job, feed, _):
-    return live.start_latest_state(job, feed.lines).read
-
-
-def start_instant_scores(job, feed, data_dir):
-    profiles = materialize(station_profiles(inputs.station_series(job.spark, data_dir)), "profiles")
-    return live.start_instant_scores(job, feed.lines, profiles).read
-
-
-def start_zone_trend(job, feed, data_dir):
-    trend = windows.zone_trend(Gate(job, feed).on_time.read_stream(), "arrival", tables.stations(job.spark, data_dir))
-    return job.append_parquet("trend", trend)
-
-
-def start_propagation(job, feed, data_dir):
-    return live.start_propagation(job, feed, inputs.network(job.spark, data_dir)).read
-
-
 UNBROKEN_RUNS = {
-    start_latest_state: streams.LATEST_STATE_SQL,
-    start_instant_scores: streams.INSTANT_SCORES_SQL,
-    start_zone_trend: streams.ZONE_TREND_SQL,
-    start_propagation: streams.HOURLY_PROPAGATION_SQL,
+    streams.stream_late_readings: streams.LATE_LINES_SQL,
+    streams.stream_latest_state: streams.LATEST_STATE_SQL,
+    streams.stream_history_scores: streams.INSTANT_SCORES_SQL,
+    streams.stream_zone_trend: streams.ZONE_TREND_SQL,
+    streams.stream_silent_stations: streams.SILENCES_SQL,
+    streams.stream_hourly_propagation: streams.HOURLY_PROPAGATION_SQL,
 }
 
 
-@pytest.mark.parametrize("start", list(UNBROKEN_RUNS))
-def test_a_job_that_is_stopped_midway_ends_like_an_unbroken_one(drill, odd_dir, start):
-    replay = Replay(tables.feed_lines(drill.spark, odd_dir))
-    for deliveries in (4, None):
-        with drill.job() as job:
-            read = start(job, replay.feed(), odd_dir)
-            replay.play(job, deliveries)
-    assert_same_rows(read(), run_sql(UNBROKEN_RUNS[start], odd_dir))
+@pytest.fixture(scope="module")
+def before_the_last_delivery(tmp_path_factory) -> str:
+    tables = odd_tables()
+    last = tables["feed_lines"][-1]["drop_no"]
+    tables["feed_lines"] = [line for line in tables["feed_lines"] if line["drop_no"] < last]
+    return write_tables(tmp_path_factory.mktemp("earlier"), **tables)
+
+
+@pytest.mark.parametrize("query", list(UNBROKEN_RUNS))
+def test_a_job_that_was_stopped_ends_like_an_unbroken_one(spark, before_the_last_delivery, odd_dir, tmp_path, query):
+    query(spark, before_the_last_delivery, str(tmp_path))
+    assert_same_rows(query(spark, odd_dir, str(tmp_path)), run_sql(UNBROKEN_RUNS[query], odd_dir))
 
 
 def test_a_versioned_table_frees_only_old_versions_of_its_own_run(spark, tmp_path):
@@ -179,7 +179,8 @@ def test_streamed_cleaning_keeps_one_whole_copy_also_after_a_restart(spark, spli
     assert [row[:2] for row in kept] == sorted({row[:2] for row in copies})
 
 
-def test_live_forecasts_equal_those_of_the_saved_model_in_batch(spark, odd_dir, tmp_path):
+def test_live_forecasts_equal_those_in_batch_also_across_a_stop(spark, before_the_last_delivery, odd_dir, tmp_path):
+    streams.stream_forecast(spark, before_the_last_delivery, str(tmp_path))
     live_forecasts = streams.stream_forecast(spark, odd_dir, str(tmp_path))
     lags, readings = (
         spark.createDataFrame(run_sql(sql, odd_dir)).withColumn("ts", F.col("ts").cast("timestamp"))
