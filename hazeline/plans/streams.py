@@ -36,7 +36,7 @@ from hazeline.streaming.feed import Feed, Replay
 from hazeline.streaming.forecasting import RefreshingForecasts, start_forecasts
 from hazeline.streaming.gate import Gate
 from hazeline.streaming.monitor import run_monitor, start_alerts, start_monitor
-from hazeline.streaming.running import StreamJob, partitions_for
+from hazeline.streaming.running import StreamJob
 
 _JUDGED_FEED = f"""{FEED},
 limits AS (
@@ -264,7 +264,7 @@ def stream_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _job_for(table: DataFrame, out_dir: str | None) -> StreamJob:
-    return StreamJob(table.sparkSession, output_folder(table.sparkSession, out_dir), partitions_for(table))
+    return StreamJob.sized_for(table, output_folder(table.sparkSession, out_dir))
 
 
 @contextmanager

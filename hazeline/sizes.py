@@ -1,4 +1,4 @@
-"""The sizes of stored tables, by which joins and layouts choose their strategy."""
+"""The sizes of stored tables and of the cluster, by which joins, layouts and streams choose their strategy."""
 
 from __future__ import annotations
 
@@ -18,6 +18,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def cluster_memory(spark: SparkSession) -> int:
+    """The bytes of heap that Spark manages, over all executors."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
 def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:
     """Into how many tasks to divide ``work``: enough to use all cores, with between ``least`` and ``most`` in each."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(work / least))

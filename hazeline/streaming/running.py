@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeline.scratch import scratch_scope
 from hazeline.session import session_settings
-from hazeline.sizes import estimated_bytes, task_count
+from hazeline.sizes import cluster_memory, estimated_bytes, task_count
 from hazeline.sources import folders
 
 _QUERY_SETTINGS = {
@@ -28,6 +28,17 @@ _LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# Spark's default store holds all state on the executors' heaps, which a large feed would overflow.
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK_SETTINGS = {
+    _STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
+# A generous figure for the heap that state takes per byte of compressed input.
+_STATE_PER_INPUT_BYTE = 60
+_INPUT_BYTES_PER_PARTITION = (2**20, 16 * 2**20)
+
 
 class StreamJob:
     """The streaming queries that share one output folder. Use it in a ``with`` block, which stops them all.
@@ -41,10 +52,17 @@ class StreamJob:
         partitions: How many parts the state is kept in; by default the session's number of shuffle partitions.
             Spark fixes this at the first start.
         poll_every: How often the queries look for new input; by default without a pause.
+        small_state: Keep the state on the heap, which is faster, and not in RocksDB. A store that the session
+            names is used in either case.
     """
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, partitions: int | None = None, poll_every: timedelta = timedelta(0)
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        partitions: int | None = None,
+        poll_every: timedelta = timedelta(0),
+        small_state: bool = False,
     ) -> None:
         self.spark = spark
         self.out_dir = out_dir
@@ -53,6 +71,16 @@ class StreamJob:
         self._settings = _QUERY_SETTINGS | (_LOCAL_DISK_SETTINGS if folders.is_local(spark, out_dir) else {})
         if partitions:
             self._settings["spark.sql.shuffle.partitions"] = partitions
+        if not small_state and spark.conf.get(_STORE_SETTING, None) is None:
+            self._settings |= _STATE_ON_DISK_SETTINGS
+
+    @classmethod
+    def sized_for(cls, table: DataFrame, out_dir: str) -> StreamJob:
+        """A job that can hold a whole stored table in its state, and has no more partitions than that needs."""
+        spark, size = table.sparkSession, estimated_bytes(table)
+        needed = max(2, task_count(spark, size, *_INPUT_BYTES_PER_PARTITION))
+        partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return cls(spark, out_dir, partitions, small_state=size * _STATE_PER_INPUT_BYTE < cluster_memory(spark))
 
     def __enter__(self) -> StreamJob:
         return self
@@ -101,10 +129,3 @@ class StreamJob:
         writer = writer.option("checkpointLocation", self.progress_dir(name)).trigger(processingTime=self._trigger)
         with session_settings(self.spark, self._settings):
             self.queries.append(writer.start())
-
-
-def partitions_for(table: DataFrame) -> int:
-    """How many state partitions suit the replay of a stored table. Each one writes files in every micro-batch."""
-    spark = table.sparkSession
-    wanted = max(2, task_count(spark, estimated_bytes(table), 2**20, 16 * 2**20))
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

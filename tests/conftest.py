@@ -12,6 +12,9 @@ from hazeline.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# Planning again after every stage is most of the time that a tiny query takes, so only some sessions do it.
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # With these, small tables take the paths of large ones, in a time zone that has daylight saving.
 _AS_ON_LARGE_DATA = {
     MIN_TABLE_BYTES_SETTING: "0",
@@ -25,6 +28,7 @@ _AS_ON_LARGE_DATA = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        _ADAPTIVE: "false",
         "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -36,12 +40,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def new_splitting_session(spark) -> Callable[[], SparkSession]:
-    """Makes sessions that split even tiny keys into lanes and never broadcast a table."""
+def new_session(spark) -> Callable[[bool], SparkSession]:
+    """Makes sessions with adaptive planning, as in production."""
 
-    def make() -> SparkSession:
+    def make(as_on_large_data: bool) -> SparkSession:
         session = spark.newSession()
-        for key, value in _AS_ON_LARGE_DATA.items():
+        for key, value in {_ADAPTIVE: "true", **(_AS_ON_LARGE_DATA if as_on_large_data else {})}.items():
             session.conf.set(key, value)
         return session
 
@@ -49,8 +53,9 @@ def new_splitting_session(spark) -> Callable[[], SparkSession]:
 
 
 @pytest.fixture
-def splitting(new_splitting_session) -> SparkSession:
-    return new_splitting_session()
+def splitting(new_session) -> SparkSession:
+    """A session that splits even tiny keys into lanes and never broadcasts a table."""
+    return new_session(as_on_large_data=True)
 
 
 @pytest.fixture(scope="session")

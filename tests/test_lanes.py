@@ -27,9 +27,10 @@ def whole_series():
 
 
 @pytest.fixture(scope="module")
-def skewed(new_splitting_session):
+def skewed(new_session):
     """A hub with a third of the rows, nearly all of them within one second."""
-    rows = new_splitting_session().range(ROWS).selectExpr(
+    session = new_session(as_on_large_data=True)
+    rows = session.range(ROWS).selectExpr(
         "if(id % 3 = 0, 'HUB', string(id % 1000)) AS station_id",
         "timestamp_micros(if(id < 27000, id, id * 60000000)) AS ts",
         "double(pmod(hash(id), 1000)) AS pm25",

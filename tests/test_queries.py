@@ -80,16 +80,16 @@ def folders(odd_dir, empty_dir) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, new_splitting_session, folders) -> Iterator[dict[tuple, Future]]:
+def results(request, new_session, folders) -> Iterator[dict[tuple, Future]]:
     """Runs the selected cases side by side, since one small Spark job leaves most cores idle."""
 
     def run(query, tables: str):
-        session = new_splitting_session() if tables == "odd" else spark.newSession()
+        session = new_session(as_on_large_data=tables == "odd")
         return to_table(query(session, folders[tables]))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(params["query"], params["tables"]) for params in selected]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -157,6 +157,16 @@ def test_a_job_that_was_stopped_ends_like_an_unbroken_one(spark, before_the_last
     assert_same_rows(query(spark, odd_dir, str(tmp_path)), run_sql(UNBROKEN_RUNS[query], odd_dir))
 
 
+@pytest.mark.parametrize(("rows", "on_disk"), [(1000, False), (10**7, True)])
+def test_state_goes_to_disk_unless_the_whole_table_fits_the_heap(drill, rows, on_disk):
+    drill.land(reading("A", at(0), 1))
+    with StreamJob.sized_for(drill.spark.range(rows), drill.out_dir) as job:
+        job.append_parquet("clean", windows.distinct_readings(drill.gate(job).on_time.read_stream()))
+        job.catch_up()
+        [state] = job.queries[-1].lastProgress.stateOperators
+    assert any("rocksdb" in metric for metric in state.customMetrics) == on_disk
+
+
 def test_a_versioned_table_frees_only_old_versions_of_its_own_run(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), "id long").write(0, spark.range(0, 1))
     table = VersionedTable(spark, str(tmp_path), "id long")
