@@ -26,7 +26,7 @@ from hazeline.sources.schemas import READING_KEY
 MAX_ONE_HOT_STATIONS = 2000
 
 # Every tree level is a pass over all training partitions; these bound the examples in one of them.
-_EXAMPLES_PER_PARTITION = (60_000, 2_000_000)
+_EXAMPLES_PER_PARTITION = (15_000, 2_000_000)
 
 
 def random_forest(max_depth: int = 6, num_trees: int = 15) -> RandomForestRegressor:
