@@ -52,16 +52,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Store one line of text in a file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(f"{text}\n".encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store one line of text in a file."""
+    write_bytes(spark, path, f"{text}\n".encode())
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """Read the line that :func:`write_note` stored."""
     file_system, location = _locate(spark, path)
