@@ -32,9 +32,11 @@ class SaltedRows:
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``table``, whose rows are repeated once per salt. ``how`` is ``inner`` or a left join."""
+        # Left to itself, Spark would broadcast either side by the compressed size of its files.
         if not self._layout.cuts:
-            return self._rows.join(table, self._keys, how)
-        return self._layout.assign(self._rows).join(self._layout.replicate(table), [*self._keys, LANE], how).drop(LANE)
+            return self._rows.join(table.hint("merge"), self._keys, how)
+        repeated = self._layout.replicate(table).hint("merge")
+        return self._layout.assign(self._rows).join(repeated, [*self._keys, LANE], how).drop(LANE)
 
 
 def lookup(

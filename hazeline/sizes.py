@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+# What a value takes in one of Spark's rows, besides any content of varying length.
+_SLOT_BYTES = 8
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -13,9 +18,31 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table lies within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a stored table, once decoded, lies within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Files can be a hundred times smaller than their rows, so a table whose files are small enough is measured.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= limit and decoded_bytes(table) <= limit
+
+
+def decoded_bytes(table: DataFrame) -> int:
+    """About how much memory the rows of a table take. This reads the table."""
+    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content.cast("long"), lambda total, it: total + _value_bytes(it, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        content = _value_bytes(F.map_keys(value), keys) + _value_bytes(F.map_values(value), values)
+    return F.coalesce(content.cast("long"), F.lit(0)) + _SLOT_BYTES
 
 
 def cluster_memory(spark: SparkSession) -> int:
