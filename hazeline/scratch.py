@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,15 +59,19 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 class Checkpoints:
-    """The states of a loop. Each is stored, and replaces the one that it was computed from."""
+    """The states of a loop. Each is stored, and replaces the one that it was computed from.
+
+    They belong to the scope in which the loop began, so each step may have a :func:`scratch_scope` of its own.
+    """
 
     def __init__(self, label: str) -> None:
         self._label = label
+        self._context = copy_context()
         self._current: OwnFolder | None = None
 
     def save(self, state: DataFrame) -> DataFrame:
         """Store ``state`` and free the previous one."""
-        previous, self._current = self._current, scratch_folder(state.sparkSession, self._label)
+        previous, self._current = self._current, self._context.run(scratch_folder, state.sparkSession, self._label)
         stored = _store(state, self._current)
         if previous is not None:
             previous.remove()
