@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -37,6 +39,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Numbers that are not negative, in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
+def positions_by_value(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of a few distinct small numbers, with the ascending positions at which it stands."""
+    order = np.argsort(narrowed(numbers), kind="stable")
+    starts = run_starts(numbers[order])
+    return zip(numbers[order[starts]].tolist(), np.split(order, starts[1:]))
+
+
 def as_lists(items: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """An Arrow column with each row's items as a list."""
     return pa.ListArray.from_arrays(pa.array(offsets(counts), pa.int32()), items)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+KEY_TYPE = "struct<lacks_id: boolean, doc_id: long, text_hash: long>"
 
 
 def let(body: str, /, **values: str) -> str:
@@ -45,3 +46,8 @@ def document_key() -> Column:
     """
     doc_id = F.col("doc_id").cast("long")
     return F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
+def keyed_rows(documents: DataFrame) -> DataFrame:
+    """Each whole ``row`` as a struct, so that its columns cannot clash with any others, and its ``key``."""
+    return documents.select(F.struct("*").alias("row"), document_key().alias("key"))

@@ -6,7 +6,7 @@ agree with a probability of about 5e-20.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers, one to one."""
+    """Scramble unsigned numbers into 64 bits, one to one."""
     mixed = values + _STEP
     mixed ^= mixed >> 30
     mixed *= _MIX_1
@@ -32,16 +32,21 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     """Hash the rows that equally long columns of unsigned numbers make up. The order of the columns matters."""
-    hashes = np.uint64(0)
-    for column in columns:
-        hashes = mix(hashes + column)
-    return hashes
+    return _fold(map(mix, columns))
 
 
 def hash_windows(items: np.ndarray, width: int) -> np.ndarray:
-    """The hash of every ``width`` consecutive items, by the position of the first."""
-    count = max(len(items) - width + 1, 0)
-    return hash_columns(items[shift : shift + count] for shift in range(width))
+    """:func:`hash_columns` of every ``width`` consecutive items, by the position of the first."""
+    mixed, count = mix(items), max(len(items) - width + 1, 0)
+    return _fold(mixed[shift : shift + count] for shift in range(width))
+
+
+def _fold(mixed_columns: Iterator[np.ndarray]) -> np.ndarray:
+    hashes = next(mixed_columns).copy()
+    for column in mixed_columns:
+        hashes *= _STEP
+        hashes += column
+    return hashes
 
 
 def utf8_bytes(texts: pa.Array, ending: str = "") -> tuple[np.ndarray, np.ndarray]:

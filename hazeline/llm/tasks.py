@@ -57,15 +57,17 @@ def map_partitions(
     return frame.mapInArrow(run, schema)
 
 
-def map_texts(frame: DataFrame, step: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
+def map_texts(
+    frame: DataFrame, step: Callable[[pa.RecordBatch], Sequence], schema: str, slice_bytes: int = _SLICE_BYTES
+) -> DataFrame:
     """Run ``step`` on a few megabytes of the column ``text`` at a time. It returns the output columns."""
-    return map_partitions(frame, lambda batches: map(step, text_slices(batches)), schema)
+    return map_partitions(frame, lambda batches: map(step, text_slices(batches, slice_bytes)), schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds a bounded amount of ``text`` besides its last row."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        slice_of_row = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
+        slice_of_row = (np.cumsum(sizes) - sizes) // slice_bytes
         for start, end in pairwise([*np.flatnonzero(np.diff(slice_of_row, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
