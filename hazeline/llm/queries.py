@@ -8,10 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.llm import tables
+from hazeline.llm.decontamination import flag_contaminated
+from hazeline.llm.jaccard import JaccardJoin
 from hazeline.llm.language_id import identify_languages, train_classifier
+from hazeline.llm.language_model import score_documents, train_language_model
+from hazeline.llm.line_dedup import remove_repeated_blocks
 from hazeline.llm.packing import cut_into_pieces, pack
+from hazeline.llm.pii import find_personal_data, train_detector
+from hazeline.llm.pii_candidates import VALIDATED
+from hazeline.llm.pii_examples import planted_examples
 from hazeline.llm.quality import judge_quality
 from hazeline.llm.sharding import Topology, assign_shards
+from hazeline.llm.shingles import Similarity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
@@ -61,3 +69,47 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "quality",
         F.array_join("objections", ",").alias("objections"),
     )
+
+
+def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score under a trigram model of the corpus. A tenth is ``held_out`` from counting."""
+    documents, held_out = tables.documents(spark, data_dir), _is_in_fold(0, 10)
+    model = train_language_model(documents.where(~held_out), order=3)
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *("n_tokens", "n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "perplexity"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or with other numbers, names and units."""
+    return flag_contaminated(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the blocks of lines that an earlier document has."""
+    return remove_repeated_blocks(tables.documents(spark, data_dir).select("doc_id", "text"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those in a validated format."""
+    documents = tables.documents(spark, data_dir).select("doc_id", "text")
+    found = find_personal_data(documents, train_detector(planted_examples(documents)))
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, it -> concat_ws(':', it.kind, it.start, it.`end`)), ',')"
+
+    return found.withColumn("base", F.expr("filter(spans, it -> it.is_validated)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, it -> it.kind = '{kind}'))) AS n_{kind}" for kind, *_ in VALIDATED),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked if their four-word shingles are 85% alike."""
+    return JaccardJoin(tables.documents(spark, data_dir), Similarity(width=4, percent=85)).groups()
