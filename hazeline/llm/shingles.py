@@ -68,9 +68,10 @@ def promising_pairs(members: pa.StructArray, is_diagonal: bool, similarity: Simi
 
     Only members of different components are compared, and off the diagonal only those of different blocks.
     """
-    *numbers, bitmaps = members.flatten()
-    set_ids, sizes, components, blocks = (column.to_numpy() for column in numbers)
-    words = _folded(bitmaps.to_pylist())
+    set_ids, sizes, components, blocks = (
+        members.field(name).to_numpy() for name in ("set_id", "size", "component", "block")
+    )
+    words = _folded(members.field("bitmap").to_pylist())
     is_open = (components[:, None] < components) & (is_diagonal | (blocks[:, None] != blocks))
     left, right = np.nonzero(is_open)
     differing = np.concatenate([np.zeros(0, np.int64), *_differing_bits(words, left, right)])
