@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import as_lists, offsets, ranges
 from hazeline.llm.expressions import KEY_TYPE, document_key, keyed_rows
+from hazeline.llm.hash_filter import HashFilter
 from hazeline.llm.hashing import hash_windows
 from hazeline.llm.tables import store
 from hazeline.llm.tasks import map_texts
@@ -26,9 +27,6 @@ from hazeline.operators.joins import lookup
 
 _WINDOWS = "window long, token long, first_word long, end_word long, slots long, repeats array<int>"
 
-# The bitmap that spares the join most windows has 256 bits for each window of the benchmark, but at most 32 MB.
-_BITS_PER_WINDOW, _MAX_BITS = 256, 2**28
-
 # A repeat that reaches back beyond the start of the item is none within it.
 _IS_CONSISTENT = "item_repeats = transform(repeats, (back, n) -> if(back > item_token + n, 0, back))"
 
@@ -124,23 +122,16 @@ def _index(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _search(documents: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
-    """The windows of the documents that may be in ``index``. The bitmap lets a few more pass, but misses none."""
-    windows_by_width = dict(index.groupBy(F.size("item_repeats")).count().collect())
-    bits = min(_BITS_PER_WINDOW << sum(windows_by_width.values()).bit_length(), _MAX_BITS)
-    by_word = index.groupBy(F.expr(f"shiftright(window & {bits - 1}, 6)"))
-    words = by_word.agg(F.expr("bit_or(shiftleft(1L, int(window & 63)))"))
-    places, values = (column.to_numpy() for column in words.toArrow().columns)
-    bitmap = np.zeros(bits // 64, "<i8")
-    bitmap[places] = values
-    shared = documents.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
+    """The windows of the documents that may be in ``index``, and none that certainly are not."""
+    widths = [width for (width,) in index.select(F.size("item_repeats")).distinct().collect()]
+    known = HashFilter(index, F.col("window"))
 
     def windows_of_documents(batch: pa.RecordBatch) -> Sequence:
         parts = []
         for tokens in canonicalise(batch["text"]):
-            for width in {rule.window, *windows_by_width}:
+            for width in {rule.window, *widths}:
                 hashes = hash_windows(tokens.hashes, width)
-                bit = hashes.view(np.int64) & (bits - 1)
-                starts = np.flatnonzero((shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0)
+                starts = np.flatnonzero(known.might_contain(hashes))
                 parts.append(_describe(batch["key"], tokens, hashes, starts, width, rule))
         return [pa.concat_arrays(column) for column in zip(*parts)]
 

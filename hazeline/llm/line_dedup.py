@@ -2,7 +2,7 @@
 
 Documents that share a rare line are paired, each pair is aligned by patience diff, and the common blocks are deleted
 from the later document. A line pairs each of its holders with the earliest one only, so pairs grow with the number
-of repeated lines and never with its square. Until the deletion itself, only hashes of lines are shuffled.
+of repeated lines and never with its square. Of the texts, only those that are edited are shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import offsets, owners
 from hazeline.llm.expressions import KEY_TYPE, WORD, document_key, keyed_rows, let
+from hazeline.llm.hash_filter import might_join
 from hazeline.llm.hashing import hash_windows, mix
 from hazeline.llm.patience import common_blocks
 from hazeline.llm.tables import store
@@ -99,9 +100,13 @@ def _edit(documents: DataFrame, rule: OverlapRule) -> DataFrame:
         gone="flatten(transform(blocks, block -> sequence(block.first_line, block.last_line)))",
         kept="array_except(sequence(0, size(lines) - 1), gone)",
     )
-    joined = keyed_rows(documents).join(deletions, "key", "left")
-    edited = joined.selectExpr("row", f"inline(array(if(blocks IS NULL, struct(row.text AS text, 0L AS removed), {edit})))")
-    return edited.select(F.col("row").withField("text", F.col("text")).alias("row"), F.expr("removed AS n_lines_removed"))
+    rows, may_change = keyed_rows(documents), might_join(deletions, "key")
+    joined = rows.where(may_change).join(deletions.hint("merge"), "key", "left")
+    edited = joined.unionByName(rows.where(~may_change), allowMissingColumns=True).selectExpr(
+        "row", f"inline(array(if(blocks IS NULL, struct(row.text AS text, 0L AS removed), {edit})))"
+    )
+    row = F.col("row").withField("text", F.col("text"))
+    return edited.select(row.alias("row"), F.col("removed").alias("n_lines_removed"))
 
 
 def _anchors(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
