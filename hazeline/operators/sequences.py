@@ -124,29 +124,35 @@ def find_runs(
         ``station_id``, ``run_start``, ``run_end``, ``readings`` and the ``same`` and ``maxima`` columns.
     """
     inside = Window.partitionBy("station_id", LANE).orderBy("ts")
-    on_border = is_split() & (F.lag("ts").over(inside).isNull() | F.lead("ts").over(inside).isNull())
-    single = {"run_start": F.col("ts"), "run_end": F.col("ts"), "readings": F.lit(1), "on_border": on_border}
+    opens_lane = F.lag("ts").over(inside).isNull()
+    single = {
+        "run_start": F.col("ts"),
+        "run_end": F.col("ts"),
+        "readings": F.lit(1),
+        "opens_lane": opens_lane,
+        "on_border": is_split() & (opens_lane | F.lead("ts").over(inside).isNull()),
+    }
     singles = in_station_lanes(readings).select("station_id", LANE, LANES, *same, *maxima, *named(single))
-    pieces = _join_pieces(singles, LANE, same, max_gap, maxima).where(f"on_border OR ({keep})")
+    pieces = _join_pieces(singles, LANE, "true", same, max_gap, maxima).where(f"on_border OR ({keep})")
     # Only the first and last piece of a lane can go on in another lane; every other piece stays in a group of its own.
     grouped = pieces.withColumn("group", F.expr("if(on_border, NULL, run_start)"))
-    return _join_pieces(grouped, "group", same, max_gap, maxima).where(keep).drop("on_border")
+    runs = _join_pieces(grouped, "group", "opens_lane", same, max_gap, maxima)
+    return runs.where(keep).drop("opens_lane", "on_border")
 
 
 def _join_pieces(
-    pieces: DataFrame, group: str, same: Sequence[str], max_gap: timedelta | None, maxima: Sequence[str]
+    pieces: DataFrame, group: str, adjoins: str, same: Sequence[str], max_gap: timedelta | None, maxima: Sequence[str]
 ) -> DataFrame:
-    """Merge each piece into the one before it, within a station's group, unless something breaks the run."""
+    """Merge each piece that ``adjoins`` the one before it in a station's group, unless something breaks the run."""
     in_order = Window.partitionBy("station_id", group).orderBy("run_start")
-    goes_on = F.expr(" AND ".join(["before IS NOT NULL", *(f"before.{name} <=> {name}" for name in same)]))
+    goes_on = F.expr(" AND ".join(["before IS NOT NULL", adjoins, *(f"before.{name} <=> {name}" for name in same)]))
     if max_gap is not None:
         goes_on &= micros_between("before.run_end", "run_start") <= micros(max_gap)
     merged = {
         "run_start": F.min("run_start"),
         "run_end": F.max("run_end"),
         "readings": F.sum("readings"),
-        "on_border": F.max("on_border"),
-        **{name: F.max(name) for name in maxima},
+        **{name: F.max(name) for name in ("opens_lane", "on_border", *maxima)},
     }
     return (
         pieces.withColumn("before", F.lag(F.struct("run_end", *same)).over(in_order))

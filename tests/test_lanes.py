@@ -116,3 +116,10 @@ def test_numbering_copes_with_any_text_as_a_cut_point(splitting):
     texts = sorted(f"{start}{number}" for start in ("'", '"', "\\", "${x}", "\n", "é", "🚉") for number in range(9))
     rows = small_frame(splitting, [(text,) for text in reversed(texts)], "text string")
     assert tuples(numbered(rows, "text", "place"), "place", "text") == list(enumerate(texts))
+
+
+def test_runs_at_both_ends_of_a_lane_are_not_joined_across_its_middle(spark):
+    readings = received(spark, series("A", [1, 1, 1, 2, 1, 1, 1]))
+    laned = readings.withColumns({"lane": F.expr("int((reading_id + 1) DIV 3)"), "lanes": F.lit(3)})
+    runs = find_runs(laned, same=["pm25"])
+    assert tuples(runs, "run_start", "readings") == [(at(0), 3), (at(3), 1), (at(4), 3)]
