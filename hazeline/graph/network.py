@@ -59,7 +59,7 @@ class Routes:
             messages = sent.join(F.broadcast(self._links), "sender")
         else:
             # A merge join would sort the links again in every step.
-            messages = self._salted.join(sent.hint("shuffle_hash"))
+            messages = self._salted.join(sent, strategy="shuffle_hash")
         return messages.withColumnRenamed("receiver", "station_id")
 
 

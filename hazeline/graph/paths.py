@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hazeline.graph.network import Network, Routes
 from hazeline.scratch import Checkpoints
 
-_STEPS_PER_CHECK = 8
+# A step uses its state twice, so the plan doubles with each one until the state is stored.
+_STEPS_PER_CHECK = 3
 
 
 def nearest_sources(network: Network, sources: DataFrame) -> DataFrame:
@@ -47,12 +48,14 @@ def fill_from_neighbours(network: Network, known: DataFrame) -> DataFrame:
 def _search(
     network: Network, routes: Routes, start: DataFrame, update: Callable[[GroupedData], DataFrame]
 ) -> DataFrame:
-    """Repeat ``update`` until no station has news. Only stations with news send to others."""
+    """Repeat ``update`` until no station has news. Only that frontier is joined with the links."""
     checkpoints = Checkpoints("search")
     state = start.withColumn("is_news", F.lit(True))
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            state = update(routes.deliver(state).where("is_own OR is_news").groupBy("station_id"))
+            settled = state.where("NOT is_news").withColumn("is_own", F.lit(True))
+            heard = routes.deliver(state.where("is_news")).unionByName(settled, allowMissingColumns=True)
+            state = update(heard.groupBy("station_id"))
         state = checkpoints.save(state)
         if state.where("is_news").isEmpty():
             return network.stations.join(state.drop("is_news"), "station_id", "left")

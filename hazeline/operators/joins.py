@@ -30,12 +30,14 @@ class SaltedRows:
         keys = [key for key in self._keys if key in self._like.columns]
         return plan_lanes(self._like, keys, f"xxhash64({', '.join(self._like.columns)})")
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join with ``table``, whose rows are repeated once per salt. ``how`` is ``inner`` or a left join."""
-        # Left to itself, Spark would broadcast either side by the compressed size of its files.
+    def join(self, table: DataFrame, how: str = "inner", strategy: str = "merge") -> DataFrame:
+        """Join with ``table``, whose rows are repeated once per salt. ``how`` is ``inner`` or a left join.
+
+        Without the hint ``strategy``, Spark would broadcast either side by the compressed size of its files.
+        """
         if not self._layout.cuts:
-            return self._rows.join(table.hint("merge"), self._keys, how)
-        repeated = self._layout.replicate(table).hint("merge")
+            return self._rows.join(table.hint(strategy), self._keys, how)
+        repeated = self._layout.replicate(table).hint(strategy)
         return self._layout.assign(self._rows).join(repeated, [*self._keys, LANE], how).drop(LANE)
 
 
@@ -49,10 +51,10 @@ def lookup(
     return SaltedRows(rows, keys, like).join(table, how)
 
 
-def join_back(laned: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_back(laned: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give rows that are laid out in lanes the figures of their whole key, without shuffling the rows again.
 
     ``per_key`` has one row per key, with the key's number of lanes. It grows with the data, so it is not broadcast:
     each task hashes the figures of its own keys, which also keeps the rows in their order.
     """
-    return laned.join(to_every_lane(per_key).hint("shuffle_hash"), [*keys, LANE])
+    return laned.join(to_every_lane(per_key).hint("shuffle_hash"), [*keys, LANE], how)
