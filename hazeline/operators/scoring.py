@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import timedelta
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.frames import named
-from hazeline.functions.numbers import Z_THRESHOLD, anomaly_flag, steady_deviation, steady_mean, z_score
+from hazeline.functions.numbers import Z_THRESHOLD, anomaly_flag, steady_mean, z_score
 from hazeline.functions.timestamps import HOUR, period_start, shifted
 from hazeline.operators.joins import join_back, lookup
 from hazeline.operators.lanes import LANE, LANES, in_station_lanes
@@ -20,8 +19,8 @@ from hazeline.operators.sequences import with_period_figures
 HISTORY_WEIGHTS = {"pm25": 0.45, "co2": 0.35, "noise_db": 0.15, "humidity": 0.05}
 WINDOW_WEIGHTS = {"co2": 0.5, "pm25": 0.5}
 
-# An index whose variance is this small beside that of its terms is constant: the terms cancel.
-_CANCELLATION = 1e-12
+# An index whose values lie this close together is constant: its terms cancel, up to rounding.
+_CANCELLATION = 1e-14
 
 
 def scaled_name(measure: str) -> str:
@@ -55,42 +54,36 @@ def with_pollution_index(readings: DataFrame, weights: Mapping[str, float] = HIS
 def station_profiles(readings: DataFrame, weights: Mapping[str, float] = HISTORY_WEIGHTS) -> DataFrame:
     """All that is needed to score a station's readings: its bounds, and the mean and deviation of dust and index.
 
-    The index is linear in the measures, so its mean and variance follow from their means and covariances. That
-    saves a second pass over the readings after the bounds are known.
+    The moments are taken from the scaled values, whose squares cannot overflow however large a reading is.
     """
-    pairs = list(combinations(weights, 2))
-    kept = {**bound_aggregates(weights), "pm25_mean": steady_mean("pm25"), "pm25_std": steady_deviation("pm25")}
+    laned, bounds = in_station_lanes(readings), bound_aggregates({"pm25": 0, **weights})
+    bounded = join_back(laned, laned.groupBy("station_id", LANES).agg(*named(bounds)), ["station_id"])
     moments = [
-        *(f"avg({name}) AS avg_{name}" for name in weights),
-        *(f"var_pop({name}) AS var_{name}" for name in weights),
-        *(f"covar_pop({a}, {b}) AS covar_{a}_{b}" for a, b in pairs),
+        *(f"first({name}) AS {name}" for name in bounds),
+        f"first(pm25_max - pm25_min) * stddev_pop({_scaled_sql('pm25')}) AS pm25_std",
+        "avg(index) AS index_mean",
+        f"if(max(index) - min(index) < {_CANCELLATION}D, 0D, stddev_pop(index)) AS index_std",
     ]
-    slopes = {
-        f"slope_{name}": F.expr(f"coalesce(try_divide({weight}D, {name}_max - {name}_min), 0D)")
-        for name, weight in weights.items()
-    }
-    terms = {
-        "index_mean": [f"slope_{name} * (avg_{name} - {name}_min)" for name in weights],
-        "own": [f"slope_{name} * slope_{name} * var_{name}" for name in weights],
-        "shared": [f"2 * slope_{a} * slope_{b} * covar_{a}_{b}" for a, b in pairs] or ["0D"],
-    }
-    index_std = f"if(own + shared > {_CANCELLATION}D * own, sqrt(own + shared), 0D) AS index_std"
     return (
-        in_station_lanes(readings)
+        bounded.withColumn("index", index_value(weights))
         .groupBy("station_id", LANES)
-        .agg(*named(kept), *map(F.expr, moments))
-        .withColumns(slopes)
-        .withColumns({name: F.expr(" + ".join(parts)) for name, parts in terms.items()})
-        .selectExpr("station_id", LANES, *kept, "index_mean", index_std)
+        .agg(steady_mean("pm25").alias("pm25_mean"), *map(F.expr, moments))
     )
 
 
 def with_anomaly_scores(
-    readings: DataFrame, weights: Mapping[str, float] = HISTORY_WEIGHTS, threshold: float = Z_THRESHOLD
+    readings: DataFrame,
+    weights: Mapping[str, float] = HISTORY_WEIGHTS,
+    threshold: float = Z_THRESHOLD,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``pollution_index``, ``z_pm25``, ``z_pi`` and ``is_anomaly``, judged by the station's whole history."""
+    """Add ``pollution_index``, ``z_pm25``, ``z_pi`` and ``is_anomaly``, judged by the station's whole history.
+
+    That is ``readings`` itself, unless ``history`` gives other readings in the same lanes.
+    """
     laned = in_station_lanes(readings)
-    profiled = join_back(laned, station_profiles(laned, weights), ["station_id"])
+    profiles = station_profiles(laned if history is None else history, weights)
+    profiled = join_back(laned, profiles, ["station_id"], "inner" if history is None else "left")
     return _score(profiled, laned.columns, weights, threshold)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pytest import approx
 
 from hazeline.operators.anomalies import episodes
@@ -79,3 +80,13 @@ def test_a_normal_reading_or_a_pause_ends_an_episode(splitting):
     found = episodes(with_anomaly_scores(cleaned(splitting, rows)))
     expected = [(at(90), 2, 60), (at(93), 1, 55), (at(94, 1), 1, 52)]
     assert tuples(found, "episode_start", "readings", "pm25_max") == expected
+
+
+@pytest.mark.parametrize(("measure", "outlier"), [("co2", 1e160), ("pm25", 1e200), ("co2", 1e-170)])
+def test_an_outlier_is_flagged_even_if_its_square_is_out_of_range(splitting, measure, outlier):
+    rows = [{**row, measure: 0.0} for row in series("A", [5] * 30)]
+    rows[-1][measure] = outlier
+    scored = with_anomaly_scores(cleaned(splitting, rows))
+    assert over_time(scored, "z_pi")[-1] == approx(math.sqrt(29))
+    assert over_time(scored, "z_pm25")[-1] == approx(math.sqrt(29) if measure == "pm25" else 0)
+    assert over_time(scored, "is_anomaly") == [0] * 29 + [1]
