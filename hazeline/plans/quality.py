@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import quality
 from hazeline.operators.cleaning import DEFAULTS, clean_most_complete, with_calendar
-from hazeline.plans.inputs import cleaned, for_station_figures
+from hazeline.plans.inputs import cleaned, for_station_figures, station_series
 from hazeline.plans.shared_sql import CALENDAR, CLEAN, FILLED_VALUES, PARSED
 from hazeline.sources import tables
 from hazeline.sources.schemas import CALENDAR_COLUMNS, CLEAN_COLUMNS, READING_KEY, VALUE_COLUMNS
@@ -99,7 +99,7 @@ FROM pauses WHERE coalesce(gap_end, (SELECT max(ts) FROM clean)) > gap_start + I
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor outages of more than two hours, finished or still going on."""
-    return quality.outages(cleaned(spark, data_dir))
+    return quality.outages(station_series(spark, data_dir))
 
 
 STUCK_RUNS_SQL = f"""WITH {CLEAN},
@@ -113,7 +113,7 @@ FROM islands GROUP BY station_id, pm25, island HAVING count(*) >= 6"""
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of six or more identical dust values, a probe fault that z-scores cannot see."""
-    return quality.stuck_runs(cleaned(spark, data_dir))
+    return quality.stuck_runs(station_series(spark, data_dir))
 
 
 _JUDGED_VALUES = " UNION ALL ".join(

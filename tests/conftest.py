@@ -15,6 +15,12 @@ from tests.support import write_tables
 # Planning again after every stage is most of the time that a tiny query takes, so only some sessions do it.
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
+# Some tests count shuffled rows in the event log. These events would fill it with whole plans.
+_PLAN_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 # With these, small tables take the paths of large ones, in a time zone that has daylight saving.
 _AS_ON_LARGE_DATA = {
     MIN_TABLE_BYTES_SETTING: "0",
@@ -32,6 +38,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_PLAN_EVENTS),
     }
     session = build_session("tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import re
+from pathlib import Path
 
 import pytest
 
+from hazeline.operators.joins import lookup
 from hazeline.plans import anomalies, forecasts, ingest, network, quality, summaries
+from hazeline.scratch import materialize
+from hazeline.sizes import estimated_bytes
+from hazeline.sources import tables
+from tests.support import sample_dir
 
 
 def executed_plan(result) -> str:
@@ -67,3 +74,42 @@ def test_the_readings_are_scanned_once_although_they_are_joined_to_their_own_fig
 def test_the_line_parser_stays_short_enough_for_the_jit_compiler(spark, odd_dir, capsys):
     ingest.read_csv_feed(spark, odd_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize(("values", "is_broadcast"), [(1, True), (5000, False)])
+def test_a_table_with_small_files_is_broadcast_only_if_its_rows_are_small_too(new_session, values, is_broadcast):
+    session = new_session(as_on_large_data=False)
+    table = materialize(session.range(400).selectExpr("id", f"array_repeat(0D, {values}) AS series"), "series")
+    assert estimated_bytes(table) < 100_000
+    joined = lookup(session.range(1000), table, ["id"]).selectExpr("size(series)")
+    assert ("BroadcastExchange" in executed_plan(joined)) == is_broadcast
+
+
+def shuffled_rows(spark, action) -> int:
+    """The rows that all jobs of ``action`` write to shuffles, from the session's event log."""
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    flush()
+    with log.open("rb") as events:
+        events.seek(0, 2)
+        action()
+        flush()
+        tasks = [json.loads(line) for line in events if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
+    return sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+@pytest.mark.parametrize(
+    ("query", "most"),
+    [
+        (quality.stuck_sensor_runs, 1.2),
+        (quality.reporting_gaps, 1.2),
+        (anomalies.zscore_anomalies, 1.2),
+        (anomalies.anomaly_flag_revisions, 1.2),
+        # The exact medians of the hub, a tenth of the rows, take several more shuffles of those rows alone.
+        (anomalies.hour_of_day_anomalies, 2),
+    ],
+)
+def test_the_readings_are_shuffled_once_over_the_whole_call(splitting, query, most):
+    folder = sample_dir("sf0.01")
+    shuffled = shuffled_rows(splitting, lambda: query(splitting, folder).write.format("noop").mode("append").save())
+    assert 0.9 < shuffled / tables.measurements(splitting, folder).count() < most
