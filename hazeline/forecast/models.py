@@ -18,15 +18,13 @@ from hazeline.forecast.encoding import station_levels
 from hazeline.forecast.examples import FEATURES, SEED
 from hazeline.operators.joins import lookup
 from hazeline.session import in_parallel
-from hazeline.sizes import task_count
 from hazeline.sources import folders
 from hazeline.sources.schemas import READING_KEY
 
-# Trees keep a dense copy of every feature vector, so a column per station is affordable in small networks only.
-MAX_ONE_HOT_STATIONS = 2000
-
-# Every tree level is a pass over all training partitions; these bound the examples in one of them.
-_EXAMPLES_PER_PARTITION = (15_000, 2_000_000)
+# Every tree level is a pass over all training partitions. Their number shapes the trees' samples, so it follows from
+# the examples alone: small sets get up to _FEW_PARTITIONS, and large ones as many as keep each within the upper bound.
+_MIN_PARTITION_EXAMPLES, _MAX_PARTITION_EXAMPLES = 15_000, 2_000_000
+_FEW_PARTITIONS = 8
 
 
 def random_forest(max_depth: int = 6, num_trees: int = 15) -> RandomForestRegressor:
@@ -85,6 +83,11 @@ class Forecaster:
         facts = {"mean_label": self.mean_label, "train_rows": self.train_rows}
         folders.write_note(self.levels.sparkSession, f"{path}/training.json", json.dumps(facts))
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether :meth:`save` has finished writing to a folder."""
+        return folders.exists(spark, f"{path}/training.json")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forecaster:
         """Read what :meth:`save` wrote."""
@@ -96,8 +99,9 @@ class Forecaster:
 def fit(train: DataFrame, estimators: Sequence[Estimator], one_hot: bool = False) -> list[Forecaster]:
     """Fit the station encoding and then all estimators, side by side, on stored examples. None are fitted on none.
 
-    The station enters as its mean label, or with ``one_hot`` as one indicator per station. Examples are placed and
-    ordered by their key, because the trees draw their samples by position: the same examples give the same model.
+    The station enters as its mean label, or with ``one_hot`` as one indicator per station; trees keep a dense copy of
+    every vector, so that costs memory in proportion to the stations. Examples are placed and ordered by their key,
+    because the trees draw their samples by position: the same examples give the same model on any cluster.
     """
     spark = train.sparkSession
     rows, mean_label = train.agg(F.count("*"), F.avg("label")).first()
@@ -105,9 +109,10 @@ def fit(train: DataFrame, estimators: Sequence[Estimator], one_hot: bool = False
         return []
     levels = station_levels(train, mean_label)
     encoded = _with_level(train, levels, mean_label)
-    assembly = _one_hot_assembly(levels) if one_hot else [_assembler("station_level")]
+    assembly = _one_hot_assembly() if one_hot else [_assembler("station_level")]
     vectors = Pipeline(stages=assembly).fit(encoded)
-    partitions = task_count(spark, rows, *_EXAMPLES_PER_PARTITION)
+    few = min(_FEW_PARTITIONS, math.ceil(rows / _MIN_PARTITION_EXAMPLES))
+    partitions = max(few, math.ceil(rows / _MAX_PARTITION_EXAMPLES))
     placed = encoded.repartition(partitions, *READING_KEY).sortWithinPartitions(*READING_KEY)
     cached = placed.select("station_id", "station_level", *FEATURES, "label").persist()
     try:
@@ -136,9 +141,7 @@ def _assembler(station_column: str) -> VectorAssembler:
     return VectorAssembler(inputCols=[*FEATURES, station_column], outputCol="features")
 
 
-def _one_hot_assembly(levels: DataFrame) -> list:
-    if (stations := levels.count()) > MAX_ONE_HOT_STATIONS:
-        raise ValueError(f"{stations} stations are too many for one-hot encoding; use the default encoding")
+def _one_hot_assembly() -> list:
     return [
         StringIndexer(inputCol="station_id", outputCol="station_slot", handleInvalid="keep"),
         OneHotEncoder(inputCol="station_slot", outputCol="station_code"),
