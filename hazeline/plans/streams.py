@@ -28,12 +28,11 @@ from hazeline.plans.shared_sql import (
     window_scores_sql,
 )
 from hazeline.scratch import materialize
-from hazeline.session import in_parallel
 from hazeline.sources import tables
 from hazeline.sources.schemas import CALENDAR_COLUMNS, READING_KEY, VALUE_COLUMNS
 from hazeline.streaming import live, windows
 from hazeline.streaming.feed import Feed, Replay
-from hazeline.streaming.forecasting import RefreshingForecasts, start_forecasts
+from hazeline.streaming.forecasting import RefreshingForecasts, learn_once, start_forecasts
 from hazeline.streaming.gate import Gate
 from hazeline.streaming.monitor import run_monitor, start_alerts, start_monitor
 from hazeline.streaming.running import StreamJob
@@ -182,7 +181,7 @@ FROM usable LEFT JOIN profiles USING (station_id)"""
 
 def stream_history_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each live reading scored at once against its station's stored history."""
-    profiles = _profiles(spark, data_dir)
+    profiles = materialize(station_profiles(station_series(spark, data_dir)), "profiles")
     with _feed_replay(spark, data_dir, out_dir) as (job, feed):
         scores = live.start_instant_scores(job, feed.lines, profiles)
     return scores.read()
@@ -285,18 +284,10 @@ def _history_replay(spark: SparkSession, data_dir: str, out_dir: str | None) ->
         job.catch_up()
 
 
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(station_profiles(station_series(spark, data_dir)), "profiles")
-
-
-def _learn_from_history(spark: SparkSession, data_dir: str, out_dir: str) -> list:
-    """The stored station profiles, and the folder of a saved forest or ``None`` if there is nothing to train on."""
-
-    def save_forest() -> str | None:
-        model = fit_one(labelled_examples(for_forecasts(spark, data_dir)), random_forest())
-        if model is None:
-            return None
-        model.save(f"{out_dir}/model")
-        return f"{out_dir}/model"
-
-    return in_parallel(spark, [lambda: _profiles(spark, data_dir), save_forest])
+def _learn_from_history(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, str | None]:
+    return learn_once(
+        spark,
+        f"{out_dir}/model",
+        profiles=lambda: station_profiles(station_series(spark, data_dir)),
+        model=lambda: fit_one(labelled_examples(for_forecasts(spark, data_dir)), random_forest()),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -25,6 +26,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of parts between the slashes of a path's full URI."""
+    file_system, location = _locate(spark, path)
+    return len(re.findall("[^/]+", file_system.makeQualified(location).toString()))
+
+
 def make(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
@@ -92,6 +99,10 @@ class OwnFolder:
         self.path = target
         _, self._location = _locate(self._spark, target)
 
+    def is_empty(self) -> bool:
+        """Whether the folder holds nothing that Spark would read."""
+        return not names(self._spark, self.path)
+
     def remove(self) -> None:
         """Delete the folder and what it holds."""
         self._file_system.delete(self._location, True)

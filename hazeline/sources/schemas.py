@@ -63,6 +63,18 @@ FEED_LINES = StructType(
 
 JSON_UPLOADS = StructType(_fields(upload_id=LongType(), payload=StringType()))
 
+# Hourly wind reports for cells of a sixteenth of a degree. ``from_deg`` counts clockwise from north.
+WIND_GRID = StructType(
+    _fields(
+        wind_id=LongType(),
+        grid_lat=IntegerType(),
+        grid_lon=IntegerType(),
+        observed_at=TimestampNTZType(),
+        speed_ms=DoubleType(),
+        from_deg=DoubleType(),
+    )
+)
+
 READING_KEY = ("station_id", "ts")
 VALUE_COLUMNS = tuple(field.name for field in _VALUES)
 CLEAN_COLUMNS = (*READING_KEY, *VALUE_COLUMNS)

@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hazeline.functions.timestamps import parse_timestamp
 from hazeline.sources import schemas
 
+# By default a file stream skips, without a word, files that are a week older than the newest one it has seen.
+_ANY_FILE_AGE = "3650000d"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every file, however old."""
+    return spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
@@ -32,7 +41,7 @@ def measurements_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows as :func:`measurements`, as a stream."""
     # The file source takes a single file only when it is named by a pattern.
     pattern = f"{data_dir}/{{measurements}}.parquet"
-    return with_parsed_time(spark.readStream.schema(schemas.MEASUREMENTS).parquet(pattern))
+    return with_parsed_time(file_stream(spark).schema(schemas.MEASUREMENTS).parquet(pattern))
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +62,8 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages in which stations send corrections and missed readings."""
     return _read(spark, data_dir, "json_uploads", schemas.JSON_UPLOADS)
+
+
+def wind_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wind reports for the cells of the map."""
+    return _read(spark, data_dir, "wind_grid", schemas.WIND_GRID)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.sizes import task_count
 from hazeline.sources import folders, schemas
+from hazeline.sources.tables import file_stream
 from hazeline.streaming.running import StreamJob
 
 _LINES_PER_FILE = (2500, 1_000_000)
@@ -32,13 +33,17 @@ class Feed:
 def watch_csv_files(spark: SparkSession, in_dir: str) -> Feed:
     """Watch a folder for CSV files of readings, with or without headers.
 
-    A subfolder that is moved in is one delivery, and so are the loose files that are found together. Subfolders
-    keep a backlog in order: they count as arriving one by one, shorter names first and then alphabetically.
+    Each loose file is one delivery, and so is a subfolder that is moved in. A backlog counts as arriving one by one:
+    first its loose files by the time they were last written, then its subfolders. Subfolders, and files of the same
+    time, go by name, shorter names first.
     """
-    files = spark.readStream.options(recursiveFileLookup=True, lineSep="\n").text(in_dir)
-    folder = "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name))"
+    files = file_stream(spark).options(recursiveFileLookup=True, lineSep="\n").text(in_dir)
+    steps, depth = "split(_metadata.file_path, '/+')", folders.depth(spark, in_dir)
+    name = f"{steps}[{depth}]"
+    written = "unix_millis(_metadata.file_modification_time)"
+    time = f"if(size({steps}) > {depth + 1}, 'subfolder', lpad({written}, 16, '0'))"
     lines = files.selectExpr(
-        f"lpad(length({folder}), 6, '0') || {folder} AS delivery",
+        f"{time} || lpad(length({name}), 4, '0') || {name} AS delivery",
         "_metadata.file_name AS file_name",
         "_metadata.file_block_start AS block_start",
         "trim(TRAILING chr(13) FROM value) AS raw_line",
@@ -49,7 +54,7 @@ def watch_csv_files(spark: SparkSession, in_dir: str) -> Feed:
 
 def watch_numbered_lines(spark: SparkSession, in_dir: str) -> Feed:
     """Watch a folder for Parquet files of lines that carry their ``drop_no`` and ``line_seq``."""
-    lines = spark.readStream.schema(schemas.FEED_LINES).option("recursiveFileLookup", True).parquet(in_dir)
+    lines = file_stream(spark).schema(schemas.FEED_LINES).option("recursiveFileLookup", True).parquet(in_dir)
     return Feed(lines, "drop_no", "line_seq")
 
 

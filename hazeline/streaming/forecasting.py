@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -18,7 +19,8 @@ from hazeline.functions.timestamps import DAY, HOUR, micros, numbered_period, pe
 from hazeline.operators.cleaning import with_calendar
 from hazeline.operators.scoring import score_against
 from hazeline.scratch import materialize
-from hazeline.session import small_frame
+from hazeline.session import in_parallel, small_frame
+from hazeline.sources import folders
 from hazeline.streaming.feed import Feed
 from hazeline.streaming.monitor import on_final_feed_windows
 from hazeline.streaming.running import StreamJob
@@ -34,6 +36,23 @@ _CHECK = (
 )
 
 
+def learn_once(
+    spark: SparkSession, path: str, profiles: Callable[[], DataFrame], model: Callable[[], Forecaster | None]
+) -> tuple[DataFrame, str | None]:
+    """The station profiles and the folder of the model that a live forecast uses; ``None`` if none could be trained.
+
+    Both are made at the first start and appear in ``path`` together. Later starts only read them, so all stored
+    forecasts come from the same model, however the history has changed since.
+    """
+    if not folders.exists(spark, path):
+        with folders.staging(spark, path.rpartition("/")[0]) as staged:
+            trained, _ = in_parallel(spark, [model, lambda: profiles().write.parquet(f"{staged}/profiles")])
+            if trained is not None:
+                trained.save(staged)
+            folders.move(spark, staged, path)
+    return spark.read.parquet(f"{path}/profiles"), path if Forecaster.is_saved(spark, path) else None
+
+
 class LiveInputs:
     """Builds model inputs from final windows, carrying each station's last reading from one batch to the next."""
 
@@ -128,6 +147,7 @@ class RefreshingForecasts:
         self._estimator = estimator
         self._policy = policy
         self._loaded: dict[int, Forecaster | None] = {}
+        self._version: int | None = None
         self._inputs = LiveInputs(job, profiles)
         self._examples = BatchFolder(job.spark, f"{job.out_dir}/examples", _EXAMPLE)
         self.forecasts = BatchFolder(job.spark, f"{job.out_dir}/forecasts", f"{_FORECAST}, model_version int")
@@ -136,12 +156,14 @@ class RefreshingForecasts:
 
     def _handle(self, readings: DataFrame, batch_id: int) -> None:
         inputs = self._inputs.advance(readings, batch_id)
-        self._examples.write(batch_id, inputs.where(is_example()))
         hours = sorted(row[0] for row in readings.select(period_number("ts", HOUR)).distinct().collect())
-        earlier_checks = self.checks.read().where(period_number("window_start", HOUR) < hours[0])
-        version = earlier_checks.agg(F.max("next_version")).first()[0] or 0
+        if (version := self._version) is None:
+            earlier_checks = self.checks.read().where(period_number("window_start", HOUR) < hours[0])
+            version = earlier_checks.agg(F.max("next_version")).first()[0] or 0
         forecasts, checks = [], []
         for hour in hours:
+            # Examples are filed under the hour of their outcome, which becomes final in exactly one batch.
+            self._examples.write(hour, inputs.where(is_example() & (period_number("next_ts", HOUR) == hour)))
             fresh = inputs.where(F.col("is_new") & (period_number("ts", HOUR) == hour))
             forecasts.append(with_predictions(fresh, self._model(version)).withColumn("model_version", F.lit(version)))
             checks.append(self._check(hour, version))
@@ -149,6 +171,7 @@ class RefreshingForecasts:
         self.forecasts.write(batch_id, reduce(DataFrame.union, forecasts))
         report = small_frame(self._job.spark, checks, _CHECK.replace("window_start timestamp", "hour_no bigint"))
         self.checks.write(batch_id, report.withColumn("window_start", numbered_period("hour_no", HOUR)).coalesce(1))
+        self._version = version
 
     def _check(self, hour: int, version: int) -> tuple:
         """Judge the forecasts whose outcome fell in an hour, and retrain if they have drifted."""
@@ -178,7 +201,7 @@ class RefreshingForecasts:
 
     def _labelled_between(self, start: int, end: int) -> DataFrame:
         in_period = f"next_ts >= timestamp_micros({start}) AND next_ts < timestamp_micros({end})"
-        return self._examples.read().where(in_period)
+        return self._examples.read(range(start // micros(HOUR), end // micros(HOUR))).where(in_period)
 
     def _model(self, version: int) -> Forecaster | None:
         if version not in self._loaded:

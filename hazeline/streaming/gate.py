@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
-from itertools import accumulate
+from itertools import accumulate, count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazeline.functions.frames import named
@@ -21,7 +21,7 @@ from hazeline.sources import folders
 from hazeline.sources.csv_lines import parse_lines
 from hazeline.streaming.feed import Feed
 from hazeline.streaming.running import StreamJob
-from hazeline.streaming.sinks import BatchFolder
+from hazeline.streaming.sinks import BatchQueue
 
 # How long the live jobs wait for delayed readings.
 ALLOWANCE = 2 * HOUR
@@ -41,37 +41,43 @@ class Gate:
         self._job = job
         self._feed = feed
         self._allowance = allowance
-        readings = parse_lines(feed.lines)
-        schema = self._judge(small_frame(job.spark, [], readings.schema), 0, None).schema
-        self.on_time = BatchFolder(job.spark, f"{job.out_dir}/on_time", schema)
-        self.late = BatchFolder(job.spark, f"{job.out_dir}/late", schema)
-        job.for_each_batch("gate", readings, self._route)
-
-    def _route(self, batch: DataFrame, batch_id: int) -> None:
-        """A batch is usually one delivery, and is read once. A backlog is judged again, delivery by delivery."""
+        schema = self._judge(small_frame(job.spark, [], feed.lines.schema), 0, F.lit(1), F.lit(None)).schema
+        self.on_time = BatchQueue(job.spark, f"{job.out_dir}/on_time", schema)
+        self.late = BatchQueue(job.spark, f"{job.out_dir}/late", schema)
+        job.for_each_batch("gate", feed.lines, self._route)
+
+    def _route(self, lines: DataFrame, batch_id: int) -> None:
+        """Write each line once. Only a backlog of several deliveries is parsed twice, first for its times alone."""
         spark, delivery = self._job.spark, self._feed.delivery
         newest = json.loads(folders.read_note(spark, self._clock(batch_id - 1))) if batch_id else None
+        if lines.selectExpr(f"min({delivery}) < max({delivery})").first()[0]:
+            judged = self._judge(self._in_turn(lines, newest), batch_id, F.col("turn"), F.col("clock"))
+        else:
+            judged = self._judge(lines, batch_id, F.lit(1), F.lit(newest))
         seen = Observation()
-        peak = F.expr("max(unix_micros(ts)) AS peak")
-        is_backlog = F.expr(f"min({delivery}) < max({delivery}) AS is_backlog")
+        is_late = F.isnotnull("behind_seconds").alias("is_late")
+        routed = judged.observe(seen, _peak()).select(*self.late.schema.names, is_late)
         with folders.staging(spark, self._job.out_dir) as staged:
-            routed = _split(self._judge(batch.observe(seen, peak, is_backlog), batch_id, newest), f"{staged}/as_one")
-            if seen.get["is_backlog"]:
-                peaks = dict(sorted(batch.groupBy(delivery).agg(peak).collect()))
-                routed = _split(self._judge(batch, batch_id, newest, peaks), f"{staged}/in_turn")
-            self.late.adopt(batch_id, f"{routed}/is_late=true")
-            self.on_time.adopt(batch_id, f"{routed}/is_late=false")
+            routed.write.partitionBy("is_late").parquet(staged)
+            self.late.adopt(batch_id, f"{staged}/is_late=true")
+            self.on_time.adopt(batch_id, f"{staged}/is_late=false")
         folders.write_note(spark, self._clock(batch_id), json.dumps(_later(newest, seen.get["peak"])))
 
-    def _judge(self, batch: DataFrame, batch_id: int, newest: int | None, peaks: dict | None = None) -> DataFrame:
-        """``newest`` is the greatest ``ts`` before the batch, ``peaks`` that of each delivery of a backlog in turn."""
-        turn, clock = F.lit(1), F.lit(newest)
-        if peaks:
-            turn = F.array_position(F.lit(list(peaks)), F.col(self._feed.delivery)).cast("int")
-            clock = F.element_at(F.lit(list(accumulate([newest, *peaks.values()], _later))), turn)
+    def _in_turn(self, lines: DataFrame, newest: int | None) -> DataFrame:
+        """Add the ``turn`` of each line's delivery, and as ``clock`` the greatest ``ts`` before it.
+
+        This takes one row per delivery through the driver, which holds the list of the batch's files anyway.
+        """
+        delivery = self._feed.delivery
+        peaks = dict(sorted(parse_lines(lines).groupBy(delivery).agg(_peak()).collect()))
+        turns = list(zip(peaks, count(1), accumulate([newest, *peaks.values()], _later)))
+        schema = f"{lines.select(delivery).schema.toDDL()}, turn int, clock bigint"
+        return lines.join(F.broadcast(small_frame(lines.sparkSession, turns, schema)), delivery)
+
+    def _judge(self, lines: DataFrame, batch_id: int, turn: Column, clock: Column) -> DataFrame:
         behind = clock.cast("long") - micros(self._allowance) - F.unix_micros("ts")
         arrival = {"batch": F.lit(batch_id).cast("long"), "turn": turn, "position": F.expr(self._feed.position)}
-        return batch.withColumns(
+        return parse_lines(lines).withColumns(
             {
                 "arrival": F.struct(*named(arrival)),
                 "behind_seconds": F.when(behind > 0, behind / 1e6),
@@ -84,9 +90,8 @@ class Gate:
         return f"{self._job.progress_dir('clock')}/{batch_id}"
 
 
-def _split(judged: DataFrame, path: str) -> str:
-    judged.withColumn("is_late", F.isnotnull("behind_seconds")).write.partitionBy("is_late").parquet(path)
-    return path
+def _peak() -> Column:
+    return F.expr("max(unix_micros(ts)) AS peak")
 
 
 def _later(*instants: int | None) -> int | None:

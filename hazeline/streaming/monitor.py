@@ -20,7 +20,7 @@ from hazeline.sources.schemas import CLEAN_READING, VALUE_COLUMNS
 from hazeline.streaming.feed import Feed, watch_csv_files
 from hazeline.streaming.gate import ALLOWANCE, Gate
 from hazeline.streaming.running import StreamJob
-from hazeline.streaming.sinks import BatchFolder
+from hazeline.streaming.sinks import BatchFolder, Notices
 from hazeline.streaming.windows import settled_readings
 
 POLL_EVERY = timedelta(seconds=10)
@@ -86,12 +86,17 @@ def start_monitor(job: StreamJob, in_dir: str, windowing: Windowing = Windowing(
     """
     schema = StructType([*CLEAN_READING, *StructType.fromDDL(_SCORES)])
     scored = BatchFolder(job.spark, f"{job.out_dir}/data", schema)
+    stored = Notices(job.spark, job.progress_dir("stored"))
 
     def store(readings: DataFrame, batch_id: int) -> None:
         scored.write(batch_id, with_calendar(windowing.score(readings)))
+        stored.post(batch_id)
+
+    def report(notices: DataFrame, _: int) -> None:
+        _print_alerts(scored.read(row.batch_id for row in notices.collect()).where("is_anomaly = 1"))
 
     on_final_feed_windows(job, watch_csv_files(job.spark, in_dir), store, windowing)
-    job.for_each_batch("console", scored.read_stream().where("is_anomaly = 1"), _print_alerts)
+    job.for_each_batch("console", stored.read_stream(), report)
     return scored
 
 
@@ -135,7 +140,7 @@ def start_alerts(job: StreamJob, readings: DataFrame, arrival: str, windowing: W
     return alerts
 
 
-def _print_alerts(anomalies: DataFrame, _: int) -> None:
+def _print_alerts(anomalies: DataFrame) -> None:
     """Print every anomaly in full. Spark's console sink would show twenty, after collecting them all at once."""
     options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     lines = anomalies.select(F.to_json(F.struct(*StructType.fromDDL(_ALERT).names), options))

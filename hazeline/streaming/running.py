@@ -16,6 +16,8 @@ from hazeline.sources import folders
 _QUERY_SETTINGS = {
     # Close windows as soon as the watermark allows, without waiting for more input.
     "spark.sql.streaming.noDataMicroBatches.enabled": True,
+    # Archive finished files between two listings of their folder, and not during one.
+    "spark.sql.streaming.fileSource.cleaner.numThreads": 0,
     # Merge a station's rows into sessions before the shuffle, so that a hot station sends only a few.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
 }

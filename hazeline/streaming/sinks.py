@@ -7,13 +7,16 @@ not stored twice.
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hazeline.session import small_frame
 from hazeline.sources import folders
 from hazeline.sources.stored import publish
+from hazeline.sources.tables import file_stream
 
 # A replayed batch needs the version before its own; one more gives readers time to finish.
 _VERSIONS_KEPT = 3
@@ -29,6 +32,11 @@ class _FolderOfBatches:
     def _has(self, batch_id: int) -> bool:
         return folders.exists(self._spark, f"{self._path}/{_name(batch_id)}")
 
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return small_frame(self._spark, [], self.schema)
+        return self._spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+
 
 class BatchFolder(_FolderOfBatches):
     """A Parquet folder to which every micro-batch appends."""
@@ -38,18 +46,68 @@ class BatchFolder(_FolderOfBatches):
         if not self._has(batch_id):
             publish(rows.select(*self.schema.names), self._path, _name(batch_id))
 
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of some, without listing the others."""
+        paths = [self._path] if batch_ids is None else [f"{self._path}/{_name(n)}" for n in batch_ids if self._has(n)]
+        return self._read(paths)
+
+
+class BatchQueue(_FolderOfBatches):
+    """A Parquet folder through which one query hands its batches to another.
+
+    The files that the other query has finished with move to the folder ``<path>_archive``, so what it has to list at
+    each trigger does not grow with the past. As long as no query follows it, everything stays in the folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        super().__init__(spark, path, schema)
+        self._archive = f"{path}_archive"
+        self._handed_over: deque[folders.OwnFolder] = deque()
+
     def adopt(self, batch_id: int, staged: str) -> None:
-        """Like :meth:`write`, for files that are written already. Without their folder there were no rows."""
+        """Take over the files of a batch, unless it is stored already. Without their folder there were no rows."""
+        while self._handed_over and self._handed_over[0].is_empty():
+            self._handed_over.popleft().remove()
         if not self._has(batch_id) and folders.exists(self._spark, staged):
-            folders.move(self._spark, staged, f"{self._path}/{_name(batch_id)}")
+            batch = folders.OwnFolder(self._spark, self._path, "_staging")
+            for name in folders.names(self._spark, staged):
+                folders.move(self._spark, f"{staged}/{name}", f"{batch.path}/{name}")
+            batch.move_to(f"{self._path}/{_name(batch_id)}")
+            self._handed_over.append(batch)
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self._path)
+        """The rows of all batches, archived or not."""
+        return self._read([path for path in (self._path, self._archive) if folders.exists(self._spark, path)])
 
     def read_stream(self) -> DataFrame:
-        """The rows of all batches, as they are written."""
-        return self._spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self._path)
+        """The rows of all batches as they are written, for one query."""
+        reader = _archiving_stream(self._spark, self._archive).schema(self.schema).option("recursiveFileLookup", True)
+        # Only a folder that a pattern has matched may vanish while Spark lists it.
+        return reader.parquet(f"{self._path}/batch=*")
+
+
+class Notices:
+    """Tells another query the numbers of finished batches, so that it need not watch an output that grows for ever."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        folders.make(spark, f"{path}/new")
+
+    def post(self, batch_id: int) -> None:
+        """Announce a batch. The stream shows it once, however often it is posted."""
+        notice = f"{self._path}/new/{batch_id}"
+        if not folders.exists(self._spark, notice):
+            folders.write_note(self._spark, f"{self._path}/draft", str(batch_id))
+            folders.move(self._spark, f"{self._path}/draft", notice)
+
+    def read_stream(self) -> DataFrame:
+        """The ``batch_id`` of each notice, for one query."""
+        notices = _archiving_stream(self._spark, f"{self._path}/archive").text(f"{self._path}/new")
+        return notices.selectExpr("bigint(value) AS batch_id")
+
+
+def _archiving_stream(spark: SparkSession, archive: str) -> DataStreamReader:
+    return file_stream(spark).options(cleanSource="archive", sourceArchiveDir=archive)
 
 
 class VersionedTable(_FolderOfBatches):
@@ -73,9 +131,7 @@ class VersionedTable(_FolderOfBatches):
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the batch with the number ``before`` found."""
         names = [name for name in folders.names(self._spark, self._path) if before is None or name < _name(before)]
-        if not names:
-            return small_frame(self._spark, [], self.schema)
-        return self._spark.read.schema(self.schema).parquet(f"{self._path}/{names[-1]}")
+        return self._read([f"{self._path}/{name}" for name in names[-1:]])
 
 
 def _name(batch_id: int) -> str:

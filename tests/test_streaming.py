@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -16,11 +17,12 @@ from hazeline.operators.scoring import station_profiles, with_pollution_index
 from hazeline.plans import streams
 from hazeline.plans.shared_sql import CALENDAR, FILLED_VALUES, PARSED
 from hazeline.scratch import materialize
+from hazeline.sources import schemas
 from hazeline.streaming import windows
 from hazeline.streaming.feed import watch_csv_files
 from hazeline.streaming.forecasting import RefreshingForecasts
 from hazeline.streaming.gate import Gate
-from hazeline.streaming.monitor import start_monitor
+from hazeline.streaming.monitor import run_monitor, start_monitor
 from hazeline.streaming.running import StreamJob
 from hazeline.streaming.sinks import BatchFolder, VersionedTable
 from tests.odd_tables import odd_tables
@@ -29,6 +31,7 @@ from tests.support import (
     assert_same_rows,
     at,
     csv_line,
+    frame,
     reading,
     received,
     run_sql,
@@ -56,6 +59,12 @@ class Drill:
         (staged / "gateway.csv").write_text("\n".join([HEADER, *map(csv_line, rows)]))
         staged.rename(self.root / "in" / staged.name)
 
+    def land_file(self, name: str, written_seconds: int, *rows: dict) -> None:
+        """Make one loose file appear that was last written some seconds after a fixed instant."""
+        (self.root / name).write_text("\n".join([HEADER, *map(csv_line, rows)]))
+        os.utime(self.root / name, (1.7e9 + written_seconds,) * 2)
+        (self.root / name).rename(self.root / "in" / name)
+
     def job(self) -> StreamJob:
         return StreamJob(self.spark, self.out_dir)
 
@@ -87,21 +96,53 @@ def test_lateness_does_not_depend_on_how_deliveries_are_batched(drill, as_backlo
 
 
 def test_the_monitor_completes_an_open_window_after_a_restart(drill, capsys):
-    def run_monitor():
+    def stored():
         with drill.job() as job:
             scored = start_monitor(job, drill.in_dir)
             job.catch_up()
         return tuples(scored.read(), "pm25", "is_anomaly")
 
     drill.land(*(reading("A", at(0, minute), 10) for minute in range(10)), reading("B", at(2, 59), 1))
-    assert run_monitor() == []
+    assert stored() == []
     drill.land(reading("A", at(0, 1), 99), reading("A", at(0, 59), 21), reading(None, at(3), None))
     drill.land(reading("A", at(0, 30), 99))
-    assert run_monitor() == run_monitor() == [(10, 0)] * 10 + [(21, 1)]
+    assert stored() == stored() == [(10, 0)] * 10 + [(21, 1)]
     [alert] = [json.loads(line.removeprefix("anomaly")) for line in capsys.readouterr().out.splitlines()]
     assert list(alert) == ["ts", "station_id", "pm25", "pollution_index", "z_pm25"]
 
 
+@pytest.mark.parametrize("as_backlog", [False, True])
+@pytest.mark.parametrize("files", [{"batch_9.csv": 0, "batch_10.csv": 0}, {"west.csv": 0, "east.csv": 1}], ids=str)
+def test_loose_files_count_one_by_one_also_in_a_backlog(spark, drill, files, as_backlog):
+    deliveries = [{4: 1, 5: 2}, {4: 99, 0: 7, 9: 3}]
+    for (name, seconds), dust in zip(files.items(), deliveries):
+        drill.land_file(name, seconds, *(reading("A", at(hour), value) for hour, value in dust.items()))
+        if not as_backlog or dust is deliveries[-1]:
+            stored = run_monitor(spark, drill.in_dir, drill.out_dir, poll_every=None)
+    assert tuples(stored, "ts", "pm25") == [(at(4), 1), (at(5), 2)]
+    assert tuples(spark.read.parquet(f"{drill.out_dir}/late"), "ts", "pm25") == [(at(0), 7)]
+
+
+def test_a_file_that_was_written_long_ago_is_still_read(spark, drill):
+    drill.land_file("new.csv", 9 * 24 * 3600, reading("A", at(4), 1))
+    run_monitor(spark, drill.in_dir, drill.out_dir, poll_every=None)
+    drill.land_file("old.csv", 0, reading("A", at(5), 2), reading("A", at(9), 3))
+    assert tuples(run_monitor(spark, drill.in_dir, drill.out_dir, poll_every=None), "pm25") == [(1,), (2,)]
+
+
+def test_what_the_monitor_lists_does_not_grow_with_past_batches(drill):
+    with drill.job() as job:
+        scored = start_monitor(job, drill.in_dir)
+        for hour in range(10):
+            drill.land(reading("A", at(hour), hour))
+            job.catch_up()
+    assert tuples(scored.read(), "pm25") == [(hour,) for hour in range(7)]
+    for watched in ("on_time", "_progress/stored/new"):
+        assert len(list(Path(drill.out_dir, watched).glob("[!.]*"))) <= 3
+    with drill.job() as job:
+        assert drill.gate(job).on_time.read().count() == 10
+
+
 def test_a_failing_output_ends_the_run_and_its_batch_is_not_stored_twice(drill, monkeypatch):
     write = BatchFolder.write
 
@@ -157,6 +198,20 @@ def test_a_job_that_was_stopped_ends_like_an_unbroken_one(spark, before_the_last
     assert_same_rows(query(spark, odd_dir, str(tmp_path)), run_sql(UNBROKEN_RUNS[query], odd_dir))
 
 
+@pytest.mark.parametrize(
+    "query", [streams.stream_window_stats, streams.stream_anomaly_alerts, streams.stream_clean_readings]
+)
+def test_a_replay_of_the_history_takes_in_files_that_arrive_after_a_stop(spark, tmp_path, query):
+    rows = [reading("A", at(0, 4 * n), 50 if n % 15 == 14 else 10, reading_id=n) for n in range(120)]
+    (tmp_path / "tables").mkdir()
+    folder = write_tables(tmp_path / "tables", measurements=rows[:70])
+    before = len(tuples(query(spark, folder, f"{tmp_path}/out")))
+    frame(spark, rows[65:], schemas.MEASUREMENTS).write.mode("append").parquet(f"{folder}/measurements.parquet")
+    resumed = to_table(query(spark, folder, f"{tmp_path}/out"))
+    assert 0 < before < resumed.num_rows
+    assert_same_rows(resumed, query(spark, folder, f"{tmp_path}/unbroken"))
+
+
 @pytest.mark.parametrize(("rows", "on_disk"), [(1000, False), (10**7, True)])
 def test_state_goes_to_disk_unless_the_whole_table_fits_the_heap(drill, rows, on_disk):
     drill.land(reading("A", at(0), 1))
@@ -189,9 +244,18 @@ def test_streamed_cleaning_keeps_one_whole_copy_also_after_a_restart(spark, spli
     assert [row[:2] for row in kept] == sorted({row[:2] for row in copies})
 
 
-def test_live_forecasts_equal_those_in_batch_also_across_a_stop(spark, before_the_last_delivery, odd_dir, tmp_path):
+def test_live_forecasts_equal_those_of_the_saved_model_although_the_history_changes_during_a_stop(
+    spark, before_the_last_delivery, odd_dir, tmp_path, tmp_path_factory
+):
+    def saved_files() -> dict:
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "model").rglob("*")}
+
     streams.stream_forecast(spark, before_the_last_delivery, str(tmp_path))
-    live_forecasts = streams.stream_forecast(spark, odd_dir, str(tmp_path))
+    saved = saved_files()
+    other_history = odd_tables() | {"measurements": series("A", range(500, 560))}
+    changed_dir = write_tables(tmp_path_factory.mktemp("changed"), **other_history)
+    live_forecasts = streams.stream_forecast(spark, changed_dir, str(tmp_path))
+    assert saved_files() == saved
     lags, readings = (
         spark.createDataFrame(run_sql(sql, odd_dir)).withColumn("ts", F.col("ts").cast("timestamp"))
         for sql in (streams.LIVE_LAGS_SQL, streams.MONITORED_READINGS_SQL)
@@ -221,3 +285,11 @@ def test_a_drifting_model_is_replaced_and_the_new_one_survives_a_restart(spark,
         (0, 59, pytest.approx(11, abs=1)),
         (1, 120, pytest.approx(101, abs=1)),
     ]
+
+
+def test_the_refresh_query_retrains_when_the_level_shifts(spark, tmp_path):
+    live = [csv_line(reading("A", at(60, minute), 100 + minute % 3)) for minute in range(241)]
+    lines = [{"line_seq": n, "drop_no": n // 181, "raw_line": line} for n, line in enumerate(live)]
+    folder = write_tables(tmp_path, measurements=series("A", [10 + hour % 3 for hour in range(60)]), feed_lines=lines)
+    checks = tuples(streams.stream_model_refresh(spark, folder), "window_start", "drifted", "next_version")
+    assert checks == [(at(60), True, 1), (at(61), False, 1)]
