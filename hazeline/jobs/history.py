@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from hazeline.functions.timestamps import utc_date
 from hazeline.operators.cleaning import DEFAULTS, fill_defaults, first_copies, has_dust, has_key
-from hazeline.scratch import materialize, scratch_scope
+from hazeline.scratch import materialize, scratch_folder, scratch_scope
+from hazeline.sources import folders
 from hazeline.sources.schemas import CLEAN_COLUMNS, CLEAN_READING, READING_KEY
 from hazeline.sources.stored import DailyTable, distinct_dates
 
@@ -72,14 +73,12 @@ class DailySummary:
         self._summary = DailyTable(spark, f"{path}/summary", self._SUMMARY)
 
     def apply(self, load: DataFrame) -> None:
-        """Take in raw measurements. Applying a load again, also after a stop midway, counts it once."""
+        """Take in stored raw measurements. Applying a load again, also after a stop midway, counts it once."""
         columns = StructType.fromDDL(self._LEDGER).names
-        with scratch_scope():
-            dated = load.withColumn("reading_date", utc_date("ts")).select(*columns)
-            arrived = materialize(dated, "load").where(has_key())
-            dates = distinct_dates(arrived)
-            self._ledger.replace_dates(first_copies(self._ledger.read(dates).unionByName(arrived), in_lanes=False))
-            self._summary.replace_dates(_summarise(self._ledger.read(dates)))
+        arrived = load.where(has_key()).withColumn("reading_date", utc_date("ts")).select(*columns)
+        dates = distinct_dates(arrived)
+        self._ledger.replace_dates(first_copies(self._ledger.read(dates).unionByName(arrived), in_lanes=False))
+        self._summary.replace_dates(_summarise(self._ledger.read(dates)))
 
     def read(self) -> DataFrame:
         """One row per station and date with a clean reading."""
@@ -101,11 +100,9 @@ def _summarise(ledger: DataFrame) -> DataFrame:
 
 
 def weekly_loads(measurements: DataFrame) -> list[DataFrame]:
-    """Split raw measurements by the calendar week of their arrival, oldest first."""
-    monday = F.trunc(F.to_date("received_at"), "week")
-    return [
-        measurements.where(
-            f"received_at >= TIMESTAMP_NTZ '{start}' AND received_at < TIMESTAMP_NTZ '{start}' + INTERVAL 7 DAYS"
-        )
-        for start in distinct_dates(measurements.select(monday.alias("monday")), "monday")
-    ]
+    """Split raw measurements, in one pass, into a stored table per calendar week of their arrival, oldest first."""
+    spark = measurements.sparkSession
+    path = scratch_folder(spark, "loads").path
+    by_week = measurements.withColumn("monday", F.trunc(F.to_date("received_at"), "week"))
+    by_week.write.mode("append").partitionBy("monday").parquet(path)
+    return [spark.read.schema(measurements.schema).parquet(f"{path}/{week}") for week in folders.names(spark, path)]

@@ -34,7 +34,8 @@ class DailyTable:
     """A table that one writer updates by replacing whole dates.
 
     Each update adds a numbered folder with the dates that it replaces, and a date is read from the newest folder
-    that has it. Files of other dates are not touched, and an interrupted update changes nothing.
+    that has it. Files of other dates are not touched, and an interrupted update changes nothing. Replaced dates stay
+    for one more update, for readers that are still at work, and then move to the subfolder ``_superseded``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
@@ -44,11 +45,7 @@ class DailyTable:
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The current rows of all dates, or of the given ISO dates."""
-        current = {
-            name.removeprefix("date="): f"{self._path}/{update}/{name}"
-            for update in folders.names(self._spark, self._path)
-            for name in folders.names(self._spark, f"{self._path}/{update}")
-        }
+        current = {name.removeprefix("date="): f"{self._path}/{update}/{name}" for update, name in self._stored()}
         paths = [path for date, path in current.items() if dates is None or date in dates]
         if not paths:
             return small_frame(self._spark, [], self._schema)
@@ -58,7 +55,25 @@ class DailyTable:
         """Make ``rows`` the whole content of every ``reading_date`` that occurs in them."""
         updates = folders.names(self._spark, self._path)
         number = int(updates[-1].removeprefix("update-")) + 1 if updates else 0
-        publish(rows.withColumn("date", F.col("reading_date")), self._path, f"update-{number:09d}", ["date"])
+        self._retire(updates[:-1])
+        # Rebalancing gives each date few files, and still splits a date that is too large for one task.
+        by_date = rows.withColumn("date", F.col("reading_date")).hint("rebalance", "date")
+        publish(by_date, self._path, f"update-{number:09d}", ["date"])
+
+    def _stored(self) -> list[tuple[str, str]]:
+        """The folders of all updates and their dates, oldest first."""
+        updates = folders.names(self._spark, self._path)
+        return [(update, name) for update in updates for name in folders.names(self._spark, f"{self._path}/{update}")]
+
+    def _retire(self, updates: Collection[str]) -> None:
+        """Take the replaced dates of ``updates`` out of the listing that every read makes."""
+        newest = {name: update for update, name in self._stored()}
+        for update in updates:
+            names = folders.names(self._spark, f"{self._path}/{update}")
+            replaced = [f"{update}/{name}" for name in names if newest[name] != update]
+            for folder in [update] if len(replaced) == len(names) else replaced:
+                retired = f"{self._path}/_superseded/{folder.replace('/', '-')}"
+                folders.move(self._spark, f"{self._path}/{folder}", retired)
 
 
 def distinct_dates(rows: DataFrame, date: str = "reading_date") -> list[str]:
