@@ -58,8 +58,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the ready-made queries")
 
-    batch = commands.add_parser("batch", help="turn three CSV inputs into reports and forecasts")
-    batch.add_argument("data_dir", help="holds measurements.csv, stations.csv and edges.csv")
+    batch = commands.add_parser("batch", help="turn CSV and JSON inputs into reports and forecasts")
+    batch.add_argument("data_dir", help="holds stations.csv, edges.csv, and measurements.csv or uploads.json or both")
     batch.add_argument("out_dir", help="receives one folder per report")
     batch.add_argument("--files", type=int, help="the most files per report")
     batch.add_argument("--multiline", action="store_true", help="quoted values may hold line breaks")

@@ -10,6 +10,7 @@ import pytest
 from pytest import approx
 
 from hazeline.cli import main
+from hazeline.jobs.batch import Reports, run_batch, upload_overview
 from hazeline.jobs.history import CleanHistory, DailySummary
 from hazeline.operators.cleaning import clean
 from hazeline.plans import anomalies, jobs, network, summaries
@@ -69,6 +70,38 @@ class TestBatchRun:
         assert read_report(out / name)[column].round(9).is_monotonic_decreasing
 
 
+@pytest.mark.parametrize("with_csv", [False, True])
+def test_the_batch_run_merges_json_lines_and_sets_corrupt_ones_aside(spark, tmp_path, monkeypatch, with_csv):
+    trained_on = []
+    monkeypatch.setattr(Reports, "forecasts", lambda _, scored, one_hot: trained_on.append(scored.count()))
+    first = [reading("A", at(0), 1), reading("A", at(1), 1), reading("A", at(1), 30)]
+    second = [reading("A", at(0), 20), reading("A", at(0), None)]
+    (tmp_path / "uploads.json").mkdir()
+    for name, messages in (("1.json", first), ("2.json", second)):
+        # The broken line is made up for the test.
+        (tmp_path / "uploads.json" / name).write_text("\n".join([*map(json.dumps, messages), "", '{"pm25": 3']))
+    if with_csv:
+        (tmp_path / "measurements.csv").write_text("\n".join([HEADER, *map(csv_line, series("A", [10] * 3))]))
+    (tmp_path / "stations.csv").write_text("station_id,name,lat,lon,zone,transport_type\nA\nB\n")
+    (tmp_path / "edges.csv").write_text("src_station_id,dst_station_id,distance_m,line_id\nA,B,5,L1\n")
+    overview = upload_overview(run_batch(spark, str(tmp_path), f"{tmp_path}/out"))
+    assert tuples(overview, "station_id", "readings", "json_readings", "pm25_mean", "corrupt_lines") == [
+        ("A", 3, 2, 20, 2) if with_csv else ("A", 2, 2, 25, 2),
+        ("B", 0, 0, None, 2),
+    ]
+    assert trained_on == [2 + with_csv]
+
+
+def test_a_daily_table_keeps_few_files_in_sight_however_often_it_is_updated(new_session, tmp_path):
+    session = new_session(as_on_large_data=False)
+    table = stored.DailyTable(session, str(tmp_path), "version int, reading_date date")
+    for version in range(6):
+        day = f"DATE '2024-03-04' + int(id % {1 if version else 2}) AS reading_date"
+        table.replace_dates(session.range(0, 8, numPartitions=4).selectExpr(f"{version} AS version", day))
+    assert set(tuples(table.read())) == {(5, at(0).date()), (0, at(24).date())}
+    assert len(list(tmp_path.glob("update-*"))) == len(list(tmp_path.glob("update-*/*/*.parquet"))) == 3
+
+
 class TestCleanHistory:
     @staticmethod
     def uploads(spark, numbered: dict[int, dict]):

@@ -62,6 +62,7 @@ def test_remains_of_a_format_string_do_not_pass_as_values(spark):
 def test_a_message_must_be_one_object_with_numbers_of_the_right_type(spark):
     sound = ["{}", ' {"pm25": 3, "co2": null} ', '{"extra": {"pm25": "x"}}', '{"PM25": "x"}', '{"timestamp": "soon"}']
     corrupt = [None, "", "null", "7", "[{}]", "{} {}", "{},{}", '{"pm25": 3', "{'pm25': 3}", '{"pm25": NaN}']
+    corrupt += ['{"pm25":1}] [{"pm25":2}', '{"pm25":1},0] [{}', '{"pm25":1}]}', '{"pm25":1} x {}']
     wrong_types = [{"pm25": "3"}, {"pm25": "NaN"}, {"pm25": ""}, {"co2": True}, {"co2": [1]}, {"is_holiday": 1.0}]
     expected = dict.fromkeys(sound, False) | dict.fromkeys([*corrupt, *map(json.dumps, wrong_types)], True)
     messages = parse_messages(small_frame(spark, [(text,) for text in expected], "payload string"))
