@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.forecast import experiments
 from hazeline.forecast.clusters import cluster_stations
+from hazeline.forecast.day_ahead import day_ahead
 from hazeline.forecast.encoding import one_hot_examples
 from hazeline.forecast.examples import (
     FEATURES,
@@ -19,9 +20,10 @@ from hazeline.forecast.examples import (
 )
 from hazeline.forecast.metrics import baseline_errors
 from hazeline.forecast.models import boosted_trees, random_forest
-from hazeline.plans.inputs import for_forecasts, for_station_figures, output_folder, station_series
+from hazeline.plans.inputs import for_forecasts, for_station_figures, output_folder, station_series, wind
 from hazeline.plans.shared_sql import CALENDAR, INDEXED
 from hazeline.sources.schemas import CALENDAR_COLUMNS, READING_KEY
+from hazeline.sources.stored import write_parquet
 
 EXAMPLES = f"""{INDEXED},
 examples AS (
@@ -125,3 +127,10 @@ def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_examples(for_forecasts(spark, data_dir))
+
+
+def day_ahead_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly dust for the next day, also stored in the folder ``day_ahead``, and the same method tried on the last."""
+    forecasts = day_ahead(station_series(spark, data_dir), wind(spark, data_dir))
+    live = write_parquet(forecasts.where("run = 'live'"), f"{output_folder(spark, out_dir)}/day_ahead")
+    return live.union(forecasts.where("run = 'test'"))

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.forecast.examples import forecast_readings
 from hazeline.graph.network import Network
+from hazeline.jobs import batch
 from hazeline.operators.cleaning import DEFAULTS, clean
 from hazeline.operators.lanes import lanes_help_aggregates
 from hazeline.operators.scoring import with_anomaly_scores, with_pollution_index
+from hazeline.operators.wind import station_wind
 from hazeline.scratch import scratch_folder
+from hazeline.session import in_parallel
 from hazeline.sources import tables
+from hazeline.sources.csv_files import write_csv
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -52,3 +58,20 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def network(spark: SparkSession, data_dir: str) -> Network:
     """The registered stations and the valid edges."""
     return Network(tables.stations(spark, data_dir), tables.station_edges(spark, data_dir))
+
+
+def wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wind at each station in each hour."""
+    return station_wind(tables.stations(spark, data_dir), tables.wind_grid(spark, data_dir))
+
+
+def exported_as_csv(spark: SparkSession, data_dir: str) -> str:
+    """A scratch folder that holds the three tables as the CSV inputs of the batch run."""
+    csv_dir = scratch_folder(spark, "csv").path
+    exports = {
+        batch.MEASUREMENTS_CSV: tables.raw_measurements(spark, data_dir),
+        batch.STATIONS_CSV: tables.stations(spark, data_dir),
+        batch.EDGES_CSV: tables.station_edges(spark, data_dir),
+    }
+    in_parallel(spark, [partial(write_csv, table, f"{csv_dir}/{name}") for name, table in exports.items()])
+    return csv_dir

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.functions.timestamps import utc_date
 from hazeline.graph import analysis
 from hazeline.graph.components import connected_components
-from hazeline.graph.diffusion import spread_latest_index, spread_mean_index
+from hazeline.graph.diffusion import spread_latest_index, spread_mean_index, spread_with_wind
+from hazeline.graph.incidents import incidents
 from hazeline.jobs.batch import Reports
-from hazeline.plans.inputs import for_station_figures, indexed, network, output_folder, scored, station_series
-from hazeline.plans.shared_sql import HOURLY, INDEXED, NEIGHBOURS, SCORED, VALID_EDGES, diffusion_sql
+from hazeline.operators.anomalies import episodes
+from hazeline.plans.inputs import for_station_figures, indexed, network, output_folder, scored, station_series, wind
+from hazeline.plans.shared_sql import HOURLY, INDEXED, NEIGHBOURS, SCORED, VALID_EDGES, WIND, diffusion_sql
+from hazeline.sources import tables
 
 DEGREES_SQL = f"""WITH {NEIGHBOURS}
 SELECT station_id, in_degree, out_degree, in_degree + out_degree AS degree, neighbours FROM (
@@ -87,6 +90,35 @@ def daily_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_mean_index(network(spark, data_dir), dated, "reading_date")
 
 
+_HOURLY_INDEX_AND_WIND = """
+    SELECT hour_start AS scope, station_id, coalesce(mean, 0) AS pi_before, speed_ms, from_deg,
+        radians(lat) AS lat, radians(lon) AS lon
+    FROM (SELECT station_id, unnest((SELECT list(DISTINCT date_trunc('hour', ts)) FROM clean)) hour_start FROM stations)
+    LEFT JOIN (
+        SELECT station_id, date_trunc('hour', ts) AS hour_start, avg(pollution_index) AS mean FROM indexed GROUP BY ALL
+    ) USING (hour_start, station_id)
+    LEFT JOIN wind USING (hour_start, station_id) LEFT JOIN positions USING (station_id)"""
+
+_DOWNWIND_WEIGHT = """CASE WHEN sent.speed_ms > 0 AND (sent.lat <> met.lat OR sent.lon <> met.lon)
+    THEN 1 + sent.speed_ms * greatest(0, -cos(radians(sent.from_deg) - atan2(
+        sin(met.lon - sent.lon) * cos(met.lat),
+        cos(sent.lat) * sin(met.lat) - sin(sent.lat) * cos(met.lat) * cos(met.lon - sent.lon)))) ELSE 1 END"""
+
+WIND_PROPAGATION_SQL = f"""WITH {INDEXED}, {WIND}, {diffusion_sql(_HOURLY_INDEX_AND_WIND, _DOWNWIND_WEIGHT)}
+SELECT scope AS hour_start, station_id, pi_before, pi_after FROM diffused"""
+
+
+def wind_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spreading of each hour's mean index, with more weight on the connections that lie downwind."""
+    stations = tables.stations(spark, data_dir)
+    return spread_with_wind(network(spark, data_dir), indexed(spark, data_dir), stations, wind(spark, data_dir))
+
+
+def network_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies traced across neighbouring stations: where each incident began, how far it got and how long it took."""
+    return incidents(network(spark, data_dir), episodes(scored(spark, data_dir)))
+
+
 LINKED_ANOMALIES_SQL = f"""WITH {SCORED}, {NEIGHBOURS},
 hours AS (
     SELECT station_id, date_trunc('hour', ts) AS hour_start, sum(is_anomaly)::BIGINT AS anomalies

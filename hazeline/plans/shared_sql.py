@@ -37,15 +37,20 @@ def window_scores_sql(readings: str) -> str:
         FROM {readings} WINDOW w AS (PARTITION BY station_id, date_trunc('hour', ts))))"""
 
 
-def diffusion_sql(start: str) -> str:
-    """The table expression ``diffused``, from a query for ``scope``, ``station_id``, ``weight`` and ``pi_before``."""
+def diffusion_sql(start: str, weight: str = "sent.weight") -> str:
+    """The table expression ``diffused``, from a query for ``scope``, ``station_id`` and ``pi_before``.
+
+    ``weight`` may use that query's columns for the sender, as ``sent``, and for the receiver, as ``met``.
+    """
     steps = "".join(
         f"""
 step{step + 1} AS (
     SELECT own.* REPLACE (coalesce(0.7::DOUBLE * own.pi_after + 0.3::DOUBLE * heard.mean, own.pi_after) AS pi_after)
     FROM step{step} own LEFT JOIN (
-        SELECT scope, target AS station_id, sum(weight * pi_after) / nullif(sum(weight), 0) AS mean
-        FROM channels JOIN step{step} ON source = station_id GROUP BY ALL) heard USING (scope, station_id)),"""
+        SELECT sent.scope, target AS station_id, sum(({weight}) * sent.pi_after) / nullif(sum({weight}), 0) AS mean
+        FROM channels JOIN step{step} sent ON source = sent.station_id
+        JOIN step0 met ON target = met.station_id AND sent.scope = met.scope
+        GROUP BY 1, 2) heard USING (scope, station_id)),"""
         for step in range(5)
     )
     return f"""{VALID_EDGES},
@@ -101,3 +106,10 @@ hourly AS (
     SELECT station_id, date_trunc('hour', ts) AS hour_start, count(*) AS readings, avg(pm25) AS pm25,
         avg(greatest(passenger_traffic, 0)) AS traffic
     FROM clean GROUP BY ALL)"""
+
+WIND = """positions AS (SELECT station_id, lat, lon FROM stations WHERE abs(lat) <= 90 AND abs(lon) <= 180),
+wind AS (
+    SELECT station_id, date_trunc('hour', observed_at) AS hour_start, speed_ms, from_deg
+    FROM positions JOIN wind_grid ON grid_lat = floor(lat * 16) AND grid_lon = floor(lon * 16)
+    WHERE isfinite(speed_ms) AND speed_ms >= 0 AND isfinite(from_deg) AND from_deg BETWEEN 0 AND 360
+    QUALIFY row_number() OVER (PARTITION BY station_id, hour_start ORDER BY wind_id DESC) = 1)"""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hazeline.jobs.batch import Reports
 from hazeline.operators import hourly, statistics
 from hazeline.operators.snapshots import last_indexed_readings
-from hazeline.plans.inputs import cleaned, for_station_figures, output_folder, scored, station_series
-from hazeline.plans.shared_sql import CALENDAR, CLEAN, HOURLY, INDEXED, SCORED
+from hazeline.operators.wind import dust_by_direction
+from hazeline.plans.inputs import cleaned, for_station_figures, output_folder, scored, station_series, wind
+from hazeline.plans.shared_sql import CALENDAR, CLEAN, HOURLY, INDEXED, SCORED, WIND
 from hazeline.sources import tables
 
 
@@ -218,3 +219,17 @@ JOIN hourly later ON later.station_id = this.station_id AND later.hour_start = t
 def next_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """True next-hour examples with hourly, daily and weekly lags, where an outage never shifts a label or a lag."""
     return hourly.next_hour_examples(station_series(spark, data_dir))
+
+
+DUST_BY_DIRECTION_SQL = f"""WITH {HOURLY}, {WIND}
+SELECT station_id,
+    if(speed_ms = 0, 'calm', ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW', 'N'][1 + round(from_deg / 45)::INT])
+        AS sector,
+    count(*) AS hours, count(*) / sum(count(*)) OVER (PARTITION BY station_id) AS hour_share,
+    avg(pm25) AS pm25_mean, avg(speed_ms) AS speed_mean
+FROM hourly JOIN wind USING (station_id, hour_start) GROUP BY 1, 2"""
+
+
+def pollution_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's dust by wind direction, which shows the side that its pollution comes from."""
+    return dust_by_direction(station_series(spark, data_dir), wind(spark, data_dir))

@@ -23,13 +23,14 @@ _FAULTS = [None, None, math.nan, math.inf, -math.inf]
 
 
 def odd_tables() -> dict[str, list[dict]]:
-    """All five tables."""
+    """All tables."""
     return {
         "measurements": _measurements(Random(1)),
         "stations": _stations(),
         "station_edges": _edges(),
         "feed_lines": _feed_lines(Random(2)),
         "json_uploads": _uploads(),
+        "wind_grid": _wind(Random(3)),
     }
 
 
@@ -147,3 +148,18 @@ def _uploads() -> list[dict]:
     payloads = [*map(json.dumps, sound + corrupt), json.dumps(revision)[:-4], "no json", "", None]
     rows = [{"upload_id": number, "payload": payload} for number, payload in enumerate(payloads)]
     return rows + rows[::5]
+
+
+def _wind(random: Random) -> list[dict]:
+    cells = [(781, 37), (-1, -1), (1440, -2880), (1456, 0), (None, 37)]
+    rows = [
+        {
+            "wind_id": number,
+            **dict(zip(("grid_lat", "grid_lon"), random.choice(cells))),
+            "observed_at": at(random.randrange(HISTORY_HOURS), random.choice([0, 0, 59])) if number % 50 else None,
+            "speed_ms": random.choice([0.0, 1.5, 3.0, 8.0, 12.0, -99.0, random.choice(_FAULTS)]),
+            "from_deg": random.choice([22.5 * random.randrange(17), random.uniform(-9, 369), random.choice(_FAULTS)]),
+        }
+        for number in range(4000)
+    ]
+    return rows + rows[::9]

@@ -13,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,7 @@ TABLES = {
     "station_edges": schemas.EDGES,
     "feed_lines": schemas.FEED_LINES,
     "json_uploads": schemas.JSON_UPLOADS,
+    "wind_grid": schemas.WIND_GRID,
 }
 
 MONDAY = datetime(2024, 3, 4)
@@ -33,7 +35,9 @@ HEADER = ",".join(schemas.READING.names)
 
 
 def sample_dir(scale: str) -> str:
-    """The folder of the sample tables at one scale."""
+    """The folder of the sample tables at one scale. A test that needs it is skipped if no samples are named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -8,18 +8,20 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pytest import approx
 
 from hazeline.forecast import models
 from hazeline.forecast.clusters import cluster_stations
+from hazeline.forecast.day_ahead import day_ahead
 from hazeline.forecast.examples import FEATURES, labelled_examples, model_inputs, supervised_examples
 from hazeline.forecast.experiments import PREDICTION_FOLDERS
-from hazeline.forecast.models import Forecaster, fit, fit_one, random_forest
+from hazeline.forecast.models import Forecaster, fit, fit_one, random_forest, standard_models
 from hazeline.functions.timestamps import DAY, HOUR
 from hazeline.operators.cleaning import clean
 from hazeline.operators.scoring import with_pollution_index
 from hazeline.plans import forecasts
-from hazeline.plans.inputs import indexed
+from hazeline.plans.inputs import indexed, wind
 from hazeline.plans.quality import CLEAN_READINGS_SQL
 from hazeline.scratch import materialize
 from hazeline.session import in_parallel
@@ -31,6 +33,7 @@ from tests.support import (
     reading,
     received,
     run_sql,
+    sample_dir,
     series,
     to_pandas,
     tuples,
@@ -74,8 +77,8 @@ def results(spark, odd_dir, out) -> dict[str, pd.DataFrame]:
     """The jobs that train the full-size models, run side by side."""
     jobs = {
         "report": partial(forecasts.forecast_train_eval, out_dir=f"{out}/report"),
-        "RandomForest": forecasts.forest_predictions,
-        "GBT": forecasts.boosted_predictions,
+        "RandomForest": partial(forecasts.forest_predictions, out_dir=f"{out}/single"),
+        "GBT": partial(forecasts.boosted_predictions, out_dir=f"{out}/single"),
         "backtest": forecasts.forecast_backtest,
         "tuning": partial(forecasts.forecast_tuning, out_dir=f"{out}/tuning"),
         "importance": forecasts.forecast_feature_importance,
@@ -109,6 +112,23 @@ def test_held_out_predictions_beat_the_mean(results, examples, model):
     assert rmse(test.label, test.prediction) ** 2 < 0.8 * rmse(test.label, train.label.mean()) ** 2
 
 
+@pytest.mark.parametrize("model", ["RandomForest", "GBT"])
+def test_held_out_predictions_are_written_as_csv(results, out, model):
+    written = read_folder(out / "single" / PREDICTION_FOLDERS[model])
+    assert sorted(written.prediction) == approx(sorted(results[model].prediction.dropna()))
+
+
+def test_the_forest_stays_within_its_training_labels(results):
+    rows = results["RandomForest"]
+    labels = rows.label[~rows.is_test]
+    assert rows.prediction[rows.is_test].between(labels.min(), labels.max()).all()
+
+
+def test_the_standard_models_have_their_number_and_depth_of_trees(stored_examples):
+    fitted = [model.stages.stages[-1].trees for model in fit(stored_examples, list(standard_models().values()))]
+    assert [(len(trees), max(tree.depth for tree in trees)) for trees in fitted] == [(15, 6), (40, 5)]
+
+
 @pytest.mark.parametrize("model", ["RandomForest", "GBT"])
 def test_reported_metrics_agree_with_the_written_predictions(results, examples, out, model):
     written = read_folder(out / "report" / PREDICTION_FOLDERS[model])
@@ -184,10 +204,31 @@ def test_the_same_examples_give_the_same_model_in_any_file_layout(stored_example
     assert_same_rows(first.predict(stored_examples), second.predict(stored_examples))
 
 
-def test_one_hot_encoding_is_refused_for_a_large_network(stored_examples, monkeypatch):
-    monkeypatch.setattr(models, "MAX_ONE_HOT_STATIONS", 3)
-    with pytest.raises(ValueError, match="too many"):
-        fit(stored_examples, [random_forest()], one_hot=True)
+def test_the_number_of_cores_does_not_change_the_model(stored_examples, monkeypatch):
+    monkeypatch.setattr(models, "_MIN_PARTITION_EXAMPLES", 100)
+    predictions = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        predictions.append(fit_one(stored_examples, random_forest(3, 3)).predict(stored_examples))
+    assert_same_rows(*predictions)
+
+
+def test_one_hot_encoding_takes_thousands_of_stations(spark):
+    columns = ["string(id) AS station_id", "timestamp_seconds(id) AS ts", "double(id % 2) AS label"]
+    train = materialize(spark.range(2500).selectExpr(*columns, *(f"id % 2 AS {name}" for name in FEATURES)), "wide")
+    [model] = fit(train, [random_forest(1, 1)], one_hot=True)
+    assert model.stages.stages[-1].numFeatures == len(FEATURES) + 2500
+
+
+def test_clusters_of_the_sample_are_stable_and_tighter_than_quartiles(spark):
+    clean_rows = run_sql(CLEAN_READINGS_SQL, sample_dir("sf0.01")).to_pandas()
+    profiles = clean_rows.groupby(["station_id", clean_rows.ts.dt.hour]).pm25.mean().unstack().dropna()
+    found = to_pandas(forecasts.station_profile_clusters(spark, sample_dir("sf0.01"))).set_index("station_id")
+    centres = profiles.groupby(found.cluster_id).mean()
+    nearest = np.linalg.norm(profiles.values[:, None] - centres.values, axis=2).min(axis=1)
+    assert len(centres) == 4 and np.isclose(nearest, found.distance[profiles.index]).mean() >= 0.95
+    quartiles = profiles.groupby(pd.qcut(profiles.mean(axis=1), 4, labels=False)).transform("mean")
+    assert (found.distance**2).sum() <= 1.5 * ((profiles - quartiles) ** 2).values.sum()
 
 
 def test_clusters_recover_planted_groups(spark, tmp_path):
@@ -202,3 +243,29 @@ def test_clusters_recover_planted_groups(spark, tmp_path):
 def test_fewer_distinct_profiles_give_fewer_clusters(spark):
     rows = series("A", [1] * 24) + series("B", [9] * 24) + series("C", [1] * 24)
     assert by_station(cluster_stations(clean(received(spark, rows))), "cluster_id") == {"A": 0, "B": 1, "C": 0}
+
+
+def test_day_ahead_rows_follow_the_hourly_values_and_beat_the_mean(spark, tmp_path):
+    clean_rows = run_sql(CLEAN_READINGS_SQL, sample_dir("sf0.01")).to_pandas()
+    values = clean_rows.groupby([clean_rows.ts.dt.floor("h"), "station_id"]).pm25.mean().unstack()
+    grid = values.reindex(pd.date_range(values.index.min(), values.index.max() + DAY, freq="h"))
+    result = to_pandas(forecasts.day_ahead_forecast(spark, sample_dir("sf0.01"), str(tmp_path)))
+    for run, origin in (("live", values.index.max()), ("test", values.index.max() - DAY)):
+        rows = result[result.run == run]
+        stations = values[origin - 23 * HOUR : origin].dropna(axis=1, how="all").columns
+        assert (rows.target_hour == origin + rows.horizon * HOUR).all() and np.isfinite(rows.prediction).all()
+        for column, expected in (("actual", grid), ("baseline", grid.ffill().shift(24))):
+            found = rows.pivot(index="target_hour", columns="station_id", values=column)
+            np.testing.assert_allclose(found, expected.loc[origin + HOUR : origin + DAY, stations])
+    assert rmse(rows.actual, rows.prediction) < rmse(rows.actual, values[:origin].stack().mean())
+    assert spark.read.parquet(f"{tmp_path}/day_ahead").count() == (result.run == "live").sum()
+
+
+def test_the_day_ahead_test_knows_nothing_after_its_origin(spark, empty_dir):
+    def tested(dust: list[float]) -> list[tuple]:
+        forecast = day_ahead(clean(received(spark, series("A", dust))), wind(spark, empty_dir))
+        return tuples(forecast.where("run = 'test'"), "horizon", "baseline", "prediction")
+
+    known = [10 + hour % 24 + hour % 5 for hour in range(96)]
+    assert tested(known + [1] * 24) == [approx(row) for row in tested(known + [900] * 24)]
+    assert tested(known[:48]) == [(hour + 1, known[hour], known[hour]) for hour in range(24)]

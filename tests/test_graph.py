@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 from statistics import fmean
 
@@ -10,16 +10,18 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from hazeline.functions.timestamps import HOUR
 from hazeline.graph.components import connected_components
 from hazeline.graph.diffusion import diffuse
 from hazeline.graph.network import Network
 from hazeline.graph.pagerank import pagerank
 from hazeline.graph.paths import nearest_sources
 from hazeline.plans import network as queries
+from hazeline.plans.anomalies import EPISODES_SQL
 from hazeline.plans.shared_sql import SCORED, VALID_EDGES
 from hazeline.session import small_frame
 from hazeline.sources import schemas
-from tests.support import by_station, run_sql, tuples
+from tests.support import by_station, run_sql, sample_dir, tuples
 
 STAR = ["01", "10", "21", "12", "31", "13", "19"]
 
@@ -148,3 +150,21 @@ def test_silent_station_estimates(splitting, odd_dir, neighbours):
     assert hops > 2
     expected = [(station, *known.get(station, (None, None))) for station in sorted(neighbours)]
     assert tuples(queries.silent_station_estimates(splitting, odd_dir)) == expected
+
+
+def test_incidents_equal_a_comparison_of_all_episodes(splitting):
+    folder = sample_dir("sf0.001")
+    linked = {frozenset(ends) for ends in select("SELECT src, dst FROM valid_edges WHERE src <> dst", folder)}
+    episodes = [tuple(row.values()) for row in run_sql(EPISODES_SQL, folder).to_pylist()]
+    incident_of = {episode: frozenset([episode]) for episode in episodes}
+    for one, other in combinations(episodes, 2):
+        if frozenset([one[0], other[0]]) in linked and one[1] <= other[2] + HOUR and other[1] <= one[2] + HOUR:
+            joined = incident_of[one] | incident_of[other]
+            incident_of |= dict.fromkeys(joined, joined)
+    expected = []
+    for incident in set(incident_of.values()):
+        stations, starts, ends, readings, peaks, _ = zip(*incident)
+        start, origin = min(zip(starts, stations))
+        expected.append((origin, start, max(ends), len(set(stations)), len(incident), sum(readings), max(peaks)))
+    assert len(expected) < len(episodes)
+    assert tuples(queries.network_incidents(splitting, folder)) == sorted(expected)

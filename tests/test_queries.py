@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -39,6 +39,7 @@ STATED_IN_SQL = {
     summaries.daily_limit_exceedances: summaries.LIMIT_EXCEEDANCES_SQL,
     summaries.traffic_pollution_fit: summaries.TRAFFIC_FITS_SQL,
     summaries.pollution_map_grid: summaries.MAP_GRID_SQL,
+    summaries.pollution_rose: summaries.DUST_BY_DIRECTION_SQL,
     summaries.latest_snapshot: summaries.LATEST_SNAPSHOT_SQL,
     summaries.hourly_series: summaries.BRIDGED_SERIES_SQL,
     summaries.next_hour_features: summaries.NEXT_HOUR_EXAMPLES_SQL,
@@ -56,6 +57,7 @@ STATED_IN_SQL = {
     network.pollution_propagation: network.LATEST_PROPAGATION_SQL,
     network.passenger_flow_propagation: network.TRAFFIC_PROPAGATION_SQL,
     network.daily_propagation: network.DAILY_PROPAGATION_SQL,
+    network.wind_propagation: network.WIND_PROPAGATION_SQL,
     network.linked_anomalies: network.LINKED_ANOMALIES_SQL,
     network.link_lag_correlation: network.LAGGED_CORRELATIONS_SQL,
     forecasts.supervised_table: forecasts.SUPERVISED_EXAMPLES_SQL,
@@ -75,17 +77,17 @@ STATED_IN_SQL = {
 
 
 @pytest.fixture(scope="module")
-def folders(odd_dir, empty_dir) -> dict[str, str]:
-    return {"sample": sample_dir("sf0.001"), "odd": odd_dir, "empty": empty_dir}
+def folder_of(odd_dir, empty_dir) -> Callable[[str], str]:
+    return lambda tables: {"odd": odd_dir, "empty": empty_dir}.get(tables) or sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="module")
-def results(request, new_session, folders) -> Iterator[dict[tuple, Future]]:
+def results(request, new_session, folder_of) -> Iterator[dict[tuple, Future]]:
     """Runs the selected cases side by side, since one small Spark job leaves most cores idle."""
 
     def run(query, tables: str):
         session = new_session(as_on_large_data=tables == "odd")
-        return to_table(query(session, folders[tables]))
+        return to_table(query(session, folder_of(tables)))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(params["query"], params["tables"]) for params in selected]
@@ -96,8 +98,8 @@ def results(request, new_session, folders) -> Iterator[dict[tuple, Future]]:
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("query", list(STATED_IN_SQL))
-def test_query_equals_its_sql(results, folders, query, tables):
-    expected = run_sql(STATED_IN_SQL[query], folders[tables])
+def test_query_equals_its_sql(results, folder_of, query, tables):
+    expected = run_sql(STATED_IN_SQL[query], folder_of(tables))
     assert expected.num_rows > 0 or tables == "sample"
     assert_same_rows(results[query, tables].result(), expected)
 
