@@ -55,18 +55,16 @@ def format_windows(
     if budget < 1 or history < 0:
         raise ValueError("budget must be positive, and history not negative")
     tokens = F.expr(r"regexp_count(text, r'[\p{L}\p{N}]+|\S')") if tokens is None else tokens
+    turn = struct(
+        position="turns_before",
+        start="tokens_before - system.tokens",
+        stop="tokens_before - system.tokens + tokens",
+        first_char="chars_before",
+        is_target="role = 'assistant'",
+        piece="piece",
+    )
     placed = _with_prefix_sums(_rendered(turns, tokens)).selectExpr(
-        "conv_id",
-        "system",
-        f"greatest({budget} - 1 - system.tokens, 1) AS room",
-        f"""{struct(
-            position="turns_before",
-            start="tokens_before - system.tokens",
-            stop="tokens_before - system.tokens + tokens",
-            first_char="chars_before",
-            is_target="role = 'assistant'",
-            piece="piece",
-        )} AS turn""",
+        "conv_id", "system", f"greatest({budget} - 1 - system.tokens, 1) AS room", f"{turn} AS turn"
     )
 
     # Cell 0 holds the turns that start within the room, and each later cell those of one more stride.
@@ -133,7 +131,8 @@ def _with_prefix_sums(rendered: DataFrame) -> DataFrame:
 def _window(budget: int, learn_end: bool) -> str:
     """SQL for the window whose new turns are ``span``."""
     offset = "head_chars + turn.first_char - shown[0].first_char"
-    loss_span = struct(start=f"{offset} + {len(_REPLY)}", end=f"{offset} + length(turn.piece) - {0 if learn_end else len(_END)}")
+    unlearned = 0 if learn_end else len(_END)
+    loss_span = struct(start=f"{offset} + {len(_REPLY)}", end=f"{offset} + length(turn.piece) - {unlearned}")
     return let(
         struct(
             first_turn="span[0].position",
@@ -158,8 +157,9 @@ def read_back(windows: DataFrame) -> DataFrame:
         ELSE {_unescaped("substring(substring_index(piece, '[/ROLE]', 1), length('[ROLE]') + 1)")} END"""
     text = _unescaped(r"regexp_replace(piece, r'(?s)^\[(?:SYS|INST|REPLY|ROLE\].*?\[/ROLE)\]', '')")
     turns = let(
-        f"transform(slice(pieces, n_repeated + 1, size(pieces) - n_repeated - 1), piece -> {struct(role=role, text=text)})",
+        f"transform(new_pieces, piece -> {struct(role=role, text=text)})",
         pieces=r"split(substring(text, length('<s>') + 1), r'\[/SYS\]|\[/INST\]|</s>')",
+        new_pieces="slice(pieces, n_repeated + 1, size(pieces) - n_repeated - 1)",
     )
     target = _unescaped("substring(text, span.start + 1, span.`end` - span.start)")
     return windows.withColumns({"turns": F.expr(turns), "targets": F.expr(f"transform(loss_spans, span -> {target})")})

@@ -54,7 +54,7 @@ class OverlapRule:
 def find_repeated_blocks(documents: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The aligned blocks: the later document's ``key``, the ``origin`` of the block, and its lines in both.
 
-    Lines count from 0. The block runs from ``first_line`` to ``last_line``, and begins at ``origin_line`` in the origin.
+    Lines count from 0. The block runs from ``first_line`` to ``last_line``; the origin has it at ``origin_line``.
     """
     outlined = documents.select(document_key().alias("key"), F.expr(f"coalesce({_OUTLINE}, array())").alias("lines"))
     outlines = store(outlined.dropDuplicates(["key"]), "outlines")

@@ -38,7 +38,8 @@ def common_blocks(later: Sequence[Hashable], earlier: Sequence[Hashable]) -> lis
                 block = _grow(later, earlier, here, there, ours)
                 blocks.append(block)
                 gaps.append((range(ours.start, block.later), range(theirs.start, block.earlier)))
-                ours, theirs = range(block.later + block.size, ours.stop), range(block.earlier + block.size, theirs.stop)
+                ours = range(block.later + block.size, ours.stop)
+                theirs = range(block.earlier + block.size, theirs.stop)
         if anchors:
             gaps.append((ours, theirs))
     return sorted(blocks)

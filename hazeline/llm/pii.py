@@ -43,7 +43,7 @@ def train_detector(labelled: DataFrame, max_examples: int = 20_000, min_precisio
     """
     is_true = "exists(spans, span -> span.kind = it.kind AND span.start = it.start AND span.`end` = it.stop)"
     described = struct(kind="it.kind", features=features_sql(), label=f"coalesce({is_true}, false)")
-    proposals = f"inline(transform({spans_sql(PROPOSED, "coalesce(text, '')")}, it -> {described}))"
+    proposals = f"inline(transform({spans_sql(PROPOSED, 'text')}, it -> {described}))"
     candidates = store(labelled.selectExpr("xxhash64(text) AS draw", proposals), "candidates")
     calibrates = F.pmod("draw", F.lit(_CALIBRATION_FOLDS)) == 0
 
@@ -78,8 +78,8 @@ def find_personal_data(documents: DataFrame, detector: SpanDetector) -> DataFram
     """
     spans = let(
         _merged("concat(validated, selected)"),
-        validated=f"transform({spans_sql(VALIDATED, "coalesce(row.text, '')")}, it -> {_ranked('1D', 'true')})",
-        selected=_selected(detector, spans_sql(PROPOSED, "coalesce(row.text, '')")),
+        validated=f"transform({spans_sql(VALIDATED, 'row.text')}, it -> {_ranked('1D', 'true')})",
+        selected=_selected(detector, spans_sql(PROPOSED, "row.text")),
     )
     rows = documents.drop(*_ADDED_COLUMNS).select(F.struct("*").alias("row"))
     found = rows.selectExpr("row", f"explode(array({spans})) AS spans")
@@ -103,7 +103,8 @@ def _selected(detector: SpanDetector, candidates: str) -> str:
     scored = let(
         _ranked("probability", "false"),
         features=features_sql(),
-        probability=f"1 / (1 + exp(-({detector.slope}D * {margin_sql(detector.trees, 'features')} + {detector.intercept}D)))",
+        margin=margin_sql(detector.trees, "features"),
+        probability=f"1 / (1 + exp(-({detector.slope}D * margin + {detector.intercept}D)))",
     )
     passes = (f"(it.kind = '{kind}' AND it.probability >= {least}D)" for kind, least in detector.thresholds.items())
     return f"filter(transform({candidates}, it -> {scored}), it -> {' OR '.join(passes) or 'false'})"

@@ -38,9 +38,7 @@ _IS_CARD_NUMBER = f"if(length({_DIGITS}) BETWEEN 12 AND 19, {luhn_remainder(_DIG
 
 # Formats that are personal data whatever stands around them. The look-behinds only skip starts that must fail.
 VALIDATED = (
-    Generator(
-        "email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-    ),
+    Generator("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     Generator(
         "ip",
         "[0-9]",
@@ -115,14 +113,15 @@ FEATURES = {
 
 
 def spans_sql(generators: Sequence[Generator], text: str) -> str:
-    """SQL for the array of all spans that ``generators`` propose in a text that is not null.
+    """SQL for the array of all spans that ``generators`` propose in a text; null counts as empty.
 
     A span has ``kind``, ``start`` and ``stop`` in code points, its ``value``, and the text ``before`` and ``after``
     it, as far as the neighbouring match.
     """
     hints = {hint: f"has_hint_{n}" for n, hint in enumerate(dict.fromkeys(each.hint for each in generators))}
     found = ", ".join(f"if({hints[each.hint]}, {_matches(each)}, array())" for each in generators)
-    return let(f"concat({found})", searched=text, **{name: f"searched RLIKE r'{hint}'" for hint, name in hints.items()})
+    tests = {name: f"searched RLIKE r'{hint}'" for hint, name in hints.items()}
+    return let(f"concat({found})", searched=f"coalesce({text}, '')", **tests)
 
 
 def _matches(generator: Generator) -> str:

@@ -32,7 +32,7 @@ _ALPHABETS = {
 _TELLING = {
     "email": ("~~~~.~~~##@~~~~~.org", "~~~~~ [at] ~~~~~~ [dot] com", "~~~~(at)~~~~~.de", "~~é~~ @ ~~~~~~.net"),
     "ip": ("2001:%%%:%%%%:%%%%:%%%%:%%%%:%%%:%%%%", "fe80::%%%%:%%%:%%%%", "2a0#:%%%%:%%::%%%"),
-    "card": ("4##############!", "5### #### #### ###!", "4###-####-####-###!", "5###.####.####.###!", "37############!"),
+    "card": ("4" + "#" * 14 + "!", "37" + "#" * 12 + "!", *("5### #### #### ###!".replace(" ", gap) for gap in " -.")),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####", "0## #### ####", "0# ## ## ## ##"),
     "ssn": ("###-##-####",),
     "iban": ("DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"),
@@ -50,12 +50,15 @@ _AMBIGUOUS = {
 # Dates, times, amounts, versions, paths, long words and the like.
 _HARMLESS = (
     *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "20##-0#-2# 1#:##:##", "0#:##:##"),
-    *("# ### ###", "###.###.###", "$########", "#########.## EUR", "#.########", "## ## ## ## ## ##", "978-#-###-#####-#"),
-    *("#.##.####.###", "9##.3##.###.##", "~~~~~@##.#.#", "## @ #.##"),
-    *("~~~/~~~~~~/~~~~#/~~~~~~~~", "~~~~~-~~~-~~~~~~~-~~~~-20##", "~" * 21 + " #", "^" + "~" * 24 + " #", "^" * 22 + " #"),
+    *("# ### ###", "###.###.###", "$########", "#########.## EUR", "#.########", "## ## ## ## ## ##"),
+    *("978-#-###-#####-#", "#.##.####.###", "9##.3##.###.##", "~~~~~@##.#.#", "## @ #.##"),
+    *("~~~/~~~~~~/~~~~#/~~~~~~~~", "~~~~~-~~~-~~~~~~~-~~~~-20##"),
+    *("~" * 21 + " #", "^" + "~" * 24 + " #", "^" * 22 + " #"),
 )
 
 _LEAD_INS = (" ", ": ", " number ", " is ", ' = "')
+_ENDINGS = (" ", ". ", ", ", '" ')
+_TEMPLATES_TYPE = "array<struct<shape string, cues array<string>, kind string>>"
 _CONTEXTS, _CONTEXT_CHARS = 1000, 40
 
 
@@ -71,7 +74,7 @@ def _templates() -> Iterator[dict]:
 
 
 def _drawn(choices: str, salt: str) -> str:
-    return f"get({choices}, int(pmod(xxhash64(seed, {salt}), greatest(size({choices}), 1))))"
+    return f"get({choices}, int(pmod(xxhash64(seed, '{salt}'), greatest(size({choices}), 1))))"
 
 
 def planted_examples(documents: DataFrame, examples: int = 12_000) -> DataFrame:
@@ -91,15 +94,17 @@ def planted_examples(documents: DataFrame, examples: int = 12_000) -> DataFrame:
     span = struct(kind="template.kind", start="length(lead)", end="length(lead) + length(value)")
     example = let(
         struct(
-            text=f"concat(lead, value, {_drawn("array(' ', '. ', ', ', '\" ')", "'ending'")}, substring(prose, {_CONTEXT_CHARS + 1}))",
+            text=f"concat(lead, value, ending, substring(prose, {_CONTEXT_CHARS + 1}))",
             spans=f"filter(array({span}), span -> span.kind IS NOT NULL)",
         ),
-        template=_drawn("templates", "'template'"),
+        template=_drawn("templates", "template"),
         filled=f"array_join(transform(split(template.shape, ''), (sign, n) -> CASE sign {letter} ELSE sign END), '')",
         value=f"translate(filled, '!?', concat(string((10 - {remainder}) % 10), string((13 - {remainder}) % 10)))",
-        cue=f"{_drawn('template.cues', "'cue'")} || {_drawn(f'array{_LEAD_INS}', "'lead-in'")}",
-        lead=f"concat(left(prose, {_CONTEXT_CHARS}), ' ', coalesce(cue, ''))",
+        cue=_drawn("template.cues", "cue"),
+        lead_in=_drawn(f"array{_LEAD_INS}", "lead-in"),
+        ending=_drawn(f"array{_ENDINGS}", "ending"),
+        lead=f"concat(left(prose, {_CONTEXT_CHARS}), ' ', coalesce(cue || lead_in, ''))",
     )
-    templates = F.from_json(F.lit(json.dumps(list(_templates()))), "array<struct<shape string, cues array<string>, kind string>>")
+    templates = F.from_json(F.lit(json.dumps(list(_templates()))), _TEMPLATES_TYPE).alias("templates")
     seeds = F.explode(F.transform(F.sequence(F.lit(1), F.lit(uses)), lambda use: F.xxhash64("prose", use)))
-    return contexts.select("prose", seeds.alias("seed"), templates.alias("templates")).selectExpr(f"inline(array({example}))")
+    return contexts.select("prose", seeds.alias("seed"), templates).selectExpr(f"inline(array({example}))")

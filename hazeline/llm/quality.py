@@ -67,13 +67,15 @@ def _repeated_words() -> str:
     Sorting the windows by hash brings the repeats together. Each repeat then adds the words up to the next one.
     """
     covered = let(
-        "aggregate(transform(starts, (start, n) -> least(3, get(starts, n + 1) - start)), 0, (sum, more) -> sum + more)",
+        "aggregate(added, 0, (sum, more) -> sum + more)",
         by_hash="sort_array(transform(windows, (hash, start) -> struct(hash AS hash, start AS start)))",
-        starts="sort_array(filter(by_hash, (it, n) -> it.hash IN (get(by_hash, n - 1).hash, get(by_hash, n + 1).hash)).start)",
+        repeats="filter(by_hash, (it, n) -> it.hash IN (get(by_hash, n - 1).hash, get(by_hash, n + 1).hash))",
+        starts="sort_array(repeats.start)",
+        added="transform(starts, (start, n) -> least(3, get(starts, n + 1) - start))",
     )
     counted = let(
         f"if(size(array_distinct(windows)) = size(windows), 0, {covered})",
-        windows="transform(sequence(2, size(words) - 1), last -> xxhash64(words[last - 2], words[last - 1], words[last]))",
+        windows="transform(sequence(2, size(words) - 1), n -> xxhash64(words[n - 2], words[n - 1], words[n]))",
     )
     return f"if(size(words) < 4, 0, {counted})"
 

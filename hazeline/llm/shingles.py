@@ -17,7 +17,7 @@ _MIN_BITMAP_BITS, _MAX_BITMAP_BITS = 2**7, 2**16
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more."""
+    """Texts are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more."""
 
     width: int = 5
     percent: int = 80

@@ -70,7 +70,8 @@ def canonicalise(texts: pa.Array) -> tuple[Tokens, Tokens]:
     kinds[(kinds == UNIT) & (kind_before[:-1] != NUMBER)] = LITERAL
     first_words = np.flatnonzero(np.append((kinds == LITERAL) | (kinds != kind_before[:-1]), True))
 
-    slot_kinds, values, slot_bounds = kinds[first_words[:-1]], hashes[first_words[:-1]], first_words.searchsorted(bounds)
+    slot_kinds, values = kinds[first_words[:-1]], hashes[first_words[:-1]]
+    slot_bounds = first_words.searchsorted(bounds)
     repeats = _repeats(values, np.flatnonzero(slot_kinds >= NAME), slot_bounds)
     placeholders = np.where(slot_kinds == LITERAL, values, slot_kinds.astype(np.uint64))
     verbatim = Tokens(hashes, bounds, np.zeros_like(kinds), np.arange(len(kinds) + 1), np.zeros(len(kinds), np.int32))

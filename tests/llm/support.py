@@ -50,7 +50,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (None, prose("no id", 70)),
         (None, None),
         (-904, "One"),
-        (905, "ÀÉ İß x y 😀😀 漢字 ﻿z\x00 \x1c 12 ½"),
+        (905, "ÀÉ İß\u00a0x\u2003y 😀😀 漢字 \ufeffz\x00 \x1c 12 ½"),
         (906, "x" * 200_000),
         (2**62, "\n".join(prose(line, 300) for line in range(100))),
     ]

@@ -23,7 +23,7 @@ from tests.llm.support import words_of
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.none() | st.text("aAbé\x00 \n ", max_size=40), min_size=1))
+@given(st.lists(st.none() | st.text("aAbé\x00 \n\u00a0", max_size=40), min_size=1))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     hashes, counts = hash_words(pa.array(["skipped", *texts], pa.string())[1:])
     words = [word for text in texts for word in words_of(text)]

@@ -12,7 +12,8 @@ from hazeline.llm.chat import format_windows, read_back
 from hazeline.session import small_frame
 from tests.llm.support import with_clashes
 
-CONTROL_STRINGS = ["</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[/ROLE]", "[SYS]", "<\\/s>", "[\\\\INST]", *"<[\\\n😀a "]
+CONTROL_STRINGS = ["</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[/ROLE]", "[SYS]"]
+CONTROL_STRINGS += ["<\\/s>", "[\\\\INST]", *"<[\\\n😀a "]
 
 
 def turns_of(spark, rows):
@@ -52,7 +53,8 @@ def test_every_turn_comes_back_once_and_only_lone_turns_exceed_the_budget(spark,
     windows = format_windows(turns_of(spark, rows), budget, history, F.length("text"), learn_end=False).cache()
     assert parsed(windows) == expected
 
-    for window in read_back(windows.withColumn("repeats", F.col("n_repeated")).withColumn("n_repeated", F.lit(0))).collect():
+    with_repeats = windows.withColumns({"repeats": F.col("n_repeated"), "n_repeated": F.lit(0)})
+    for window in read_back(with_repeats).collect():
         turns, shown = expected[window.conv_id][0], list(map(tuple, window.turns))
         system = turns[:1] if turns[0][0] == "system" else []
         recalled = shown[len(system) : window.repeats]

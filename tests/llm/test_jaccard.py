@@ -30,7 +30,8 @@ def plain_join(rows: list[tuple], similarity: Similarity) -> tuple[set, Counter]
     links = {
         (a, b, len(sets[a] & sets[b]))
         for a, b in combinations(sorted(first.values()), 2)
-        if not sets[a].isdisjoint(sets[b]) and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
+        if not sets[a].isdisjoint(sets[b])
+        and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
     }
     group = {doc_id: first.get(own, doc_id) for doc_id, own in sets.items()}
     for a, b, _ in links:
@@ -131,4 +132,5 @@ def test_tables_without_words(spark, rows):
 
 def test_the_query_equals_brute_force_on_the_sample(spark):
     expected = plain_join(sample_rows("documents", "doc_id", "text", scale="sf0.01"), Similarity(4, 85))[1]
-    assert counted(near_duplicate_groups(spark, sample_dir("sf0.01")), "doc_id", "n_shingles", "component_id") == expected
+    result = near_duplicate_groups(spark, sample_dir("sf0.01"))
+    assert counted(result, "doc_id", "n_shingles", "component_id") == expected

@@ -47,7 +47,9 @@ class PlainModel:
         if not ngram:
             return 1 / (len(self.unigrams) + 1)
         context, lower = ngram[:-1], self.probability(ngram[1:])
-        return (self.kept.get(ngram, 0) + self.freed[context] * lower) / self.total[context] if self.total[context] else lower
+        if not self.total[context]:
+            return lower
+        return (self.kept.get(ngram, 0) + self.freed[context] * lower) / self.total[context]
 
     def figures(self, text: str | None) -> tuple:
         counts = [self.unigrams[ngram[-1]] for ngram in self.ngrams(text)]

@@ -89,5 +89,6 @@ def test_on_the_sample_all_telling_repeats_go_and_no_first_occurrence(spark):
         lines, left = text.split("\n"), result[doc_id].split("\n") if result[doc_id] else []
         assert [line for line in left if line not in earlier] == [line for line in lines if line not in earlier]
         for line in earlier.intersection(left):
-            assert len(line) < (rule.min_block_chars if occurrences[line] <= rule.max_occurrences else rule.min_passage_chars)
+            is_rare = occurrences[line] <= rule.max_occurrences
+            assert len(line) < (rule.min_block_chars if is_rare else rule.min_passage_chars)
         earlier.update(lines)

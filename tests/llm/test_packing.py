@@ -25,7 +25,7 @@ from hazeline.llm.queries import TOKENIZER_FILE, pack_documents
 from tests.llm.support import corpus, counted, odd_documents, prose, sample_rows
 from tests.support import sample_dir
 
-FRAGMENTS = [*"ab Z9.,'s\n\t\r\x0b\x1c\x85  　é漢😀’", "  ", " the", "'ll", "\n\n", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z9.,'s\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000é漢😀’", "  ", " the", "'ll", "\n\n", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
@@ -108,7 +108,8 @@ def test_sequences_hold_exactly_the_pieces_of_odd_documents(spark, rows):
 
 
 def test_the_sample_is_packed_without_gaps_into_the_fewest_sequences(spark):
-    ids = {doc_id: np.array([*plain_ids(text), 0], "<u4") for doc_id, text in sample_rows("documents", "doc_id", "text")}
+    texts = sample_rows("documents", "doc_id", "text")
+    ids = {doc_id: np.array([*plain_ids(text), 0], "<u4") for doc_id, text in texts}
     manifest = pack_documents(spark, sample_dir("sf0.001"))
     filled, covered = defaultdict(int), defaultdict(int)
     for row in manifest.orderBy("sequence_id", "offset").collect():

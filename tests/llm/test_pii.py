@@ -90,7 +90,7 @@ def test_context_decides_what_the_formats_cannot(spark, detector):
         "from 2001:db8:85a3:42:1000:8a2e:370:7334 at 10:15:30": "from <IP> at 10:15:30",
         "pay DE89 3704 0044 0532 0130 00 now": "pay <IBAN> now",
         "On 2024-03-11 it cost 1 250 000, up from $12000000 in 1999-2004.": None,
-        "﻿😀 a@example.com﻿ 10.0.0.1 é": "﻿😀 <EMAIL>﻿ <IP> é",
+        "\ufeff😀 a@example.com\ufeff 10.0.0.1 é": "\ufeff😀 <EMAIL>\ufeff <IP> é",
     }
     found = find_personal_data(corpus(spark, enumerate(expected)), detector)
     assert dict(found.select("text", "redacted").collect()) == {text: out or text for text, out in expected.items()}

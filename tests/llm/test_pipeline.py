@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,8 +52,8 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path):
 def test_odd_and_empty_tables_pass_through_all_stages(spark, tmp_path, rows):
     documents = corpus(spark, rows).withColumn("lang", F.expr("if(doc_id % 2 = 0, 'aa', NULL)"))
     packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents))
-    with_letters = [doc_id for doc_id, text in set(rows) if text and text.strip()]
-    assert sorted(counted(packed.where("piece = 0"), "doc_id").elements(), key=str) == sorted(zip(with_letters), key=str)
+    with_letters = Counter((doc_id,) for doc_id, text in set(rows) if text and text.strip())
+    assert counted(packed.where("piece = 0"), "doc_id") == with_letters
 
 
 def test_the_sql_only_operators_run_no_python(spark):

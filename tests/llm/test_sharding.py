@@ -59,8 +59,8 @@ def test_odd_rows_all_get_a_gapless_slot_and_can_be_written(spark, tmp_path):
     assert set(sharded.columns) == set(documents.columns)
     assert counted(sharded, "doc_id", "text") == Counter(rows)
     assert len(counted(sharded, "doc_id", "shard")) == len(dict(rows))
-    sizes = counted(sharded, "shard")
-    assert set(counted(sharded, "shard", "slot")) == {(shard, n) for (shard,), size in sizes.items() for n in range(size)}
+    slots = {(shard, slot) for (shard,), size in counted(sharded, "shard").items() for slot in range(size)}
+    assert set(counted(sharded, "shard", "slot")) == slots
 
     place = ("doc_id", "shard", "slot")
     assert counted(assign_shards(documents.repartition(1), TREE), *place) == counted(sharded, *place)
