@@ -41,12 +41,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def narrowed(numbers: np.ndarray) -> np.ndarray:
     """Numbers that are not negative, in the smallest type that holds them."""
-    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))), copy=False)
 
 
 def positions_by_value(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of a few distinct small numbers, with the ascending positions at which it stands."""
-    order = np.argsort(narrowed(numbers), kind="stable")
+    numbers = narrowed(numbers)
+    order = np.argsort(numbers, kind="stable")
     starts = run_starts(numbers[order])
     return zip(numbers[order[starts]].tolist(), np.split(order, starts[1:]))
 

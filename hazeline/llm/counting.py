@@ -35,15 +35,33 @@ class Counts(NamedTuple):
 
     def summed(self) -> Counts:
         """One row per key, in order of the keys."""
-        # NumPy sorts 16-bit numbers by radix, which beats comparing the wider ones.
-        digits = [(key >> shift).astype(np.uint16) for key in self.keys for shift in range(0, 8 * key.itemsize, 16)]
-        order = np.lexsort(digits) if len(self.keys) > 1 else np.argsort(self.keys[0])
-        keys = [key[order] for key in self.keys]
-        is_last = np.ones(len(order), bool)
-        is_last[:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
-        lasts = np.flatnonzero(is_last)
-        totals = (np.cumsum(amount[order], dtype=np.int64)[lasts] for amount in self.amounts)
-        return Counts([key[lasts] for key in keys], [narrowed(np.diff(total, prepend=0)) for total in totals])
+        order = _order_of(self.keys)
+        keys = [key.take(order) for key in self.keys]
+        is_repeat = np.zeros(len(order), bool)
+        is_repeat[1:] = np.all([key[1:] == key[:-1] for key in keys], axis=0)
+        # Most keys stand alone, so only the repeats are added to the rows that they follow.
+        distinct, repeats = np.flatnonzero(~is_repeat), np.flatnonzero(is_repeat)
+        firsts, others, targets = order.take(distinct), order.take(repeats), repeats - np.arange(1, len(repeats) + 1)
+        totals = [amount.take(firsts).astype(np.min_scalar_type(int(amount.sum()))) for amount in self.amounts]
+        for total, amount in zip(totals, self.amounts):
+            np.add.at(total, targets, amount.take(others).astype(total.dtype))
+        return Counts([key.take(distinct) for key in keys], list(map(narrowed, totals)))
+
+
+def _order_of(keys: Sequence[np.ndarray]) -> np.ndarray:
+    """The order that sorts by the last key first. Sorting a key with its position attached beats ``np.lexsort``."""
+    places = order = np.arange(len(keys[0]))
+    place_bits = len(places).bit_length()
+    if any(int(key.max(initial=0)).bit_length() + place_bits > 63 for key in keys):
+        return np.lexsort(keys)
+    for key in keys:
+        packed = key.take(order).astype(np.int64)
+        packed <<= place_bits
+        packed |= places
+        packed.sort()
+        packed &= 2**place_bits - 1
+        order = order.take(packed)
+    return order
 
 
 def to_blocks(counts: Counts, table: HashArrays) -> Sequence:
@@ -55,7 +73,7 @@ def to_blocks(counts: Counts, table: HashArrays) -> Sequence:
         return [compress(plane.tobytes()) for plane in narrowed(numbers).view(np.uint8).reshape(len(numbers), -1).T]
 
     dealt = dict(positions_by_value(table.shard_of(hash_columns(keys))))
-    return list(dealt), [[planes(column[places]) for column in (*keys, *amounts)] for places in dealt.values()]
+    return list(dealt), [[planes(column.take(places)) for column in (*keys, *amounts)] for places in dealt.values()]
 
 
 def sum_into(

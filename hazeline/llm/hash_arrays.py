@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from hazeline.llm.arrays import narrowed, positions_by_value
-from hazeline.llm.hashing import hash_columns, mix
+from hazeline.llm.hashing import hash_columns
 
 # How many shards a reader keeps open. Mapped ones take no memory of their own.
 _MAPPED_SHARDS, _COPIED_SHARDS = 2**13, 8
@@ -64,8 +64,8 @@ class HashArrays:
     tail_bytes: int = 4
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The shard that holds each hash."""
-        return ((mix(hashes) >> 32) * self.shards) >> 32
+        """The shard that holds each hash: its remainder, which NumPy finds fastest by way of the quotient."""
+        return hashes - hashes // self.shards * self.shards
 
     def locate(self, shard: int) -> tuple[fs.FileSystem, str]:
         """The file of a shard. Files on a mounted file system are mapped when opened; others have to be copied."""
@@ -79,12 +79,13 @@ class HashArrays:
         order = np.argsort(hashes)
         leading_bits = max(len(hashes).bit_length() - 4, 1)
         heads, tails = _split(hashes[order], leading_bits, np.dtype(f"u{self.tail_bytes}"))
-        codes = pa.array(hash_columns(counts)).dictionary_encode().indices.to_numpy() + 1
-        distinct = np.zeros((self.columns, codes.max() + 1), np.result_type(*counts))
-        for row, column in zip(distinct, counts):
-            row[codes] = column
+        rows = hash_columns(counts)
+        codes = np.unique(rows).searchsorted(rows)
+        with_code = np.empty(codes.max() + 1, np.int64)
+        with_code[codes] = np.arange(len(codes))
+        distinct = np.array([np.insert(column[with_code], 0, 0) for column in counts])
         starts = np.searchsorted(heads, np.arange(2**leading_bits + 1))
-        parts = _Shard(narrowed(starts), tails, narrowed(codes[order]), distinct.ravel())
+        parts = _Shard(narrowed(starts), tails, narrowed(codes + 1)[order], distinct.ravel())
         batch = pa.record_batch([pa.ListArray.from_arrays([0, len(part)], part) for part in parts], _Shard._fields)
         file_system, path = self.locate(shard)
         unfinished = f"{path}.{uuid4().hex}"
@@ -101,15 +102,14 @@ class Reader:
         is_mapped = isinstance(table.locate(0)[0], fs.LocalFileSystem)
         self._shard = lru_cache(_MAPPED_SHARDS if is_mapped else _COPIED_SHARDS)(self._open)
 
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """One row per column of the table, with the count of each hash. Absent hashes have zeros."""
-        coded = pa.array(hashes).dictionary_encode()
-        distinct = coded.dictionary.to_numpy()
-        counts = np.empty((len(distinct), self._table.columns), np.int64)
-        for number, places in positions_by_value(self._table.shard_of(distinct)):
+    def look_up(self, hashes: np.ndarray) -> list[np.ndarray]:
+        """For each column of the table, the count of each hash. Absent hashes have zeros."""
+        found, source, done = [], np.empty(len(hashes), np.int64), 0
+        for number, places in positions_by_value(self._table.shard_of(hashes)):
             shard = self._shard(number)
-            counts[places] = self._distinct_rows(shard).take(shard.find(distinct[places]), axis=1).T
-        return counts.take(coded.indices.to_numpy(), axis=0).T
+            found.append(self._distinct_rows(shard).take(shard.find(hashes[places]), axis=1))
+            source[places] = np.arange(done, done := done + len(places))
+        return [np.concatenate(parts).take(source) for parts in zip(*found)]
 
     def _distinct_rows(self, shard: _Shard) -> np.ndarray:
         return shard.counts.reshape(self._table.columns, -1)

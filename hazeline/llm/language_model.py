@@ -34,7 +34,8 @@ _END_HASH = 1
 _START_ID, _FIRST_WORD_ID = 1, 2
 
 _TOKENS_PER_SHARD = 2**20
-_COUNTED_BYTES, _SCORED_BYTES = 2**23, 2**22
+# A task adds up the counts of this much text before it sends them.
+_COUNTED_BYTES = 2**23
 _UNIGRAM_PSEUDO_COUNT = 0.1
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _NO_BLOCKS = ([], [])
@@ -123,6 +124,12 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets(counts)[1:], _END_HASH), counts + 1
 
 
+def _distinct(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, and which of them stands at each place."""
+    coded = pa.array(tokens).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
 def _after_starts(ids: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with ``order - 1`` start marks before each text, and the places of the tokens among them."""
     marked = np.full(len(ids) + (order - 1) * len(counts), _START_ID, np.int64)
@@ -132,7 +139,8 @@ def _after_starts(ids: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.n
 
 
 def _count_words(vocabulary: HashArrays, batch: pa.RecordBatch) -> Sequence:
-    tokens, counts = (column.to_numpy() for column in pa.array(_tokens(batch)[0]).value_counts().flatten())
+    counted = (np.unique(_tokens(part)[0], return_counts=True) for part in text_slices([batch]))
+    tokens, counts = map(np.concatenate, zip(*counted))
     return to_blocks(Counts([tokens], [counts, np.zeros_like(counts)]), vocabulary)
 
 
@@ -150,10 +158,13 @@ def _count_ngrams(
 ) -> Iterator[Sequence]:
     words = Reader(vocabulary)
     for batch in text_slices(batches, _COUNTED_BYTES):
-        tokens, counts = _tokens(batch)
-        ids, places = _after_starts(words.look_up(hash_columns([tokens]))[1], counts, len(orders))
-        ngrams = [ids[places - back] for back in reversed(range(len(orders)))]
-        yield to_blocks(Counts(ngrams, [np.ones(len(places), np.uint8)]), orders[-1])
+        parts = []
+        for tokens, counts in map(_tokens, text_slices([batch])):
+            distinct, which = _distinct(tokens)
+            ids, places = _after_starts(words.look_up(hash_columns([distinct]))[1][which], counts, len(orders))
+            parts.append([ids[places - back] for back in reversed(range(len(orders)))])
+        ngrams = list(map(np.concatenate, zip(*parts)))
+        yield to_blocks(Counts(ngrams, [np.ones(len(ngrams[0]), np.uint8)]), orders[-1])
 
 
 def _store_ngrams(orders: Sequence[HashArrays], shard: int, ngrams: Counts) -> Sequence:
@@ -211,29 +222,31 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _score(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     words, orders = Reader(model.vocabulary), [Reader(table) for table in model.orders]
     unigram_total = model.tokens + _UNIGRAM_PSEUDO_COUNT * (model.distinct_tokens + 1)
-    for batch in text_slices(batches, _SCORED_BYTES):
+    for batch in text_slices(batches):
         tokens, lengths = _tokens(batch)
-        seen, ids = words.look_up(hash_columns([tokens]))
-        probabilities = _interpolate(model, orders, *_after_starts(ids, lengths, len(orders)))
+        distinct, which = _distinct(tokens)
+        seen, ids = words.look_up(hash_columns([distinct]))
+        marked, places = _after_starts(ids[which], lengths, len(orders))
+        probabilities = _interpolate(model, orders, marked)[places - len(orders) + 1]
         yield (
             batch["doc_id"],
             lengths,
-            row_sums(np.sign(seen), lengths),
-            row_sums(np.log10((seen + _UNIGRAM_PSEUDO_COUNT) / unigram_total), lengths),
+            row_sums((seen > 0).astype(np.int64)[which], lengths),
+            row_sums(np.log10((seen + _UNIGRAM_PSEUDO_COUNT) / unigram_total)[which], lengths),
             row_sums(np.log10(probabilities), lengths),
         )
 
 
-def _interpolate(model: LanguageModel, orders: Sequence[Reader], ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The probability of the token at each place, built up from the uniform distribution, order by order."""
-    probabilities = np.full(len(places), 1 / (model.distinct_tokens + 1))
-    total, *extensions = model.empty_context
+def _interpolate(model: LanguageModel, orders: Sequence[Reader], ids: np.ndarray) -> np.ndarray:
+    """The probability of the last id of every longest n-gram, built up from the uniform distribution order by order."""
+    probabilities = np.full(len(ids) + 1, 1 / (model.distinct_tokens + 1))
+    context = model.empty_context
     for n, (table, discounts) in enumerate(zip(orders, model.discounts), start=1):
-        counts, *as_context = table.look_up(hash_windows(ids, n))
-        count = counts[places - n + 1]
-        kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
+        count, *as_context = table.look_up(hash_windows(ids, n))
+        total, *extensions = context
+        kept = count - np.array([0, *discounts]).take(count, mode="clip")
         freed = sum(discount * number for discount, number in zip(discounts, extensions))
-        probabilities = np.where(total > 0, (kept + freed * probabilities) / np.maximum(total, 1), probabilities)
-        if as_context:
-            total, *extensions = (column[places - n] for column in as_context)
+        shorter = probabilities[1:]
+        probabilities = np.divide(kept + freed * shorter, total, out=shorter, where=total > 0)
+        context = [column[:-1] for column in as_context]
     return probabilities
