@@ -22,6 +22,7 @@ from hazeline.llm.hashing import hash_columns
 from hazeline.llm.tasks import map_partitions
 
 # A block holds, for each column, the compressed first bytes of all its numbers, then the second bytes, and so on.
+# The last key ascends, and is stored as its differences.
 BLOCKS = "shard int, block array<array<binary>>"
 
 _ROWS_PER_MERGE = 2**21
@@ -72,8 +73,14 @@ def to_blocks(counts: Counts, table: HashArrays) -> Sequence:
     def planes(numbers: np.ndarray) -> list[bytes]:
         return [compress(plane.tobytes()) for plane in narrowed(numbers).view(np.uint8).reshape(len(numbers), -1).T]
 
+    def block(places: np.ndarray) -> list[list[bytes]]:
+        columns = [column.take(places) for column in (*keys, *amounts)]
+        ascending = columns[len(keys) - 1]
+        ascending[1:] = np.diff(ascending)
+        return list(map(planes, columns))
+
     dealt = dict(positions_by_value(table.shard_of(hash_columns(keys))))
-    return list(dealt), [[planes(column.take(places)) for column in (*keys, *amounts)] for places in dealt.values()]
+    return list(dealt), list(map(block, dealt.values()))
 
 
 def sum_into(
@@ -109,8 +116,10 @@ def _merge(blocks: Iterator[list[list[bytes]]], key_columns: int, amount_columns
 
     parts, waiting = [np.zeros((key_columns + amount_columns, 1), np.uint8)], 0
     for block in blocks:
-        parts.append([numbers(planes) for planes in block])
-        waiting += len(parts[-1][0])
+        columns = list(map(numbers, block))
+        columns[key_columns - 1] = narrowed(np.cumsum(columns[key_columns - 1], dtype=np.uint64))
+        parts.append(columns)
+        waiting += len(columns[0])
         if waiting >= _ROWS_PER_MERGE:
             keys, amounts = total(parts)
             parts, waiting = [[*keys, *amounts]], 0

@@ -48,8 +48,8 @@ class LanguageModel:
     Attributes:
         vocabulary: Each token's count and id.
         orders: For n = 1, 2, ..., each n-gram's count: as seen for the highest order, and else the number of
-            distinct tokens before it. Lower orders also describe the n-gram as a context: the total count of its
-            extensions, and how many of them have a count of 1, of 2, and of more.
+            distinct tokens before it. Lower orders also describe the n-gram as a context: how many of its
+            extensions have a count of 1, of 2, and of more, and the sum of what the counts have beyond 3.
         discounts: Per order, what is taken off a count of 1, of 2, and of more.
         empty_context: The same four figures for the context of the unigrams.
         tokens: The number of training tokens.
@@ -106,7 +106,8 @@ def train_language_model(documents: DataFrame, order: int = 3, folder: str | Non
 
     summaries = _count_counts(spark, orders)
     total, distinct, once, twice, *_ = summaries[0]
-    empty_context = [total, once, twice, distinct - once - twice]
+    more = distinct - once - twice
+    empty_context = [once, twice, more, total - once - 2 * twice - 3 * more]
     discounts = [_discounts(summary[2:]) for summary in summaries]
     model = LanguageModel(vocabulary, orders, discounts, empty_context, tokens, distinct_tokens)
     folders.write_note(spark, f"{folder}/model.json", json.dumps(asdict(model)))
@@ -177,7 +178,7 @@ def _store_ngrams(orders: Sequence[HashArrays], shard: int, ngrams: Counts) -> S
     count, *words = (column[was_seen] for column in (ngrams.amounts[0], *ngrams.keys))
     nothing = np.zeros(len(count), np.uint8)
     to_ending = [*words[1:], nothing + 1, nothing, nothing, nothing, nothing]
-    to_context = [*words[:-1], nothing, count, count == 1, count == 2, count > 2]
+    to_context = [*words[:-1], nothing, count == 1, count == 2, count > 2, np.maximum(count, 3) - 3]
     columns = [np.concatenate(both) for both in zip(to_ending, to_context)]
     return to_blocks(Counts(columns[: n - 1], columns[n - 1 :]), orders[n - 2])
 
@@ -243,7 +244,8 @@ def _interpolate(model: LanguageModel, orders: Sequence[Reader], ids: np.ndarray
     context = model.empty_context
     for n, (table, discounts) in enumerate(zip(orders, model.discounts), start=1):
         count, *as_context = table.look_up(hash_windows(ids, n))
-        total, *extensions = context
+        *extensions, surplus = context
+        total = surplus + sum(float(times) * number for times, number in enumerate(extensions, start=1))
         kept = count - np.array([0, *discounts]).take(count, mode="clip")
         freed = sum(discount * number for discount, number in zip(discounts, extensions))
         shorter = probabilities[1:]
