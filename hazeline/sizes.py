@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # What a value takes in one of Spark's rows, besides any content of varying length.
@@ -23,26 +22,31 @@ def fits_broadcast(table: DataFrame) -> bool:
     Files can be a hundred times smaller than their rows, so a table whose files are small enough is measured.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit and decoded_bytes(table) <= limit
+    return estimated_bytes(table) <= limit and _decoded_bytes(table) <= limit
 
 
-def decoded_bytes(table: DataFrame) -> int:
-    """About how much memory the rows of a table take. This reads the table."""
-    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+def _decoded_bytes(table: DataFrame) -> int:
+    """About how much memory the rows of a table with small files take. One task reads them."""
+    [(total,)] = table.coalesce(1).selectExpr(f"sum({_fields_bytes('', table.schema)})").collect()
+    return total or 0
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    content = F.lit(0)
+def _fields_bytes(prefix: str, fields: StructType) -> str:
+    return " + ".join(_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in fields)
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    content = "0"
     if isinstance(kind, StringType | BinaryType):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif isinstance(kind, StructType):
-        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), content)
+        content = _fields_bytes(f"{value}.", kind)
     elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, content.cast("long"), lambda total, it: total + _value_bytes(it, kind.elementType))
+        content = f"aggregate({value}, 0L, (total, it) -> total + {_value_bytes('it', kind.elementType)})"
     elif isinstance(kind, MapType):
-        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
-        content = _value_bytes(F.map_keys(value), keys) + _value_bytes(F.map_values(value), values)
-    return F.coalesce(content.cast("long"), F.lit(0)) + _SLOT_BYTES
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _value_bytes(f"map_entries({value})", ArrayType(entry))
+    return f"{_SLOT_BYTES}L + coalesce({content}, 0)"
 
 
 def cluster_memory(spark: SparkSession) -> int:

@@ -26,10 +26,15 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of parts between the slashes of a path's full URI."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI that Spark takes a path to mean."""
     file_system, location = _locate(spark, path)
-    return len(re.findall("[^/]+", file_system.makeQualified(location).toString()))
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of parts between the slashes of a path's :func:`full_uri`."""
+    return len(re.findall("[^/]+", full_uri(spark, path)))
 
 
 def make(spark: SparkSession, path: str) -> None:

@@ -66,7 +66,7 @@ class Gate:
     def _in_turn(self, lines: DataFrame, newest: int | None) -> DataFrame:
         """Add the ``turn`` of each line's delivery, and as ``clock`` the greatest ``ts`` before it.
 
-        This takes one row per delivery through the driver, which holds the list of the batch's files anyway.
+        This collects and broadcasts one row per delivery: fewer than the batch's files, which Spark lists anyway.
         """
         delivery = self._feed.delivery
         peaks = dict(sorted(parse_lines(lines).groupBy(delivery).agg(_peak()).collect()))
