@@ -31,10 +31,13 @@ def _is_in_fold(fold: int, folds: int) -> Column:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among 24 shards in two regions of three racks, and its shard once a 25th is added."""
+    """Each document's place among 24 shards in two regions of three racks, and its shard once a 25th is added.
+
+    ``size`` and ``text_crc32`` describe the stored record: the UTF-8 bytes of the text, none if null, and an 8-byte id.
+    """
     topology = Topology.uniform(regions=2, racks_per_region=3, shards_per_rack=4)
     digests = tables.documents(spark, data_dir).selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0) + 8L AS size", "crc32(text) AS text_crc32", "'key' AS law"
+        "doc_id", "octet_length(nvl(text, '')) + 8L AS size", "crc32(nvl(text, '')) AS text_crc32", "'key' AS law"
     )
     grown_shard = topology.grown("region-0", "rack-0").locate(F.col("doc_id").cast("long"))
     return assign_shards(digests, topology).withColumn("grown_shard", grown_shard)

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -37,7 +38,7 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
     folder = OwnFolder(spark, shared_root(spark), "hazeline-code")
     folder.remove_at_exit()
-    path = f"{folder.path}/hazeline-tasks.zip"
+    path = f"{folder.path}/hazeline-{uuid4().hex}.zip"
     write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _shipped_to.add(spark.sparkContext)

@@ -71,8 +71,7 @@ def test_odd_rows_all_get_a_gapless_slot_and_can_be_written(spark, tmp_path):
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_the_query_reports_sizes_and_checksums(spark, tmp_path, rows):
     result = shard_documents(spark, write_table(tmp_path, "documents", corpus(spark, rows)))
-    assert counted(result, "doc_id", "size", "text_crc32") == Counter(
-        (doc_id, 8, None) if text is None else (doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()))
-        for doc_id, text in rows
-    )
+    contents = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    expected = Counter((doc_id, len(content) + 8, zlib.crc32(content)) for doc_id, content in contents)
+    assert counted(result, "doc_id", "size", "text_crc32") == expected
     assert all(0 <= shard < 24 and grown in (shard, 24) for shard, grown in counted(result, "shard", "grown_shard"))
