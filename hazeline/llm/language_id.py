@@ -207,15 +207,21 @@ def _partition(scale: float) -> str:
 
 
 def _logits(spark: SparkSession, model: LanguageClassifier, text: Column) -> Column:
-    """One logit per language, less the greatest. The model is linear, so each bucket's logits are computed ahead."""
+    """One logit per language, less the greatest.
+
+    The model is linear, so with fewer languages than dimensions the output layer is applied to the embeddings ahead
+    of time. Either way the broadcast is no larger than the embeddings.
+    """
     ship_library(spark)
+    classes, vectors, output = len(model.languages), model.embeddings, model.output
+    if classes < _DIMENSIONS:
+        vectors, output = vectors @ output, np.eye(classes)
     is_subword = (np.arange(_BUCKETS) > 0).astype(np.float32)
-    by_bucket = spark.sparkContext.broadcast(np.column_stack([model.embeddings @ model.output, is_subword]))
-    classes = len(model.languages)
+    by_bucket = spark.sparkContext.broadcast(np.column_stack([vectors, is_subword]))
 
     def of_slice(batch: pa.RecordBatch) -> np.ndarray:
         sums = _Subwords.of(batch["text"]).sum_per_text(by_bucket.value).astype(np.float64)
-        logits = sums[:, :-1] / (sums[:, -1:] + _HALF_EVIDENCE)
+        logits = sums[:, :-1] @ output / (sums[:, -1:] + _HALF_EVIDENCE)
         return (logits - logits.max(axis=1, keepdims=True, initial=-np.inf)).ravel()
 
     def of_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -62,6 +62,15 @@ def test_training_does_not_depend_on_the_layout(spark, model):
     assert np.array_equal(again.embeddings, model.embeddings) and again.threshold == model.threshold
 
 
+def test_more_languages_than_dimensions(spark):
+    def text(seed: int, language: int) -> str:
+        return "".join(chr(0x4E00 + 128 * language + ord(sign)) if sign.isalpha() else sign for sign in prose(seed, 20))
+
+    model = train_classifier(labelled(spark, [(text(n, n % 24), str(n % 24)) for n in range(240)]))
+    predicted = identify_languages(corpus(spark, [(n, text(-1, n)) for n in range(24)]), model)
+    assert set(counted(predicted, "doc_id", "lang_pred", "rejected")) == {(n, str(n), False) for n in range(24)}
+
+
 def test_languages_that_cannot_be_told_apart_are_rejected(spark):
     twins = [(prose(seed, 60), "xy"[seed % 2]) for seed in range(400)]
     model = train_classifier(labelled(spark, [*twins, *((prose(n, 60, "bb"), "bb") for n in range(200))]), 300)
