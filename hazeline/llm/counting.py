@@ -6,7 +6,7 @@ then sends every shard one compressed block of columns. Keys are dealt by their
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -43,10 +43,15 @@ class Counts(NamedTuple):
         # Most keys stand alone, so only the repeats are added to the rows that they follow.
         distinct, repeats = np.flatnonzero(~is_repeat), np.flatnonzero(is_repeat)
         firsts, others, targets = order.take(distinct), order.take(repeats), repeats - np.arange(1, len(repeats) + 1)
-        totals = [amount.take(firsts).astype(np.min_scalar_type(int(amount.sum()))) for amount in self.amounts]
-        for total, amount in zip(totals, self.amounts):
-            np.add.at(total, targets, amount.take(others).astype(total.dtype))
-        return Counts([key.take(distinct) for key in keys], list(map(narrowed, totals)))
+
+        def total(amount: np.ndarray) -> np.ndarray:
+            if not (whole := int(amount.sum())):
+                return np.zeros(len(firsts), np.uint8)
+            sums = amount.take(firsts).astype(np.min_scalar_type(whole))
+            np.add.at(sums, targets, amount.take(others).astype(sums.dtype))
+            return narrowed(sums)
+
+        return Counts([key.take(distinct) for key in keys], list(map(total, self.amounts)))
 
 
 def _order_of(keys: Sequence[np.ndarray]) -> np.ndarray:
@@ -84,7 +89,7 @@ def to_blocks(counts: Counts, table: HashArrays) -> Sequence:
 
 
 def sum_into(
-    blocks: DataFrame, table: HashArrays, key_columns: int, finish: Callable[[int, Counts], Sequence]
+    blocks: DataFrame, table: HashArrays, key_columns: int, finish: Callable[[int, Counts], Iterable[Sequence]]
 ) -> DataFrame:
     """Add up the blocks of each shard of ``table``, and return the blocks that ``finish`` makes of its totals.
 
@@ -95,7 +100,7 @@ def sum_into(
         rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["block"]))
         for shard, own in groupby(rows, itemgetter(0)):
             filled = (block.as_py() for _, block in own if block.is_valid)
-            yield finish(shard, _merge(filled, key_columns, table.columns))
+            yield from finish(shard, _merge(filled, key_columns, table.columns))
 
     every_shard = blocks.sparkSession.range(table.shards, numPartitions=1).selectExpr("int(id) AS shard")
     dealt = blocks.unionByName(every_shard, allowMissingColumns=True).repartitionById(table.shards, "shard")

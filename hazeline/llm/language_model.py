@@ -2,7 +2,7 @@
 
 Spark counts the vocabulary, then the longest n-grams, and derives each lower order from the one above with one
 shuffle. Nothing is pruned. Every order is stored as sorted hash arrays, which the scoring tasks memory-map, so
-scoring needs no shuffle and no count passes through the driver.
+scoring needs no shuffle and the counts are never gathered in one place.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, followed by one end token.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -38,7 +38,6 @@ _TOKENS_PER_SHARD = 2**20
 _COUNTED_BYTES = 2**23
 _UNIGRAM_PSEUDO_COUNT = 0.1
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_NO_BLOCKS = ([], [])
 
 
 @dataclass(frozen=True)
@@ -67,9 +66,8 @@ class LanguageModel:
     def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
         """The model that :func:`train_language_model` left in ``folder``."""
         fields = json.loads(folders.read_note(spark, f"{folder}/model.json"))
-        vocabulary, *orders = (
-            HashArrays(**table | {"folder": folder}) for table in (fields["vocabulary"], *fields["orders"])
-        )
+        here = {"folder": folders.full_uri(spark, folder)}
+        vocabulary, *orders = (HashArrays(**table | here) for table in (fields["vocabulary"], *fields["orders"]))
         return cls(**fields | {"vocabulary": vocabulary, "orders": orders})
 
 
@@ -77,8 +75,8 @@ def train_language_model(documents: DataFrame, order: int = 3, folder: str | Non
     """Count every n-gram of every ``text``, up to ``order``.
 
     A null or empty text is the end token alone, repeated rows count each time, and no other column is read. Without
-    rows, the model gives every token probability 1. ``folder`` is the absolute path or URI of a new folder that all
-    executors reach; by default the model lies in the checkpoint folder and lasts as long as the application.
+    rows, the model gives every token probability 1. ``folder`` is a new folder that all executors reach; by default
+    the model lies in the checkpoint folder and lasts as long as the application.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -87,16 +85,17 @@ def train_language_model(documents: DataFrame, order: int = 3, folder: str | Non
     if folders.names(spark, folder):
         raise FileExistsError(folder)
     folders.make(spark, folder)
+    uri = folders.full_uri(spark, folder)
 
     word_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vocabulary = HashArrays(folder, "vocabulary", word_shards, columns=2, tail_bytes=8)
+    vocabulary = HashArrays(uri, "vocabulary", word_shards, columns=2, tail_bytes=8)
     words = map_texts(texts, partial(_count_words, vocabulary), BLOCKS, _COUNTED_BYTES)
     _run(sum_into(words, vocabulary, 1, partial(_store_words, vocabulary)))
     [(tokens, distinct_tokens, *_)] = _count_counts(spark, [vocabulary])
 
     shards = max(math.ceil(tokens / _TOKENS_PER_SHARD), spark.sparkContext.defaultParallelism)
     orders = [
-        HashArrays(folder, f"order-{n}", shards if n > 1 else word_shards, columns=5 if n < order else 1)
+        HashArrays(uri, f"order-{n}", shards if n > 1 else word_shards, columns=5 if n < order else 1)
         for n in range(1, order + 1)
     ]
     blocks = map_partitions(texts, partial(_count_ngrams, vocabulary, orders), BLOCKS)
@@ -145,13 +144,13 @@ def _count_words(vocabulary: HashArrays, batch: pa.RecordBatch) -> Sequence:
     return to_blocks(Counts([tokens], [counts, np.zeros_like(counts)]), vocabulary)
 
 
-def _store_words(vocabulary: HashArrays, shard: int, words: Counts) -> Sequence:
+def _store_words(vocabulary: HashArrays, shard: int, words: Counts) -> Iterable[Sequence]:
     """Number the words of a shard so that frequent ones get small ids, which compress well."""
     counts = words.amounts[0]
     ranks = np.argsort(np.argsort(-counts.astype(np.int64), kind="stable"))
     ids = narrowed(_FIRST_WORD_ID + ranks * vocabulary.shards + shard)
     vocabulary.write(shard, hash_columns(words.keys), [counts, ids])
-    return _NO_BLOCKS
+    return []
 
 
 def _count_ngrams(
@@ -168,19 +167,17 @@ def _count_ngrams(
         yield to_blocks(Counts(ngrams, [np.ones(len(ngrams[0]), np.uint8)]), orders[-1])
 
 
-def _store_ngrams(orders: Sequence[HashArrays], shard: int, ngrams: Counts) -> Sequence:
+def _store_ngrams(orders: Sequence[HashArrays], shard: int, ngrams: Counts) -> Iterable[Sequence]:
     """Store a shard, and pass on what each n-gram adds to the order below: to its ending, and to its context."""
     n = len(ngrams.keys)
     orders[n - 1].write(shard, hash_columns(ngrams.keys), ngrams.amounts)
-    if n == 1:
-        return _NO_BLOCKS
-    was_seen = ngrams.amounts[0] > 0
-    count, *words = (column[was_seen] for column in (ngrams.amounts[0], *ngrams.keys))
-    nothing = np.zeros(len(count), np.uint8)
-    to_ending = [*words[1:], nothing + 1, nothing, nothing, nothing, nothing]
-    to_context = [*words[:-1], nothing, count == 1, count == 2, count > 2, np.maximum(count, 3) - 3]
-    columns = [np.concatenate(both) for both in zip(to_ending, to_context)]
-    return to_blocks(Counts(columns[: n - 1], columns[n - 1 :]), orders[n - 2])
+    if n > 1:
+        was_seen = ngrams.amounts[0] > 0
+        count, *words = (column[was_seen] for column in (ngrams.amounts[0], *ngrams.keys))
+        nothing = np.zeros(len(count), np.uint8)
+        yield to_blocks(Counts(words[1:], [nothing + 1, *[nothing] * 4]), orders[n - 2])
+        as_extension = [count == 1, count == 2, count > 2, np.maximum(count, 3) - 3]
+        yield to_blocks(Counts(words[:-1], [nothing, *as_extension]), orders[n - 2])
 
 
 def _count_counts(spark: SparkSession, tables: Sequence[HashArrays]) -> list[list[int]]:
@@ -227,8 +224,9 @@ def _score(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[
         tokens, lengths = _tokens(batch)
         distinct, which = _distinct(tokens)
         seen, ids = words.look_up(hash_columns([distinct]))
-        marked, places = _after_starts(ids[which], lengths, len(orders))
-        probabilities = _interpolate(model, orders, marked)[places - len(orders) + 1]
+        text, places = _after_starts(_FIRST_WORD_ID + which, lengths, len(orders))
+        alphabet = np.insert(ids, 0, range(_FIRST_WORD_ID))
+        probabilities = _interpolate(model, orders, alphabet, text.astype(np.intp))[places - len(orders) + 1]
         yield (
             batch["doc_id"],
             lengths,
@@ -238,12 +236,16 @@ def _score(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
-def _interpolate(model: LanguageModel, orders: Sequence[Reader], ids: np.ndarray) -> np.ndarray:
-    """The probability of the last id of every longest n-gram, built up from the uniform distribution order by order."""
-    probabilities = np.full(len(ids) + 1, 1 / (model.distinct_tokens + 1))
-    context = model.empty_context
+def _interpolate(model: LanguageModel, orders: Sequence[Reader], alphabet: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The probability of the last token of every longest n-gram, built up from the uniform one order by order.
+
+    ``text`` names each token by its place in ``alphabet``, the ids that occur, so unigrams are looked up once each.
+    """
+    unigrams = [column.take(text) for column in orders[0].look_up(hash_columns([alphabet]))]
+    probabilities = np.full(len(text) + 1, 1 / (model.distinct_tokens + 1))
+    context, ids = model.empty_context, alphabet.take(text)
     for n, (table, discounts) in enumerate(zip(orders, model.discounts), start=1):
-        count, *as_context = table.look_up(hash_windows(ids, n))
+        count, *as_context = table.look_up(hash_windows(ids, n)) if n > 1 else unigrams
         *extensions, surplus = context
         total = surplus + sum(float(times) * number for times, number in enumerate(extensions, start=1))
         kept = count - np.array([0, *discounts]).take(count, mode="clip")
