@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.scratch import materialize
 from hazeline.session import session_settings
 
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -26,8 +31,8 @@ def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, an action gives back the disk space of its shuffles as soon as it ends."""
-    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    """Inside the block, an action frees its shuffle files as soon as it ends, and sends Python small batches."""
+    return session_settings(spark, _LEAN_SETTINGS)
 
 
 def store(frame: DataFrame, label: str) -> DataFrame:
