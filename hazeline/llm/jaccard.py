@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.arrays import as_lists, offsets, row_sums
 from hazeline.llm.components import connected_components
 from hazeline.llm.expressions import KEY_TYPE, document_key, keyed_rows
+from hazeline.llm.hash_filter import might_join
 from hazeline.llm.shingles import Similarity, bitmap_of, overlap_of, promising_pairs, shingle_sets
 from hazeline.llm.tables import store
 from hazeline.llm.tasks import map_partitions, map_texts
@@ -53,7 +54,8 @@ class JaccardJoin:
         sketches = store(sketched.withColumn("set_id", F.expr("if(size > 0, set_id, xxhash64(key))")), "sketches")
         self._rows = sketches.drop("probes")
         self._classes = store(self._rows.groupBy("set_id", "size").agg(F.min("key").alias("key")), "classes")
-        chosen = texts.join(store(self._linkable(sketches), "linkable"), "key", "left_semi").dropDuplicates(["key"])
+        linkable = store(self._linkable(sketches), "linkable")
+        chosen = texts.where(might_join(linkable, "key")).dropDuplicates(["key"]).join(linkable, "key", "left_semi")
         schema = "set_id long, size long, shingles array<long>, bitmap binary"
         self._sets = store(map_texts(chosen, partial(_describe, similarity), schema), "sets")
         self._members = self._fill_buckets()
@@ -83,8 +85,11 @@ class JaccardJoin:
 
     def first_of_each_group(self) -> DataFrame:
         """The input row with the lowest id of each group, unchanged."""
-        leaders = self._leaders().where("first = leader").selectExpr("leader AS key")
-        return keyed_rows(self._documents).join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+        led = lookup(self._rows, self._leaders(), ["set_id"]).groupBy("key", "leader").count()
+        surplus = store(led.where("key <> leader OR count > 1"), "surplus")
+        rows, may_go = keyed_rows(self._documents), might_join(surplus, "key")
+        thinned = rows.where(may_go).dropDuplicates(["key"]).join(surplus.where("key <> leader"), "key", "left_anti")
+        return thinned.unionByName(rows.where(~may_go)).select("row.*")
 
     def _linkable(self, sketches: DataFrame) -> DataFrame:
         """The first document of each set that may have enough shingles in common with others."""
@@ -101,10 +106,11 @@ class JaccardJoin:
         min_overlap = self._similarity.min_overlap
         shingles = self._sets.selectExpr("set_id", "size", "explode(shingles) AS shingle")
         shared = store(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "shared")
+        by_rarity = "row_number() OVER (PARTITION BY set_id ORDER BY holders, shingle)"
         postings = store(
             lookup(shingles, shared, ["shingle"])
             .withColumn("unshared", F.expr("size - count(*) OVER (PARTITION BY set_id)"))
-            .withColumn("rarer", F.expr("unshared + row_number() OVER (PARTITION BY set_id ORDER BY holders, shingle) - 1"))
+            .withColumn("rarer", F.expr(f"unshared + {by_rarity} - 1"))
             .where(f"rarer <= size - {min_overlap}")
             .withColumn("band", F.expr(f"explode(sequence(length(bin({min_overlap})), length(bin(size))))"))
             .selectExpr("xxhash64(band, shingle) AS bucket", "set_id", "unshared"),
@@ -138,12 +144,13 @@ class JaccardJoin:
     def _tile(self, members: DataFrame) -> DataFrame:
         """The pairs that pass the signature test. Blocks from inside a bucket's largest component need not meet."""
         is_small = f"outsiders + insiders <= {_BLOCK_SETS}"
+        block = "if(is_insider AND inside > 0, outside + pmod(set_id, inside), pmod(set_id, outside))"
         tiles = (
             lookup(members, self._sets.select("set_id", "size", "bitmap"), ["set_id"])
-            .withColumn("outer", F.expr(f"ceil(outsiders / {_BLOCK_SETS})"))
-            .withColumn("inner", F.expr(f"if({is_small}, 0, ceil(insiders / {_BLOCK_SETS}))"))
-            .withColumn("block", F.expr("if(is_insider AND `inner` > 0, `outer` + pmod(set_id, `inner`), pmod(set_id, `outer`))"))
-            .withColumn("other", F.expr("explode(sequence(0, `outer` + if(block < `outer`, `inner`, 0) - 1))"))
+            .withColumn("outside", F.expr(f"ceil(outsiders / {_BLOCK_SETS})"))
+            .withColumn("inside", F.expr(f"if({is_small}, 0, ceil(insiders / {_BLOCK_SETS}))"))
+            .withColumn("block", F.expr(block))
+            .withColumn("other", F.expr("explode(sequence(0, outside + if(block < outside, inside, 0) - 1))"))
             .groupBy("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
             .agg(F.collect_list(F.struct("set_id", "size", "component", "block", "bitmap")).alias("members"))
             .selectExpr("members", "low = high AS is_diagonal")
