@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from functools import lru_cache
 from itertools import islice, pairwise
 
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from hazeline.llm.arrays import offsets, ranges, row_sums
-from hazeline.llm.hashing import is_space, utf8_bytes
+from hazeline.llm.hashing import utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -21,9 +22,16 @@ _CACHED_CHUNKS = 2**20
 _CACHED_CHARS = 32
 _CHUNKS_PER_CALL = 256
 
-# Bytes with which no white space character begins in UTF-8.
-_BEGINS_INK = np.ones(256, bool)
-_BEGINS_INK[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+# Classes of bytes, as bit flags. Ink is every byte with which no white space character begins in UTF-8.
+_WHITE, _BREAK, _LETTER, _MARK, _INK = 1, 2, 4, 8, 16
+_CLASS_MEMBERS = {
+    _WHITE: string.whitespace.encode(),
+    _BREAK: string.whitespace.strip(" ").encode(),
+    _LETTER: string.ascii_letters.encode(),
+    _MARK: string.punctuation.encode(),
+    _INK: set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3},
+}
+_BYTE_CLASSES = bytes(sum(flag for flag, members in _CLASS_MEMBERS.items() if byte in members) for byte in range(256))
 
 
 class Encoder:
@@ -71,48 +79,58 @@ class Encoder:
     def _encode_in_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         chunks, chunks_per_text = _cut(texts)
         coded = chunks.dictionary_encode()
-        packed = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._cache.get, distinct), object, len(distinct))
+        is_missing = ~packed.astype(bool)
+        packed[is_missing] = self._learn(distinct[is_missing].tolist())
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
         which = coded.indices.to_numpy()
-        ids = np.frombuffer(b"".join(packed), ID_TYPE)[ranges(offsets(counts)[which], counts[which])]
-        return ids, row_sums(counts[which], chunks_per_text)
-
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        packed = list(map(self._cache.get, chunks))
-        missing = [chunk for chunk, ids in zip(chunks, packed) if ids is None]
-        found = dict(zip(missing, self._encode_chunks(missing)))
+        counts = sizes.take(which)
+        ids = np.frombuffer(b"".join(packed), ID_TYPE).take(ranges(offsets(sizes).take(which), counts))
+        return ids, row_sums(counts, chunks_per_text)
+
+    def _learn(self, chunks: list[str]) -> list[bytes]:
+        """Tokenize chunks that are not cached, and cache them."""
+        words = [chunk for chunk in chunks if chunk.isprintable() and chunk != " " and " " not in chunk[1:]]
+        known = dict(zip(words, self._encode_words(words)))
+        packed = [known.get(chunk) or self._ids(chunk).tobytes() for chunk in chunks]
         if len(self._cache) >= _CACHED_CHUNKS:
-            # Frequent words come early, so the later half is worth least.
-            self._cache = dict(islice(self._cache.items(), _CACHED_CHUNKS // 2))
-        self._cache.update(item for item in found.items() if len(item[0]) <= _CACHED_CHARS)
-        return [found[chunk] if ids is None else ids for chunk, ids in zip(chunks, packed)]
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Words with one leading space are tokenized many to a call, and told apart by the bytes of their tokens."""
-        words = [chunk for chunk in chunks if chunk[0] == " " and chunk[1:].isalnum()]
-        calls = ["".join(words[start : start + _CHUNKS_PER_CALL]) for start in range(0, len(words), _CHUNKS_PER_CALL)]
+            # Frequent words come early, so the later ones are worth least.
+            self._cache = dict(islice(self._cache.items(), _CACHED_CHUNKS * 3 // 4))
+        self._cache.update(item for item in zip(chunks, packed) if len(item[0]) <= _CACHED_CHARS)
+        return packed
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Many words go into one call, and are told apart by the bytes of their tokens.
+
+        A word without a leading space gets a line break before it, which is always a token of its own.
+        """
+        spaced = [word if word[0] == " " else f"\n{word}" for word in words]
+        calls = ["".join(spaced[start : start + _CHUNKS_PER_CALL]) for start in range(0, len(words), _CHUNKS_PER_CALL)]
         ids = np.concatenate([self._ids(text) for text in calls or [""]])
-        word_bounds = offsets([len(word.encode()) for word in words])
-        bounds = np.searchsorted(offsets(self._token_bytes[ids]), word_bounds) * ID_TYPE.itemsize
+        text, word_bounds = utf8_bytes(pa.array(spaced, pa.string()))
+        bounds = offsets(self._token_bytes[ids]).searchsorted(word_bounds) * ID_TYPE.itemsize
+        starts = bounds[:-1] + (text[word_bounds[:-1]] != ord(" ")) * ID_TYPE.itemsize
         content = ids.tobytes()
-        known = {word: content[start:end] for word, (start, end) in zip(words, pairwise(bounds.tolist()))}
-        return [known.get(chunk) or self._ids(chunk).tobytes() for chunk in chunks]
+        return [content[start:end] for start, end in zip(starts.tolist(), bounds[1:].tolist())]
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where the byte-level split pattern is sure to, and count the chunks of each.
 
     That is before the last white space ahead of other text, also after it unless it is a space, and between an
-    ASCII letter and a comma or full stop.
+    ASCII letter and punctuation.
     """
     content, bounds = utf8_bytes(texts)
-    left, right = content[:-1], content[1:]
+    classes = np.frombuffer(content.tobytes().translate(_BYTE_CLASSES), np.uint8)
+
+    def between(left: int, right: int) -> np.ndarray:
+        return (classes[:-1] & left > 0) & (classes[1:] & right > 0)
+
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[bounds] = True
-    ends_gap = is_space(left) & _BEGINS_INK[right] & ~is_cut[1:-1]
-    ends_word = (left >= ord("a")) & (left <= ord("z")) & ((right == ord(",")) | (right == ord(".")))
-    is_cut[:-2] |= ends_gap
-    is_cut[1:-1] |= (ends_gap & (left != ord(" "))) | ends_word
+    is_cut[:-2] |= between(_WHITE, _INK) & ~is_cut[1:-1]
+    is_cut[1:-1] |= between(_BREAK, _INK) | between(_LETTER, _MARK)
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     return chunks, np.diff(np.searchsorted(cuts, bounds))
