@@ -20,7 +20,7 @@ from hazeline.llm.arrays import as_lists, offsets, owners, ranges, row_sums
 from hazeline.llm.expressions import let, struct
 from hazeline.llm.hashing import hash_windows
 from hazeline.llm.tables import store
-from hazeline.llm.tasks import map_texts, ship_library, text_slices
+from hazeline.llm.tasks import map_texts, release_memory, ship_library, text_slices
 
 UNDETERMINED = "und"
 
@@ -228,6 +228,7 @@ def _logits(spark: SparkSession, model: LanguageClassifier, text: Column) -> Col
         for texts in batches:
             logits = [of_slice(batch) for batch in text_slices([pa.record_batch({"text": texts})])]
             yield as_lists(np.concatenate(logits or [[]]), np.full(len(texts), classes))
+        release_memory()
 
     return F.arrow_udf(of_partition, "array<double>")(text)
 

@@ -62,7 +62,18 @@ def map_texts(
     frame: DataFrame, step: Callable[[pa.RecordBatch], Sequence], schema: str, slice_bytes: int = _SLICE_BYTES
 ) -> DataFrame:
     """Run ``step`` on a few megabytes of the column ``text`` at a time. It returns the output columns."""
-    return map_partitions(frame, lambda batches: map(step, text_slices(batches, slice_bytes)), schema)
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        yield from map(step, text_slices(batches, slice_bytes))
+        release_memory()
+
+    return map_partitions(frame, of_partition, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would hold it while the JVM needs it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
