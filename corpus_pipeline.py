@@ -2,10 +2,16 @@
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last return the columns
 of their input. The operators in :mod:`hazeline.llm` say what they do with nulls, ties and repeated rows.
+
+A stage leaves the session set to small batches, because its result is computed after it returns. :func:`run` puts the
+settings back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +22,34 @@ from hazeline.llm.language_id import keep_identified, train_classifier
 from hazeline.llm.line_dedup import keep_novel_text
 from hazeline.llm.queries import packing_manifest
 from hazeline.scratch import Checkpoints, scratch_scope
+from hazeline.session import session_settings
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Spark's defaults suit narrow rows. With whole documents, each batch would take tens of megabytes in every task.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+}
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for key, value in _SMALL_BATCHES.items():
+            spark.conf.set(key, value)
+        return stage(spark, docs, sf_dir)
+
+    return configured
 
 
+@_in_small_batches
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the ``lang`` labels, and drop the texts that have no letter or no clear language."""
     return keep_identified(docs, train_classifier(docs))
 
 
+@_in_small_batches
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks of lines that an earlier document has, drop what is emptied, and renew ``n_chars``."""
     edited = keep_novel_text(docs)
@@ -31,16 +58,19 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return edited.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents whose five-word shingles are 80% alike."""
     return JaccardJoin(docs).first_of_each_group()
 
 
+@_in_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark."""
     return remove_contaminated(docs, tables.benchmark(spark, sf_dir))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of 2048 tokens."""
     return packing_manifest(docs)
@@ -59,6 +89,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs, results = tables.documents(spark, sf_dir), Checkpoints("corpus")
     for _, stage in STAGES:
-        with scratch_scope(), tables.freeing_shuffles(spark):
+        with scratch_scope(), tables.freeing_shuffles(spark), session_settings(spark, _SMALL_BATCHES):
             docs = results.save(stage(spark, docs, sf_dir))
     return docs
