@@ -18,7 +18,8 @@ from hazeline.llm.hashing import utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_CHUNKS = 2**20
+# The cache takes about 100 MB in each worker.
+_CACHED_CHUNKS = 650_000
 _CACHED_CHARS = 32
 _CHUNKS_PER_CALL = 256
 
