@@ -3,11 +3,13 @@
 A window reads ``<s>[SYS]rules[/SYS][INST]question[/INST][REPLY]answer</s>``. Any other role is written as
 ``[ROLE]name[/ROLE]text</s>``. Where a text holds a marker, a backslash goes after the marker's first character, and
 one more where it has some already; nothing else in a text is changed.
+
+Texts are shuffled once, by blocks of turns. Only conversations that span several blocks are shuffled again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.expressions import let, struct
@@ -20,6 +22,11 @@ _MARKERS_PER_TURN = 2
 # Turns are summed in blocks of this many turn numbers, so no task has to take a whole conversation.
 _TURNS_PER_BLOCK = 1024
 
+# What a turn adds to each of the prefix sums.
+_AMOUNTS = {"turns": "1", "tokens": "tokens", "chars": "length(piece)"}
+_IF_SYSTEM = struct(piece="if(role = 'system', piece, '')", tokens="if(role = 'system', tokens, 0)")
+_IN_BLOCK = "PARTITION BY block ORDER BY order, piece, tokens"
+
 
 def _escaped(text: str) -> str:
     return rf"regexp_replace({text}, r'[<\[]{_MARKER_REST}', r'$0\\')"
@@ -49,44 +56,27 @@ def format_windows(
         learn_end: Whether the mask also covers the end marker of a reply.
 
     Returns:
-        ``conv_id``, ``first_turn`` (the number of turns before the new ones), ``n_repeated`` (the turns in the window
-        before them), ``n_tokens``, ``over_budget``, ``text``, and ``loss_spans`` (code points, end exclusive).
+        ``conv_id``, ``total_turns`` (of the conversation), ``first_turn`` (the number of turns before the new ones),
+        ``n_repeated`` (the turns in the window before them), ``n_tokens``, ``over_budget``, ``text``, and
+        ``loss_spans`` (code points, end exclusive).
     """
     if budget < 1 or history < 0:
         raise ValueError("budget must be positive, and history not negative")
     tokens = F.expr(r"regexp_count(text, r'[\p{L}\p{N}]+|\S')") if tokens is None else tokens
-    turn = struct(
-        position="turns_before",
-        start="tokens_before - system.tokens",
-        stop="tokens_before - system.tokens + tokens",
-        first_char="chars_before",
-        is_target="role = 'assistant'",
-        piece="piece",
-    )
-    placed = _with_prefix_sums(_rendered(turns, tokens)).selectExpr(
-        "conv_id", "system", f"greatest({budget} - 1 - system.tokens, 1) AS room", f"{turn} AS turn"
-    )
-
-    # Cell 0 holds the turns that start within the room, and each later cell those of one more stride.
-    def cell(start: str) -> str:
-        return f"greatest(({start} - recall) DIV (room - recall), 0)"
-
-    cells = (
-        placed.withColumn("recall", F.expr(f"least({history}, room DIV 2)"))
-        .withColumn("cell", F.expr(f"explode(sequence({cell('turn.start')}, {cell('turn.start + recall')}))"))
-        .groupBy("conv_id", "cell", "room", "recall")
-        .agg(F.first("system").alias("system"), F.sort_array(F.collect_list("turn")).alias("turns"))
+    short, long = _split_by_length(_rendered(turns, tokens))
+    cells = _cells(_as_only_block(short), "block", budget, history).unionByName(
+        _cells(_with_earlier_blocks(long), "block.conv_id", budget, history)
     )
     # Only the last turn of a cell can reach beyond the room. It then gets a span of its own.
     windows = let(
         f"transform(filter(spans, span -> size(span) > 0), span -> {_window(budget, learn_end)})",
-        own=f"filter(turns, turn -> {cell('turn.start')} = cell)",
+        own=f"filter(turns, turn -> {_cell('turn.start')} = cell)",
         opening="greatest(get(own, 0).start, 0)",
         closing="try_element_at(own, -1)",
         spans="""if(closing.stop - opening > room AND closing.start > opening,
                     array(slice(own, 1, size(own) - 1), array(closing)), array(own))""",
     )
-    return cells.selectExpr("conv_id", f"inline({windows})")
+    return cells.selectExpr("conv_id", "total_turns", f"inline({windows})")
 
 
 def _rendered(turns: DataFrame, tokens: Column) -> DataFrame:
@@ -105,27 +95,75 @@ def _rendered(turns: DataFrame, tokens: Column) -> DataFrame:
     )
 
 
-def _with_prefix_sums(rendered: DataFrame) -> DataFrame:
-    """Add the turns, tokens and characters before each turn in its conversation, and that one's system turn."""
-    amounts = {"turns": F.lit(1), "tokens": F.col("tokens"), "chars": F.length("piece")}
+def _split_by_length(rendered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that lie in one block, and all others. Both come from the same shuffle."""
+    blocks = rendered.select("block").distinct()
+    counted = blocks.selectExpr("block", "count(*) OVER (PARTITION BY block.conv_id) AS blocks")
+    of_long = counted.where("blocks > 1").select("block").hint("shuffle_hash")
+    return rendered.join(of_long, "block", "left_anti"), rendered.join(of_long, "block", "left_semi")
 
-    def before(amount: Column, rows: Window) -> Column:
-        return F.sum(amount).over(rows.rowsBetween(Window.unboundedPreceding, 0)) - amount
 
-    if_system = struct(piece="if(role = 'system', piece, '')", tokens="if(role = 'system', tokens, 0)")
+def _sum_before(amount: str, rows: str) -> str:
+    return f"sum({amount}) OVER ({rows} ROWS UNBOUNDED PRECEDING) - {amount}"
+
+
+def _as_only_block(rendered: DataFrame) -> DataFrame:
+    """The columns of :func:`_with_earlier_blocks`, for blocks that are whole conversations."""
+    return rendered.selectExpr(
+        "*",
+        f"first({_IF_SYSTEM}) OVER ({_IN_BLOCK} ROWS UNBOUNDED PRECEDING) AS system",
+        f"count(*) OVER ({_IN_BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total_turns",
+        *(f"0L AS {name}_before_block" for name in _AMOUNTS),
+    )
+
+
+def _with_earlier_blocks(rendered: DataFrame) -> DataFrame:
+    """Add the turns, tokens and characters before each block, and its conversation's system turn and length."""
     totals = rendered.groupBy("block").agg(
-        F.expr(f"min(struct(order, {if_system} AS system)).system AS system"),
-        *(F.sum(amount).alias(name) for name, amount in amounts.items()),
+        F.expr(f"min(struct(order, {_IF_SYSTEM} AS system)).system AS system"),
+        *(F.expr(f"sum({amount}) AS {name}") for name, amount in _AMOUNTS.items()),
     )
-    over_blocks = Window.partitionBy("block.conv_id").orderBy(F.col("block.number").asc_nulls_last())
-    blocks = totals.select(
+    over_blocks = "PARTITION BY block.conv_id ORDER BY block.number NULLS LAST"
+    blocks = totals.selectExpr(
         "block",
-        F.first("system").over(over_blocks).alias("system"),
-        *(before(F.col(name), over_blocks).alias(f"{name}_before_block") for name in amounts),
+        f"first(system) OVER ({over_blocks}) AS system",
+        "sum(turns) OVER (PARTITION BY block.conv_id) AS total_turns",
+        *(f"{_sum_before(name, over_blocks)} AS {name}_before_block" for name in _AMOUNTS),
+    )
+    return rendered.join(blocks.hint("merge"), "block")
+
+
+def _cell(start: str) -> str:
+    """Cell 0 holds the turns that start within the room, and each later cell those of one more stride."""
+    return f"greatest(({start} - recall) DIV (room - recall), 0)"
+
+
+def _cells(rendered: DataFrame, conversation: str, budget: int, history: int) -> DataFrame:
+    """Place the turns by their prefix sums, and gather each cell's turns with those that it may repeat."""
+    sums = (
+        f"{name}_before_block + {_sum_before(amount, _IN_BLOCK)} AS {name}_before" for name, amount in _AMOUNTS.items()
+    )
+    turn = struct(
+        position="turns_before",
+        start="tokens_before - system.tokens",
+        stop="tokens_before - system.tokens + tokens",
+        first_char="chars_before",
+        is_target="role = 'assistant'",
+        piece="piece",
+    )
+    placed = rendered.selectExpr("*", *sums).selectExpr(
+        f"{conversation} AS conversation",
+        *("block.conv_id", "total_turns", "system"),
+        f"greatest({budget} - 1 - system.tokens, 1) AS room",
+        f"{turn} AS turn",
+    )
+    return (
+        placed.withColumn("recall", F.expr(f"least({history}, room DIV 2)"))
+        .withColumn("cell", F.expr(f"explode(sequence({_cell('turn.start')}, {_cell('turn.start + recall')}))"))
+        .groupBy("conversation", "conv_id", "total_turns", "cell", "room", "recall")
+        .agg(F.first("system").alias("system"), F.sort_array(F.collect_list("turn")).alias("turns"))
+        .drop("conversation")
     )
-    in_block = Window.partitionBy("block").orderBy("order", "piece", "tokens")
-    sums = {f"{name}_before": F.col(f"{name}_before_block") + before(one, in_block) for name, one in amounts.items()}
-    return rendered.join(blocks.hint("merge"), "block").withColumns(sums | {"conv_id": F.col("block.conv_id")})
 
 
 def _window(budget: int, learn_end: bool) -> str:
