@@ -6,21 +6,19 @@ import json
 import os
 import string
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hazeline.llm.arrays import offsets, ranges, row_sums
+from hazeline.llm.arrays import offsets, row_sums
 from hazeline.llm.hashing import utf8_bytes
+from hazeline.llm.token_cache import TokenCache
 
 ID_TYPE = np.dtype("<u4")
 
-# The cache takes about 100 MB in each worker.
-_CACHED_CHUNKS = 650_000
-_CACHED_CHARS = 32
 _CHUNKS_PER_CALL = 256
 
 # Classes of bytes, as bit flags. Ink is every byte with which no white space character begins in UTF-8.
@@ -60,7 +58,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._cache: dict[str, bytes] = {}
+        self._cache = TokenCache()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Null counts as empty."""
@@ -80,26 +78,22 @@ class Encoder:
     def _encode_in_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         chunks, chunks_per_text = _cut(texts)
         coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._cache.get, distinct), object, len(distinct))
-        is_missing = ~packed.astype(bool)
-        packed[is_missing] = self._learn(distinct[is_missing].tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        which = coded.indices.to_numpy()
-        counts = sizes.take(which)
-        ids = np.frombuffer(b"".join(packed), ID_TYPE).take(ranges(offsets(sizes).take(which), counts))
-        return ids, row_sums(counts, chunks_per_text)
-
-    def _learn(self, chunks: list[str]) -> list[bytes]:
+        packed = self._cache.get(coded.dictionary)
+        is_missing = packed.is_null()
+        packed = pc.replace_with_mask(packed, is_missing, self._learn(coded.dictionary.filter(is_missing)))
+        sizes = pc.binary_length(packed).to_numpy().astype(np.int64) // ID_TYPE.itemsize
+        counts = row_sums(sizes.take(coded.indices.to_numpy()), chunks_per_text)
+        _, _, content = packed.take(coded.indices).buffers()
+        return np.frombuffer(content, ID_TYPE, counts.sum()), counts
+
+    def _learn(self, missing: pa.Array) -> pa.Array:
         """Tokenize chunks that are not cached, and cache them."""
+        chunks = missing.to_numpy(zero_copy_only=False).tolist()
         words = [chunk for chunk in chunks if chunk.isprintable() and chunk != " " and " " not in chunk[1:]]
         known = dict(zip(words, self._encode_words(words)))
         packed = [known.get(chunk) or self._ids(chunk).tobytes() for chunk in chunks]
-        if len(self._cache) >= _CACHED_CHUNKS:
-            # Frequent words come early, so the later ones are worth least.
-            self._cache = dict(islice(self._cache.items(), _CACHED_CHUNKS * 3 // 4))
-        self._cache.update(item for item in zip(chunks, packed) if len(item[0]) <= _CACHED_CHARS)
-        return packed
+        self._cache.add(missing, packed)
+        return pa.array(packed, pa.binary())
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Many words go into one call, and are told apart by the bytes of their tokens.

@@ -18,7 +18,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hazeline.llm import tokens
+from hazeline.llm import token_cache, tokens
 from hazeline.llm.packing import assemble_sequences, cut_into_pieces, pack
 from hazeline.llm.packing_plan import Pattern, plan_patterns
 from hazeline.llm.queries import TOKENIZER_FILE, pack_documents
@@ -57,11 +57,23 @@ def test_the_encoder_gives_the_tokenizers_ids(name, texts):
     assert [ids.tolist() for ids in encoded] == [plain_ids(text, name) for text in texts]
 
 
-def test_a_full_cache_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHED_CHUNKS", 64)
+@pytest.mark.parametrize("collides", [False, True], ids=["own hashes", "one hash for all"])
+def test_a_full_cache_changes_no_ids(monkeypatch, collides):
+    encoder = tokenizers_for()[1]
+    monkeypatch.setattr(encoder, "_cache", token_cache.TokenCache(64))
+    if collides:
+        monkeypatch.setattr(token_cache, "_hash", lambda chunks: np.zeros(len(chunks), np.int64))
     for seed in range(5):
         text = prose(seed, 300)
-        assert tokenizers_for()[1].encode(pa.array([text]))[0].tolist() == plain_ids(text)
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
+def test_the_cache_skips_long_chunks_and_gives_up_its_latest_entries_first():
+    held, chunks = token_cache.TokenCache(4), ["a", "x" * 33, "é", "c", "d", "e"]
+    held.add(pa.array(chunks), [chunk.encode() for chunk in chunks])
+    assert held.get(pa.array(chunks)).to_pylist() == [b"a", None, "é".encode(), b"c", b"d", None]
+    held.add(pa.array(["e"]), [b"e"])
+    assert held.get(pa.array(chunks)).to_pylist() == [b"a", None, "é".encode(), b"c", None, b"e"]
 
 
 @settings(database=None, deadline=None)
