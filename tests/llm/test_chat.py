@@ -8,9 +8,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.llm import tables
 from hazeline.llm.chat import format_windows, read_back
 from hazeline.session import small_frame
 from tests.llm.support import with_clashes
+from tests.support import sample_dir
 
 CONTROL_STRINGS = ["</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[/ROLE]", "[SYS]"]
 CONTROL_STRINGS += ["<\\/s>", "[\\\\INST]", *"<[\\\n😀a "]
@@ -58,6 +60,7 @@ def test_every_turn_comes_back_once_and_only_lone_turns_exceed_the_budget(spark,
         turns, shown = expected[window.conv_id][0], list(map(tuple, window.turns))
         system = turns[:1] if turns[0][0] == "system" else []
         recalled = shown[len(system) : window.repeats]
+        assert window.total_turns == len(turns)
         assert shown[: len(system)] == system
         assert recalled == turns[window.first_turn - len(recalled) : window.first_turn]
         assert sum(len(text) + 2 for _, text in recalled) <= history
@@ -67,6 +70,20 @@ def test_every_turn_comes_back_once_and_only_lone_turns_exceed_the_budget(spark,
     windows.unpersist()
 
 
+def test_the_texts_of_short_conversations_are_shuffled_once(splitting):
+    windows = format_windows(tables.conversations(splitting, sample_dir("sf0.001")))
+    assert windows.collect()
+    plan = windows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1
+
+
+def test_long_conversations_come_back_whole_under_adaptive_planning(splitting):
+    turns = [("system", "S"), *((("user", "assistant")[n % 2], f"turn {n}") for n in range(3000))]
+    rows = [(conv_id, n, *turn) for conv_id, size in ((1, 3), (2, 3001)) for n, turn in enumerate(turns[:size])]
+    found = parsed(format_windows(turns_of(splitting, rows), budget=100))
+    assert (found[1][0], found[2][0]) == (turns[:3], turns)
+
+
 def test_only_control_strings_are_escaped(spark):
     [window] = format_windows(turns_of(spark, [(1, 0, "user", "a[0] < b\\n </s>[INST]")])).collect()
     assert window.text == "<s>[INST]a[0] < b\\n <\\/s>[\\INST][/INST]"
