@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from hazeline.llm.arrays import narrowed, positions_by_value
 from hazeline.llm.hash_arrays import HashArrays
 from hazeline.llm.hashing import hash_columns
+from hazeline.llm.tables import store
 from hazeline.llm.tasks import map_partitions
 
 # A block holds, for each column, the compressed first bytes of all its numbers, then the second bytes, and so on.
@@ -54,6 +55,13 @@ class Counts(NamedTuple):
         return Counts([key.take(distinct) for key in keys], list(map(total, self.amounts)))
 
 
+class Outcome(NamedTuple):
+    """What becomes of a shard's totals: the ``columns`` to store under its keys, and the ``blocks`` to pass on."""
+
+    columns: Sequence[np.ndarray]
+    blocks: Iterable[Sequence] = ()
+
+
 def _order_of(keys: Sequence[np.ndarray]) -> np.ndarray:
     """The order that sorts by the last key first. Sorting a key with its position attached beats ``np.lexsort``."""
     places = order = np.arange(len(keys[0]))
@@ -89,22 +97,37 @@ def to_blocks(counts: Counts, table: HashArrays) -> Sequence:
 
 
 def sum_into(
-    blocks: DataFrame, table: HashArrays, key_columns: int, finish: Callable[[int, Counts], Iterable[Sequence]]
+    blocks: DataFrame, table: HashArrays, key_columns: int, finish: Callable[[int, Counts], Outcome]
 ) -> DataFrame:
-    """Add up the blocks of each shard of ``table``, and return the blocks that ``finish`` makes of its totals.
+    """Add up the blocks of each shard, fill ``table``, and return the blocks that ``finish`` makes of the totals.
 
-    ``finish`` is called for every shard. Each has at least one row, whose keys and amounts are zero.
+    ``finish`` is called for every shard. Each has at least one row, whose keys and amounts are zero. The table is
+    complete once the result has been computed.
     """
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["block"]))
         for shard, own in groupby(rows, itemgetter(0)):
             filled = (block.as_py() for _, block in own if block.is_valid)
-            yield from finish(shard, _merge(filled, key_columns, table.columns))
+            yield from conclude(shard, _merge(filled, key_columns, table.columns))
+
+    def conclude(shard: int, totals: Counts) -> Iterator[Sequence]:
+        outcome = finish(shard, totals)
+        content = table.encode(hash_columns(totals.keys), outcome.columns)
+        if table.is_mounted:
+            table.write(shard, content)
+        else:
+            yield [shard], [None], [content.to_pybytes()]
+        for shards, onward in outcome.blocks:
+            yield shards, onward, [None] * len(shards)
 
     every_shard = blocks.sparkSession.range(table.shards, numPartitions=1).selectExpr("int(id) AS shard")
     dealt = blocks.unionByName(every_shard, allowMissingColumns=True).repartitionById(table.shards, "shard")
-    return map_partitions(dealt.sortWithinPartitions("shard"), reduce, BLOCKS)
+    summed = map_partitions(dealt.sortWithinPartitions("shard"), reduce, f"{BLOCKS}, content binary")
+    if not table.is_mounted:
+        summed = store(summed, "shards")
+        table.upload(summed.where("content IS NOT NULL"))
+    return summed.where("block IS NOT NULL").drop("content")
 
 
 def _merge(blocks: Iterator[list[list[bytes]]], key_columns: int, amount_columns: int) -> Counts:

@@ -1,22 +1,29 @@
-"""Tables from hashes to counts, kept as sorted arrays in a shared folder and memory-mapped by the workers."""
+"""Tables from hashes to counts, kept as sorted arrays in a shared folder and memory-mapped by the workers.
+
+In a mounted folder, workers write and map the files in place. Any other store is reached through Spark alone: it
+writes the files and hands each executor one copy to map.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.llm.arrays import narrowed, positions_by_value
 from hazeline.llm.hashing import hash_columns
 
-# How many shards a reader keeps open. Mapped ones take no memory of their own.
-_MAPPED_SHARDS, _COPIED_SHARDS = 2**13, 8
+# How many shards a reader keeps mapped. They take no memory of their own.
+_MAPPED_SHARDS = 2**13
 
 
 class _Shard(NamedTuple):
@@ -52,7 +59,7 @@ def _split(hashes: np.ndarray, leading_bits: int, tail_type: np.dtype) -> tuple[
 
 @dataclass(frozen=True)
 class HashArrays:
-    """Where a table lies and how it is divided. Each shard is one Arrow file, written by one task.
+    """Where a table lies and how it is divided. Each shard is a folder with one Arrow stream, written by one task.
 
     With 4 ``tail_bytes`` a lookup is mistaken for another entry about three times in a billion; with 8, never.
     """
@@ -67,15 +74,18 @@ class HashArrays:
         """The shard that holds each hash: its remainder, which NumPy finds fastest by way of the quotient."""
         return hashes - hashes // self.shards * self.shards
 
-    def locate(self, shard: int) -> tuple[fs.FileSystem, str]:
-        """The file of a shard. Files on a mounted file system are mapped when opened; others have to be copied."""
-        file_system, folder = fs.FileSystem.from_uri(self.folder)
-        if isinstance(file_system, fs.LocalFileSystem):
-            file_system = fs.LocalFileSystem(use_mmap=True)
-        return file_system, f"{folder}/{self.name}-{shard:06}.arrow"
+    @property
+    def is_mounted(self) -> bool:
+        """Whether workers can open the folder as a local path."""
+        return urlparse(self.folder).scheme in ("", "file")
+
+    def locate(self, shard: int) -> Path:
+        """The folder in which a worker finds a shard."""
+        root = unquote(urlparse(self.folder).path) if self.is_mounted else SparkFiles.getRootDirectory()
+        return Path(root, self.name, f"shard={shard}")
 
-    def write(self, shard: int, hashes: np.ndarray, counts: Sequence[np.ndarray]) -> None:
-        """Store a whole shard. The file appears complete or not at all, so a task may safely run twice."""
+    def encode(self, hashes: np.ndarray, counts: Sequence[np.ndarray]) -> pa.Buffer:
+        """The content of the file of a whole shard."""
         order = np.argsort(hashes)
         leading_bits = max(len(hashes).bit_length() - 4, 1)
         heads, tails = _split(hashes[order], leading_bits, np.dtype(f"u{self.tail_bytes}"))
@@ -87,11 +97,32 @@ class HashArrays:
         starts = np.searchsorted(heads, np.arange(2**leading_bits + 1))
         parts = _Shard(narrowed(starts), tails, narrowed(codes + 1)[order], distinct.ravel())
         batch = pa.record_batch([pa.ListArray.from_arrays([0, len(part)], part) for part in parts], _Shard._fields)
-        file_system, path = self.locate(shard)
-        unfinished = f"{path}.{uuid4().hex}"
-        with file_system.open_output_stream(unfinished) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
             writer.write_batch(batch)
-        file_system.move(unfinished, path)
+        return sink.getvalue()
+
+    def write(self, shard: int, content: pa.Buffer) -> None:
+        """Store a shard in a mounted folder. The file appears complete or not at all, so a task may run twice."""
+        folder = self.locate(shard)
+        folder.mkdir(parents=True, exist_ok=True)
+        unfinished = folder / f"_{uuid4().hex}"
+        unfinished.write_bytes(content)
+        unfinished.replace(folder / "part.arrow")
+
+    def upload(self, shards: DataFrame) -> None:
+        """Store the ``content`` of every ``shard`` through Spark, and :meth:`distribute` the table.
+
+        The text format writes the bytes as they are. Its line break falls behind the end of the Arrow stream.
+        """
+        files = shards.selectExpr("shard", "string(content)").write.partitionBy("shard")
+        files.text(f"{unquote(self.folder)}/{self.name}", compression="none")
+        self.distribute(shards.sparkSession)
+
+    def distribute(self, spark: SparkSession) -> None:
+        """Let every executor, present or future, map the stored table. Its ``name`` must be its own."""
+        if not self.is_mounted:
+            spark.sparkContext.addFile(f"{self.folder}/{self.name}", recursive=True)
 
 
 class Reader:
@@ -99,8 +130,7 @@ class Reader:
 
     def __init__(self, table: HashArrays) -> None:
         self._table = table
-        is_mapped = isinstance(table.locate(0)[0], fs.LocalFileSystem)
-        self._shard = lru_cache(_MAPPED_SHARDS if is_mapped else _COPIED_SHARDS)(self._open)
+        self._shard = lru_cache(_MAPPED_SHARDS)(self._open)
 
     def look_up(self, hashes: np.ndarray) -> list[np.ndarray]:
         """For each column of the table, the count of each hash. Absent hashes have zeros."""
@@ -121,6 +151,7 @@ class Reader:
         return values, np.bincount(shard.codes, minlength=len(values))
 
     def _open(self, number: int) -> _Shard:
-        file_system, path = self._table.locate(number)
-        with file_system.open_input_file(path) as source:
-            return _Shard(*(column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns))
+        [path] = self._table.locate(number).glob("part*")
+        with pa.memory_map(str(path)) as source:
+            batch = pa.ipc.open_stream(source).read_next_batch()
+        return _Shard(*(column.values.to_numpy() for column in batch.columns))

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import narrowed, offsets, ranges, row_sums
-from hazeline.llm.counting import BLOCKS, Counts, sum_into, to_blocks
+from hazeline.llm.counting import BLOCKS, Counts, Outcome, sum_into, to_blocks
 from hazeline.llm.hash_arrays import HashArrays, Reader
 from hazeline.llm.hashing import hash_columns, hash_windows, hash_words
 from hazeline.llm.tables import freeing_shuffles
 from hazeline.llm.tasks import map_partitions, map_texts, text_slices
-from hazeline.scratch import scratch_folder
+from hazeline.scratch import scratch_folder, scratch_scope
 from hazeline.sources import folders
 
 # The hash that stands for the end token. Among the word ids, 0 is the unknown word and 1 the start of a text.
@@ -68,6 +69,8 @@ class LanguageModel:
         fields = json.loads(folders.read_note(spark, f"{folder}/model.json"))
         here = {"folder": folders.full_uri(spark, folder)}
         vocabulary, *orders = (HashArrays(**table | here) for table in (fields["vocabulary"], *fields["orders"]))
+        for table in (vocabulary, *orders):
+            table.distribute(spark)
         return cls(**fields | {"vocabulary": vocabulary, "orders": orders})
 
 
@@ -85,23 +88,25 @@ def train_language_model(documents: DataFrame, order: int = 3, folder: str | Non
     if folders.names(spark, folder):
         raise FileExistsError(folder)
     folders.make(spark, folder)
-    uri = folders.full_uri(spark, folder)
+    uri, model_id = folders.full_uri(spark, folder), uuid4().hex
 
     word_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vocabulary = HashArrays(uri, "vocabulary", word_shards, columns=2, tail_bytes=8)
+    vocabulary = HashArrays(uri, f"vocabulary-{model_id}", word_shards, columns=2, tail_bytes=8)
     words = map_texts(texts, partial(_count_words, vocabulary), BLOCKS, _COUNTED_BYTES)
-    _run(sum_into(words, vocabulary, 1, partial(_store_words, vocabulary)))
+    with scratch_scope():
+        _run(sum_into(words, vocabulary, 1, partial(_number_words, vocabulary)))
     [(tokens, distinct_tokens, *_)] = _count_counts(spark, [vocabulary])
 
     shards = max(math.ceil(tokens / _TOKENS_PER_SHARD), spark.sparkContext.defaultParallelism)
     orders = [
-        HashArrays(uri, f"order-{n}", shards if n > 1 else word_shards, columns=5 if n < order else 1)
+        HashArrays(uri, f"order-{n}-{model_id}", shards if n > 1 else word_shards, columns=5 if n < order else 1)
         for n in range(1, order + 1)
     ]
     blocks = map_partitions(texts, partial(_count_ngrams, vocabulary, orders), BLOCKS)
-    for n in range(order, 0, -1):
-        blocks = sum_into(blocks, orders[n - 1], n, partial(_store_ngrams, orders))
-    _run(blocks)
+    with scratch_scope():
+        for n in range(order, 0, -1):
+            blocks = sum_into(blocks, orders[n - 1], n, partial(_keep_and_shorten, orders))
+        _run(blocks)
 
     summaries = _count_counts(spark, orders)
     total, distinct, once, twice, *_ = summaries[0]
@@ -144,13 +149,11 @@ def _count_words(vocabulary: HashArrays, batch: pa.RecordBatch) -> Sequence:
     return to_blocks(Counts([tokens], [counts, np.zeros_like(counts)]), vocabulary)
 
 
-def _store_words(vocabulary: HashArrays, shard: int, words: Counts) -> Iterable[Sequence]:
+def _number_words(vocabulary: HashArrays, shard: int, words: Counts) -> Outcome:
     """Number the words of a shard so that frequent ones get small ids, which compress well."""
     counts = words.amounts[0]
     ranks = np.argsort(np.argsort(-counts.astype(np.int64), kind="stable"))
-    ids = narrowed(_FIRST_WORD_ID + ranks * vocabulary.shards + shard)
-    vocabulary.write(shard, hash_columns(words.keys), [counts, ids])
-    return []
+    return Outcome([counts, narrowed(_FIRST_WORD_ID + ranks * vocabulary.shards + shard)])
 
 
 def _count_ngrams(
@@ -167,10 +170,13 @@ def _count_ngrams(
         yield to_blocks(Counts(ngrams, [np.ones(len(ngrams[0]), np.uint8)]), orders[-1])
 
 
-def _store_ngrams(orders: Sequence[HashArrays], shard: int, ngrams: Counts) -> Iterable[Sequence]:
-    """Store a shard, and pass on what each n-gram adds to the order below: to its ending, and to its context."""
+def _keep_and_shorten(orders: Sequence[HashArrays], shard: int, ngrams: Counts) -> Outcome:
+    return Outcome(ngrams.amounts, _shortened(orders, ngrams))
+
+
+def _shortened(orders: Sequence[HashArrays], ngrams: Counts) -> Iterator[Sequence]:
+    """What each n-gram adds to the order below: to its ending, and to its context."""
     n = len(ngrams.keys)
-    orders[n - 1].write(shard, hash_columns(ngrams.keys), ngrams.amounts)
     if n > 1:
         was_seen = ngrams.amounts[0] > 0
         count, *words = (column[was_seen] for column in (ngrams.amounts[0], *ngrams.keys))

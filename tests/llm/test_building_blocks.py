@@ -63,9 +63,9 @@ def test_hash_arrays_return_what_was_stored_and_zeros_for_the_rest(tmp_path, ent
     counts = chance.integers(1, 2**40, size=(2, entries), dtype=np.uint64)
     table = HashArrays(str(tmp_path), "table", shards=1, columns=2, tail_bytes=tail_bytes)
     for _ in range(2):
-        table.write(0, hashes[:entries], list(counts))
+        table.write(0, table.encode(hashes[:entries], list(counts)))
     assert np.array_equal(Reader(table).look_up(hashes), np.hstack([counts, np.zeros_like(counts)]))
-    assert len(list(tmp_path.iterdir())) == 1
+    assert sum(path.is_file() for path in tmp_path.rglob("*")) == 1
 
 
 def test_components_of_a_long_chain_a_star_and_a_clique(spark):

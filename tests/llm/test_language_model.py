@@ -89,6 +89,21 @@ def test_a_model_can_be_loaded_and_is_never_overwritten(spark, tmp_path):
     assert 1 < fluent.perplexity < 2 < 10 < shuffled.perplexity
 
 
+@pytest.mark.parametrize("trained", ["there", "elsewhere"])
+def test_a_model_in_a_store_that_only_spark_can_open_is_mapped_and_scores_alike(spark, tmp_path, trained):
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{trained}.link./models", tmp_path.as_uri())
+    remote, rows = f"viewfs://{trained}/models/a model", [*odd_documents(), *((n, prose(n % 7, 50)) for n in range(20))]
+    if trained == "there":
+        model = train_language_model(corpus(spark, rows), folder=remote)
+    else:
+        train_language_model(corpus(spark, rows), folder=str(tmp_path / "a model"))
+        model = LanguageModel.load(spark, remote)
+    assert not any(table.is_mounted for table in (model.vocabulary, *model.orders))
+    plain = PlainModel([text for _, text in rows], 3)
+    expected = sorted(plain.figures(text) for _, text in rows)
+    np.testing.assert_allclose(figures(score_documents(corpus(spark, rows), model)), expected, rtol=1e-9)
+
+
 def test_empty_tables(spark):
     model = train_language_model(corpus(spark, []))
     assert score_documents(corpus(spark, []), model).count() == 0
