@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.graph.network import Network, Routes
-from hazeline.scratch import Checkpoints
-
-# A step uses its state twice, so the plan doubles with each one until the state is stored.
-_STEPS_PER_CHECK = 3
+from hazeline.graph.network import Network
+from hazeline.operators.joins import SaltedRows
+from hazeline.scratch import scratch_folder
+from hazeline.sizes import fits_broadcast
 
 
 def nearest_sources(network: Network, sources: DataFrame) -> DataFrame:
@@ -19,15 +18,10 @@ def nearest_sources(network: Network, sources: DataFrame) -> DataFrame:
 
     Ties go to the lowest id. Both columns are null for a station that no source reaches.
     """
-    routes = Routes(network.links.drop("edges").where("length IS NOT NULL"), network.stations)
-    # On a tie the station's own entry sorts first, so only real improvements are passed on.
-    offer = F.expr("struct(distance_m + coalesce(length, 0D) AS distance_m, source_id, NOT is_own AS is_news)")
-
-    def take_shortest(heard: GroupedData) -> DataFrame:
-        return heard.agg(F.min(offer).alias("best")).select("station_id", "best.*")
-
-    start = sources.selectExpr("station_id", "0D AS distance_m", "station_id AS source_id")
-    return _search(network, routes, start, take_shortest)
+    links = network.links.drop("edges").where("length IS NOT NULL")
+    start = sources.selectExpr("station_id", "struct(0D AS distance_m, station_id AS source_id) AS offer")
+    shortest = F.expr("min(struct(offer.distance_m + length AS distance_m, offer.source_id AS source_id))")
+    return _search(network, links, start, shortest)
 
 
 def fill_from_neighbours(network: Network, known: DataFrame) -> DataFrame:
@@ -35,27 +29,33 @@ def fill_from_neighbours(network: Network, known: DataFrame) -> DataFrame:
 
     A station takes the mean of its neighbours that are one hop nearer. Both columns are null if none is reached.
     """
-    routes = Routes(network.neighbours, network.stations)
-    update = [
-        F.expr("min(if(is_own, hops, hops + 1)) AS hops"),
-        F.expr("coalesce(max(if(is_own, value, NULL)), avg(value)) AS value"),
-        F.expr("NOT max(is_own) AS is_news"),
-    ]
-    start = known.selectExpr("station_id", "0 AS hops", "value")
-    return _search(network, routes, start, lambda heard: heard.agg(*update))
-
-
-def _search(
-    network: Network, routes: Routes, start: DataFrame, update: Callable[[GroupedData], DataFrame]
-) -> DataFrame:
-    """Repeat ``update`` until no station has news. Only that frontier is joined with the links."""
-    checkpoints = Checkpoints("search")
-    state = start.withColumn("is_news", F.lit(True))
-    while True:
-        for _ in range(_STEPS_PER_CHECK):
-            settled = state.where("NOT is_news").withColumn("is_own", F.lit(True))
-            heard = routes.deliver(state.where("is_news")).unionByName(settled, allowMissingColumns=True)
-            state = update(heard.groupBy("station_id"))
-        state = checkpoints.save(state)
-        if state.where("is_news").isEmpty():
-            return network.stations.join(state.drop("is_news"), "station_id", "left")
+    start = known.selectExpr("station_id", "struct(0 AS hops, double(value) AS value) AS offer")
+    mean = F.expr("struct(min(offer.hops) + 1 AS hops, avg(offer.value) AS value)")
+    return _search(network, network.neighbours, start, mean)
+
+
+def _search(network: Network, links: DataFrame, start: DataFrame, next_offer: Column) -> DataFrame:
+    """The fields of the lowest ``offer`` that reaches each station.
+
+    The frontier is the stations whose newest offer is their lowest so far. It is passed along ``links``, and the
+    aggregate ``next_offer`` makes one offer of all that a station hears. Each hop stores only its own offers. While
+    those are few enough to broadcast, the links and the earlier offers are scanned but never shuffled.
+    """
+    spark, salted = start.sparkSession, SaltedRows(links, ["sender"])
+    folder = scratch_folder(spark, "offers").path
+    read = spark.read.schema(start.schema).option("recursiveFileLookup", True).parquet
+    offers = start
+    for hop in count():
+        earlier = read(folder).selectExpr("station_id AS holder", "offer AS held")
+        offers.write.parquet(f"{folder}/{hop}")
+        newest = read(f"{folder}/{hop}").withColumnRenamed("station_id", "sender")
+        if newest.isEmpty():
+            break
+        is_narrow = fits_broadcast(newest)
+        strategy = "broadcast" if is_narrow else "merge"
+        beaten = earlier.join(newest.hint(strategy), F.expr("holder = sender AND held <= offer"), "left_semi")
+        frontier = newest.join(beaten.selectExpr("holder AS sender").distinct().hint(strategy), "sender", "left_anti")
+        heard = links.join(F.broadcast(frontier), "sender") if is_narrow else salted.join(frontier)
+        offers = heard.groupBy(F.col("receiver").alias("station_id")).agg(next_offer.alias("offer"))
+    lowest = read(folder).groupBy("station_id").agg(F.min("offer").alias("offer"))
+    return network.stations.join(lowest.select("station_id", "offer.*"), "station_id", "left")

@@ -126,6 +126,16 @@ def test_a_search_follows_a_long_line_and_breaks_ties_by_id(spark):
     assert tuples(found) == [*along, ("X", 0, "X"), ("Y", 0, "Y")]
 
 
+@pytest.mark.parametrize("as_on_large_data", [False, True])
+def test_a_shorter_path_of_more_hops_corrects_the_stations_beyond_it(new_session, as_on_large_data):
+    session = new_session(as_on_large_data)
+    lengths = {"ad": 9.0, "ab": 1.0, "bc": 1.0, "cd": 1.0, "de": 0.0, "ed": 0.0, "ee": 0.0}
+    edges = small_frame(session, [(*ends, length, None) for ends, length in lengths.items()], schemas.EDGES)
+    register = small_frame(session, list(zip("abcdef")), "station_id string")
+    found = nearest_sources(Network(register, edges), register.where("station_id = 'a'"))
+    assert by_station(found, "distance_m") == {"a": 0, "b": 1, "c": 2, "d": 3, "e": 3, "f": None}
+
+
 def test_distance_to_hotspot(splitting, odd_dir, edges, neighbours):
     recent = "SELECT station_id FROM scored WHERE is_anomaly = 1 AND ts > (SELECT max(ts) FROM clean) - INTERVAL 1 DAY"
     best = {station: (0.0, station) for (station,) in select(recent, odd_dir) if station in neighbours}

@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pytest
 
+from hazeline.graph.network import Network
+from hazeline.graph.paths import nearest_sources
 from hazeline.operators.joins import lookup
 from hazeline.plans import anomalies, forecasts, ingest, network, quality, summaries
 from hazeline.scratch import materialize
@@ -113,3 +115,12 @@ def test_the_readings_are_shuffled_once_over_the_whole_call(splitting, query, mo
     folder = sample_dir("sf0.01")
     shuffled = shuffled_rows(splitting, lambda: query(splitting, folder).write.format("noop").mode("append").save())
     assert 0.9 < shuffled / tables.measurements(splitting, folder).count() < most
+
+
+def test_a_search_does_not_shuffle_settled_stations_at_every_hop(new_session):
+    session, stations, hops = new_session(as_on_large_data=False), 5000, 12
+    register = session.range(stations).selectExpr("string(id) AS station_id")
+    line = session.range(hops).selectExpr("string(id + 1) src_station_id", "string(id) dst_station_id", "1D distance_m")
+    graph, sources, found = Network(register, line), register.where(f"int(station_id) >= {hops}"), []
+    assert shuffled_rows(session, lambda: found.extend(nearest_sources(graph, sources).collect())) < 2.1 * stations
+    assert max(row.distance_m for row in found) == hops
