@@ -138,7 +138,7 @@ FROM judged WHERE is_late"""
 
 def stream_late_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The lines that come too late for the live monitor, as kept in the side folder ``late``."""
-    with _feed_replay(spark, data_dir, out_dir) as (job, feed):
+    with _feed_replay(tables.feed_lines(spark, data_dir), out_dir) as (job, feed):
         gate = Gate(job, feed)
     return gate.late.read().select("line_seq", "drop_no", "station_id", "ts", "behind_seconds")
 
@@ -155,7 +155,7 @@ QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY ts DESC, drop_no, li
 
 def stream_latest_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The table of each station's newest reading, as kept current from the feed."""
-    with _feed_replay(spark, data_dir, out_dir) as (job, feed):
+    with _feed_replay(tables.feed_lines(spark, data_dir), out_dir) as (job, feed):
         table = live.start_latest_state(job, feed.lines)
     return table.read()
 
@@ -182,7 +182,7 @@ FROM usable LEFT JOIN profiles USING (station_id)"""
 def stream_history_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each live reading scored at once against its station's stored history."""
     profiles = materialize(station_profiles(station_series(spark, data_dir)), "profiles")
-    with _feed_replay(spark, data_dir, out_dir) as (job, feed):
+    with _feed_replay(tables.feed_lines(spark, data_dir), out_dir) as (job, feed):
         scores = live.start_instant_scores(job, feed.lines, profiles)
     return scores.read()
 
@@ -199,7 +199,7 @@ WHERE window_start + INTERVAL 1 HOUR <= {_FEED_WATERMARK} GROUP BY 1, 2"""
 
 def stream_zone_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A live dust trend per zone: the last hour's figures for every quarter of an hour."""
-    with _feed_replay(spark, data_dir, out_dir) as (job, feed):
+    with _feed_replay(tables.feed_lines(spark, data_dir), out_dir) as (job, feed):
         trend = windows.zone_trend(Gate(job, feed).on_time.read_stream(), "arrival", tables.stations(spark, data_dir))
         read = job.append_parquet("zone_trend", trend)
     return read()
@@ -216,7 +216,7 @@ GROUP BY station_id, spell HAVING max(ts) + INTERVAL 30 MINUTE <= {_FEED_WATERMA
 
 def stream_silent_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """An alert for each time that a live station stops reporting for more than half an hour."""
-    with _feed_replay(spark, data_dir, out_dir) as (job, feed):
+    with _feed_replay(tables.feed_lines(spark, data_dir), out_dir) as (job, feed):
         read = job.append_parquet("silences", windows.silences(Gate(job, feed).on_time.read_stream()))
     return read()
 
@@ -233,7 +233,7 @@ SELECT scope AS window_start, station_id, pi_before, pi_after FROM diffused"""
 
 def stream_hourly_propagation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each finished hour's live index, spread over the network as the stream advances."""
-    with _feed_replay(spark, data_dir, out_dir) as (job, feed):
+    with _feed_replay(tables.feed_lines(spark, data_dir), out_dir) as (job, feed):
         spread = live.start_propagation(job, feed, network(spark, data_dir))
     return spread.read()
 
@@ -248,16 +248,19 @@ def stream_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """A forest trained on the history, saved, and applied to each settled reading of the feed."""
     out_dir = output_folder(spark, out_dir)
     profiles, model_dir = _learn_from_history(spark, data_dir, out_dir)
-    with _feed_replay(spark, data_dir, out_dir) as (job, feed):
+    with _feed_replay(tables.feed_lines(spark, data_dir), out_dir) as (job, feed):
         forecasts = start_forecasts(job, feed, profiles, model_dir)
     return forecasts.read()
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The hourly checks of a live forecast that retrains and switches its model when the error drifts."""
+    """The hourly checks of a live forecast that retrains and switches its model when the error drifts.
+
+    Drift takes time to appear, so the replay goes on through the later deliveries where the folder has them.
+    """
     out_dir = output_folder(spark, out_dir)
     profiles, model_dir = _learn_from_history(spark, data_dir, out_dir)
-    with _feed_replay(spark, data_dir, out_dir) as (job, feed):
+    with _feed_replay(tables.continued_feed_lines(spark, data_dir), out_dir) as (job, feed):
         refreshing = RefreshingForecasts(job, feed, profiles, model_dir, random_forest())
     return refreshing.checks.read()
 
@@ -267,9 +270,8 @@ def _job_for(table: DataFrame, out_dir: str | None) -> StreamJob:
 
 
 @contextmanager
-def _feed_replay(spark: SparkSession, data_dir: str, out_dir: str | None) -> Iterator[tuple[StreamJob, Feed]]:
-    """Give a job and the feed; the queries that the block starts then receive all deliveries."""
-    archive = tables.feed_lines(spark, data_dir)
+def _feed_replay(archive: DataFrame, out_dir: str | None) -> Iterator[tuple[StreamJob, Feed]]:
+    """Give a job and the feed; the queries that the block starts then receive all deliveries of ``archive``."""
     with _job_for(archive, out_dir) as job:
         replay = Replay(archive, job.out_dir)
         yield job, replay.feed()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hazeline.functions.timestamps import parse_timestamp
-from hazeline.sources import schemas
+from hazeline.sources import folders, schemas
 
 # By default a file stream skips, without a word, files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "3650000d"
@@ -59,6 +59,14 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "feed_lines", schemas.FEED_LINES)
 
 
+def continued_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`feed_lines` and, if the folder has ``later_feed_lines``, the deliveries that follow them."""
+    lines = feed_lines(spark, data_dir)
+    if not folders.exists(spark, f"{data_dir}/later_feed_lines.parquet"):
+        return lines
+    return lines.union(_read(spark, data_dir, "later_feed_lines", schemas.FEED_LINES))
+
+
 def json_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages in which stations send corrections and missed readings."""
     return _read(spark, data_dir, "json_uploads", schemas.JSON_UPLOADS)

@@ -293,3 +293,13 @@ def test_the_refresh_query_retrains_when_the_level_shifts(spark, tmp_path):
     folder = write_tables(tmp_path, measurements=series("A", [10 + hour % 3 for hour in range(60)]), feed_lines=lines)
     checks = tuples(streams.stream_model_refresh(spark, folder), "window_start", "drifted", "next_version")
     assert checks == [(at(60), True, 1), (at(61), False, 1)]
+
+
+def test_the_refresh_query_meets_a_shift_that_comes_with_the_later_deliveries(spark, tmp_path):
+    live = [csv_line(reading("A", at(60, minute), (10, 100)[minute >= 60] + minute % 3)) for minute in range(241)]
+    lines = [{"line_seq": n, "drop_no": int(n >= 60), "raw_line": line} for n, line in enumerate(live)]
+    history = series("A", [10 + hour % 3 for hour in range(60)])
+    folder = write_tables(tmp_path, measurements=history, feed_lines=lines[:60])
+    frame(spark, lines[60:], schemas.FEED_LINES).write.parquet(f"{folder}/later_feed_lines.parquet")
+    checks = tuples(streams.stream_model_refresh(spark, folder), "window_start", "drifted", "next_version")
+    assert checks == [(at(60), False, 0), (at(61), True, 1)]
