@@ -1,8 +1,8 @@
 """Deleting blocks of lines that an earlier document already has, by pairwise alignment.
 
-Documents that share a rare line are paired, each pair is aligned by patience diff, and the common blocks are deleted
-from the later document. A line pairs each of its holders with the earliest one only, so pairs grow with the number
-of repeated lines and never with its square. Of the texts, only those that are edited are shuffled.
+Documents that share a line are paired, each pair is aligned by patience diff, and the common blocks are deleted from
+the later document. However frequent a line is, it pairs each of its holders with the earliest one only, so pairs grow
+with the number of repeated lines and never with its square. Of the texts, only those that are edited are shuffled.
 """
 
 from __future__ import annotations
@@ -40,14 +40,11 @@ class OverlapRule:
     Attributes:
         min_block_chars: Shorter common blocks are taken for chance and stay. Lines that are shorter are hashed
             together with those that follow, up to this length.
-        max_occurrences: A line is rare if the corpus has it at most this often. More frequent ones, such as licence
-            notices, pair no documents, and go only as part of an aligned block.
-        min_passage_chars: A run of lines this long, or a whole text, is no chance however often it occurs. So groups
-            of copies and widespread passages are handled at any size.
+        min_passage_chars: A run of lines this long, or a whole text, also pairs with its own earliest holder. So a
+            copy is aligned with its original, even if still earlier documents have parts of it.
     """
 
     min_block_chars: int = 50
-    max_occurrences: int = 10
     min_passage_chars: int = 200
 
 
@@ -58,9 +55,9 @@ def find_repeated_blocks(documents: DataFrame, rule: OverlapRule = OverlapRule()
     """
     outlined = documents.select(document_key().alias("key"), F.expr(f"coalesce({_OUTLINE}, array())").alias("lines"))
     outlines = store(outlined.dropDuplicates(["key"]), "outlines")
-    schema = f"key {KEY_TYPE}, anchor long, first int, last int, is_passage boolean"
+    schema = f"key {KEY_TYPE}, anchor long, first int, last int"
     anchors = store(map_partitions(outlines, partial(_anchors, rule), schema), "anchors")
-    pairs = store(_overlapping_pairs(anchors, rule), "pairs")
+    pairs = store(_overlapping_pairs(anchors), "pairs")
 
     def stretch(first: str, last: str) -> str:
         """The lines near the shared anchors. Longer blocks than this margin are covered by anchors of their own."""
@@ -110,7 +107,7 @@ def _edit(documents: DataFrame, rule: OverlapRule) -> DataFrame:
 
 
 def _anchors(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    """From each line, the shortest run that makes a block and the shortest that makes a passage."""
+    """The shortest block and the shortest passage that start at each line, and the shortest block that ends there."""
     for batch in batches:
         counts = batch["lines"].value_lengths().to_numpy()
         _, hashes, chars = (field.to_numpy() for field in batch["lines"].flatten().flatten())
@@ -123,24 +120,28 @@ def _anchors(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[S
         block_ends = chars_before.searchsorted(chars_before[:-1] + rule.min_block_chars)
         passage_ends = chars_before.searchsorted(chars_before[:-1] + rule.min_passage_chars)
         passage_ends = np.where(firsts == text_start, np.minimum(passage_ends, text_end), passage_ends)
-        for ends, is_passage, is_wanted in (
-            (block_ends, False, block_ends < passage_ends),
-            (passage_ends, True, block_ends <= passage_ends),
+        block_starts = chars_before.searchsorted(chars_before[1:] - rule.min_block_chars, "right") - 1
+        block_starts = np.minimum(block_starts, firsts)
+        is_new = (block_ends[block_starts] != firsts + 1) & (passage_ends[block_starts] != firsts + 1)
+        for starts, ends, is_wanted in (
+            (firsts, block_ends, block_ends < passage_ends),
+            (firsts, passage_ends, block_ends <= passage_ends),
+            (block_starts, firsts + 1, is_new),
         ):
-            first = firsts[is_wanted & (ends <= text_end)]
-            last = ends[first] - 1
+            chosen = is_wanted & (starts >= text_start) & (ends <= text_end)
+            first, last = starts[chosen], ends[chosen] - 1
             anchors = (hashes[first] + steps_before[last] - steps_before[first]).view(np.int64)
             start = text_start[first]
-            yield batch["key"].take(texts[first]), anchors, first - start, last - start, np.full(len(first), is_passage)
+            yield batch["key"].take(texts[first]), anchors, first - start, last - start
 
 
-def _overlapping_pairs(anchors: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Each document with the earliest holder of each of its telling anchors, and where the anchors lie in both."""
+def _overlapping_pairs(anchors: DataFrame) -> DataFrame:
+    """Each document with the earliest holder of each of its anchors, and where the anchors lie in both."""
     earliest = F.min(F.struct("key", "first", "last")).alias("earliest")
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("occurrences"), earliest).where("occurrences > 1")
     return (
         lookup(anchors, store(repeated, "repeated"), ["anchor"])
-        .where(f"key > earliest.key AND (is_passage OR occurrences <= {rule.max_occurrences})")
+        .where("key > earliest.key")
         .groupBy("key", F.col("earliest.key").alias("origin"))
         .agg(
             F.min("first").alias("first"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -55,15 +56,33 @@ def test_common_blocks_leave_the_later_document_wherever_they_stand(splitting):
     assert edited(splitting, documents) == [documents[0], ["new", "newer", "No."], [D], ["other"], []]
 
 
-def test_frequent_lines_go_only_within_a_block_but_frequent_passages_and_copies_always(splitting):
+def test_frequent_lines_passages_and_copies_stay_in_their_first_holder_only(splitting):
     passage = [prose(f"passage {line}", 5) for line in range(12)]
     with_notice = [[NOTICE, prose(n, 15)] for n in range(30)]
     with_passage = [[f"page {n}", *passage] for n in range(30)]
     documents = [*with_notice, [*with_notice[7], "own"], *with_passage, *[[A]] * 30]
-    expected = [*with_notice, ["own"], with_passage[0], *(lines[:1] for lines in with_passage[1:]), [A], *[[]] * 29]
+    notices = [with_notice[0], *(lines[1:] for lines in with_notice[1:])]
+    expected = [*notices, ["own"], with_passage[0], *(lines[:1] for lines in with_passage[1:]), [A], *[[]] * 29]
     assert edited(splitting, documents) == expected
 
 
+@pytest.mark.parametrize("holders", [10, 11, 1000])
+def test_a_short_block_is_aligned_once_per_holder_however_many_there_are(splitting, holders):
+    documents = corpus(splitting, [(n, f"page {n}\n{NOTICE}\nThank you.\nend {n}") for n in range(holders)])
+    blocks = counted(find_repeated_blocks(documents), "key.doc_id", "origin.doc_id", "first_line", "last_line")
+    assert blocks == {(n, 0, 1, 2): 1 for n in range(1, holders)}
+
+
+def test_copies_and_repeats_within_a_text_do_not_protect_a_block(spark):
+    documents = [*[[NOTICE, "copied"]] * 12, ["quoted", NOTICE], [A] * 12, [A, "once"]]
+    assert edited(spark, documents) == [documents[0], *[[]] * 11, ["quoted"], [A] * 12, ["once"]]
+
+
+def test_a_short_closing_line_goes_even_if_the_first_holder_of_the_opening_lacks_it(spark):
+    documents = [[NOTICE], ["first", NOTICE, "Thank you.", A], ["second", NOTICE, "Thank you.", B], ["Thank you.", C]]
+    assert edited(spark, documents) == [[NOTICE], ["first", "Thank you.", A], ["second", B], documents[3]]
+
+
 def test_a_group_of_copies_is_aligned_with_its_first_member_only(spark):
     blocks = find_repeated_blocks(corpus(spark, [(n, f"{A}\n{B}") for n in range(300)]))
     assert counted(blocks, "origin.doc_id", "first_line", "last_line") == {(0, 0, 1): 299}
@@ -84,11 +103,10 @@ def test_odd_rows_stay_and_their_copies_are_emptied(spark):
 def test_on_the_sample_all_telling_repeats_go_and_no_first_occurrence(spark):
     rule, texts = OverlapRule(), sorted(sample_rows("documents", "doc_id", "text", scale="sf0.01"))
     result = {row.doc_id: row.text for row in deduplicated_lines(spark, sample_dir("sf0.01")).collect()}
-    occurrences, earlier = Counter(line for _, text in texts for line in text.split("\n")), set()
+    earlier = set()
     for doc_id, text in texts:
         lines, left = text.split("\n"), result[doc_id].split("\n") if result[doc_id] else []
         assert [line for line in left if line not in earlier] == [line for line in lines if line not in earlier]
         for line in earlier.intersection(left):
-            is_rare = occurrences[line] <= rule.max_occurrences
-            assert len(line) < (rule.min_block_chars if is_rare else rule.min_passage_chars)
+            assert len(line) < rule.min_block_chars
         earlier.update(lines)
