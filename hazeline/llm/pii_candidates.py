@@ -62,7 +62,7 @@ PROPOSED = (
     Generator("phone", "[0-9]", r"[+(0-9](?<![\w.+-].)[0-9\x20()./-]{5,18}[0-9](?!\w)"),
     Generator("ssn", "[0-9]", r"[0-9](?<![\w.-].)[0-9]{2}([\x20-]?)[0-9]{2}\1[0-9]{4}(?![\w-])"),
     Generator("iban", "[0-9]", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[0-9]{1,3})?(?!\w)"),
-    Generator("secret", "[0-9]", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}"),
+    Generator("secret", r"(?<![\w+/-])[\w+/-]{20}", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}"),
 )
 
 # Words that announce each kind of personal data, and words that announce something harmless.

@@ -25,6 +25,7 @@ _ALPHABETS = {
     "%": string.digits + "abcdef",
     "~": string.ascii_lowercase,
     "^": string.ascii_uppercase,
+    "&": string.ascii_letters,
     "*": string.ascii_letters + string.digits,
 }
 
@@ -36,7 +37,7 @@ _TELLING = {
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####", "0## #### ####", "0# ## ## ## ##"),
     "ssn": ("###-##-####",),
     "iban": ("DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"),
-    "secret": ("~~_" + "*" * 24 + "#", "~~~_" + "*" * 35 + "#", "^^^^#^^##^^^#^^^^#^^"),
+    "secret": ("~~_" + "*" * 24 + "#", "~~~_" + "*" * 35 + "#", "^^^^#^^##^^^#^^^^#^^", "~~_" + "&" * 25),
 }
 
 # Formats that are personal data only if they are announced as such.
@@ -44,7 +45,10 @@ _AMBIGUOUS = {
     "card": ("4##############?", "###############?", "#### #### #### ###?"),
     "phone": ("7#########", "###-####", "6## ## ## ##"),
     "ssn": ("#########", "### ## ####"),
-    "secret": ("%" * 32, "%" * 40, "%" * 64, "^#^^##^###" * 4, "*" * 29 + "#", "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
+    "secret": (
+        *("%" * 32, "%" * 40, "%" * 64, "^#^^##^###" * 4, "*" * 29 + "#", "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
+        *("&" * 20, "&" * 40, "~" * 25, "^" * 32),
+    ),
 }
 
 # Dates, times, amounts, versions, paths, long words and the like.
@@ -52,13 +56,14 @@ _HARMLESS = (
     *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "20##-0#-2# 1#:##:##", "0#:##:##"),
     *("# ### ###", "###.###.###", "$########", "#########.## EUR", "#.########", "## ## ## ## ## ##"),
     *("978-#-###-#####-#", "#.##.####.###", "9##.3##.###.##", "~~~~~@##.#.#", "## @ #.##"),
-    *("~~~/~~~~~~/~~~~#/~~~~~~~~", "~~~~~-~~~-~~~~~~~-~~~~-20##"),
+    *("~~~/~~~~~~/~~~~#/~~~~~~~~", "~~~~~-~~~-~~~~~~~-~~~~-20##", "~~~/~~~~~~/~~~~~/~~~~~~~~"),
     *("~" * 21 + " #", "^" + "~" * 24 + " #", "^" * 22 + " #"),
 )
 
 _LEAD_INS = (" ", ": ", " number ", " is ", ' = "')
 _ENDINGS = (" ", ". ", ", ", '" ')
 _TEMPLATES_TYPE = "array<struct<shape string, cues array<string>, kind string>>"
+_NOT_PROSE = r"[A-Za-z]{20,}|[^\p{L}.,!]+"
 _CONTEXTS, _CONTEXT_CHARS = 1000, 40
 
 
@@ -80,9 +85,9 @@ def _drawn(choices: str, salt: str) -> str:
 def planted_examples(documents: DataFrame, examples: int = 12_000) -> DataFrame:
     """About ``examples`` rows of ``text`` and its true ``spans``, or none if the corpus has no rows.
 
-    The prose is stripped of everything but letters and punctuation, so it holds no unlabelled personal data.
+    The prose keeps only punctuation and words too short to be keys, so it holds no unlabelled personal data.
     """
-    prose = rf"regexp_replace(left(coalesce(text, ''), {2 * _CONTEXT_CHARS}), r'[^\p{{L}}.,!]+', ' ') AS prose"
+    prose = f"regexp_replace(left(coalesce(text, ''), {2 * _CONTEXT_CHARS}), r'{_NOT_PROSE}', ' ') AS prose"
     contexts = store(documents.selectExpr(prose).orderBy(F.xxhash64("prose")).limit(_CONTEXTS).distinct(), "contexts")
     uses = math.ceil(examples / max(contexts.count(), 1))
 

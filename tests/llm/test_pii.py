@@ -96,6 +96,20 @@ def test_context_decides_what_the_formats_cannot(spark, detector):
     assert dict(found.select("text", "redacted").collect()) == {text: out or text for text, out in expected.items()}
 
 
+def test_keys_of_letters_are_found_with_or_without_a_digit_elsewhere(spark, detector):
+    without_digit = {
+        'token = "qHwZrTnLbXcVmKpDsGfYjAeU"': 'token = "<SECRET>"',
+        "password: purplewalrusladderteapot": "password: <SECRET>",
+        "use zz_qHwZrTnLbXcVmKpDsGfYjAeU here": "use <SECRET> here",
+        "an uncharacteristically long word": None,
+        "see docs/manual/chapters/introduction": None,
+        "then getElementsByClassName returns": None,
+    }
+    expected = {text + end: (out or text) + end for text, out in without_digit.items() for end in ("", " on day 3")}
+    found = find_personal_data(corpus(spark, enumerate(expected)), detector)
+    assert dict(found.select("text", "redacted").collect()) == expected
+
+
 def test_precision_and_recall_on_examples_in_other_prose(spark, detector):
     examples = planted_examples(corpus(spark, [(n, prose(n, 30, "cc")) for n in range(50)]), 2000)
     outcomes: Counter = Counter()
