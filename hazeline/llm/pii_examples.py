@@ -64,7 +64,6 @@ _LEAD_INS = (" ", ": ", " number ", " is ", ' = "')
 _ENDINGS = (" ", ". ", ", ", '" ')
 _TEMPLATES_TYPE = "array<struct<shape string, cues array<string>, kind string>>"
 _NOT_PROSE = r"[A-Za-z]{20,}|[^\p{L}.,!]+"
-_CONTEXTS, _CONTEXT_CHARS = 1000, 40
 
 
 def _templates() -> Iterator[dict]:
@@ -82,13 +81,19 @@ def _drawn(choices: str, salt: str) -> str:
     return f"get({choices}, int(pmod(xxhash64(seed, '{salt}'), greatest(size({choices}), 1))))"
 
 
-def planted_examples(documents: DataFrame, examples: int = 12_000) -> DataFrame:
-    """About ``examples`` rows of ``text`` and its true ``spans``, or none if the corpus has no rows.
+def planted_examples(documents: DataFrame, examples: int = 12_000, context_chars: int = 40) -> DataFrame:
+    """``examples`` rows of ``text`` and its true ``spans``, or none if the corpus has no rows.
+
+    Every text offers one stretch of prose, from a hashed place anywhere in it, for up to ``context_chars`` characters
+    on either side of a value. Equal stretches count once, and none is used again unless there are fewer than
+    ``examples``.
 
     The prose keeps only punctuation and words too short to be keys, so it holds no unlabelled personal data.
     """
-    prose = f"regexp_replace(left(coalesce(text, ''), {2 * _CONTEXT_CHARS}), r'{_NOT_PROSE}', ' ') AS prose"
-    contexts = store(documents.selectExpr(prose).orderBy(F.xxhash64("prose")).limit(_CONTEXTS).distinct(), "contexts")
+    start = f"1 + int(pmod(xxhash64(text), greatest(length(text) - {2 * context_chars} + 1, 1)))"
+    prose = f"regexp_replace(coalesce(substring(text, {start}, {2 * context_chars}), ''), r'{_NOT_PROSE}', ' ')"
+    stretches = documents.selectExpr(f"{prose} AS prose").distinct()
+    contexts = store(stretches.orderBy(F.xxhash64("prose"), "prose").limit(examples), "contexts")
     uses = math.ceil(examples / max(contexts.count(), 1))
 
     letter = " ".join(
@@ -99,7 +104,7 @@ def planted_examples(documents: DataFrame, examples: int = 12_000) -> DataFrame:
     span = struct(kind="template.kind", start="length(lead)", end="length(lead) + length(value)")
     example = let(
         struct(
-            text=f"concat(lead, value, ending, substring(prose, {_CONTEXT_CHARS + 1}))",
+            text=f"concat(lead, value, ending, substring(prose, {context_chars + 1}))",
             spans=f"filter(array({span}), span -> span.kind IS NOT NULL)",
         ),
         template=_drawn("templates", "template"),
@@ -108,8 +113,9 @@ def planted_examples(documents: DataFrame, examples: int = 12_000) -> DataFrame:
         cue=_drawn("template.cues", "cue"),
         lead_in=_drawn(f"array{_LEAD_INS}", "lead-in"),
         ending=_drawn(f"array{_ENDINGS}", "ending"),
-        lead=f"concat(left(prose, {_CONTEXT_CHARS}), ' ', coalesce(cue || lead_in, ''))",
+        lead=f"concat(left(prose, {context_chars}), ' ', coalesce(cue || lead_in, ''))",
     )
     templates = F.from_json(F.lit(json.dumps(list(_templates()))), _TEMPLATES_TYPE).alias("templates")
-    seeds = F.explode(F.transform(F.sequence(F.lit(1), F.lit(uses)), lambda use: F.xxhash64("prose", use)))
-    return contexts.select("prose", seeds.alias("seed"), templates).selectExpr(f"inline(array({example}))")
+    seeds = F.posexplode(F.transform(F.sequence(F.lit(1), F.lit(uses)), lambda use: F.xxhash64("prose", use)))
+    drawn = contexts.select("prose", seeds.alias("use", "seed")).orderBy("use", "seed").limit(examples)
+    return drawn.select("prose", "seed", templates).selectExpr(f"inline(array({example}))")

@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -120,6 +121,20 @@ def test_precision_and_recall_on_examples_in_other_prose(spark, detector):
     assert outcomes["right"] > 300 and max(outcomes["missed"], outcomes["wrong"]) < 0.05 * outcomes["right"]
 
 
+def test_groups_of_copies_crowd_out_no_prose(spark):
+    words = ["ø" + "".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    documents = corpus(spark, enumerate(words + words[:10] * 1000))
+    examples = planted_examples(documents, len(words)).collect()
+    assert sorted(row.text.split()[0] for row in examples) == words
+
+
+def test_prose_comes_from_anywhere_in_the_texts(spark):
+    documents = corpus(spark, [(n, f"{'opening ' * 30}{'middle ' * 30}{'closing ' * 30}{n}") for n in range(200)])
+    examples = planted_examples(documents, 500).collect()
+    assert len(examples) == 500
+    assert {"opening", "middle", "closing"} <= {word for row in examples for word in row.text.split()}
+
+
 def test_odd_rows_and_very_long_runs(spark, detector):
     runs = [(1, "7" * 300_000), (2, "1-" * 150_000), (3, "a." * 150_000 + "@"), (4, "é a@example.com " * 20_000)]
     documents = corpus(spark, odd_documents() + runs)
