@@ -62,6 +62,11 @@ class _Tree:
         count, total = self.totals[node]
         return total / max(count, 1)
 
+    def cut_to(self, depth: int) -> _Tree:
+        splits = {node: split for node, split in self.splits.items() if node < 2**depth}
+        totals = {node: total for node, total in self.totals.items() if node < 2 ** (depth + 1)}
+        return _Tree(self.number, splits, self.gains, totals)
+
 
 def can_fit(estimators: Sequence[Estimator]) -> bool:
     """Whether all are forests or boosted trees with the same bins, and with no setting that only MLlib honours."""
@@ -69,7 +74,7 @@ def can_fit(estimators: Sequence[Estimator]) -> bool:
     def is_plain(estimator: Estimator) -> bool:
         return (
             type(estimator) in (RandomForestRegressor, GBTRegressor)
-            and {param.name for param in estimator.params if estimator.isSet(param)} <= _SETTINGS
+            and _settings(estimator).keys() <= _SETTINGS
             and estimator.getFeatureSubsetStrategy() in _FEATURES_PER_SPLIT
             and estimator.getMaxDepth() > 0
             and estimator.getMaxBins() <= 256
@@ -96,17 +101,38 @@ def fit_in_blocks(train: DataFrame, features: Sequence[str], rows: int, estimato
         .persist(StorageLevel.MEMORY_AND_DISK_DESER)
     )
     try:
-        grown = [
-            _boost(binned, len(features), estimator)
-            if isinstance(estimator, GBTRegressor)
-            else _grow(binned, len(features), estimator, range(estimator.getNumTrees()))
-            for estimator in estimators
-        ]
+        grown = list(_ensembles(binned, len(features), estimators))
     finally:
         binned.unpersist()
     return [_as_model(spark, estimator, trees, borders) for estimator, trees in zip(estimators, grown)]
 
 
+def _settings(estimator: Estimator) -> dict[str, object]:
+    return {param.name: estimator.getOrDefault(param) for param in estimator.params if estimator.isSet(param)}
+
+
+def _ensembles(binned: RDD, features: int, estimators: Sequence[Estimator]) -> Iterator[list[_Tree]]:
+    """The trees of each estimator.
+
+    A tree's draws depend only on the seed and on its number and node. Forests that differ only in depth and size
+    therefore agree in their common trees and levels, and share the passes for them.
+    """
+
+    def family(estimator: Estimator) -> tuple:
+        return type(estimator), *sorted((_settings(estimator) | {"maxDepth": 0, "numTrees": 0}).items())
+
+    forests: dict[tuple, list[_Tree]] = {}
+    for estimator in estimators:
+        if isinstance(estimator, GBTRegressor):
+            yield _boost(binned, features, estimator)
+            continue
+        if (key := family(estimator)) not in forests:
+            kin = [other for other in estimators if family(other) == key]
+            deepest = max(kin, key=RandomForestRegressor.getMaxDepth)
+            forests[key] = _grow(binned, features, deepest, range(max(other.getNumTrees() for other in kin)))
+        yield [tree.cut_to(estimator.getMaxDepth()) for tree in forests[key][: estimator.getNumTrees()]]
+
+
 def _borders(values: np.ndarray, bins: int) -> np.ndarray:
     """Points between distinct values that cut them into at most ``bins`` parts of about equal size."""
     distinct, counts = np.unique(values, return_counts=True)
@@ -215,8 +241,7 @@ def _as_model(spark: SparkSession, estimator: Estimator, trees: list[_Tree], bor
         common = {"timestamp": 0, "sparkVersion": spark.version, "uid": estimator.uid, "defaultParamMap": {}}
         return json.dumps({"class": f"org.apache.spark.ml.regression.{name}", **common, **facts})
 
-    settings = {param.name: estimator.getOrDefault(param) for param in estimator.params if estimator.isSet(param)}
-    settings["impurity"] = estimator.getImpurity()
+    settings = {**_settings(estimator), "impurity": estimator.getImpurity()}
     whole = description(kind.__name__, paramMap=settings, numFeatures=len(borders), numTrees=len(trees))
     single = description("DecisionTreeRegressionModel", paramMap={})
     weights = [(tree.number, single, _scales(estimator, tree)[0]) for tree in trees]

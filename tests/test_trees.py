@@ -54,6 +54,15 @@ def test_a_forest_has_its_shape_stays_within_the_labels_and_survives_saving(spar
     assert_same_rows(Forecaster.load(spark, str(tmp_path)).predict(train), model.predict(train))
 
 
+def test_forests_that_are_fitted_together_share_passes_and_equal_those_fitted_alone(train, in_blocks, monkeypatch):
+    passes, summed = [], trees._summed
+    monkeypatch.setattr(trees, "_summed", lambda *arguments: passes.append(1) or summed(*arguments))
+    deep, wide = in_blocks(random_forest(4, 2), random_forest(2, 4))
+    assert len(passes) == 4
+    for together, alone in ((deep, random_forest(4, 2)), (wide, random_forest(2, 4))):
+        assert_same_rows(together.predict(train), in_blocks(alone)[0].predict(train))
+
+
 @pytest.mark.parametrize("with_replacement", [False, True])
 def test_a_tree_draws_its_share_of_the_examples(with_replacement):
     hashes = np.random.default_rng(1).integers(2**32, size=100_000, dtype=np.uint32)
