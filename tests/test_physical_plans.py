@@ -11,11 +11,11 @@ import pytest
 from hazeline.graph.network import Network
 from hazeline.graph.paths import nearest_sources
 from hazeline.operators.joins import lookup
-from hazeline.plans import anomalies, forecasts, ingest, network, quality, summaries
+from hazeline.plans import anomalies, forecasts, ingest, jobs, network, quality, summaries
 from hazeline.scratch import materialize
 from hazeline.sizes import estimated_bytes
 from hazeline.sources import tables
-from tests.support import sample_dir
+from tests.support import at, sample_dir, series, write_tables
 
 
 def executed_plan(result) -> str:
@@ -87,8 +87,8 @@ def test_a_table_with_small_files_is_broadcast_only_if_its_rows_are_small_too(ne
     assert ("BroadcastExchange" in executed_plan(joined)) == is_broadcast
 
 
-def shuffled_rows(spark, action) -> int:
-    """The rows that all jobs of ``action`` write to shuffles, from the session's event log."""
+def task_metrics(spark, action) -> list[dict]:
+    """The metrics of all tasks of ``action``, from the session's event log."""
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
     flush()
@@ -97,7 +97,12 @@ def shuffled_rows(spark, action) -> int:
         action()
         flush()
         tasks = [json.loads(line) for line in events if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
-    return sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return [task["Task Metrics"] for task in tasks]
+
+
+def shuffled_rows(spark, action) -> int:
+    """The rows that all jobs of ``action`` write to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(spark, action))
 
 
 @pytest.mark.parametrize(
@@ -124,3 +129,26 @@ def test_a_search_does_not_shuffle_settled_stations_at_every_hop(new_session):
     graph, sources, found = Network(register, line), register.where(f"int(station_id) >= {hops}"), []
     assert shuffled_rows(session, lambda: found.extend(nearest_sources(graph, sources).collect())) < 2.1 * stations
     assert max(row.distance_m for row in found) == hops
+
+
+def drained(query, spark, folder):
+    return lambda: query(spark, folder).write.format("noop").mode("append").save()
+
+
+@pytest.fixture(scope="module")
+def line_dir(tmp_path_factory) -> str:
+    """Ten stations in a row, each with 120 hourly readings."""
+    names = [f"S{number}" for number in range(10)]
+    rows = [row for name in names for row in series(name, [hour // 8 for hour in range(120)])]
+    report = {"grid_lat": 0, "grid_lon": 0, "speed_ms": 2, "from_deg": 90}
+    return write_tables(
+        tmp_path_factory.mktemp("line"),
+        measurements=[{"reading_id": number, "received_at": at(0), **row} for number, row in enumerate(rows)],
+        stations=[{"station_id": name, "lat": 0, "lon": number / 1000} for number, name in enumerate(names)],
+        station_edges=[{"src_station_id": a, "dst_station_id": b} for a, b in zip(names, names[1:])],
+        wind_grid=[{"wind_id": hour, "observed_at": at(hour), **report} for hour in range(120)],
+    )
+
+
+def test_spreading_with_the_wind_does_not_shuffle_every_hour_in_every_step(spark, line_dir):
+    assert shuffled_rows(spark, drained(network.wind_propagation, spark, line_dir)) < 4 * 1200
