@@ -30,7 +30,16 @@ LANES = "lanes"
 MIN_TABLE_BYTES_SETTING = "spark.hazeline.lanes.minTableBytes"
 MIN_AGGREGATED_BYTES_SETTING = "spark.hazeline.lanes.minAggregatedBytes"
 MIN_LANE_ROWS_SETTING = "spark.hazeline.lanes.minRows"
-_DEFAULTS = {MIN_TABLE_BYTES_SETTING: 2 * 2**20, MIN_AGGREGATED_BYTES_SETTING: 2**30, MIN_LANE_ROWS_SETTING: 1000}
+
+# Session setting: the rows of one task. Spark sizes tasks by compressed bytes, which lets narrow rows fill the memory.
+TASK_ROWS_SETTING = "spark.hazeline.lanes.taskRows"
+
+_DEFAULTS = {
+    MIN_TABLE_BYTES_SETTING: 2 * 2**20,
+    MIN_AGGREGATED_BYTES_SETTING: 2**30,
+    MIN_LANE_ROWS_SETTING: 1000,
+    TASK_ROWS_SETTING: 500_000,
+}
 
 # These bound the sample, the cut points and every per-lane summary, whatever the size of the data.
 _LANES_PER_PARTITION = 16
@@ -51,6 +60,7 @@ class Layout:
         cuts: Ascending cut points by ascending key hash. Keys with one hash share their cuts, which is harmless.
         cut_type: The type of ``order``.
         has_flood: Whether so many rows share one key and position that they overflow a lane.
+        tasks: Among how many tasks the rows are divided; ``None`` if they are so few that Spark may decide.
     """
 
     keys: Sequence[str]
@@ -58,6 +68,7 @@ class Layout:
     cuts: dict[int, list] = field(default_factory=dict)
     cut_type: str = "bigint"
     has_flood: bool = False
+    tasks: int | None = None
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's lane, found by a binary search among its key's cut points. No row moves."""
@@ -78,7 +89,8 @@ class Layout:
         """Add both lane columns and bring each lane's rows together."""
         # Without hot keys the lane is a constant, which Spark drops from the keys of later joins and groupings.
         place = [*self.keys, LANE] if self.cuts else self.keys
-        return self._with_lane_count(self.assign(rows).repartition(*place))
+        laned = self._with_lane_count(divided(self.assign(rows), self.tasks, place))
+        return laned.withMetadata(LANES, {"tasks": self.tasks}) if self.tasks else laned
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row of ``table`` for every lane of its key, ready for a join on key and lane."""
@@ -110,9 +122,10 @@ def plan_lanes(rows: DataFrame, keys: Sequence[str], order: str) -> Layout:
     if estimated_bytes(rows) < _setting(spark, MIN_TABLE_BYTES_SETTING):
         return Layout(keys, order)
     total = rows.count()
-    lane_rows = max(_setting(spark, MIN_LANE_ROWS_SETTING), math.ceil(total / _lane_budget(spark)))
+    tasks = tasks_for(spark, total)
+    lane_rows = max(_setting(spark, MIN_LANE_ROWS_SETTING), math.ceil(total / _lane_budget(spark, tasks)))
     if total < 2 * lane_rows:
-        return Layout(keys, order)
+        return Layout(keys, order, tasks=tasks)
 
     per_lane = min(_SAMPLES_PER_LANE, lane_rows)
     # Unlike sample(), a filter moves below projections, so only the drawn rows are parsed.
@@ -128,7 +141,24 @@ def plan_lanes(rows: DataFrame, keys: Sequence[str], order: str) -> Layout:
     )
     cuts = {row.key: json.loads(row.starts)[1:] for row in sorted(hot)}
     has_flood = any(len(cuts[row.key]) + 1 < row.wanted for row in hot)
-    return Layout(keys, order, cuts, sample.schema["point"].dataType.simpleString(), has_flood)
+    return Layout(keys, order, cuts, sample.schema["point"].dataType.simpleString(), has_flood, tasks)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks keep each one's share of ``rows`` bounded, in full waves; ``None`` if one per core does."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / (cores * _setting(spark, TASK_ROWS_SETTING)))
+    return waves * cores if waves > 1 else None
+
+
+def tasks_of(laned: DataFrame) -> int | None:
+    """The ``tasks`` of the layout that the rows are in."""
+    return laned.schema[LANES].metadata.get("tasks") if LANES in laned.columns else None
+
+
+def divided(rows: DataFrame, tasks: int | None, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key together, in the given number of tasks or else in as many as Spark chooses."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
 def split_series(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -177,11 +207,12 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _lane_budget(spark: SparkSession) -> int:
+def _lane_budget(spark: SparkSession, tasks: int | None) -> int:
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
         spark.sparkContext.defaultParallelism,
+        tasks or 0,
     )
     return min(_LANES_PER_PARTITION * partitions, _MAX_LANES)
 

@@ -11,6 +11,7 @@ import pytest
 from hazeline.graph.network import Network
 from hazeline.graph.paths import nearest_sources
 from hazeline.operators.joins import lookup
+from hazeline.operators.lanes import MIN_TABLE_BYTES_SETTING, TASK_ROWS_SETTING
 from hazeline.plans import anomalies, forecasts, ingest, jobs, network, quality, summaries
 from hazeline.scratch import materialize
 from hazeline.sizes import estimated_bytes
@@ -152,3 +153,17 @@ def line_dir(tmp_path_factory) -> str:
 
 def test_spreading_with_the_wind_does_not_shuffle_every_hour_in_every_step(spark, line_dir):
     assert shuffled_rows(spark, drained(network.wind_propagation, spark, line_dir)) < 4 * 1200
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.stuck_sensor_runs,
+    ],
+)
+def test_more_readings_get_more_tasks_and_not_larger_ones(new_session, line_dir, query):
+    session = new_session(as_on_large_data=False)
+    session.conf.set(MIN_TABLE_BYTES_SETTING, "0")
+    session.conf.set(TASK_ROWS_SETTING, "60")
+    tasks = task_metrics(session, drained(query, session, line_dir))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 1200 / 2
