@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import comparable
 from hazeline.functions.timestamps import HOUR, numbered_period, period_number, utc_date
-from hazeline.operators.lanes import LANE, in_station_lanes
+from hazeline.operators.lanes import LANE, divided, in_station_lanes, tasks_of
 
 # The daily limit for fine dust in µg/m3, and the hours of a day that must have readings for the day to be judged.
 DAILY_LIMIT = 25.0
@@ -25,11 +25,12 @@ def hourly_means(readings: DataFrame, measures: Sequence[str] = ("pm25",)) -> Da
 
     Hours are summed inside their lanes, and the one shuffle that follows also serves later windows by station.
     """
+    laned = in_station_lanes(readings)
+    sums = laned.groupBy("station_id", LANE, period_number("ts", HOUR).alias("hour_no")).agg(
+        F.count("*").alias("count"), *(F.sum(name).alias(name) for name in measures)
+    )
     return (
-        in_station_lanes(readings)
-        .groupBy("station_id", LANE, period_number("ts", HOUR).alias("hour_no"))
-        .agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in measures))
-        .repartition("station_id")
+        divided(sums, tasks_of(laned), ["station_id"])
         .groupBy("station_id", "hour_no")
         .agg(F.sum("count").alias("readings"), *(F.expr(f"sum({name}) / sum(count) AS {name}") for name in measures))
     )
