@@ -162,6 +162,7 @@ def test_spreading_with_the_wind_does_not_shuffle_every_hour_in_every_step(spark
         summaries.hourly_series,
         summaries.next_hour_features,
         network.link_lag_correlation,
+        summaries.pollution_rose,
     ],
 )
 def test_more_readings_get_more_tasks_and_not_larger_ones(new_session, line_dir, query):
