@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 
 from hazeline.functions.timestamps import utc_date
 from hazeline.operators.cleaning import DEFAULTS, fill_defaults, first_copies, has_dust, has_key
+from hazeline.operators.lanes import plan_station_lanes
+from hazeline.operators.sequences import DATE_PART, first_by_date
 from hazeline.scratch import materialize, scratch_folder, scratch_scope
 from hazeline.sources import folders
-from hazeline.sources.schemas import CLEAN_COLUMNS, CLEAN_READING, READING_KEY
+from hazeline.sources.schemas import CLEAN_COLUMNS, CLEAN_READING
 from hazeline.sources.stored import DailyTable, distinct_dates
 
 
@@ -25,27 +27,20 @@ class CleanHistory:
     def store(self, readings: DataFrame) -> None:
         """Store clean readings, replacing the dates that they cover."""
         added = {"upload_id": F.lit(None).cast("long"), "reading_date": utc_date("ts")}
-        self._table.replace_dates(readings.select(*CLEAN_COLUMNS).withColumns(added))
+        self._table.replace_dates(readings.select(*CLEAN_COLUMNS).withColumns(added), DATE_PART in readings.columns)
 
     def merge(self, uploads: DataFrame) -> None:
         """Let the newest usable upload of each reading replace the stored row, or insert it.
 
         Only the dates with uploads are rewritten. A row remembers its upload, so merging the same or older uploads
-        again changes nothing. Rows that no upload has touched are only filtered, which needs no shuffle as long as
-        the uploads are few.
+        again changes nothing. One shuffle both finds each reading's newest row and places it for writing.
         """
-        key = list(READING_KEY)
         with scratch_scope():
             usable = fill_defaults(uploads.where(has_key() & has_dust())).withColumn("reading_date", utc_date("ts"))
             changes = materialize(usable.select(*self._columns), "uploads")
-            stored = self._table.read(distinct_dates(changes))
-            untouched = stored.where("upload_id IS NULL").join(changes.select(*key).distinct(), key, "left_anti")
-            newest = (
-                changes.union(stored.where("upload_id IS NOT NULL"))
-                .groupBy(*key)
-                .agg(F.max_by(F.struct(*self._columns), "upload_id").alias("row"))
-            )
-            self._table.replace_dates(untouched.unionByName(newest.select("row.*")))
+            candidates = self._table.read(distinct_dates(changes)).union(changes)
+            newest = first_by_date(candidates, plan_station_lanes(candidates), [F.desc_nulls_last("upload_id")])
+            self._table.replace_dates(newest.select(*self._columns), laid_out=True)
 
     def read(self) -> DataFrame:
         """The current readings. ``upload_id`` is null for rows that no upload has touched."""

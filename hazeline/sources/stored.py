@@ -51,13 +51,18 @@ class DailyTable:
             return small_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of every ``reading_date`` that occurs in them."""
+    def replace_dates(self, rows: DataFrame, laid_out: bool = False) -> None:
+        """Make ``rows`` the whole content of every ``reading_date`` that occurs in them.
+
+        Rows that are already ``laid_out`` by date are written from where they are.
+        """
         updates = folders.names(self._spark, self._path)
         number = int(updates[-1].removeprefix("update-")) + 1 if updates else 0
         self._retire(updates[:-1])
-        # Rebalancing gives each date few files, and still splits a date that is too large for one task.
-        by_date = rows.withColumn("date", F.col("reading_date")).hint("rebalance", "date")
+        by_date = rows.withColumn("date", F.col("reading_date"))
+        if not laid_out:
+            # Rebalancing gives each date few files, and still splits a date that is too large for one task.
+            by_date = by_date.hint("rebalance", "date")
         publish(by_date, self._path, f"update-{number:09d}", ["date"])
 
     def _stored(self) -> list[tuple[str, str]]:

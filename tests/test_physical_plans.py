@@ -171,3 +171,7 @@ def test_more_readings_get_more_tasks_and_not_larger_ones(new_session, line_dir,
     session.conf.set(TASK_ROWS_SETTING, "60")
     tasks = task_metrics(session, drained(query, session, line_dir))
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 1200 / 2
+
+
+def test_the_history_is_cleaned_and_stored_with_one_shuffle(spark, line_dir):
+    assert shuffled_rows(spark, drained(jobs.history_upsert, spark, line_dir)) < 1.2 * 1200
