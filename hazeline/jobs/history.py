@@ -11,6 +11,7 @@ from hazeline.operators.cleaning import DEFAULTS, fill_defaults, first_copies, h
 from hazeline.operators.lanes import plan_station_lanes
 from hazeline.operators.sequences import DATE_PART, first_by_date
 from hazeline.scratch import materialize, scratch_folder, scratch_scope
+from hazeline.session import session_settings
 from hazeline.sources import folders
 from hazeline.sources.schemas import CLEAN_COLUMNS, CLEAN_READING
 from hazeline.sources.stored import DailyTable, distinct_dates
@@ -72,7 +73,8 @@ class DailySummary:
         columns = StructType.fromDDL(self._LEDGER).names
         arrived = load.where(has_key()).withColumn("reading_date", utc_date("ts")).select(*columns)
         dates = distinct_dates(arrived)
-        self._ledger.replace_dates(first_copies(self._ledger.read(dates).unionByName(arrived), in_lanes=False))
+        firsts = first_copies(self._ledger.read(dates).unionByName(arrived), by_date=True)
+        self._ledger.replace_dates(firsts.select(*columns), laid_out=True)
         self._summary.replace_dates(_summarise(self._ledger.read(dates)))
 
     def read(self) -> DataFrame:
@@ -99,5 +101,7 @@ def weekly_loads(measurements: DataFrame) -> list[DataFrame]:
     spark = measurements.sparkSession
     path = scratch_folder(spark, "loads").path
     by_week = measurements.withColumn("monday", F.trunc(F.to_date("received_at"), "week"))
-    by_week.write.mode("append").partitionBy("monday").parquet(path)
+    # A task that meets few weeks keeps a file open for each, instead of sorting all its rows by week.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": 4}):
+        by_week.write.mode("append").partitionBy("monday").parquet(path)
     return [spark.read.schema(measurements.schema).parquet(f"{path}/{week}") for week in folders.names(spark, path)]

@@ -175,3 +175,7 @@ def test_more_readings_get_more_tasks_and_not_larger_ones(new_session, line_dir,
 
 def test_the_history_is_cleaned_and_stored_with_one_shuffle(spark, line_dir):
     assert shuffled_rows(spark, drained(jobs.history_upsert, spark, line_dir)) < 1.2 * 1200
+
+
+def test_a_load_enters_the_ledger_with_one_shuffle(spark, line_dir):
+    assert shuffled_rows(spark, drained(jobs.daily_summary_refresh, spark, line_dir)) < 1.2 * 1200
