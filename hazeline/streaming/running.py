@@ -37,6 +37,9 @@ _STATE_ON_DISK_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
+# To report how many rows it holds, RocksDB looks up every key once more before it writes or removes it.
+_COUNT_STATE_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 # A generous figure for the heap that state takes per byte of compressed input.
 _STATE_PER_INPUT_BYTE = 60
 _INPUT_BYTES_PER_PARTITION = (2**20, 16 * 2**20)
@@ -82,7 +85,10 @@ class StreamJob:
         spark, size = table.sparkSession, estimated_bytes(table)
         needed = max(2, task_count(spark, size, *_INPUT_BYTES_PER_PARTITION))
         partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return cls(spark, out_dir, partitions, small_state=size * _STATE_PER_INPUT_BYTE < cluster_memory(spark))
+        job = cls(spark, out_dir, partitions, small_state=size * _STATE_PER_INPUT_BYTE < cluster_memory(spark))
+        if _STORE_SETTING in job._settings:
+            job._settings[_COUNT_STATE_SETTING] = spark.conf.get(_COUNT_STATE_SETTING, "false")
+        return job
 
     def __enter__(self) -> StreamJob:
         return self

@@ -222,6 +222,15 @@ def test_state_goes_to_disk_unless_the_whole_table_fits_the_heap(drill, rows, on
     assert any("rocksdb" in metric for metric in state.customMetrics) == on_disk
 
 
+def test_large_state_is_searched_once_for_each_new_reading(drill):
+    drill.land(reading("A", at(0), 1))
+    with StreamJob.sized_for(drill.spark.range(10**12), drill.out_dir) as job:
+        job.append_parquet("clean", windows.distinct_readings(drill.gate(job).on_time.read_stream()))
+        job.catch_up()
+        states = [state for progress in job.queries[-1].recentProgress for state in progress.stateOperators]
+    assert max(state.customMetrics["rocksdbGetCount"] for state in states) == 1
+
+
 def test_a_versioned_table_frees_only_old_versions_of_its_own_run(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), "id long").write(0, spark.range(0, 1))
     table = VersionedTable(spark, str(tmp_path), "id long")
