@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.timestamps import HOUR, period_number, shifted
@@ -41,19 +41,40 @@ def incidents(network: Network, episodes: DataFrame, reach: timedelta = HOUR) ->
 
 
 def _touches(network: Network, episodes: DataFrame, reach: timedelta) -> DataFrame:
-    """The edges between episodes. Only the hours in which both ends of a link have any are searched."""
-    hours = F.explode(F.sequence(period_number("episode_start", HOUR), period_number("until", HOUR))).alias("hour_no")
-    by_hour = episodes.withColumn("until", shifted("episode_end", reach)).select(
-        "station_id", hours, F.struct("episode", "episode_start", "until").alias("span")
+    """Enough edges between touching episodes to connect all that touch. At a hub, all pairs would be quadratic.
+
+    Episodes visit their busier neighbours, hour by hour. There, guests and hosts each take two partners from the
+    other side: the longest-lasting that has begun by their own start, and the last to begin within their reach.
+
+    This loses no connection. Let ``y`` begin during ``x``, but take ``m``, which outlasts ``x``. The last partner of
+    ``x`` then begins during ``m``, so the same argument connects those two, and with them ``x`` and ``y``.
+    """
+    hours = F.explode(F.sequence(period_number("start", HOUR), period_number("until", HOUR))).alias("hour_no")
+    spans = episodes.withColumns({"start": F.col("episode_start"), "until": shifted("episode_end", reach)})
+    hosts = spans.select("station_id", hours, "episode", "start", "until")
+    visits = lookup(_towards_busier(network, hosts), hosts.withColumnRenamed("station_id", "sender"), ["sender"])
+    guests = visits.selectExpr("receiver AS station_id", *hosts.columns[1:], "true AS is_guest")
+    ends = guests.union(hosts.withColumn("is_guest", F.lit(False))).selectExpr(
+        "*", "posexplode(array(start, until)) AS (end_no, at)"
     )
-    active = materialize(by_hour.select("station_id", "hour_no").distinct(), "active-hours")
-    links = network.neighbours.where("sender < receiver")
-    sent = lookup(links, active.withColumnRenamed("station_id", "sender"), ["sender"])
-    both = lookup(sent, active.withColumnRenamed("station_id", "receiver"), ["receiver", "hour_no"], like=links)
-    pairs = shared = materialize(both, "shared-hours")
+    so_far = Window.partitionBy("station_id", "hour_no").orderBy("at")
+
+    def greatest_on_other_side(order: str) -> Column:
+        ranked = F.expr(f"struct({order} AS rank, episode, start, until)")
+        guest, host = (F.max(F.when(F.col("is_guest") == side, ranked)).over(so_far) for side in (True, False))
+        return F.when(F.col("is_guest"), host).otherwise(guest)
+
+    partner = F.when(F.expr("end_no = 0"), greatest_on_other_side("until")).otherwise(greatest_on_other_side("start"))
+    pairs = ends.withColumn("partner", partner).where("partner.start <= until AND start <= partner.until")
+    edges = ("episode AS src_station_id", "partner.episode AS dst_station_id", "0D AS distance_m")
+    return materialize(pairs.selectExpr(*edges), "touches")
+
+
+def _towards_busier(network: Network, rows: DataFrame) -> DataFrame:
+    """Each pair of neighbours that both have ``rows``, with the one that has fewer as the ``sender``."""
+    loads = materialize(rows.groupBy("station_id").count(), "loads")
+    links = network.neighbours
     for end in ("sender", "receiver"):
-        spans = by_hour.withColumnsRenamed({"station_id": end, "span": f"at_{end}"})
-        pairs = lookup(pairs, spans, [end, "hour_no"], like=shared)
-    overlap = "at_sender.episode_start <= at_receiver.until AND at_receiver.episode_start <= at_sender.until"
-    edges = ("at_sender.episode AS src_station_id", "at_receiver.episode AS dst_station_id", "0D AS distance_m")
-    return materialize(pairs.where(overlap).selectExpr(*edges), "touches")
+        links = lookup(links, loads.toDF(end, f"{end}_load"), [end], like=network.neighbours)
+    is_upward = "sender_load < receiver_load OR sender_load = receiver_load AND sender < receiver"
+    return materialize(links.where(is_upward).select("sender", "receiver"), "visits")

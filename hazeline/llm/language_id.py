@@ -6,6 +6,7 @@ back from that, and Spark calibrates the probabilities and the rejection thresho
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -21,6 +22,7 @@ from hazeline.llm.expressions import let, struct
 from hazeline.llm.hashing import hash_windows
 from hazeline.llm.tables import store
 from hazeline.llm.tasks import map_texts, release_memory, ship_library, text_slices
+from hazeline.scratch import scratch_scope
 
 UNDETERMINED = "und"
 
@@ -30,6 +32,7 @@ _DIMENSIONS = 16
 
 # An example is this many subword positions, spread evenly over its whole text.
 _POSITIONS_PER_EXAMPLE = 96
+_EXAMPLES_PER_FETCH = 1500
 _STEPS, _EXAMPLES_PER_STEP, _SUBWORDS_PER_STEP, _LEARNING_RATE = 1500, 32, 64, 0.5
 
 _CALIBRATION_FOLDS = 5
@@ -132,8 +135,9 @@ def train_classifier(
     calibrates &= size > 0
     draw = F.xxhash64(F.lit(seed), "text", "lang")
     is_drawn = (draw / 2.0**64 + 0.5) * size <= max_examples // len(languages)
-    subwords, labels = _examples(usable.where(~calibrates & is_drawn).withColumn("draw", draw), max_examples)
-    model = LanguageClassifier(languages, *_descend(subwords, labels, len(languages), seed))
+    sample = usable.where(~calibrates & is_drawn).withColumn("draw", draw)
+    model = LanguageClassifier(languages, *_descend(*_examples(sample, max_examples), len(languages), seed))
+    release_memory()
     return _calibrate(model, usable.where(calibrates), min_precision)
 
 
@@ -142,7 +146,10 @@ def _has_letter(text: Column) -> Column:
 
 
 def _examples(sample: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords and labels of the sample. Copies of a text count once, and every example has the same size."""
+    """The subwords and labels of the sample. Copies of a text count once, and every example has the same size.
+
+    They are fetched in small parts: a result is copied several times on its way, into buffers that are then kept.
+    """
     width = _POSITIONS_PER_EXAMPLE * len(_SUBWORD_WIDTHS)
 
     def describe(batch: pa.RecordBatch) -> Sequence:
@@ -151,8 +158,15 @@ def _examples(sample: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndar
 
     described = map_texts(sample.select("draw", "label", "text"), describe, "draw long, label int, buckets array<int>")
     distinct = described.groupBy("draw", "label").agg(F.first("buckets").alias("buckets"))
-    examples = distinct.orderBy("draw").limit(max_examples).toArrow()
-    return pc.list_flatten(examples["buckets"]).to_numpy().reshape(-1, width), examples["label"].to_numpy()
+    with scratch_scope():
+        examples = store(distinct.orderBy("draw").limit(max_examples), "examples")
+        draws, labels = map(np.array, examples.select("draw", "label").toArrow().sort_by("draw").columns)
+        subwords, parts = np.zeros((len(draws), width), np.int32), math.ceil(len(draws) / _EXAMPLES_PER_FETCH)
+        for part in range(parts):
+            fetched = examples.where(f"pmod(draw, {parts}) = {part}").toArrow()
+            buckets = pc.list_flatten(fetched["buckets"]).to_numpy().reshape(-1, width)
+            subwords[draws.searchsorted(fetched["draw"].to_numpy())] = buckets
+    return subwords, labels
 
 
 def _descend(subwords: np.ndarray, labels: np.ndarray, classes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

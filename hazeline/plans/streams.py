@@ -34,7 +34,7 @@ from hazeline.streaming import live, windows
 from hazeline.streaming.feed import Feed, Replay
 from hazeline.streaming.forecasting import RefreshingForecasts, learn_once, start_forecasts
 from hazeline.streaming.gate import Gate
-from hazeline.streaming.monitor import run_monitor, start_alerts, start_monitor
+from hazeline.streaming.monitor import run_monitor, start_alerts, start_monitor, start_window_statistics
 from hazeline.streaming.running import StreamJob
 
 _JUDGED_FEED = f"""{FEED},
@@ -115,8 +115,8 @@ FROM clean WHERE window_end <= {_HISTORY_WATERMARK} GROUP BY ALL"""
 def stream_window_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The hourly bounds, mean and spread of each station's readings, emitted once the hour is final."""
     with _history_replay(spark, data_dir, out_dir) as (job, history):
-        read = job.append_parquet("window_stats", windows.window_statistics(history, "reading_id"))
-    return read()
+        figures = start_window_statistics(job, history, "reading_id")
+    return figures.read()
 
 
 WINDOW_ALERTS_SQL = f"""WITH {CLEAN}, {window_scores_sql("clean")}

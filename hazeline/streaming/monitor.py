@@ -21,7 +21,7 @@ from hazeline.streaming.feed import Feed, watch_csv_files
 from hazeline.streaming.gate import ALLOWANCE, Gate
 from hazeline.streaming.running import StreamJob
 from hazeline.streaming.sinks import BatchFolder, Notices
-from hazeline.streaming.windows import settled_readings
+from hazeline.streaming.windows import settled_readings, window_statistics
 
 POLL_EVERY = timedelta(seconds=10)
 
@@ -30,6 +30,10 @@ _SCORES = (
     "pollution_index double, z_pm25 double, is_anomaly int"
 )
 _ALERT = "ts timestamp, station_id string, pm25 double, pollution_index double, z_pm25 double"
+_WINDOW_FIGURES = (
+    "station_id string, window_start timestamp, window_end timestamp, readings bigint, co2_min double, "
+    "co2_max double, pm25_min double, pm25_max double, pm25_mean double, pm25_std double"
+)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -140,6 +144,20 @@ def start_alerts(job: StreamJob, readings: DataFrame, arrival: str, windowing: W
     return alerts
 
 
+def start_window_statistics(
+    job: StreamJob, readings: DataFrame, arrival: str, windowing: Windowing = Windowing()
+) -> BatchFolder:
+    """Append the figures of each station's window to the folder ``window_stats``, once that window is final."""
+    settled = settled_readings(readings, arrival, ["co2", "pm25"], windowing.window, windowing.allowance)
+    figures = BatchFolder(job.spark, f"{job.out_dir}/window_stats", _WINDOW_FIGURES)
+
+    def store(final: DataFrame, batch_id: int) -> None:
+        figures.write(batch_id, window_statistics(final, windowing.window))
+
+    job.for_each_batch("window_stats", settled, store)
+    return figures
+
+
 def _print_alerts(anomalies: DataFrame) -> None:
     """Print every anomaly in full. Spark's console sink would show twenty, after collecting them all at once."""
     options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

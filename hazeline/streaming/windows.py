@@ -11,6 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from hazeline.functions.frames import named, with_costly_columns
 from hazeline.functions.labels import tidy_label
@@ -59,18 +60,22 @@ def settled_readings(
     """
     # Rows without a station still move the clock on, so they lose their dust here and are dropped only afterwards.
     timed = _watermarked(stream, allowance).withColumn("pm25", F.expr("if(station_id IS NULL, NULL, pm25)"))
-    first = timed.groupBy(F.window("event_time", interval(window)), *READING_KEY).agg(
-        F.min_by(F.struct(*columns), arrival).alias("first")
-    )
+    # The station leads the key, because a sort that begins with a struct has to compare whole rows.
+    copies = timed.groupBy(*READING_KEY, F.window("event_time", interval(window)))
+    if all(isinstance(field.dataType, NumericType) for field in timed.select(arrival, *columns).schema):
+        # Spark aggregates plain numbers in hash tables; for a struct it sorts all readings four times.
+        first = copies.agg(*named({name: F.min_by(name, arrival) for name in columns}))
+    else:
+        first = copies.agg(F.min_by(F.struct(*columns), arrival).alias("first")).select("*", "first.*")
     defaults = {name: value for name, value in DEFAULTS.items() if name in columns}
-    return fill_defaults(first.select("window", *READING_KEY, "first.*").where(has_dust()), defaults)
+    return fill_defaults(first.select("window", *READING_KEY, *columns).where(has_dust()), defaults)
 
 
-def window_statistics(
-    stream: DataFrame, arrival: str, window: timedelta = HOUR, allowance: timedelta = ALLOWANCE
-) -> DataFrame:
-    """The count, bounds, mean and spread of each station's clean readings per window, once it is final."""
-    settled = settled_readings(stream, arrival, ["co2", "pm25"], window, allowance)
+def window_statistics(settled: DataFrame, window: timedelta = HOUR) -> DataFrame:
+    """The count, bounds, mean and spread of each station's :func:`settled_readings` per window.
+
+    Each of their micro-batches holds whole windows. Applied to those, and not to the stream, this needs no state.
+    """
     figures = {
         "readings": F.count("*"),
         **bound_aggregates(["co2", "pm25"]),
