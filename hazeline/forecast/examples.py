@@ -68,7 +68,10 @@ def model_inputs(indexed: DataFrame) -> DataFrame:
     """A stored table of every reading that has a previous one: its features, and its ``label`` where it has a next."""
     rows = with_calendar(with_lags(indexed)).where("pm25_lag1 IS NOT NULL")
     inputs = rows.selectExpr(*READING_KEY, "pm25", *FEATURES, "pm25_next AS label", "next_ts")
-    return materialize(inputs, "model-inputs")
+    # Parquet writes and reads plain numbers much faster than Spark's 12-byte instants.
+    instants = ("ts", "next_ts")
+    stored = materialize(inputs.withColumns({name: F.unix_micros(name) for name in instants}), "model-inputs")
+    return stored.withColumns({name: F.timestamp_micros(name) for name in instants})
 
 
 def labelled_examples(indexed: DataFrame) -> DataFrame:

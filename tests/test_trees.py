@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import gc
+from datetime import datetime
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pytest import approx
 
 from hazeline.forecast import blocks, trees
-from hazeline.forecast.examples import FEATURES
+from hazeline.forecast.examples import FEATURES, forecast_readings, model_inputs
 from hazeline.forecast.experiments import errors_on
 from hazeline.forecast.models import MIN_BLOCK_EXAMPLES_SETTING, Forecaster, boosted_trees, fit, fit_one, random_forest
+from hazeline.operators.cleaning import clean
 from hazeline.scratch import materialize
 from hazeline.session import session_settings
-from tests.support import assert_same_rows, to_pandas
+from tests.support import assert_same_rows, reading, received, to_pandas, tuples
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +79,11 @@ def test_a_tree_draws_its_share_of_the_examples(with_replacement):
 def test_settings_that_only_mllib_knows_are_left_to_it(spark):
     assert trees.can_fit([random_forest(), boosted_trees()])
     assert not trees.can_fit([boosted_trees().setLossType("absolute")])
+
+
+def test_examples_store_their_instants_as_plain_numbers_and_return_them_exactly(spark):
+    times = [datetime(year, 2, 3, 4, 5, 6, 789_012) for year in (1800, 1969, 2024, 9999)]
+    inputs = model_inputs(forecast_readings(clean(received(spark, [reading("A", time, 1) for time in times]))))
+    assert tuples(inputs, "ts", "next_ts") == list(zip(times[1:], [*times[2:], None]))
+    stored = [column for path in inputs.inputFiles() for column in pq.read_metadata(path).schema]
+    assert {column.physical_type for column in stored if column.name in ("ts", "next_ts")} == {"INT64"}
