@@ -14,7 +14,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 # These functions travel with the tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,8 +69,9 @@ def histograms(
     real part and the sum as the imaginary one, and the margins of that are the histograms of its features.
     """
     # A worker collects garbage after every task, and walking its imported modules takes as long as a short pass.
-    gc.collect()
-    gc.freeze()
+    if TaskContext.get() is not None:
+        gc.collect()
+        gc.freeze()
     most_cells = min(_BUNDLE_CELLS, _PASS_CELLS // shape[0])
 
     def empty_tallies(features: Sequence[int]) -> dict[tuple[int, ...], np.ndarray]:

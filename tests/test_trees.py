@@ -81,6 +81,24 @@ def test_settings_that_only_mllib_knows_are_left_to_it(spark):
     assert not trees.can_fit([boosted_trees().setLossType("absolute")])
 
 
+def test_features_tallied_in_bundles_have_the_histograms_of_single_features():
+    random, sizes = np.random.default_rng(2), [24, 7, 2, 64, 64, 1, 64]
+    bins = np.array([random.integers(size, size=5000) for size in sizes], np.uint8)
+    block = (bins, np.zeros(5000, np.uint32), random.normal(size=5000))
+    request = (1, trees._odds(1.0, False), {1: (3, 20)}, {3: list(range(7))})
+    [[found]] = blocks.histograms([block, block], [request], (1, 7, 2, 64), sizes)
+    right = bins[3] > 20
+    expected = [[2 * np.bincount(row[right], weights, 64) for weights in (None, block[2][right])] for row in bins]
+    assert found == approx(np.array(expected))
+    assert len(blocks._bundles(dict(enumerate(sizes)), 4096)) == 3
+
+
+def test_tallying_outside_a_task_leaves_the_garbage_collector_alone():
+    frozen = gc.get_freeze_count()
+    blocks.histograms([], [], (1, 1, 2, 2))
+    assert gc.get_freeze_count() == frozen
+
+
 def test_examples_store_their_instants_as_plain_numbers_and_return_them_exactly(spark):
     times = [datetime(year, 2, 3, 4, 5, 6, 789_012) for year in (1800, 1969, 2024, 9999)]
     inputs = model_inputs(forecast_readings(clean(received(spark, [reading("A", time, 1) for time in times]))))
