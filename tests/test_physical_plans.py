@@ -10,13 +10,15 @@ import pytest
 
 from hazeline.graph.network import Network
 from hazeline.graph.paths import nearest_sources
+from hazeline.jobs import batch
+from hazeline.operators.cleaning import clean
 from hazeline.operators.joins import lookup
 from hazeline.operators.lanes import MIN_TABLE_BYTES_SETTING, TASK_ROWS_SETTING
 from hazeline.plans import anomalies, forecasts, ingest, jobs, network, quality, summaries
 from hazeline.scratch import materialize
 from hazeline.sizes import estimated_bytes
 from hazeline.sources import tables
-from tests.support import at, sample_dir, series, write_tables
+from tests.support import HEADER, at, csv_line, over_time, reading, sample_dir, series, write_tables
 
 
 def executed_plan(result) -> str:
@@ -179,3 +181,13 @@ def test_the_history_is_cleaned_and_stored_with_one_shuffle(spark, line_dir):
 
 def test_a_load_enters_the_ledger_with_one_shuffle(spark, line_dir):
     assert shuffled_rows(spark, drained(jobs.daily_summary_refresh, spark, line_dir)) < 1.2 * 1200
+
+
+def test_uploads_replace_readings_without_a_shuffle_of_the_history(splitting, tmp_path):
+    history = [*series("A", range(200)), reading("A", at(3), None)]
+    (tmp_path / batch.MEASUREMENTS_CSV).write_text("\n".join([HEADER, *map(csv_line, history)]))
+    uploads = [reading("A", at(3), 70), reading("A", at(3), 80), reading("A", at(4), None), reading("A", at(200), 90)]
+    (tmp_path / batch.UPLOADS_JSON).write_text("\n".join(map(json.dumps, uploads)))
+    merged, _ = batch._read_readings(splitting, str(tmp_path), False, batch.Reports(f"{tmp_path}/out"))
+    assert "Exchange" not in executed_plan(merged)
+    assert over_time(clean(materialize(merged, "merged")), "pm25") == [0, 1, 2, 80, *range(4, 200), 90]
