@@ -21,7 +21,7 @@ from hazeline.streaming.feed import Feed, watch_csv_files
 from hazeline.streaming.gate import ALLOWANCE, Gate
 from hazeline.streaming.running import StreamJob
 from hazeline.streaming.sinks import BatchFolder, Notices
-from hazeline.streaming.windows import settled_readings, window_statistics
+from hazeline.streaming.windows import clean_copies, settled_copies, window_statistics
 
 POLL_EVERY = timedelta(seconds=10)
 
@@ -62,12 +62,12 @@ def on_final_windows(
     """Call ``handle`` with a stored table of clean readings whenever windows become final."""
 
     def release(batch: DataFrame, batch_id: int) -> None:
-        stored = materialize(batch, "final-windows")
+        stored = materialize(clean_copies(batch, arrival, columns), "final-windows")
         if not stored.isEmpty():
             handle(stored, batch_id)
 
-    settled = settled_readings(readings, arrival, columns, windowing.window, windowing.allowance)
-    job.for_each_batch("windows", settled.drop("window"), release)
+    copies = settled_copies(readings, arrival, job.partitions, columns, windowing.window, windowing.allowance)
+    job.for_each_batch("windows", copies, release)
 
 
 def on_final_feed_windows(
@@ -148,13 +148,12 @@ def start_window_statistics(
     job: StreamJob, readings: DataFrame, arrival: str, windowing: Windowing = Windowing()
 ) -> BatchFolder:
     """Append the figures of each station's window to the folder ``window_stats``, once that window is final."""
-    settled = settled_readings(readings, arrival, ["co2", "pm25"], windowing.window, windowing.allowance)
     figures = BatchFolder(job.spark, f"{job.out_dir}/window_stats", _WINDOW_FIGURES)
 
     def store(final: DataFrame, batch_id: int) -> None:
         figures.write(batch_id, window_statistics(final, windowing.window))
 
-    job.for_each_batch("window_stats", settled, store)
+    on_final_windows(job, readings, arrival, store, windowing, ["co2", "pm25"])
     return figures
 
 

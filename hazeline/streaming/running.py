@@ -71,6 +71,7 @@ class StreamJob:
     ) -> None:
         self.spark = spark
         self.out_dir = out_dir
+        self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.queries: list[StreamingQuery] = []
         self._trigger = f"{poll_every // timedelta(milliseconds=1)} milliseconds"
         self._settings = _QUERY_SETTINGS | (_LOCAL_DISK_SETTINGS if folders.is_local(spark, out_dir) else {})

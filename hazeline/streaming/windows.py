@@ -1,7 +1,7 @@
 """Stateful operators on streams of readings. All state is bounded by a watermark.
 
-State is keyed by single readings or by partial aggregates. No entry ever holds a list of a station's rows, so the
-busiest station spreads over all partitions like any other.
+State holds single readings, partial aggregates, or bundles of readings that a hash has put together. No entry ever
+holds a list of a station's rows, so the busiest station spreads over all partitions like any other.
 """
 
 from __future__ import annotations
@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hazeline.functions.frames import named, with_costly_columns
 from hazeline.functions.labels import tidy_label
 from hazeline.functions.numbers import steady_deviation
-from hazeline.functions.timestamps import DAY, HOUR, interval, period_start, shifted
+from hazeline.functions.timestamps import DAY, HOUR, interval, period_number, period_start, shifted
 from hazeline.operators.cleaning import DEFAULTS, fill_defaults, has_dust, with_calendar
 from hazeline.operators.scoring import bound_aggregates
 from hazeline.sources.schemas import READING_KEY, VALUE_COLUMNS
@@ -26,6 +26,10 @@ from hazeline.streaming.gate import ALLOWANCE
 # overlap or merge are therefore computed these 2000 years ahead, which shows in their queries' progress reports.
 _HEAD_START = 730_485 * DAY
 
+# A bundle covers only this much time, so a live feed rewrites its newest bundles and not all those of the window.
+_BUNDLE_SPAN = timedelta(minutes=5)
+_BUNDLES_PER_PARTITION = 4
+
 
 def distinct_readings(stream: DataFrame, allowance: timedelta = ALLOWANCE, salted: bool = False) -> DataFrame:
     """Clean readings with calendar features, passed on at once. Of several usable copies, any one survives.
@@ -60,21 +64,50 @@ def settled_readings(
     """
     # Rows without a station still move the clock on, so they lose their dust here and are dropped only afterwards.
     timed = _watermarked(stream, allowance).withColumn("pm25", F.expr("if(station_id IS NULL, NULL, pm25)"))
+    return clean_copies(timed, arrival, columns, F.window("event_time", interval(window)))
+
+
+def settled_copies(
+    stream: DataFrame,
+    arrival: str,
+    partitions: int,
+    columns: Sequence[str] = VALUE_COLUMNS,
+    window: timedelta = HOUR,
+    allowance: timedelta = ALLOWANCE,
+) -> DataFrame:
+    """Like :func:`settled_readings`, but all copies are released, for :func:`clean_copies` on each micro-batch.
+
+    State costs far more per entry than per byte, so the copies wait in bundles. A hash deals them evenly over several
+    bundles for each of the state's ``partitions``, also where one station or one reading floods the feed.
+    """
+    spread = _BUNDLES_PER_PARTITION * partitions
+    copy = F.struct(*READING_KEY, arrival, *columns)
+    bundle = period_number("ts", _BUNDLE_SPAN) * spread + F.pmod(F.xxhash64(copy), F.lit(spread))
+    return (
+        _watermarked(stream, allowance)
+        .groupBy(bundle.alias("bundle"), F.window("event_time", interval(window)))
+        .agg(F.collect_set(F.when(F.isnotnull("station_id"), copy)).alias("copies"))
+        .select(F.inline("copies"))
+    )
+
+
+def clean_copies(copies: DataFrame, arrival: str, columns: Sequence[str], *within: Column) -> DataFrame:
+    """The ``columns`` of each reading's first copy by ``arrival``, with defaults filled, if that copy has dust."""
     # The station leads the key, because a sort that begins with a struct has to compare whole rows.
-    copies = timed.groupBy(*READING_KEY, F.window("event_time", interval(window)))
-    if all(isinstance(field.dataType, NumericType) for field in timed.select(arrival, *columns).schema):
-        # Spark aggregates plain numbers in hash tables; for a struct it sorts all readings four times.
-        first = copies.agg(*named({name: F.min_by(name, arrival) for name in columns}))
+    readings = copies.groupBy(*READING_KEY, *within)
+    if all(isinstance(field.dataType, NumericType) for field in copies.select(arrival, *columns).schema):
+        # Spark aggregates plain numbers in hash tables; for a struct it sorts all readings at every step.
+        first = readings.agg(*named({name: F.min_by(name, arrival) for name in columns}))
     else:
-        first = copies.agg(F.min_by(F.struct(*columns), arrival).alias("first")).select("*", "first.*")
+        first = readings.agg(F.min_by(F.struct(*columns), arrival).alias("first")).select("*", "first.*").drop("first")
     defaults = {name: value for name, value in DEFAULTS.items() if name in columns}
-    return fill_defaults(first.select("window", *READING_KEY, *columns).where(has_dust()), defaults)
+    return fill_defaults(first.where(has_dust()), defaults)
 
 
 def window_statistics(settled: DataFrame, window: timedelta = HOUR) -> DataFrame:
-    """The count, bounds, mean and spread of each station's :func:`settled_readings` per window.
+    """The count, bounds, mean and spread of each station's clean readings per window.
 
-    Each of their micro-batches holds whole windows. Applied to those, and not to the stream, this needs no state.
+    A micro-batch of settled readings holds whole windows. Applied to that, and not to the stream, this needs no state.
     """
     figures = {
         "readings": F.count("*"),
@@ -83,7 +116,7 @@ def window_statistics(settled: DataFrame, window: timedelta = HOUR) -> DataFrame
         "pm25_std": steady_deviation("pm25"),
     }
     return (
-        settled.groupBy("window", "station_id", period_start("ts", window).alias("window_start"))
+        settled.groupBy("station_id", period_start("ts", window).alias("window_start"))
         .agg(*named(figures))
         .select("station_id", "window_start", shifted("window_start", window).alias("window_end"), *figures)
     )

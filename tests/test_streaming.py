@@ -17,12 +17,12 @@ from hazeline.operators.scoring import station_profiles, with_pollution_index
 from hazeline.plans import streams
 from hazeline.plans.shared_sql import CALENDAR, FILLED_VALUES, PARSED
 from hazeline.scratch import materialize
-from hazeline.sources import schemas
+from hazeline.sources import schemas, tables
 from hazeline.streaming import windows
 from hazeline.streaming.feed import watch_csv_files
 from hazeline.streaming.forecasting import RefreshingForecasts
 from hazeline.streaming.gate import Gate
-from hazeline.streaming.monitor import run_monitor, start_monitor
+from hazeline.streaming.monitor import run_monitor, start_alerts, start_monitor, start_window_statistics
 from hazeline.streaming.running import StreamJob
 from hazeline.streaming.sinks import BatchFolder, VersionedTable
 from tests.odd_tables import odd_tables
@@ -312,3 +312,42 @@ def test_the_refresh_query_meets_a_shift_that_comes_with_the_later_deliveries(sp
     frame(spark, lines[60:], schemas.FEED_LINES).write.parquet(f"{folder}/later_feed_lines.parquet")
     checks = tuples(streams.stream_model_refresh(spark, folder), "window_start", "drifted", "next_version")
     assert checks == [(at(60), False, 0), (at(61), True, 1)]
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory) -> str:
+    """Made-up readings: 30 stations report 20 times in five minutes, with one spike, and one reading floods."""
+    rows = [reading(f"S{n % 30}", at(0, n // 30 / 4), 500.0 if n < 30 else n % 7) for n in range(600)]
+    rows += [*(reading("S0", at(0), -n) for n in range(300)), reading(None, at(9), 1.0)]
+    numbered = [{"reading_id": number, "received_at": at(9), **row} for number, row in enumerate(rows)]
+    return write_tables(tmp_path_factory.mktemp("crowded"), measurements=numbered + numbered[:50])
+
+
+def replayed(spark, data_dir: str, out_dir: Path, start) -> tuple[BatchFolder, int]:
+    """What a job stores for the whole history, and how many entries of state it wrote."""
+    with StreamJob(spark, str(out_dir)) as job:
+        stored = start(job, tables.measurements_stream(spark, data_dir), "reading_id")
+        job.catch_up()
+        states = [state for progress in job.queries[0].recentProgress for state in progress.stateOperators]
+    return stored, sum(state.numRowsUpdated for state in states)
+
+
+def test_window_statistics_need_far_fewer_state_entries_than_readings(spark, crowded_dir, tmp_path):
+    figures, entries = replayed(spark, crowded_dir, tmp_path, start_window_statistics)
+    assert_same_rows(figures.read(), run_sql(streams.WINDOW_STATISTICS_SQL, crowded_dir))
+    assert figures.read().count() == 30 and 4 < entries < 20
+
+
+def test_window_statistics_resume_after_a_stop_right_after_storing(spark, crowded_dir, tmp_path, monkeypatch):
+    write = BatchFolder.write
+
+    def write_and_stop(folder, batch_id, rows):
+        write(folder, batch_id, rows)
+        if not folder.read().isEmpty():
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(BatchFolder, "write", write_and_stop)
+        replayed(spark, crowded_dir, tmp_path, start_window_statistics)
+    figures, _ = replayed(spark, crowded_dir, tmp_path, start_window_statistics)
+    assert_same_rows(figures.read(), run_sql(streams.WINDOW_STATISTICS_SQL, crowded_dir))
