@@ -11,6 +11,7 @@ import pytest
 from pytest import approx
 
 from hazeline.functions.timestamps import HOUR
+from hazeline.graph import incidents
 from hazeline.graph.components import connected_components
 from hazeline.graph.diffusion import diffuse
 from hazeline.graph.network import Network
@@ -21,7 +22,7 @@ from hazeline.plans.anomalies import EPISODES_SQL
 from hazeline.plans.shared_sql import SCORED, VALID_EDGES
 from hazeline.session import small_frame
 from hazeline.sources import schemas
-from tests.support import by_station, run_sql, sample_dir, tuples
+from tests.support import at, by_station, run_sql, sample_dir, tuples
 
 STAR = ["01", "10", "21", "12", "31", "13", "19"]
 
@@ -178,3 +179,31 @@ def test_incidents_equal_a_comparison_of_all_episodes(splitting):
         expected.append((origin, start, max(ends), len(set(stations)), len(incident), sum(readings), max(peaks)))
     assert len(expected) < len(episodes)
     assert tuples(queries.network_incidents(splitting, folder)) == sorted(expected)
+
+
+def islands_of(names, pairs) -> set[frozenset]:
+    island = {name: frozenset([name]) for name in names}
+    for one, other in pairs:
+        if other not in island[one]:
+            joined = island[one] | island[other]
+            island |= dict.fromkeys(joined, joined)
+    return set(island.values())
+
+
+@pytest.mark.parametrize("minutes", [90, 20_000], ids=["crowded", "scattered"])
+def test_episodes_around_a_hub_are_connected_by_few_edges(spark, minutes):
+    random, spans = Random(3), {}
+    for number in range(400):
+        start = random.randrange(0, minutes, 5)
+        spans[str(number)] = (random.choice("0111234"), at(0, start), at(0, start + random.choice([0, 5, 20, 200])))
+    schema = "episode string, station_id string, episode_start timestamp, episode_end timestamp"
+    episodes = small_frame(spark, [(name, *span) for name, span in spans.items()], schema)
+    touching = [
+        (one, other)
+        for (one, a), (other, b) in combinations(spans.items(), 2)
+        if {a[0] + b[0], b[0] + a[0]} & set(STAR) and a[1] <= b[2] + HOUR and b[1] <= a[2] + HOUR
+    ]
+    edges = incidents._touches(network_of(spark, "01234", STAR), episodes, HOUR)
+    found = tuples(edges, "src_station_id", "dst_station_id")
+    assert islands_of(spans, found) == islands_of(spans, touching)
+    assert len(found) < 10 * len(spans)
