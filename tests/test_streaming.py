@@ -351,3 +351,9 @@ def test_window_statistics_resume_after_a_stop_right_after_storing(spark, crowde
         replayed(spark, crowded_dir, tmp_path, start_window_statistics)
     figures, _ = replayed(spark, crowded_dir, tmp_path, start_window_statistics)
     assert_same_rows(figures.read(), run_sql(streams.WINDOW_STATISTICS_SQL, crowded_dir))
+
+
+def test_alerts_need_far_fewer_state_entries_than_readings(spark, crowded_dir, tmp_path):
+    alerts, entries = replayed(spark, crowded_dir, tmp_path, start_alerts)
+    assert_same_rows(alerts.read(), run_sql(streams.WINDOW_ALERTS_SQL, crowded_dir))
+    assert alerts.read().count() == 30 and 4 < entries < 20
