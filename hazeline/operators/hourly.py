@@ -20,17 +20,20 @@ DAILY_LIMIT = 25.0
 MIN_HOURS_PER_DAY = 18
 
 
-def hourly_means(readings: DataFrame, measures: Sequence[str] = ("pm25",)) -> DataFrame:
+def hourly_means(
+    readings: DataFrame, measures: Sequence[str] = ("pm25",), place: Sequence[str] = ("station_id",)
+) -> DataFrame:
     """The number of ``readings`` and the mean of each measure per station and ``hour_no``, the hours since 1970.
 
-    Hours are summed inside their lanes, and the one shuffle that follows also serves later windows by station.
+    Hours are summed inside their lanes, and the one shuffle that follows also serves later windows or joins by the
+    columns in ``place``: the station, or the station and the hour.
     """
     laned = in_station_lanes(readings)
     sums = laned.groupBy("station_id", LANE, period_number("ts", HOUR).alias("hour_no")).agg(
         F.count("*").alias("count"), *(F.sum(name).alias(name) for name in measures)
     )
     return (
-        divided(sums, tasks_of(laned), ["station_id"])
+        divided(sums, tasks_of(laned), place)
         .groupBy("station_id", "hour_no")
         .agg(F.sum("count").alias("readings"), *(F.expr(f"sum({name}) / sum(count) AS {name}") for name in measures))
     )

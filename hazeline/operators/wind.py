@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.timestamps import HOUR, from_utc_wall_clock, period_number
 from hazeline.operators.hourly import hourly_means
 from hazeline.operators.joins import lookup
+from hazeline.operators.lanes import divided, in_station_lanes, tasks_of
 from hazeline.scratch import materialize
 
 _CELLS_PER_DEGREE = 16
@@ -38,9 +39,13 @@ def station_wind(stations: DataFrame, reports: DataFrame) -> DataFrame:
 def dust_by_direction(readings: DataFrame, wind: DataFrame) -> DataFrame:
     """Each station's hourly dust by compass ``sector`` of :func:`station_wind`. Hours without wind are left out."""
     sector = f"if(speed_ms = 0, 'calm', array{_SECTORS}[int(floor(from_deg / 22.5D) + 1) DIV 2 % 8]) AS sector"
+    laned, hour = in_station_lanes(readings), ["station_id", "hour_no"]
+    if tasks := tasks_of(laned):
+        dust, wind = hourly_means(laned, place=hour), divided(wind, tasks, hour)
+    else:
+        dust = hourly_means(laned)
     return (
-        hourly_means(readings)
-        .join(wind, ["station_id", "hour_no"])
+        dust.join(wind, hour)
         .groupBy("station_id", F.expr(sector))
         .agg(F.count("*").alias("hours"), F.avg("pm25").alias("pm25_mean"), F.avg("speed_ms").alias("speed_mean"))
         .withColumn("hour_share", F.expr("hours / sum(hours) OVER (PARTITION BY station_id)"))

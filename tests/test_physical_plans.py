@@ -183,6 +183,15 @@ def test_a_load_enters_the_ledger_with_one_shuffle(spark, line_dir):
     assert shuffled_rows(spark, drained(jobs.daily_summary_refresh, spark, line_dir)) < 1.2 * 1200
 
 
+def test_the_wind_is_joined_in_bounded_tasks_when_it_is_too_large_to_broadcast(new_session, line_dir):
+    session = new_session(as_on_large_data=False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_TABLE_BYTES_SETTING, "0")
+    session.conf.set(TASK_ROWS_SETTING, "60")
+    tasks = task_metrics(session, drained(summaries.pollution_rose, session, line_dir))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 1200 / 2
+
+
 def test_uploads_replace_readings_without_a_shuffle_of_the_history(splitting, tmp_path):
     history = [*series("A", range(200)), reading("A", at(3), None)]
     (tmp_path / batch.MEASUREMENTS_CSV).write_text("\n".join([HEADER, *map(csv_line, history)]))
