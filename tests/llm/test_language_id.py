@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.llm import language_id
 from hazeline.llm.language_id import identify_languages, keep_identified, train_classifier
 from hazeline.llm.queries import document_languages
 from hazeline.session import small_frame
@@ -95,3 +96,13 @@ def test_the_query_is_accurate_on_held_out_documents_and_never_sees_their_labels
     documents = spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet")
     mislabelled = documents.withColumn("lang", F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang")))
     assert sorted(document_languages(spark, write_table(tmp_path, "documents", mislabelled)).collect()) == result
+
+
+def test_the_sample_is_fetched_in_small_parts_that_do_not_change_the_model(spark, model, monkeypatch):
+    rows, fetched = labelled(spark, LABELLED), []
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda frame: fetched.append(to_arrow(frame)) or fetched[-1])
+    monkeypatch.setattr(language_id, "_EXAMPLES_PER_FETCH", 25)
+    assert np.array_equal(train_classifier(rows).embeddings, model.embeddings)
+    sizes = [len(table) for table in fetched if "buckets" in table.column_names]
+    assert max(sizes) < 50 < sum(sizes)
