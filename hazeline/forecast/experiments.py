@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from hazeline.forecast.examples import in_early_part, in_random_test_set, is_example
 from hazeline.forecast.metrics import error_aggregates
-from hazeline.forecast.models import Forecaster, fit, fit_one, random_forest, standard_models, with_predictions
+from hazeline.forecast.models import (
+    Forecaster,
+    fit,
+    fit_one,
+    fits_at_once,
+    random_forest,
+    standard_models,
+    with_predictions,
+)
 from hazeline.functions.frames import named
 from hazeline.functions.timestamps import DAY, micros
 from hazeline.scratch import materialize
@@ -71,11 +79,11 @@ def backtest(
 ) -> DataFrame:
     """Test the models on each of the last ``folds`` periods, training only on labels known before the period.
 
-    ``mean_rmse`` is the error of always predicting the mean training label.
+    ``mean_rmse`` is the error of always predicting the mean training label. Folds overlap as far as memory allows.
     """
     spark = examples.sparkSession
     models = models or standard_models()
-    end = examples.agg(F.max(F.unix_micros("ts"))).first()[0]
+    rows, end = examples.agg(F.count("*"), F.max(F.unix_micros("ts"))).first()
 
     def run_fold(fold: int) -> list[tuple]:
         cutoff = end - fold * micros(horizon)
@@ -86,7 +94,8 @@ def backtest(
         fitted = fit(train, [model.copy() for model in models.values()])
         return [(fold, name, model.train_rows, *errors_on(test, model)) for name, model in zip(models, fitted)]
 
-    results = in_parallel(spark, [partial(run_fold, fold) for fold in range(1, folds + 1) if end is not None])
+    runs = [partial(run_fold, fold) for fold in range(1, folds + 1) if end is not None]
+    results = in_parallel(spark, runs, fits_at_once(spark, rows))
     return small_frame(spark, list(chain.from_iterable(results)), _BACKTEST_REPORT)
 
 

@@ -19,6 +19,7 @@ from hazeline.forecast.examples import FEATURES, SEED
 from hazeline.forecast.trees import can_fit, fit_in_blocks
 from hazeline.operators.joins import lookup
 from hazeline.session import in_parallel
+from hazeline.sizes import cluster_memory
 from hazeline.sources import folders
 from hazeline.sources.schemas import READING_KEY
 
@@ -31,6 +32,9 @@ _FEW_PARTITIONS = 8
 MIN_BLOCK_EXAMPLES_SETTING = "spark.hazeline.trees.minBlockExamples"
 _MIN_BLOCK_EXAMPLES = 1_000_000
 
+# The memory to allow per example for the cached blocks of one fit.
+_MEMORY_PER_EXAMPLE = 72
+
 
 def random_forest(max_depth: int = 6, num_trees: int = 15) -> RandomForestRegressor:
     """The standard forest."""
@@ -143,6 +147,11 @@ def fit_one(train: DataFrame, estimator: Estimator) -> Forecaster | None:
     return next(iter(fit(train, [estimator])), None)
 
 
+def fits_at_once(spark: SparkSession, rows: int) -> int:
+    """How many fits on ``rows`` examples can run side by side without pushing each other's blocks out of memory."""
+    return max(1, cluster_memory(spark) // (_MEMORY_PER_EXAMPLE * max(rows, 1)))
+
+
 def with_predictions(rows: DataFrame, forecaster: Forecaster | None) -> DataFrame:
     """Add ``prediction``, which is null if there is no model."""
     return rows.withColumn("prediction", F.lit(None).cast("double")) if forecaster is None else forecaster.predict(rows)

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import accumulate, chain
 
@@ -194,6 +195,29 @@ def shuffled_once(laned: DataFrame, columns: Sequence[str]) -> DataFrame:
     return laned.select(LANE, LANES, *columns).dropna(how="all")
 
 
+@contextmanager
+def sorted_once(laned: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """Narrow rows in lanes to ``columns``, for a ``with`` block that passes over them several times.
+
+    The branches of a plan share a shuffle, but each one sorts and cleans its rows again. Many rows are therefore
+    cached, in their lanes and order, until the block ends. It should store what it computes from them.
+    """
+    narrow = laned.select(LANE, LANES, *columns)
+    if tasks_of(laned) is None:
+        yield narrow
+        return
+    narrow.persist()
+    try:
+        # Spark knows how cached rows are laid out only once they are there, and forgets which columns are constant.
+        if narrow.where(is_split()).count():
+            yield narrow
+        else:
+            single = narrow.withColumns({LANE: F.lit(0), LANES: F.lit(1)})
+            yield single.withMetadata(LANES, laned.schema[LANES].metadata)
+    finally:
+        narrow.unpersist()
+
+
 def to_every_lane(per_key: DataFrame) -> DataFrame:
     """Turn a row that knows its key's number of lanes into one row per lane."""
     return per_key.withColumn(LANE, F.expr(f"explode(sequence(0, {LANES} - 1))")).drop(LANES)

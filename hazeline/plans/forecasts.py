@@ -11,6 +11,7 @@ from hazeline.forecast.day_ahead import day_ahead
 from hazeline.forecast.encoding import one_hot_examples
 from hazeline.forecast.examples import (
     FEATURES,
+    forecast_readings,
     in_random_test_set,
     is_example,
     labelled_examples,
@@ -20,7 +21,7 @@ from hazeline.forecast.examples import (
 )
 from hazeline.forecast.metrics import baseline_errors
 from hazeline.forecast.models import boosted_trees, random_forest
-from hazeline.plans.inputs import for_forecasts, for_station_figures, output_folder, station_series, wind
+from hazeline.plans.inputs import for_forecasts, for_station_figures, held_series, output_folder, station_series, wind
 from hazeline.plans.shared_sql import CALENDAR, INDEXED
 from hazeline.sources.schemas import CALENDAR_COLUMNS, READING_KEY
 from hazeline.sources.stored import write_parquet
@@ -116,7 +117,8 @@ def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forecast_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every station's next dust reading, forecast by boosted trees that were saved and loaded again."""
-    inputs = model_inputs(for_forecasts(spark, data_dir))
+    with held_series(spark, data_dir) as readings:
+        inputs = model_inputs(forecast_readings(readings))
     return experiments.forecast_next_readings(inputs, boosted_trees(), output_folder(spark, out_dir))
 
 
@@ -126,7 +128,8 @@ def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_examples(for_forecasts(spark, data_dir))
+    with held_series(spark, data_dir) as readings:
+        return labelled_examples(forecast_readings(readings))
 
 
 def day_ahead_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +12,14 @@ from hazeline.forecast.examples import forecast_readings
 from hazeline.graph.network import Network
 from hazeline.jobs import batch
 from hazeline.operators.cleaning import DEFAULTS, clean
-from hazeline.operators.lanes import lanes_help_aggregates
+from hazeline.operators.lanes import lanes_help_aggregates, sorted_once
 from hazeline.operators.scoring import with_anomaly_scores, with_pollution_index
 from hazeline.operators.wind import station_wind
 from hazeline.scratch import scratch_folder
 from hazeline.session import in_parallel
 from hazeline.sources import tables
 from hazeline.sources.csv_files import write_csv
+from hazeline.sources.schemas import MEASURED_COLUMNS
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -40,6 +43,13 @@ def station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(tables.measurements(spark, data_dir))
 
 
+def held_series(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = MEASURED_COLUMNS
+) -> AbstractContextManager[DataFrame]:
+    """The ``columns`` of :func:`station_series`, cleaned once for all that a ``with`` block stores."""
+    return sorted_once(station_series(spark, data_dir), columns)
+
+
 def indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean readings with their pollution index."""
     return with_pollution_index(station_series(spark, data_dir))
