@@ -8,7 +8,7 @@ from functools import partial
 from itertools import chain, product
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from hazeline.forecast.examples import in_early_part, in_random_test_set, is_example
@@ -54,8 +54,10 @@ def train_and_test(
 
     def test(name: str) -> tuple:
         folder = PREDICTION_FOLDERS.get(name, f"{name}_predictions")
-        written = _write_predictions(with_predictions(examples.where(is_test), fitted.get(name)), f"{out_dir}/{folder}")
-        return (name, total, *written.agg(F.count("*"), *error_aggregates().values()).first())
+        predicted = with_predictions(examples.where(is_test), fitted.get(name))
+        written, figures = Observation(), {"test_rows": F.count("*"), **error_aggregates()}
+        _write_predictions(predicted.observe(written, *named(figures)), f"{out_dir}/{folder}")
+        return (name, total, *(written.get[figure] for figure in figures))
 
     results = in_parallel(spark, [partial(test, name) for name in models])
     report = small_frame(spark, results, _TEST_REPORT)
@@ -156,5 +158,5 @@ def errors_on(test: DataFrame, model: Forecaster) -> Row:
     return model.predict(test).withColumn("mean_label", F.lit(model.mean_label)).agg(*named(figures)).first()
 
 
-def _write_predictions(predicted: DataFrame, path: str) -> DataFrame:
-    return write_csv(predicted.selectExpr("label", "prediction", "station_id", *_SHOWN), path)
+def _write_predictions(predicted: DataFrame, path: str) -> None:
+    write_csv(predicted.selectExpr("label", "prediction", "station_id", *_SHOWN), path)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import threading
 
+import pandas as pd
 import pytest
 
 from hazeline.forecast import experiments, models
 from hazeline.operators.lanes import MIN_LANE_ROWS_SETTING, MIN_TABLE_BYTES_SETTING, TASK_ROWS_SETTING
 from hazeline.plans import forecasts
+from hazeline.sources import csv_files
 from tests.support import assert_same_rows, at, reading, run_sql, series, write_tables
 from tests.test_physical_plans import task_metrics
 
@@ -65,3 +67,14 @@ def test_folds_take_turns_when_their_examples_do_not_fit_in_memory_together(spar
     monkeypatch.setattr(experiments, "fit", lambda *_: threads.append(threading.get_ident()) or [])
     forecasts.forecast_backtest(spark, star_dir)
     assert len(threads) == 3 and len(set(threads)) == 1
+
+
+def test_errors_are_those_of_the_written_predictions_without_reading_them_back(spark, star_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "read_csv", lambda *_: None)
+    forest = {"RandomForest": models.random_forest(2, 2)}
+    [report] = experiments.train_and_test(forecasts._examples(spark, star_dir), str(tmp_path), forest).collect()
+    written = pd.concat(map(pd.read_csv, tmp_path.glob("rf_predictions/*.csv")))
+    misses = written.label - written.prediction
+    squared = (misses**2).mean()
+    expected = (len(written), squared**0.5, misses.abs().mean(), 1 - squared / written.label.var(ddof=0))
+    assert (report.test_rows, report.rmse, report.mae, report.r2) == pytest.approx(expected, rel=1e-9)
