@@ -102,14 +102,14 @@ def histograms(
     return [found]
 
 
-def subtract(block: Block, splits: Splits, values: Mapping[int, float]) -> Block:
-    """The block with what a tree leaves unexplained as its targets."""
+def subtract(block: Block, splits: Splits, values: Mapping[int, float]) -> np.ndarray:
+    """What a tree leaves unexplained of the block's targets."""
     bins, hashes, targets = block
     places, explained = np.zeros(len(targets), np.min_scalar_type(len(splits))), []
     for node, inside in _leaves(bins, splits, np.ones(len(targets), bool)):
         places += inside.view(np.uint8) * places.dtype.type(len(explained))
         explained.append(values[node])
-    return bins, hashes, targets - np.take(explained, places)
+    return targets - np.take(explained, places)
 
 
 def _bundles(sizes: Mapping[int, int], most_cells: int) -> list[tuple[int, ...]]:

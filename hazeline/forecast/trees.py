@@ -18,7 +18,7 @@ from itertools import accumulate
 from operator import add
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, CPickleSerializer, StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +100,9 @@ def fit_in_blocks(train: DataFrame, features: Sequence[str], rows: int, estimato
         .rdd.map(blocks.unpack)
         .persist(StorageLevel.MEMORY_AND_DISK_DESER)
     )
+    if any(isinstance(estimator, GBTRegressor) for estimator in estimators):
+        # Boosting pairs blocks and residuals by position, so a lost block must come back in the same place.
+        binned.checkpoint()
     try:
         grown = list(_ensembles(binned, [len(cuts) + 1 for cuts in borders], estimators))
     finally:
@@ -147,27 +150,39 @@ def _borders(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _boost(binned: RDD, sizes: Sequence[int], estimator: GBTRegressor) -> list[_Tree]:
-    """Fit each tree to what the earlier ones left unexplained."""
+    """Fit each tree to what the earlier ones left unexplained.
+
+    The bins and hashes of the checkpointed blocks are cached once. Only the residuals are cached anew for each tree.
+    """
     trees: list[_Tree] = []
     cached: list[RDD] = []
+    fixed, current = _cached_singly(binned.map(lambda block: block[:2])), binned
     try:
         for number in range(estimator.getMaxIter()):
             if trees:
                 last = trees[-1]
                 values = {node: math.prod(_scales(estimator, last)) * last.mean(node) for node in last.totals}
-                binned = binned.map(partial(blocks.subtract, splits=last.splits, values=values))
-                cached.append(binned.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                residuals = _cached_singly(current.map(partial(blocks.subtract, splits=last.splits, values=values)))
+                cached.append(residuals)
                 if number % estimator.getCheckpointInterval() == 0:
-                    binned.checkpoint()
-            trees += _grow(binned, sizes, estimator, [number])
+                    residuals.checkpoint()
+                current = fixed.zip(residuals).map(lambda pair: (*pair[0], pair[1]))
+            trees += _grow(current, sizes, estimator, [number])
+            if number == 0:
+                binned.unpersist(blocking=True)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
-        for residuals in cached:
-            residuals.unpersist()
+        for part in (fixed, *cached):
+            part.unpersist()
     return trees
 
 
+def _cached_singly(parts: RDD) -> RDD:
+    """Cache one record per block. To zip records in batches of unknown size, PySpark would first rewrite both sides."""
+    return parts._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
 def _scales(estimator: Estimator, tree: _Tree) -> tuple[float, float]:
     """A tree's weight, and the factor on its targets: the gradient of the squared error is twice the residual."""
     return (estimator.getStepSize(), 2.0) if isinstance(estimator, GBTRegressor) and tree.number else (1.0, 1.0)

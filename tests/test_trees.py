@@ -105,3 +105,33 @@ def test_examples_store_their_instants_as_plain_numbers_and_return_them_exactly(
     assert tuples(inputs, "ts", "next_ts") == list(zip(times[1:], [*times[2:], None]))
     stored = [column for path in inputs.inputFiles() for column in pq.read_metadata(path).schema]
     assert {column.physical_type for column in stored if column.name in ("ts", "next_ts")} == {"INT64"}
+
+
+def test_boosting_does_not_cache_the_bins_again_for_every_tree(spark, in_blocks, monkeypatch):
+    context, sizes, summed = spark.sparkContext._jsc.sc(), {}, trees._summed
+    first_id = context.newRddId()
+
+    def noting_the_cache(*arguments):
+        found = summed(*arguments)
+        context.listenerBus().waitUntilEmpty()
+        sizes.update({info.id(): info.memSize() for info in context.getRDDStorageInfo() if info.id() > first_id})
+        return found
+
+    monkeypatch.setattr(trees, "_summed", noting_the_cache)
+    in_blocks(boosted_trees(2, 4))
+    assert 8 * 6000 <= sizes[max(sizes)] < 9 * 6000
+
+
+def test_boosting_gives_the_same_trees_after_losing_its_cache(spark, train, in_blocks, monkeypatch):
+    context, summed = spark.sparkContext._jsc, trees._summed
+    [expected] = in_blocks(boosted_trees(2, 4))
+    first_id = context.sc().newRddId()
+
+    def after_a_loss(*arguments):
+        for number, cached in dict(context.getPersistentRDDs()).items():
+            if number > first_id:
+                cached.unpersist(True)
+        return summed(*arguments)
+
+    monkeypatch.setattr(trees, "_summed", after_a_loss)
+    assert_same_rows(in_blocks(boosted_trees(2, 4))[0].predict(train), expected.predict(train))
