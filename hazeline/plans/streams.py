@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.forecast.examples import labelled_examples
+from hazeline.forecast.examples import forecast_readings, labelled_examples
 from hazeline.forecast.models import fit_one, random_forest
 from hazeline.operators.lanes import plan_station_lanes
 from hazeline.operators.scoring import HISTORY_WEIGHTS, station_profiles
 from hazeline.plans.ingest import FEED
-from hazeline.plans.inputs import for_forecasts, network, output_folder, station_series
+from hazeline.plans.inputs import held_series, network, output_folder, station_series
 from hazeline.plans.shared_sql import (
     CALENDAR,
     CLEAN,
@@ -28,6 +29,7 @@ from hazeline.plans.shared_sql import (
     window_scores_sql,
 )
 from hazeline.scratch import materialize
+from hazeline.session import in_parallel
 from hazeline.sources import tables
 from hazeline.sources.schemas import CALENDAR_COLUMNS, READING_KEY, VALUE_COLUMNS
 from hazeline.streaming import live, windows
@@ -287,9 +289,16 @@ def _history_replay(spark: SparkSession, data_dir: str, out_dir: str | None) ->
 
 
 def _learn_from_history(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, str | None]:
+    @cache
+    def stored_history() -> list[DataFrame]:
+        """The station profiles and the examples, from one cleaning of the readings."""
+        with held_series(spark, data_dir) as readings:
+            profiles = partial(materialize, station_profiles(readings), "profiles")
+            return in_parallel(spark, [profiles, partial(labelled_examples, forecast_readings(readings))])
+
     return learn_once(
         spark,
         f"{out_dir}/model",
-        profiles=lambda: station_profiles(station_series(spark, data_dir)),
-        model=lambda: fit_one(labelled_examples(for_forecasts(spark, data_dir)), random_forest()),
+        profiles=lambda: stored_history()[0],
+        model=lambda: fit_one(stored_history()[1], random_forest()),
     )

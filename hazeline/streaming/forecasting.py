@@ -19,7 +19,7 @@ from hazeline.functions.timestamps import DAY, HOUR, micros, numbered_period, pe
 from hazeline.operators.cleaning import with_calendar
 from hazeline.operators.scoring import score_against
 from hazeline.scratch import materialize
-from hazeline.session import in_parallel, small_frame
+from hazeline.session import small_frame
 from hazeline.sources import folders
 from hazeline.streaming.feed import Feed
 from hazeline.streaming.monitor import on_final_feed_windows
@@ -46,8 +46,8 @@ def learn_once(
     """
     if not folders.exists(spark, path):
         with folders.staging(spark, path.rpartition("/")[0]) as staged:
-            trained, _ = in_parallel(spark, [model, lambda: profiles().write.parquet(f"{staged}/profiles")])
-            if trained is not None:
+            profiles().write.parquet(f"{staged}/profiles")
+            if (trained := model()) is not None:
                 trained.save(staged)
             folders.move(spark, staged, path)
     return spark.read.parquet(f"{path}/profiles"), path if Forecaster.is_saved(spark, path) else None

@@ -9,7 +9,9 @@ import pytest
 
 from hazeline.forecast import experiments, models
 from hazeline.operators.lanes import MIN_LANE_ROWS_SETTING, MIN_TABLE_BYTES_SETTING, TASK_ROWS_SETTING
-from hazeline.plans import forecasts
+from hazeline.operators.scoring import station_profiles
+from hazeline.plans import forecasts, streams
+from hazeline.plans.inputs import station_series
 from hazeline.sources import csv_files
 from tests.support import assert_same_rows, at, reading, run_sql, series, write_tables
 from tests.test_physical_plans import task_metrics
@@ -78,3 +80,12 @@ def test_errors_are_those_of_the_written_predictions_without_reading_them_back(s
     squared = (misses**2).mean()
     expected = (len(written), squared**0.5, misses.abs().mean(), 1 - squared / written.label.var(ddof=0))
     assert (report.test_rows, report.rmse, report.mae, report.r2) == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_live_forecast_cleans_the_history_once_for_its_profiles_and_its_model(large, star_dir, tmp_path, monkeypatch):
+    examples, learned = [], []
+    monkeypatch.setattr(streams, "fit_one", lambda train, _: examples.append(train))
+    fetched = fetched_rows(large, lambda: learned.extend(streams._learn_from_history(large, star_dir, str(tmp_path))))
+    assert fetched < 1.2 * READINGS
+    assert_same_rows(learned[0], station_profiles(station_series(large, star_dir)))
+    assert_same_rows(examples[0], forecasts._examples(large, star_dir))
