@@ -31,7 +31,7 @@ _BUNDLE_CELLS, _PASS_CELLS = 2**12, 2**19
 
 
 def pack(batches: Iterable[pa.RecordBatch], borders: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of features, key hash and label into one row per block."""
+    """Turn rows of a feature array, key hash and label into one row per block."""
 
     def joined(parts: list[Block]) -> pa.RecordBatch:
         arrays = [[np.concatenate(part, axis=-1).tobytes()] for part in zip(*parts)]
@@ -39,11 +39,15 @@ def pack(batches: Iterable[pa.RecordBatch], borders: Sequence[np.ndarray]) -> It
 
     waiting: list[Block] = []
     for batch in batches:
-        *features, hashes, labels = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        if not all(np.isfinite(values).all() for values in (*features, labels)):
+        vectors, *others = batch.columns
+        flat, hashes, labels = (column.to_numpy(zero_copy_only=False) for column in (vectors.flatten(), *others))
+        if not (np.isfinite(flat).all() and np.isfinite(labels).all()):
             raise ValueError("features and labels must be finite numbers")
-        bins = np.array([np.searchsorted(cuts, values) for cuts, values in zip(borders, features)], np.uint8)
-        waiting.append((bins, hashes.astype(np.uint32), labels))
+        features = np.ascontiguousarray(flat.reshape(-1, len(borders)).T)
+        # Comparing with all of the few borders at once is faster than a binary search, whose branches are random.
+        bins = np.array([(values > cuts[:, None]).sum(0, np.uint8) for cuts, values in zip(borders, features)])
+        # A view of the labels would keep the whole batch in memory.
+        waiting.append((bins, hashes.astype(np.uint32), labels.copy()))
         if sum(len(part[2]) for part in waiting) >= _BLOCK_EXAMPLES:
             yield joined(waiting)
             waiting = []

@@ -88,13 +88,15 @@ def fit_in_blocks(train: DataFrame, features: Sequence[str], rows: int, estimato
     spark = train.sparkSession
     shared_root(spark)
     key = ", ".join(READING_KEY)
-    columns = [f"double({name}) AS {name}" for name in features]
+    columns = [f"double({name})" for name in features]
     bins = estimators[0].getMaxBins()
     stride = max(1, rows // max(_BORDER_EXAMPLES, bins**2))
     drawn = train.where(f"pmod(xxhash64('borders', {key}), {stride}) = 0").selectExpr(*columns).collect()
     borders = [_borders(values, bins) for values in np.array(drawn, float).reshape(-1, len(features)).T]
+    # Spark hands one array to Python much faster than a column per feature.
+    vector = f"array({', '.join(columns)}) AS features"
     binned = (
-        train.selectExpr(*columns, f"xxhash64('draws', {key}) AS hash", "double(label) AS label")
+        train.selectExpr(vector, f"xxhash64('draws', {key}) AS hash", "double(label) AS label")
         .mapInArrow(lambda batches: blocks.pack(batches, borders), blocks.SCHEMA)
         .repartition(task_count(spark, rows, *_EXAMPLES_PER_TASK))
         .rdd.map(blocks.unpack)

@@ -6,6 +6,7 @@ import gc
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -135,3 +136,16 @@ def test_boosting_gives_the_same_trees_after_losing_its_cache(spark, train, in_b
 
     monkeypatch.setattr(trees, "_summed", after_a_loss)
     assert_same_rows(in_blocks(boosted_trees(2, 4))[0].predict(train), expected.predict(train))
+
+
+def test_feature_arrays_are_binned_with_a_value_on_a_border_in_the_lower_bin():
+    def packed(*vectors):
+        batch = pa.record_batch({"features": vectors, "hash": range(len(vectors)), "label": [0.5] * len(vectors)})
+        [row] = blocks.pack([batch.slice(1)], [np.arange(255.0), np.array([])])
+        return blocks.unpack([column[0].as_py() for column in row.columns])
+
+    bins, hashes, labels = packed([9.0, 9.0], [-1.0, 3.0], [7.0, 3.0], [7.5, 3.0], [300.0, 3.0])
+    assert bins.tolist() == [[0, 7, 8, 255], [0] * 4]
+    assert hashes.tolist() == [1, 2, 3, 4] and labels.tolist() == [0.5] * 4
+    with pytest.raises(ValueError, match="finite"):
+        packed([9.0, 9.0], [None, 3.0])
