@@ -11,9 +11,20 @@ from hazeline.graph.diffusion import spread_latest_index, spread_mean_index, spr
 from hazeline.graph.incidents import incidents
 from hazeline.jobs.batch import Reports
 from hazeline.operators.anomalies import episodes
-from hazeline.plans.inputs import for_station_figures, indexed, network, output_folder, scored, station_series, wind
+from hazeline.operators.scoring import HISTORY_WEIGHTS, with_anomaly_scores
+from hazeline.plans.inputs import (
+    for_station_figures,
+    held_series,
+    indexed,
+    network,
+    output_folder,
+    scored,
+    station_series,
+    wind,
+)
 from hazeline.plans.shared_sql import HOURLY, INDEXED, NEIGHBOURS, SCORED, VALID_EDGES, WIND, diffusion_sql
 from hazeline.sources import tables
+from hazeline.sources.schemas import READING_KEY
 
 DEGREES_SQL = f"""WITH {NEIGHBOURS}
 SELECT station_id, in_degree, out_degree, in_degree + out_degree AS degree, neighbours FROM (
@@ -116,7 +127,8 @@ def wind_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalies traced across neighbouring stations: where each incident began, how far it got and how long it took."""
-    return incidents(network(spark, data_dir), episodes(scored(spark, data_dir)))
+    with held_series(spark, data_dir, [*READING_KEY, *HISTORY_WEIGHTS]) as readings:
+        return incidents(network(spark, data_dir), episodes(with_anomaly_scores(readings)))
 
 
 LINKED_ANOMALIES_SQL = f"""WITH {SCORED}, {NEIGHBOURS},

@@ -123,3 +123,10 @@ def test_runs_at_both_ends_of_a_lane_are_not_joined_across_its_middle(spark):
     laned = readings.withColumns({"lane": F.expr("int((reading_id + 1) DIV 3)"), "lanes": F.lit(3)})
     runs = find_runs(laned, same=["pm25"])
     assert tuples(runs, "run_start", "readings") == [(at(0), 3), (at(3), 1), (at(4), 3)]
+
+
+@pytest.mark.parametrize("bound", [30, 500, 970])
+def test_runs_among_some_readings_are_the_same_as_when_all_runs_are_built(skewed, bound):
+    marked = in_station_lanes(skewed).withColumn("high", F.expr(f"if(pm25 % 50 = 0, NULL, pm25 > {bound})"))
+    found = find_runs(marked, ["high"], maxima=["pm25"], among="high")
+    assert_same_rows(found, find_runs(marked, ["high"], maxima=["pm25"]).where("high"))

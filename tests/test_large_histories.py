@@ -8,12 +8,13 @@ import pandas as pd
 import pytest
 
 from hazeline.forecast import experiments, models
+from hazeline.operators.anomalies import episodes
 from hazeline.operators.lanes import MIN_LANE_ROWS_SETTING, MIN_TABLE_BYTES_SETTING, TASK_ROWS_SETTING
 from hazeline.operators.scoring import station_profiles
-from hazeline.plans import forecasts, streams
-from hazeline.plans.inputs import station_series
+from hazeline.plans import forecasts, network, streams
+from hazeline.plans.inputs import scored, station_series
 from hazeline.sources import csv_files
-from tests.support import assert_same_rows, at, reading, run_sql, series, write_tables
+from tests.support import assert_same_rows, at, reading, run_sql, series, to_table, write_tables
 from tests.test_physical_plans import task_metrics
 
 READINGS = 3000
@@ -89,3 +90,11 @@ def test_a_live_forecast_cleans_the_history_once_for_its_profiles_and_its_model(
     assert fetched < 1.2 * READINGS
     assert_same_rows(learned[0], station_profiles(station_series(large, star_dir)))
     assert_same_rows(examples[0], forecasts._examples(large, star_dir))
+
+
+def test_the_episodes_of_incidents_come_from_readings_that_are_fetched_and_sorted_once(large, star_dir, monkeypatch):
+    found = []
+    monkeypatch.setattr(network, "incidents", lambda _, runs: found.append(to_table(runs)))
+    assert fetched_rows(large, lambda: network.network_incidents(large, star_dir)) < 1.3 * READINGS
+    assert found[0].num_rows == 60
+    assert_same_rows(found[0], episodes(scored(large, star_dir)))
