@@ -117,7 +117,7 @@ def with_window_scores(
         "z_pm25": F.when(F.expr("pm25_min = pm25_max"), 0.0).otherwise(z_score("pm25", "pm25_mean", "pm25_std")),
     }
     return (
-        with_period_figures(laned, "window_start", figures)
+        with_period_figures(laned, "window_start", figures, is_sorted=LANE in readings.columns)
         .withColumns(scores)
         .withColumn("is_anomaly", anomaly_flag("z_pm25", threshold=threshold))
         .drop(*figures)

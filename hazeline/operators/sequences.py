@@ -102,11 +102,16 @@ def with_running_max(laned: DataFrame, keys: Sequence[str], order: str, value: s
     return bordered.withColumn(name, F.greatest(F.max(value).over(inside), name))
 
 
-def with_period_figures(laned: DataFrame, period: str, figures: Mapping[str, Column]) -> DataFrame:
+def with_period_figures(
+    laned: DataFrame, period: str, figures: Mapping[str, Column], is_sorted: bool = True
+) -> DataFrame:
     """Give each reading aggregates over its station's readings in the same ``period``, a stretch of time.
 
     Most periods lie inside one lane, where a window computes the figures. A period that a lane border runs through
     is aggregated across its lanes instead. There is at most one per border, so those can always be broadcast.
+
+    Unless each lane ``is_sorted`` by time already, the periods are brought together by a hash. Spark sorts by the first
+    eight bytes of the first key, and compares whole rows wherever those are equal, as they are within a station.
     """
     group = ["station_id", period]
     straddling = (
@@ -116,12 +121,13 @@ def with_period_figures(laned: DataFrame, period: str, figures: Mapping[str, Col
         .where("straddles")
         .drop("straddles")
     )
-    inside = Window.partitionBy("station_id", LANE, period)
+    inside = Window.partitionBy(*([] if is_sorted else ["_hash"]), "station_id", LANE, period)
     return (
-        laned.withColumns({name: figure.over(inside) for name, figure in figures.items()})
+        laned.withColumn("_hash", F.xxhash64(*group))
+        .withColumns({name: figure.over(inside) for name, figure in figures.items()})
         .join(F.broadcast(straddling), group, "left")
         .withColumns({name: F.expr(f"if(_whole IS NULL, {name}, _whole.{name})") for name in figures})
-        .drop("_whole")
+        .drop("_whole", "_hash")
     )
 
 

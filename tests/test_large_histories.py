@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 
 import pandas as pd
@@ -9,13 +10,14 @@ import pytest
 
 from hazeline.forecast import experiments, models
 from hazeline.operators.anomalies import episodes
-from hazeline.operators.lanes import MIN_LANE_ROWS_SETTING, MIN_TABLE_BYTES_SETTING, TASK_ROWS_SETTING
-from hazeline.operators.scoring import station_profiles
+from hazeline.operators.lanes import LANE, LANES, MIN_LANE_ROWS_SETTING, MIN_TABLE_BYTES_SETTING, TASK_ROWS_SETTING
+from hazeline.operators.scoring import station_profiles, with_window_scores
 from hazeline.plans import forecasts, network, streams
 from hazeline.plans.inputs import scored, station_series
+from hazeline.scratch import materialize
 from hazeline.sources import csv_files
 from tests.support import assert_same_rows, at, reading, run_sql, series, to_table, write_tables
-from tests.test_physical_plans import task_metrics
+from tests.test_physical_plans import executed_plan, task_metrics
 
 READINGS = 3000
 
@@ -98,3 +100,10 @@ def test_the_episodes_of_incidents_come_from_readings_that_are_fetched_and_sorte
     assert fetched_rows(large, lambda: network.network_incidents(large, star_dir)) < 1.3 * READINGS
     assert found[0].num_rows == 60
     assert_same_rows(found[0], episodes(scored(large, star_dir)))
+
+
+def test_unsorted_readings_are_brought_into_their_windows_by_one_sort_on_a_hash(large, star_dir):
+    in_order = station_series(large, star_dir)
+    found = with_window_scores(materialize(in_order.drop(LANE, LANES), "readings")).drop(LANE, LANES)
+    assert re.findall(r"Sort \[(\w+)", executed_plan(found)) == ["_hash"]
+    assert_same_rows(found, with_window_scores(in_order).drop(LANE, LANES))
