@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from hazeline.graph.pagerank import centrality
 from hazeline.graph.paths import fill_from_neighbours, nearest_sources
 from hazeline.operators.hourly import hourly_means
 from hazeline.operators.joins import lookup
+from hazeline.operators.lanes import tasks_for
 from hazeline.operators.snapshots import last_readings, last_value
 from hazeline.scratch import materialize
 from hazeline.session import in_parallel
@@ -24,6 +26,9 @@ from hazeline.sizes import task_count
 _BLOCK_HOURS = 168
 _LINKS_PER_TASK = (500, 100_000)
 
+# A block takes about as much memory as this many readings.
+_READINGS_PER_BLOCK = 16
+
 
 def hotspot_priorities(network: Network, readings: DataFrame) -> DataFrame:
     """Connected stations with ``priority``, PageRank times mean dust, beside the mean dust of their neighbours."""
@@ -133,8 +138,10 @@ def _hour_blocks(hours: DataFrame, value: str, before: int = 0, after: int = 0)
 
 def _along_links(links: DataFrame, at_sender: DataFrame, at_receiver: DataFrame) -> DataFrame:
     """Bring the blocks of both ends of each link together, week by week."""
+    spark, count = links.sparkSession, links.count()
+    blocks, weeks = at_receiver.agg(F.count("*"), F.count_distinct("block")).first()
     # A link is a few bytes but causes much work, so the size of the table says little about the tasks it needs.
-    tasks = task_count(links.sparkSession, links.count(), *_LINKS_PER_TASK)
-    spread = links.repartition(tasks, "sender", "receiver")
-    sent = lookup(spread, at_sender.withColumnRenamed("station_id", "sender"), ["sender"], like=links)
-    return lookup(sent, at_receiver.withColumnRenamed("station_id", "receiver"), ["receiver", "block"], like=links)
+    spread = links.repartition(task_count(spark, count, *_LINKS_PER_TASK), "sender", "receiver")
+    join = partial(lookup, like=links, tasks=tasks_for(spark, (count * weeks + blocks) * _READINGS_PER_BLOCK))
+    sent = join(spread, at_sender.withColumnRenamed("station_id", "sender"), ["sender"])
+    return join(sent, at_receiver.withColumnRenamed("station_id", "receiver"), ["receiver", "block"])

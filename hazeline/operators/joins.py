@@ -30,25 +30,36 @@ class SaltedRows:
         keys = [key for key in self._keys if key in self._like.columns]
         return plan_lanes(self._like, keys, f"xxhash64({', '.join(self._like.columns)})")
 
-    def join(self, table: DataFrame, how: str = "inner", strategy: str = "merge") -> DataFrame:
+    def join(
+        self, table: DataFrame, how: str = "inner", strategy: str = "merge", tasks: int | None = None
+    ) -> DataFrame:
         """Join with ``table``, whose rows are repeated once per salt. ``how`` is ``inner`` or a left join.
 
         Without the hint ``strategy``, Spark would broadcast either side by the compressed size of its files.
+        The join runs in the given number of ``tasks``, or else in as many as Spark chooses.
         """
-        if not self._layout.cuts:
-            return self._rows.join(table.hint(strategy), self._keys, how)
-        repeated = self._layout.replicate(table).hint(strategy)
-        return self._layout.assign(self._rows).join(repeated, [*self._keys, LANE], how).drop(LANE)
+        rows, keys = self._rows, self._keys
+        if self._layout.cuts:
+            rows, table, keys = self._layout.assign(rows), self._layout.replicate(table), [*keys, LANE]
+        if tasks:
+            rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
+        joined = rows.join(table.hint(strategy), keys, how)
+        return joined.drop(LANE) if self._layout.cuts else joined
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a stored ``table``: by broadcast if its size allows, else as :class:`SaltedRows`."""
     rows = rows.drop(LANE, LANES)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return SaltedRows(rows, keys, like).join(table, how)
+    return SaltedRows(rows, keys, like).join(table, how, tasks=tasks)
 
 
 def join_back(laned: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

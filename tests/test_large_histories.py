@@ -107,3 +107,23 @@ def test_unsorted_readings_are_brought_into_their_windows_by_one_sort_on_a_hash(
     found = with_window_scores(materialize(in_order.drop(LANE, LANES), "readings")).drop(LANE, LANES)
     assert re.findall(r"Sort \[(\w+)", executed_plan(found)) == ["_hash"]
     assert_same_rows(found, with_window_scores(in_order).drop(LANE, LANES))
+
+
+def test_more_links_get_more_tasks_for_their_hourly_series_and_not_larger_ones(new_session, tmp_path):
+    names = [f"S{number}" for number in range(30)]
+    rows = [reading(name, at(30 * n), n * shift % 13) for shift, name in enumerate(names) for n in range(25)]
+    folder = write_tables(
+        tmp_path,
+        measurements=[{"reading_id": number, "received_at": at(0), **row} for number, row in enumerate(rows)],
+        stations=[{"station_id": name} for name in names],
+        station_edges=[{"src_station_id": a, "dst_station_id": b} for a in names for b in names],
+    )
+    session = new_session(as_on_large_data=False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(TASK_ROWS_SETTING, "4000")
+    correlations, found = network.link_lag_correlation(session, folder), []
+    tasks = task_metrics(session, lambda: found.append(to_table(correlations)))
+    joins = [task for task in tasks if task["Shuffle Write Metrics"]["Shuffle Records Written"]]
+    link_weeks = 30 * 29 * 5
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in joins) < link_weeks / 4
+    assert_same_rows(found[0], run_sql(network.LAGGED_CORRELATIONS_SQL, folder))
