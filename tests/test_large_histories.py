@@ -127,3 +127,9 @@ def test_more_links_get_more_tasks_for_their_hourly_series_and_not_larger_ones(n
     link_weeks = 30 * 29 * 5
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in joins) < link_weeks / 4
     assert_same_rows(found[0], run_sql(network.LAGGED_CORRELATIONS_SQL, folder))
+
+
+def test_the_forecast_query_fetches_the_history_once_and_not_on_a_restart(large, star_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "fit_one", lambda *_: None)
+    for most in (1.2 * READINGS, 0.1 * READINGS):
+        assert fetched_rows(large, lambda: streams.stream_forecast(large, star_dir, str(tmp_path))) < most
