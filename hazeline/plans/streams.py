@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,6 @@ from hazeline.plans.shared_sql import (
     window_scores_sql,
 )
 from hazeline.scratch import materialize
-from hazeline.session import in_parallel
 from hazeline.sources import tables
 from hazeline.sources.schemas import CALENDAR_COLUMNS, READING_KEY, VALUE_COLUMNS
 from hazeline.streaming import live, windows
@@ -293,8 +292,8 @@ def _learn_from_history(spark: SparkSession, data_dir: str, out_dir: str) -> tup
     def stored_history() -> list[DataFrame]:
         """The station profiles and the examples, from one cleaning of the readings."""
         with held_series(spark, data_dir) as readings:
-            profiles = partial(materialize, station_profiles(readings), "profiles")
-            return in_parallel(spark, [profiles, partial(labelled_examples, forecast_readings(readings))])
+            profiles = materialize(station_profiles(readings), "profiles")
+            return [profiles, labelled_examples(forecast_readings(readings, profiles))]
 
     return learn_once(
         spark,

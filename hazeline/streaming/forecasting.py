@@ -11,21 +11,25 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.forecast.examples import FEATURES, in_random_test_set, is_example, with_lags
+from hazeline.forecast.examples import FEATURES, in_random_test_set, is_example, stored_inputs, with_lags
 from hazeline.forecast.experiments import errors_on
 from hazeline.forecast.metrics import error_aggregates
 from hazeline.forecast.models import Forecaster, fit_one, with_predictions
 from hazeline.functions.timestamps import DAY, HOUR, micros, numbered_period, period_number
 from hazeline.operators.cleaning import with_calendar
+from hazeline.operators.lanes import plan_station_lanes
 from hazeline.operators.scoring import score_against
-from hazeline.scratch import materialize
 from hazeline.session import small_frame
 from hazeline.sources import folders
+from hazeline.sources.schemas import CALENDAR_COLUMNS
 from hazeline.streaming.feed import Feed
 from hazeline.streaming.monitor import on_final_feed_windows
 from hazeline.streaming.running import StreamJob
 from hazeline.streaming.sinks import BatchFolder, VersionedTable
 
+# What a carried reading brings along from its own batch.
+_KNOWN = {"pollution_index": "known_index", "pm25_lag1": "known_pm25", "pi_lag1": "known_pi"}
+
 _FEATURES = ", ".join(f"{name} double" for name in FEATURES)
 _LAST_READING = f"station_id string, ts timestamp, pm25 double, pollution_index double, {_FEATURES}"
 _EXAMPLE = f"station_id string, ts timestamp, {_FEATURES}, label double, next_ts timestamp"
@@ -62,18 +66,19 @@ class LiveInputs:
 
     def advance(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """A stored table of the batch's readings (``is_new``) and the carried ones, with features and labels."""
-        columns = self._carried.schema.names
-        fresh = (
-            with_calendar(score_against(readings, self._profiles))
+        carried = self._carried.read(before=batch_id).drop(*CALENDAR_COLUMNS).withColumnsRenamed(_KNOWN)
+        fresh = readings.withColumn("is_new", F.lit(True))
+        series = fresh.unionByName(carried.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        scored = (
+            score_against(series, self._profiles, layout=plan_station_lanes(series))
+            .withColumn("pollution_index", F.expr("if(is_new, pollution_index, known_index)"))
             .fillna({"pollution_index": 0.0})
-            .withColumns({"pm25_lag1": F.lit(None), "pi_lag1": F.lit(None), "is_new": F.lit(True)})
-            .select(*columns, "is_new")
         )
-        carried = self._carried.read(before=batch_id).withColumn("is_new", F.lit(False))
-        series = fresh.union(carried).withColumnsRenamed({"pm25_lag1": "known_pm25", "pi_lag1": "known_pi"})
         lags = {"pm25_lag1": F.coalesce("pm25_lag1", "known_pm25"), "pi_lag1": F.coalesce("pi_lag1", "known_pi")}
-        lagged = with_lags(materialize(series, "live-series")).withColumns(lags)
-        inputs = materialize(lagged.selectExpr(*columns, "is_new", "pm25_next AS label", "next_ts"), "live-inputs")
+        lagged = with_calendar(with_lags(scored)).withColumns(lags)
+        columns = [*self._carried.schema.names, "is_new", "pm25_next AS label", "next_ts"]
+        as_doubles = {name: F.col(name).cast("double") for name in FEATURES}
+        inputs = stored_inputs(lagged.selectExpr(*columns), "live-inputs").withColumns(as_doubles)
         self._carried.write(batch_id, inputs.where("next_ts IS NULL"))
         return inputs.where("pm25_lag1 IS NOT NULL")
 
