@@ -14,6 +14,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 
 # These functions travel with the tasks, so executors need not have the library installed.
@@ -23,6 +24,7 @@ Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 Splits = Mapping[int, tuple[int, int]]
 
 SCHEMA = "bins binary, hashes binary, targets binary"
+RUN_SCHEMA = "station_id string, hash bigint, examples binary"
 _BLOCK_EXAMPLES = 200_000
 
 # The most cells in the joint histogram of several features, which should stay in the processor's cache, and the most
@@ -30,32 +32,45 @@ _BLOCK_EXAMPLES = 200_000
 _BUNDLE_CELLS, _PASS_CELLS = 2**12, 2**19
 
 # Up to this many nodes per tree, it pays to pick out each node's examples even if the nodes want different features.
-_FEW_NODES = 4
+_FEW_NODES = 2
+
+# Drawn examples are swept in parts whose intermediate arrays stay in the processor's cache.
+_SWEEP_EXAMPLES = 2**14
 
 
 def pack(batches: Iterable[pa.RecordBatch], borders: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Turn rows of a feature array, key hash and label into one row per block."""
+    return _in_blocks(_binned(batch, borders) for batch in batches)
 
-    def joined(parts: list[Block]) -> pa.RecordBatch:
-        arrays = [[np.concatenate(part, axis=-1).tobytes()] for part in zip(*parts)]
-        return pa.record_batch(arrays, names=["bins", "hashes", "targets"])
 
-    waiting: list[Block] = []
+def to_runs(batches: Iterable[pa.RecordBatch], borders: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Bin rows as :func:`pack` does, into one row per run of the same ``station_id``, with the run's first hash."""
     for batch in batches:
-        vectors, *others = batch.columns
-        flat, hashes, labels = (column.to_numpy(zero_copy_only=False) for column in (vectors.flatten(), *others))
-        if not (np.isfinite(flat).all() and np.isfinite(labels).all()):
-            raise ValueError("features and labels must be finite numbers")
-        features = np.ascontiguousarray(flat.reshape(-1, len(borders)).T)
-        # Comparing with all of the few borders at once is faster than a binary search, whose branches are random.
-        bins = np.array([(values > cuts[:, None]).sum(0, np.uint8) for cuts, values in zip(borders, features)])
-        # A view of the labels would keep the whole batch in memory.
-        waiting.append((bins, hashes.astype(np.uint32), labels.copy()))
-        if sum(len(part[2]) for part in waiting) >= _BLOCK_EXAMPLES:
-            yield joined(waiting)
-            waiting = []
-    if waiting:
-        yield joined(waiting)
+        records = np.empty(batch.num_rows, _record(len(borders)))
+        bins, records["hash"], records["target"] = _binned(batch, borders)
+        records["bins"] = bins.T
+        runs = pc.run_end_encode(batch["station_id"])
+        starts = np.append(0, runs.run_ends)
+        buffers = [None, *map(pa.py_buffer, ((starts * records.itemsize).astype(np.int32), records.view(np.uint8)))]
+        examples = pa.Array.from_buffers(pa.binary(), len(runs.values), buffers)
+        first_hashes = batch["hash"].take(starts[:-1])
+        yield pa.record_batch({"station_id": runs.values, "hash": first_hashes, "examples": examples})
+
+
+def pack_runs(batches: Iterable[pa.RecordBatch], borders: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of a run's examples and the last feature, which they all share, into one row per block."""
+
+    def parts() -> Iterator[Block]:
+        record = _record(len(borders) - 1)
+        for examples, shared in (batch.columns for batch in batches):
+            records = np.frombuffer(b"".join(examples.to_pylist()), record)
+            lengths = pc.binary_length(examples).to_numpy() // record.itemsize
+            last = _bins(_finite(shared), borders[-1]).repeat(lengths)
+            for start in range(0, len(records), _BLOCK_EXAMPLES):
+                part, last_part = (array[start : start + _BLOCK_EXAMPLES] for array in (records, last))
+                yield np.array([*part["bins"].T, last_part]), part["hash"], part["target"]
+
+    return _in_blocks(parts())
 
 
 def unpack(row: Sequence[bytes]) -> Block:
@@ -122,26 +137,65 @@ def subtract(block: Block, splits: Splits, values: Mapping[int, float]) -> np.nd
     return targets - np.take(explained, places)
 
 
+def _binned(batch: pa.RecordBatch, borders: Sequence[np.ndarray]) -> Block:
+    features = np.ascontiguousarray(_finite(batch["features"].flatten()).reshape(-1, len(borders)).T)
+    bins = np.array(list(map(_bins, features, borders)))
+    # A view of the labels would keep the whole batch in memory.
+    return bins, batch["hash"].to_numpy().astype(np.uint32), _finite(batch["label"]).copy()
+
+
+def _finite(column: pa.Array) -> np.ndarray:
+    values = column.to_numpy(zero_copy_only=False)
+    if not np.isfinite(values).all():
+        raise ValueError("features and labels must be finite numbers")
+    return values
+
+
+def _bins(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    # Comparing with all of the few borders at once is faster than a binary search, whose branches are random.
+    return (values > cuts[:, None]).view(np.uint8).sum(0, np.uint8)
+
+
+def _record(features: int) -> np.dtype:
+    return np.dtype([("bins", np.uint8, (features,)), ("hash", np.uint32), ("target", np.float64)])
+
+
+def _in_blocks(parts: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+    def joined(waiting: list[Block]) -> pa.RecordBatch:
+        arrays = [[np.concatenate(part, axis=-1).tobytes()] for part in zip(*waiting)]
+        return pa.record_batch(arrays, names=["bins", "hashes", "targets"])
+
+    waiting: list[Block] = []
+    for part in parts:
+        waiting.append(part)
+        if sum(len(targets) for *_, targets in waiting) >= _BLOCK_EXAMPLES:
+            yield joined(waiting)
+            waiting = []
+    if waiting:
+        yield joined(waiting)
+
+
 def _tally_together(blocks: Iterable[Block], requests: Sequence[tuple], shape: tuple[int, ...]) -> np.ndarray:
     """:func:`histograms` with one sweep per tree, in which each example looks up the features that its node wants."""
     _, tried, _, width = shape
-    # The last place takes the examples of all leaves that are not requested.
-    tallies = np.zeros((tried, shape[0] + 1, width), complex)
-    features = np.array([*(choice for *_, wanted in requests for choice in wanted.values()), [0] * tried]).T
-    *numbers, spare = np.arange(shape[0] + 1, dtype=np.min_scalar_type(shape[0]))
-    unused = iter(numbers)
-    places_by_tree = [dict(zip(wanted, unused)) for *_, wanted in requests]
+    # A tree's last place takes the examples of all its leaves that are not requested.
+    tallies = [np.zeros((tried, len(wanted) + 1, width), complex) for *_, wanted in requests]
     for bins, hashes, targets in blocks:
-        for (multiplier, odds, splits, _), by_node in zip(requests, places_by_tree):
+        for (multiplier, odds, splits, wanted), by_slot in zip(requests, tallies):
             lots = hashes * np.uint32(multiplier)
             rows = np.flatnonzero(lots >= min(odds))
-            amounts = _draws(lots.take(rows), odds).astype(complex)
-            np.multiply(amounts.real, targets.take(rows), out=amounts.imag)
-            places = np.broadcast_to(_places(bins, splits, by_node, spare), len(targets)).take(rows).astype(np.intp)
-            first_cells = places * width
-            for tally, starts in zip(tallies, features * len(targets)):
-                np.add.at(tally.reshape(-1), first_cells + bins.take(starts.take(places) + rows), amounts)
-    return np.stack([tallies.real, tallies.imag], axis=2).swapaxes(0, 1)[:-1]
+            *numbers, spare = np.arange(len(wanted) + 1, dtype=np.min_scalar_type(len(wanted)))
+            places = np.broadcast_to(_places(bins, splits, dict(zip(wanted, numbers)), spare), len(targets))
+            starts_by_slot = np.array([*wanted.values(), [0] * tried]).T * len(targets)
+            for some in np.array_split(rows, 1 + len(rows) // _SWEEP_EXAMPLES):
+                amounts = _draws(lots.take(some), odds).astype(complex)
+                np.multiply(amounts.real, targets.take(some), out=amounts.imag)
+                leaves = places.take(some).astype(np.intp)
+                first_cells = leaves * width
+                for tally, starts in zip(by_slot, starts_by_slot):
+                    np.add.at(tally.reshape(-1), first_cells + bins.take(starts.take(leaves) + some), amounts)
+    found = np.concatenate([by_slot[:, :-1] for by_slot in tallies], axis=1)
+    return np.stack([found.real, found.imag], axis=2).swapaxes(0, 1)
 
 
 def _draws(lots: np.ndarray, odds: Sequence[int]) -> np.ndarray:

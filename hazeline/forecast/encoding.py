@@ -15,14 +15,25 @@ from hazeline.sources.schemas import READING_KEY
 _PRIOR_EXAMPLES = 10
 
 
-def station_levels(train: DataFrame, network_level: float) -> DataFrame:
-    """Each station's smoothed mean label, as ``station_level``.
+def label_totals(train: DataFrame) -> DataFrame:
+    """A stored table of each station's number of ``examples``, and the ``total`` of their labels."""
+    totals = train.groupBy("station_id").agg(F.expr("count(*) AS examples"), F.expr("sum(label) AS total"))
+    return materialize(totals, "label-totals")
+
+
+def station_levels(totals: DataFrame, network_level: float) -> DataFrame:
+    """Each station's smoothed mean label, as ``station_level``, from its :func:`label_totals`.
 
     The best split of a category in a regression tree is a threshold on the categories' mean labels. So this one
     column offers a tree what a column per station would, while the feature vector keeps its size.
     """
-    level = f"(sum(label) + {_PRIOR_EXAMPLES} * {network_level}D) / (count(*) + {_PRIOR_EXAMPLES})"
-    return materialize(train.groupBy("station_id").agg(F.expr(f"round({level}, 6) AS station_level")), "station-levels")
+    level = f"(total + {_PRIOR_EXAMPLES} * {network_level}D) / (examples + {_PRIOR_EXAMPLES})"
+    return totals.selectExpr("station_id", f"round({level}, 6) AS station_level")
+
+
+def with_level(rows: DataFrame, levels: DataFrame, network_level: float) -> DataFrame:
+    """Add ``station_level`` to stored rows. A station that has none gets the network's."""
+    return lookup(rows, levels, ["station_id"], "left").fillna({"station_level": network_level})
 
 
 def station_slots(train: DataFrame) -> DataFrame:

@@ -39,6 +39,14 @@ TEST_SHARE = Fraction(1, 5)
 # The columns that get a previous and a next value, with the prefix of those new columns.
 _LAGGED = {"pm25": "pm25", "pollution_index": "pi"}
 
+# Model inputs are only ever read whole. Dictionaries and statistics would only slow down the writing of their numbers.
+_QUICK_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#station_id": "true",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def forecast_readings(readings: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """Clean readings with their pollution index, narrowed to the columns that examples are made from.
@@ -79,8 +87,9 @@ def stored_inputs(inputs: DataFrame, label: str) -> DataFrame:
     # Parquet writes and reads plain numbers much faster than Spark's 12-byte instants.
     instants = ("ts", "next_ts")
     narrow = inputs.drop(*CALENDAR_COLUMNS).withColumns({name: F.unix_micros(name) for name in instants})
-    stored = materialize(narrow, label).withColumns({name: F.timestamp_micros(name) for name in instants})
-    return with_calendar(stored).select(*inputs.columns)
+    stored = materialize(narrow, label, _QUICK_PARQUET)
+    timed = stored.withColumns({name: F.timestamp_micros(name) for name in instants})
+    return with_calendar(timed).select(*inputs.columns)
 
 
 def labelled_examples(indexed: DataFrame) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.forecast.encoding import station_levels
+from hazeline.forecast.encoding import label_totals, station_levels, with_level
 from hazeline.forecast.examples import FEATURES, SEED
 from hazeline.forecast.trees import can_fit, fit_in_blocks
-from hazeline.operators.joins import lookup
 from hazeline.session import in_parallel
 from hazeline.sizes import cluster_memory
 from hazeline.sources import folders
@@ -77,7 +76,7 @@ class Forecaster:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to stored rows that have ``station_id`` and the features."""
-        encoded = _with_level(rows, self.levels, self.mean_label)
+        encoded = with_level(rows, self.levels, self.mean_label)
         return self.stages.transform(encoded).select(*rows.columns, "prediction")
 
     def importances(self) -> dict[str, float]:
@@ -114,17 +113,19 @@ def fit(train: DataFrame, estimators: Sequence[Estimator], one_hot: bool = False
     Large sets are fitted in compact blocks instead, where the estimators allow it (see :mod:`hazeline.forecast.trees`).
     """
     spark = train.sparkSession
-    rows, mean_label = train.agg(F.count("*"), F.avg("label")).first()
-    if rows == 0:
+    totals = label_totals(train)
+    rows, mean_label = totals.selectExpr("sum(examples)", "sum(total) / sum(examples)").first()
+    if not rows:
         return []
-    levels = station_levels(train, mean_label)
-    encoded = _with_level(train, levels, mean_label)
+    levels = station_levels(totals, mean_label)
     assembly = _one_hot_assembly() if one_hot else [_assembler("station_level")]
-    vectors = Pipeline(stages=assembly).fit(encoded)
     is_large = rows >= int(spark.conf.get(MIN_BLOCK_EXAMPLES_SETTING, str(_MIN_BLOCK_EXAMPLES)))
     if is_large and not one_hot and can_fit(estimators):
-        fitted = fit_in_blocks(encoded, [*FEATURES, "station_level"], rows, estimators)
+        vectors = PipelineModel(assembly)
+        fitted = fit_in_blocks(train, FEATURES, levels, mean_label, rows, estimators)
     else:
+        encoded = with_level(train, levels, mean_label)
+        vectors = Pipeline(stages=assembly).fit(encoded)
         fitted = _fit_on_vectors(encoded, vectors, rows, estimators)
     return [Forecaster(PipelineModel([*vectors.stages, trees]), levels, mean_label, rows) for trees in fitted]
 
@@ -157,10 +158,6 @@ def with_predictions(rows: DataFrame, forecaster: Forecaster | None) -> DataFram
     return rows.withColumn("prediction", F.lit(None).cast("double")) if forecaster is None else forecaster.predict(rows)
 
 
-def _with_level(rows: DataFrame, levels: DataFrame, mean_label: float) -> DataFrame:
-    return lookup(rows, levels, ["station_id"], "left").fillna({"station_level": mean_label})
-
-
 def _assembler(station_column: str) -> VectorAssembler:
     return VectorAssembler(inputCols=[*FEATURES, station_column], outputCol="features")
 

@@ -24,11 +24,14 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.forecast import blocks
-from hazeline.scratch import scratch_folder, scratch_scope, shared_root
+from hazeline.forecast.encoding import with_level
+from hazeline.operators.joins import SaltedRows
+from hazeline.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from hazeline.session import small_frame, task_setting
-from hazeline.sizes import task_count
+from hazeline.sizes import fits_broadcast, task_count
 from hazeline.sources.schemas import READING_KEY
 
+_KEY = ", ".join(READING_KEY)
 _EXAMPLES_PER_TASK = (100_000, 8_000_000)
 
 # As in MLlib, about this many examples place the borders of the bins. All examples are then binned and fitted.
@@ -86,26 +89,31 @@ def can_fit(estimators: Sequence[Estimator]) -> bool:
     return all(map(is_plain, estimators)) and len({estimator.getMaxBins() for estimator in estimators}) == 1
 
 
-def fit_in_blocks(train: DataFrame, features: Sequence[str], rows: int, estimators: Sequence[Estimator]) -> list[Model]:
-    """Fit estimators that :func:`can_fit` accepts on all ``rows`` examples, which have a reading key and a label."""
+def fit_in_blocks(
+    train: DataFrame,
+    features: Sequence[str],
+    levels: DataFrame,
+    network_level: float,
+    rows: int,
+    estimators: Sequence[Estimator],
+) -> list[Model]:
+    """Fit estimators that :func:`can_fit` accepts on all ``rows`` examples, which have a reading key and a label.
+
+    The station's level, as :func:`with_level` finds it, follows the ``features`` as the last one.
+    """
     spark = train.sparkSession
     shared_root(spark)
-    key = ", ".join(READING_KEY)
-    columns = [f"double({name})" for name in features]
+    columns = [f"double({name})" for name in (*features, "station_level")]
     bins = estimators[0].getMaxBins()
     stride = max(1, rows // max(_BORDER_EXAMPLES, bins**2))
-    drawn = train.where(f"pmod(xxhash64('borders', {key}), {stride}) = 0").selectExpr(*columns).collect()
-    borders = [_borders(values, bins) for values in np.array(drawn, float).reshape(-1, len(features)).T]
-    # Spark hands one array to Python much faster than a column per feature.
-    vector = f"array({', '.join(columns)}) AS features"
+    with scratch_scope():
+        sample = train.where(f"pmod(xxhash64('borders', {_KEY}), {stride}) = 0").select("station_id", *features)
+        drawn = with_level(materialize(sample, "borders"), levels, network_level).selectExpr(*columns).collect()
+    borders = [_borders(values, bins) for values in np.array(drawn, float).reshape(-1, len(columns)).T]
+    tasks = task_count(spark, rows, *_EXAMPLES_PER_TASK)
     with task_setting(spark, *_UNMEASURED_BATCHES):
-        binned = (
-            train.selectExpr(vector, f"xxhash64('draws', {key}) AS hash", "double(label) AS label")
-            .mapInArrow(lambda batches: blocks.pack(batches, borders), blocks.SCHEMA)
-            .repartition(task_count(spark, rows, *_EXAMPLES_PER_TASK))
-            .rdd.map(blocks.unpack)
-            .persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        )
+        packed = _packed(train, columns, levels, network_level, borders, tasks)
+        binned = packed.rdd.map(blocks.unpack).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     if any(isinstance(estimator, GBTRegressor) for estimator in estimators):
         # Boosting pairs blocks and residuals by position, so a lost block must come back in the same place.
         binned.checkpoint()
@@ -116,6 +124,35 @@ def fit_in_blocks(train: DataFrame, features: Sequence[str], rows: int, estimato
     return [_as_model(spark, estimator, trees, borders) for estimator, trees in zip(estimators, grown)]
 
 
+def _packed(
+    train: DataFrame, columns: list[str], levels: DataFrame, network_level: float, borders: list[np.ndarray], tasks: int
+) -> DataFrame:
+    """The examples as blocks, divided among ``tasks``.
+
+    Levels that are too many to broadcast are joined to runs of a station's binned examples. Joining them first would
+    shuffle and sort every example with all its features.
+    """
+
+    def vectors(examples: DataFrame, values: list[str], *others: str) -> DataFrame:
+        # Spark hands one array to Python much faster than a column per feature.
+        vector = f"array({', '.join(values)}) AS features"
+        return examples.selectExpr(vector, f"xxhash64('draws', {_KEY}) AS hash", "double(label) AS label", *others)
+
+    if fits_broadcast(levels):
+        encoded = vectors(with_level(train, levels, network_level), columns)
+        return encoded.mapInArrow(lambda batches: blocks.pack(batches, borders), blocks.SCHEMA).repartition(tasks)
+    plain = vectors(train, columns[:-1], "station_id")
+    runs = plain.mapInArrow(lambda batches: blocks.to_runs(batches, borders[:-1]), blocks.RUN_SCHEMA)
+    return (
+        SaltedRows(runs, ["station_id"], like=plain.select("station_id", "hash"))
+        .join(levels, "left", "shuffle_hash", tasks)
+        .fillna({"station_level": network_level})
+        .select("examples", "station_level")
+        .mapInArrow(lambda batches: blocks.pack_runs(batches, borders), blocks.SCHEMA)
+        .repartition(tasks)
+    )
+
+
 def _settings(estimator: Estimator) -> dict[str, object]:
     return {param.name: estimator.getOrDefault(param) for param in estimator.params if estimator.isSet(param)}
 

@@ -72,26 +72,30 @@ def with_lane_context(
     """
     lanes = laned.where(is_split()).groupBy(*keys, LANE).agg(*named(summary))
     contexts = lanes.select(F.struct(*keys, LANE).alias("_lane_key"), *named(context))
-    return laned.join(F.broadcast(contexts), F.struct(*keys, LANE) == F.col("_lane_key"), "left").drop("_lane_key")
+    lane_key = F.when(is_split(), F.struct(*keys, LANE))
+    return laned.join(F.broadcast(contexts), lane_key == F.col("_lane_key"), "left").drop("_lane_key")
 
 
 def with_neighbours(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the structs ``previous`` and ``next``: those columns of the station's adjacent readings, or null."""
+    """Add the structs ``previous`` and ``next``: those columns of the station's adjacent readings, or nulls."""
     row = F.struct(*columns)
     across = Window.partitionBy("station_id").orderBy(LANE)
     inside = Window.partitionBy("station_id", LANE).orderBy("ts")
+    sides = {"previous": F.lag, "next": F.lead}
+    # A window copies every row, so it gets only plain columns, and the lane borders are joined afterwards.
+    shifted = {f"_{side}_{name}": sides[side](name).over(inside) for side in sides for name in ("ts", *columns)}
     bordered = with_lane_context(
-        in_station_lanes(readings),
+        in_station_lanes(readings).withColumns(shifted),
         ["station_id"],
         summary={"head": F.min_by(row, "ts"), "tail": F.max_by(row, "ts")},
         context={"previous": F.lag("tail").over(across), "next": F.lead("head").over(across)},
     )
-    return bordered.withColumns(
-        {
-            "previous": F.coalesce(F.lag(row).over(inside), "previous"),
-            "next": F.coalesce(F.lead(row).over(inside), "next"),
-        }
-    )
+
+    def adjacent(side: str, name: str) -> Column:
+        return F.expr(f"if(_{side}_ts IS NULL, {side}.{name}, _{side}_{name}) AS {name}")
+
+    neighbours = {side: F.struct(*(adjacent(side, name) for name in columns)) for side in sides}
+    return bordered.withColumns(neighbours).drop(*shifted)
 
 
 def with_running_max(laned: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ the columns they need, and tells Spark its true size.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
@@ -53,9 +53,9 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once and return it as a stored table."""
-    return _store(frame, scratch_folder(frame.sparkSession, label))
+def materialize(frame: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``frame`` once and return it as a stored table. ``options`` go to the Parquet writer."""
+    return _store(frame, scratch_folder(frame.sparkSession, label), options)
 
 
 class Checkpoints:
@@ -78,6 +78,6 @@ class Checkpoints:
         return stored
 
 
-def _store(frame: DataFrame, folder: OwnFolder) -> DataFrame:
-    frame.write.mode("append").parquet(folder.path)
+def _store(frame: DataFrame, folder: OwnFolder, options: Mapping[str, str] | None = None) -> DataFrame:
+    frame.write.options(**(options or {})).mode("append").parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)

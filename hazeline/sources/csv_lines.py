@@ -28,7 +28,7 @@ def parse_lines(lines: DataFrame, text: str = "raw_line") -> DataFrame:
     ``bad_timestamp`` and ``no_station`` that applies. Works on streams too.
     """
     content = lines.where(rf"{text} RLIKE r'\S' AND NOT startswith({text}, 'timestamp,')")
-    split = with_costly_columns(content, {"_fields": _split(text)})
+    split = _with_fields(content, text)
     typed = {field.name: _typed(field) for field in READING if field.name != "timestamp"}
     parsed = with_costly_columns(split, {"ts": parse_timestamp(_text_of("timestamp")), **typed})
     return parsed.withColumn("reason", _reason()).drop("_fields")
@@ -41,11 +41,13 @@ def with_verdict(parsed: DataFrame, text: str = "raw_line") -> DataFrame:
     return parsed.withColumns({**values, text: F.expr(f"if(reason IS NULL, NULL, {text})"), "verdict": verdict})
 
 
-def _split(text: str) -> Column:
-    """The fields of a line without their quotes. Most lines have none, and take the much cheaper plain split."""
+def _with_fields(lines: DataFrame, text: str) -> DataFrame:
+    """Add a line's ``_fields`` without their quotes. Most lines have none, and take the much cheaper plain split."""
     unquoted = """if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
     fields = f"transform(regexp_extract_all({text} || ',', r'{_FIELD}'), field -> {unquoted})"
-    return F.expr(f"""if(contains({text}, '"'), {fields}, split({text}, ','))""")
+    # Spark does not compile a step that has a lambda, so quoted lines are split in a step of their own.
+    quoted = lines.withColumn("_fields", F.expr(f"""if(contains({text}, '"'), {fields}, NULL)"""))
+    return with_costly_columns(quoted, {"_fields": F.expr(f"coalesce(_fields, split({text}, ','))")})
 
 
 def _text_of(name: str) -> str:

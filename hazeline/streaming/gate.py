@@ -41,7 +41,8 @@ class Gate:
         self._job = job
         self._feed = feed
         self._allowance = allowance
-        schema = self._judge(small_frame(job.spark, [], feed.lines.schema), 0, F.lit(1), F.lit(None)).schema
+        no_lines = small_frame(job.spark, [], feed.lines.schema)
+        schema = self._judge(parse_lines(no_lines), 0, F.lit(1), F.lit(None)).schema
         self.on_time = BatchQueue(job.spark, f"{job.out_dir}/on_time", schema)
         self.late = BatchQueue(job.spark, f"{job.out_dir}/late", schema)
         job.for_each_batch("gate", feed.lines, self._route)
@@ -51,12 +52,13 @@ class Gate:
         spark, delivery = self._job.spark, self._feed.delivery
         newest = json.loads(folders.read_note(spark, self._clock(batch_id - 1))) if batch_id else None
         if lines.selectExpr(f"min({delivery}) < max({delivery})").first()[0]:
-            judged = self._judge(self._in_turn(lines, newest), batch_id, F.col("turn"), F.col("clock"))
+            lines, turn, clock = self._in_turn(lines, newest), F.col("turn"), F.col("clock")
         else:
-            judged = self._judge(lines, batch_id, F.lit(1), F.lit(newest))
+            turn, clock = F.lit(1), F.lit(newest)
+        # Observing here keeps the batch's number and clock out of the parser's code, so all batches can share it.
         seen = Observation()
-        is_late = F.isnotnull("behind_seconds").alias("is_late")
-        routed = judged.observe(seen, _peak()).select(*self.late.schema.names, is_late)
+        judged = self._judge(parse_lines(lines).observe(seen, _peak()), batch_id, turn, clock)
+        routed = judged.select(*self.late.schema.names, F.isnotnull("behind_seconds").alias("is_late"))
         with folders.staging(spark, self._job.out_dir) as staged:
             routed.write.partitionBy("is_late").parquet(staged)
             self.late.adopt(batch_id, f"{staged}/is_late=true")
@@ -74,10 +76,10 @@ class Gate:
         schema = f"{lines.select(delivery).schema.toDDL()}, turn int, clock bigint"
         return lines.join(F.broadcast(small_frame(lines.sparkSession, turns, schema)), delivery)
 
-    def _judge(self, lines: DataFrame, batch_id: int, turn: Column, clock: Column) -> DataFrame:
+    def _judge(self, parsed: DataFrame, batch_id: int, turn: Column, clock: Column) -> DataFrame:
         behind = clock.cast("long") - micros(self._allowance) - F.unix_micros("ts")
         arrival = {"batch": F.lit(batch_id).cast("long"), "turn": turn, "position": F.expr(self._feed.position)}
-        return parse_lines(lines).withColumns(
+        return parsed.withColumns(
             {
                 "arrival": F.struct(*named(arrival)),
                 "behind_seconds": F.when(behind > 0, behind / 1e6),

@@ -66,6 +66,14 @@ def test_neighbours_reach_across_lanes_even_across_empty_ones(skewed):
     assert_same_rows(found.selectExpr("station_id", "ts", "previous.pm25 AS before", "next.pm25 AS after"), expected)
 
 
+def test_a_missing_value_of_a_neighbour_is_not_filled_from_another_lane(skewed):
+    holes = {"pm25": F.expr("if(pmod(xxhash64(ts), 3) = 0, NULL, pm25)")}
+    found = with_neighbours(in_station_lanes(skewed).withColumns(holes), ["pm25"])
+    before, after = F.lag("pm25").over(whole_series()), F.lead("pm25").over(whole_series())
+    expected = skewed.withColumns(holes).select("station_id", "ts", before.alias("before"), after.alias("after"))
+    assert_same_rows(found.selectExpr("station_id", "ts", "previous.pm25 AS before", "next.pm25 AS after"), expected)
+
+
 def test_a_running_maximum_reaches_across_lanes(skewed):
     found = with_running_max(in_station_lanes(skewed), ["station_id"], "ts", "pm25", "peak").drop(LANE, LANES)
     earlier = whole_series().rowsBetween(Window.unboundedPreceding, -1)

@@ -81,6 +81,11 @@ def test_the_line_parser_stays_short_enough_for_the_jit_compiler(spark, odd_dir,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_lines_without_quotes_are_split_and_typed_in_compiled_code(spark, odd_dir):
+    steps = re.findall(r"(\S+) Generate ", executed_plan(ingest.read_csv_feed(spark, odd_dir)))
+    assert [mark[0] for mark in steps] == ["*", "*"]
+
+
 @pytest.mark.parametrize(("values", "is_broadcast"), [(1, True), (5000, False)])
 def test_a_table_with_small_files_is_broadcast_only_if_its_rows_are_small_too(new_session, values, is_broadcast):
     session = new_session(as_on_large_data=False)

@@ -20,6 +20,7 @@ from hazeline.operators.cleaning import clean
 from hazeline.scratch import materialize
 from hazeline.session import session_settings
 from tests.support import assert_same_rows, reading, received, to_pandas, tuples
+from tests.test_physical_plans import task_metrics
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +150,62 @@ def test_feature_arrays_are_binned_with_a_value_on_a_border_in_the_lower_bin():
     assert hashes.tolist() == [1, 2, 3, 4] and labels.tolist() == [0.5] * 4
     with pytest.raises(ValueError, match="finite"):
         packed([9.0, 9.0], [None, 3.0])
+
+
+@pytest.mark.parametrize("make", [lambda: random_forest(4, 3), lambda: boosted_trees(2, 3)], ids=["forest", "boosted"])
+def test_levels_too_many_to_broadcast_are_joined_to_runs_of_examples(train, in_blocks, splitting, monkeypatch, make):
+    monkeypatch.setattr(trees, "_BORDER_EXAMPLES", 100)
+    estimator = make().setMaxBins(8)
+    [expected], found = in_blocks(estimator), []
+    by_station = splitting.read.parquet(*train.inputFiles()).sortWithinPartitions("station_id")
+    stored = materialize(by_station, "examples")
+    splitting.conf.set(MIN_BLOCK_EXAMPLES_SETTING, "0")
+    splitting.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    tasks = task_metrics(splitting, lambda: found.append(fit_one(stored, estimator)))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 6000 / 10
+    assert_same_rows(found[0].predict(stored), expected.predict(train))
+
+
+def test_runs_give_the_same_blocks_as_single_examples_in_any_order_of_stations(monkeypatch):
+    def examples(batches):
+        found = [blocks.unpack([column[0].as_py() for column in batch.columns]) for batch in batches]
+        return [np.concatenate(part, axis=-1).tolist() for part in zip(*found)]
+
+    monkeypatch.setattr(blocks, "_BLOCK_EXAMPLES", 3)
+    stations, levels = ["A", "A", None, None, "B", "A", "B", "B"], {"A": 0.0, "B": 9.0, None: 2.0}
+    borders, known = [np.arange(5.0)] * 2, {"hash": range(-4, 4), "label": np.arange(8) / 3}
+    whole = pa.record_batch({"features": [[float(n), levels[name]] for n, name in enumerate(stations)], **known})
+    plain = pa.record_batch({"features": [[float(n)] for n in range(8)], **known, "station_id": stations})
+    [runs] = blocks.to_runs([plain], borders[:1])
+    assert runs["station_id"].to_pylist() == ["A", None, "B", "A", "B"]
+    joined = pa.record_batch({"examples": runs["examples"], "level": [*map(levels.get, runs["station_id"].tolist())]})
+    assert examples(blocks.pack_runs([joined], borders)) == examples(blocks.pack([whole], borders))
+
+
+def test_a_fit_scans_its_examples_once_each_for_levels_borders_and_bins(spark, in_blocks, monkeypatch):
+    monkeypatch.setattr(trees, "_BORDER_EXAMPLES", 100)
+    tasks = task_metrics(spark, lambda: in_blocks(random_forest(1, 1).setMaxBins(8)))
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) // 6000 == 3
+
+
+def test_the_many_nodes_of_a_forest_have_the_histograms_of_single_nodes():
+    random, odds = np.random.default_rng(3), trees._odds(0.7, True)
+    bins, hashes = random.integers(8, size=(9, 40_000), dtype=np.uint8), random.integers(2**32, size=40_000, dtype="u4")
+    block = (bins, hashes, random.normal(size=40_000))
+    splits = {node: (node.bit_length(), node % 5 + 1) for node in range(1, 32)}
+    requests = [
+        (2 * tree + 1001, odds, splits, {node: [node % 4, 4 + tree % 5] for node in range(32 + tree, 64)})
+        for tree in range(12)
+    ]
+    singles = [(*tree, {node: wanted[node]}) for *tree, wanted in requests for node in wanted]
+    [found] = blocks.histograms([block], requests, (len(singles), 2, 2, 8))
+    expected = [blocks.histograms([block], [single], (1, 2, 2, 8))[0] for single in singles]
+    assert found == approx(np.concatenate(expected))
+
+
+def test_examples_store_their_numbers_without_dictionaries_or_statistics(spark):
+    readings = [reading("A", datetime(2024, 2, 3, 4, minute), 1) for minute in range(60)]
+    files = map(pq.read_metadata, model_inputs(forecast_readings(clean(received(spark, readings)))).inputFiles())
+    [group] = [file.row_group(0).to_dict() for file in files if file.num_rows]
+    numbers = [column for column in group["columns"] if column["path_in_schema"] != "station_id"]
+    assert {(column["has_dictionary_page"], column["is_stats_set"]) for column in numbers} == {(False, False)}
